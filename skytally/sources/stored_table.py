@@ -1,0 +1,140 @@
+"""A Parquet table that jobs can replace, append to and update without risking its contents."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+from skytally.operators.joins import broadcast_if_small, join_null_safe
+from skytally.operators.lineage import materialize
+from skytally.sources.versions import VERSION_COLUMN, Versions
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class StoredTable:
+    """The table under ``path``, optionally partitioned by integer columns such as the month.
+
+    Spark writes and reads the files; this class only records which folders make up the table
+    (see :mod:`skytally.sources.versions`). Every change takes effect whole or not at all.
+    An object sees the table as it was when opened, plus its own changes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path
+        self._versions = Versions(spark, path)
+        self.partition_by = list(self._versions.manifest.get("partition_by", partition_by))
+
+    def exists(self) -> bool:
+        return bool(self._versions.manifest)
+
+    @property
+    def last_batch(self) -> int | None:
+        """The stream batch that made the latest change, if one did."""
+        return self._versions.manifest.get("batch")
+
+    def read(self, partitions: set[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its partitions."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been saved under {self.path}")
+        if partitions is None:
+            return self._read(self._folders())
+        return self._read([name for name in self._folders() if _partition(name) in partitions])
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions into which ``rows`` fall, such as ``Year=2008/Month=1``."""
+        if not self.partition_by:
+            return {""}
+        return {
+            "/".join(
+                f"{name}={_NULL_PARTITION if value is None else value}"
+                for name, value in zip(self.partition_by, values)
+            )
+            for values in rows.select(*self.partition_by).distinct().collect()
+        }
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        return self._write(rows, keep=[])
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table, and return them as stored."""
+        return self._write(rows, keep=self._folders())
+
+    def replace_partitions(
+        self, partitions: set[str], rows: DataFrame, batch: int | None = None
+    ) -> DataFrame:
+        """Drop the named partitions and add ``rows``. Other partitions are not rewritten."""
+        keep = [name for name in self._folders() if _partition(name) not in partitions]
+        return self._write(rows, keep, batch)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add ``rows`` in place of stored rows with the same keys, which fix the partition."""
+        if not self.exists():
+            self.replace(self.clustered(rows))
+            return
+        rows = materialize(rows)
+        partitions = self.partitions_of(rows)
+        changed = broadcast_if_small(rows.select(*keys))
+        others = join_null_safe(self.read(partitions), changed, keys, "left_anti")
+        self.replace_partitions(partitions, self.clustered(others.unionByName(rows)))
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each partition gets few files, while a large one is still split."""
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _folders(self) -> list[str]:
+        return self._versions.manifest.get("folders", [])
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._versions.manifest["schema"])
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = self._schema()
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        on_disk = StructType([*schema.fields, StructField(VERSION_COLUMN, StringType())])
+        reader = self.spark.read.schema(on_disk).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
+
+    def _write(self, rows: DataFrame, keep: list[str], batch: int | None = None) -> DataFrame:
+        schema = rows.schema.toNullable()
+        if keep:
+            if _types(schema) != _types(self._schema()):
+                raise ValueError(f"the rows do not have the columns of the table {self.path}")
+            schema = self._schema()
+
+        written = [self._versions.draft_name()]
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{written[0]}")
+        for _ in self.partition_by:
+            names_in = self._versions.folder.names_in
+            written = [f"{parent}/{name}" for parent in written for name in names_in(parent)]
+
+        self._versions.publish(
+            {
+                "folders": keep + written,
+                "partition_by": self.partition_by,
+                "batch": batch,
+                "schema": schema.jsonValue(),
+            }
+        )
+        return self._read(written)
+
+
+def _partition(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _types(schema: StructType) -> dict:
+    return {field.name: field.dataType for field in schema}
+
+
+def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Save ``rows`` in place of any earlier table under ``path``, and return them as stored."""
+    return StoredTable(rows.sparkSession, path, partition_by).replace(rows)
+
+
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that a job has saved."""
+    return StoredTable(spark, path).read()

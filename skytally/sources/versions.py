@@ -1,0 +1,69 @@
+"""Job output that is replaced in one step and never deleted.
+
+Overwriting a Parquet folder removes the old files before the new ones exist, so a job that
+stops half way leaves nothing, and a job cannot safely rewrite a table that it reads. Here
+each write goes to a new ``version=…`` folder, and a small manifest, written last, makes it
+current::
+
+    <path>/version=000001-9f3a61c2/...
+    <path>/version=000002-07be55d4/...
+    <path>/_manifests/000002.json
+
+A folder that no manifest names is invisible. Expiring old versions is left to the owner of
+the storage.
+"""
+
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+from skytally.sources.filesystem import Folder
+
+VERSION_COLUMN = "version"
+_MANIFESTS = "_manifests"
+
+
+class Versions:
+    """The versions under one path, as they were when the object was made or last published."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = Folder(spark, path)
+        names = self.folder.names_in(_MANIFESTS)
+        self.number = max((int(name.removesuffix(".json")) for name in names), default=0)
+        self.manifest: dict = {}
+        if self.number:
+            self.manifest = json.loads(self.folder.read_text(_manifest_name(self.number)))
+
+    def draft_name(self) -> str:
+        """An unused folder name for the next version, also after a failed attempt at it."""
+        return f"{VERSION_COLUMN}={self.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def publish(self, manifest: dict) -> None:
+        """Make ``manifest`` current. Raises FileExistsError if another writer came first."""
+        self.folder.create_text(_manifest_name(self.number + 1), json.dumps(manifest, indent=1))
+        self.number += 1
+        self.manifest = manifest
+
+
+def _manifest_name(number: int) -> str:
+    return f"{_MANIFESTS}/{number:06d}.json"
+
+
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a folder to write into, which becomes current if the block ends without an error."""
+    versions = Versions(spark, path)
+    name = versions.draft_name()
+    yield f"{path}/{name}"
+    versions.publish({"folders": [name]})
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder that ``new_version`` last completed under ``path``."""
+    manifest = Versions(spark, path).manifest
+    if not manifest:
+        raise FileNotFoundError(f"nothing has been saved under {path}")
+    return f"{path}/{manifest['folders'][0]}"
