@@ -33,3 +33,13 @@ def sums(*names: str) -> list[Column]:
 def zero_if_null(*names: str) -> list[Column]:
     """The named columns with 0 in place of null."""
     return [F.coalesce(name, F.lit(0)).alias(name) for name in names]
+
+
+def at_least_zero(name: str) -> Column:
+    """The named column with 0 in place of null and of negative values."""
+    return F.greatest(name, F.lit(0))
+
+
+def clamp(value: Column, low: float, high: float) -> Column:
+    """``value`` moved into the range from ``low`` to ``high``. Null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -1,0 +1,40 @@
+"""Working on a graph in blocks of nodes, each small enough for one task.
+
+An algorithm that needs hundreds of tiny steps would spend all its time starting Spark jobs.
+Instead, each task takes many steps on the links inside its block, and Spark handles the links
+between blocks.
+"""
+
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+LINKS_PER_BLOCK = 200_000
+
+BlockWork = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
+
+
+class Blocks:
+    """A split of the nodes by hash into as many blocks as the number of links calls for."""
+
+    def __init__(self, links: int, links_per_block: int, seed: int = 0):
+        self.count = max(1, -(-links // links_per_block))
+        self._seed = seed
+
+    def of(self, node: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(self._seed), node), F.lit(self.count))
+
+    def hold_link(self) -> Column:
+        """True for a link with both ends in one block."""
+        return self.of("source") == self.of("target")
+
+    def apply(self, work: BlockWork, nodes: DataFrame, links: DataFrame, schema: str) -> DataFrame:
+        """Call ``work`` on the nodes and the inner links of every block.
+
+        Pass a closure: it travels by value, so executors do not need this package installed.
+        """
+        members = nodes.withColumn("block", self.of("node")).groupBy("block")
+        inner = links.where(self.hold_link()).withColumn("block", self.of("source"))
+        return members.cogroup(inner.groupBy("block")).applyInPandas(work, schema)

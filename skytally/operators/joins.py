@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.lineage import materialize_measuring
+from skytally.operators.lineage import materialize, measuring
 
 BROADCAST_SETTING = "spark.skytally.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -37,8 +37,7 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     Spark cannot know that an aggregate of a huge table is small until it has begun to shuffle
     the other side too. Measuring first spares that shuffle, and with it any skew.
     """
-    summary, measured = materialize_measuring(summary, size=size_in_bytes(summary))
-    return hint_for_size(summary, measured["size"])
+    return hint_for_size(*measuring(materialize, summary, size_in_bytes(summary)))
 
 
 def join_null_safe(

@@ -1,36 +1,36 @@
 """Compute a DataFrame once and keep it where the loss of an executor cannot touch it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
 
 from skytally.sources.workspace import new_folder, shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` in the shared folder. Suits summaries and the state of a loop."""
+    """Checkpoint ``rows`` in the shared folder. Suits summaries that are used more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``rows`` and evaluate aggregates over them in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
-
-
-def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and count them in the same pass."""
-    rows, measured = materialize_measuring(rows, count=F.count("*"))
-    return rows, measured["count"]
-
-
 def as_table(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as Parquet in the shared folder, and read them back.
 
-    Suits large results that are read several times, since each reader can prune columns.
+    Suits large results, since each reader can prune columns. Also suits loops that join a
+    result with itself: a table has a true size, while the size estimate of a checkpoint would
+    be squared in every pass.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def measuring(keep: Callable[[DataFrame], DataFrame], rows: DataFrame, *measures: Column) -> tuple:
+    """Return ``keep(rows)`` followed by the values of aggregates taken in the same pass."""
+    observation = Observation()
+    names = [f"measure_{index}" for index in range(len(measures))]
+    named = (measure.alias(name) for measure, name in zip(measures, names))
+    kept = keep(rows.observe(observation, *named))
+    values = observation.get
+    return kept, *(values[name] for name in names)

@@ -1,6 +1,7 @@
 """Window calculations whose partitions stay small however many rows share a key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,31 +10,40 @@ from pyspark.sql import functions as F
 _WINDOWS_PER_BLOCK = 16
 
 
-def centred_sums(
-    totals: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    radius: int,
-    measures: Mapping[str, str],
+class SlidingSum(NamedTuple):
+    """The sum of ``column`` over the positions from ``first`` to ``last``, relative to a row."""
+
+    column: str
+    first: int
+    last: int
+
+
+def sliding_sums(
+    totals: DataFrame, keys: Sequence[str], position: Column, **wanted: SlidingSum
 ) -> DataFrame:
-    """Add sums over the rows of the same key whose ``position`` is within ``radius``.
+    """Add the ``wanted`` sums to ``totals``, which has one row per key and whole ``position``.
 
-    ``totals`` has one row per key and whole-numbered position, and ``measures`` maps each new
-    column to the column it sums. The axis is cut into blocks, and a row near the edge of its
-    block is lent to the next, so even a single key is spread over many tasks.
+    The axis is cut into blocks, and a row near the edge of its block is lent to the next, so
+    even a single key is spread over many tasks.
     """
-    if radius < 0:
-        raise ValueError("the radius must not be negative")
-    width = _WINDOWS_PER_BLOCK * (2 * radius + 1)
+    if any(frame.first > frame.last for frame in wanted.values()):
+        raise ValueError("a window must not end before it starts")
+    behind = max(0, *(-frame.first for frame in wanted.values()))
+    ahead = max(0, *(frame.last for frame in wanted.values()))
+    width = _WINDOWS_PER_BLOCK * (behind + 1 + ahead)
 
     def block_at(offset: int) -> Column:
         return F.floor((F.col("_position") + offset) / width)
 
-    frame = Window.partitionBy(*keys, "_block").orderBy("_position").rangeBetween(-radius, radius)
+    in_block = Window.partitionBy(*keys, "_block").orderBy("_position")
+    added = {
+        name: F.sum(column).over(in_block.rangeBetween(first, last))
+        for name, (column, first, last) in wanted.items()
+    }
     return (
         totals.withColumn("_position", position.cast("long"))
-        .withColumn("_block", F.explode(F.sequence(block_at(-radius), block_at(radius))))
-        .withColumns({name: F.sum(source).over(frame) for name, source in measures.items()})
+        .withColumn("_block", F.explode(F.sequence(block_at(-ahead), block_at(behind))))
+        .withColumns(added)
         .where(F.col("_block") == block_at(0))
         .drop("_position", "_block")
     )

@@ -9,7 +9,7 @@ from skytally.functions.rows import one_row_each, sums
 from skytally.functions.status import is_cancelled, is_diverted, left_late, present
 from skytally.operators.joins import broadcast_if_small
 from skytally.operators.lineage import materialize
-from skytally.operators.windows import centred_sums
+from skytally.operators.windows import SlidingSum, sliding_sums
 from skytally.plans.questions.moving_average import (
     DAILY_TOTALS,
     DAYS_EACH_SIDE,
@@ -119,8 +119,9 @@ def departure_congestion(flights: DataFrame, minutes: int = 30) -> DataFrame:
             F.sum("DepDelay").alias("delay_minutes"),
         )
     )
+    nearby = SlidingSum("flights", -minutes, minutes)
     return (
-        centred_sums(per_minute, ["Origin"], F.col("minute"), minutes, {"nearby": "flights"})
+        sliding_sums(per_minute, ["Origin"], F.col("minute"), nearby=nearby)
         .groupBy("Origin", (F.col("nearby") - 1).alias("neighbours"))
         .agg(
             *sums("flights", "cancelled"),

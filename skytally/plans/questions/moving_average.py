@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.dates import flight_date, has_real_date, iso_text
 from skytally.operators.joins import broadcast_if_small
-from skytally.operators.windows import centred_sums
+from skytally.operators.windows import SlidingSum, sliding_sums
 from skytally.schemas import DATE_PARTS
 from skytally.sources.tables import read_flights
 
@@ -35,12 +35,15 @@ def daily_totals(flights: DataFrame, *keys: str) -> DataFrame:
 
 def with_moving_average(totals: DataFrame, *keys: str, days: int = DAYS_EACH_SIDE) -> DataFrame:
     """Add to daily totals the ``observations`` in each window and their ``moving_average``."""
-    measures = {"observations": "delays", "window_minutes": "delay_minutes"}
-    return (
-        centred_sums(totals, keys, F.unix_date("date"), days, measures)
-        .withColumn("moving_average", F.try_divide("window_minutes", "observations"))
-        .drop("window_minutes")
+    summed = sliding_sums(
+        totals,
+        keys,
+        F.unix_date("date"),
+        observations=SlidingSum("delays", -days, days),
+        minutes=SlidingSum("delay_minutes", -days, days),
     )
+    mean = F.try_divide("minutes", "observations")
+    return summed.withColumn("moving_average", mean).drop("minutes")
 
 
 def moving_average_delay(flights: DataFrame, days: int = DAYS_EACH_SIDE) -> DataFrame:

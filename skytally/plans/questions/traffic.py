@@ -26,10 +26,20 @@ def security_cancellations(flights: DataFrame, code: str = SECURITY_CODE) -> Dat
     return flights.where(F.col("CancellationCode") == code).select("FlightNum", "Dest")
 
 
-def idle_carriers(flights: DataFrame, carriers: DataFrame) -> DataFrame:
-    """The name in each carrier row without a flight. A cancelled flight counts as a flight."""
+def carriers_without_flights(flights: DataFrame, carriers: DataFrame) -> DataFrame:
+    """The carrier rows whose code no flight has. A cancelled flight counts as a flight."""
     active = flights.select(F.col("UniqueCarrier").alias("Code")).distinct()
-    return carriers.join(active, "Code", "left_anti").select("Description")
+    return carriers.join(active, "Code", "left_anti")
+
+
+def idle_carriers(flights: DataFrame, carriers: DataFrame) -> DataFrame:
+    """The name in each of the :func:`carriers_without_flights`, so a name may repeat."""
+    return carriers_without_flights(flights, carriers).select("Description")
+
+
+def flights_on_route(flights: DataFrame, origin: str, dest: str) -> DataFrame:
+    """The flights from ``origin`` to ``dest``, in that direction only."""
+    return flights.where((F.col("Origin") == origin) & (F.col("Dest") == dest))
 
 
 def route_carriers(
@@ -39,9 +49,9 @@ def route_carriers(
 
     Codes that share a name merge, and carriers that the lookup lacks drop out.
     """
-    on_route = flights.where((F.col("Origin") == origin) & (F.col("Dest") == dest))
     return (
-        on_route.groupBy(F.col("UniqueCarrier").alias("Code"))
+        flights_on_route(flights, origin, dest)
+        .groupBy(F.col("UniqueCarrier").alias("Code"))
         .count()
         .join(carriers, "Code")
         .groupBy("Description")

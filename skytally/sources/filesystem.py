@@ -1,5 +1,6 @@
-"""Folder listings and small text files, on any file system that Spark can reach."""
+"""Folder listings and small JSON files, on any file system that Spark can reach."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,20 +25,20 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(folder))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def read_text(self, name: str) -> str:
+    def read_json(self, name: str) -> dict:
         stream = self._files.open(self._resolve(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_json(self, name: str, content: dict) -> None:
         """Make a new file that appears whole or not at all."""
         target = self._resolve(name)
         draft = self._hadoop_path(target.getParent(), f"_{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):

@@ -13,7 +13,6 @@ A folder that no manifest names is invisible. Expiring old versions is left to t
 the storage.
 """
 
-import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -35,7 +34,7 @@ class Versions:
         self.number = max((int(name.removesuffix(".json")) for name in names), default=0)
         self.manifest: dict = {}
         if self.number:
-            self.manifest = json.loads(self.folder.read_text(_manifest_name(self.number)))
+            self.manifest = self.folder.read_json(_manifest_name(self.number))
 
     def draft_name(self) -> str:
         """An unused folder name for the next version, also after a failed attempt at it."""
@@ -43,7 +42,7 @@ class Versions:
 
     def publish(self, manifest: dict) -> None:
         """Make ``manifest`` current. Raises FileExistsError if another writer came first."""
-        self.folder.create_text(_manifest_name(self.number + 1), json.dumps(manifest, indent=1))
+        self.folder.create_json(_manifest_name(self.number + 1), manifest)
         self.number += 1
         self.manifest = manifest
 
