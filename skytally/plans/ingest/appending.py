@@ -55,5 +55,5 @@ def run_append_new_flights(
     """Extend a working copy of the flights by the delivered flights that it lacks."""
     output_dir = output_folder(spark, output_dir)
     table = open_flight_table(f"{output_dir}/flights", read_flights(spark, data_dir))
-    delivered = FLIGHT_CSV.parse_numbered(read_table(spark, data_dir, "airtraffic_csv"))
+    delivered = FLIGHT_CSV.parse(read_table(spark, data_dir, "airtraffic_csv"))
     return append_new_flights(table, delivered, f"{output_dir}/incomplete_flights")

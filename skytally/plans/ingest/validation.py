@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.dates import flight_date
-from skytally.functions.rows import null_count
 from skytally.plans.ingest.loading import ControlTotalError
-from skytally.schemas import FILE_LINES, FLIGHT_COLUMNS, INTEGER_COLUMNS
-from skytally.sources.csv_files import FLIGHT_CSV, field_count, is_blank
+from skytally.schemas import FILE_LINES, FLIGHT_COLUMNS
+from skytally.sources.csv_files import FLIGHT_CSV, MALFORMED, as_columns, field_count, is_blank
 from skytally.sources.stored_table import save_table
 from skytally.sources.tables import read_table
 from skytally.sources.workspace import output_folder
@@ -24,19 +23,19 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
     Correct headers and blank lines are left out. Every line is judged alone, without a shuffle.
     """
-    line = F.col("line")
-    left_empty = F.expr(" + ".join(f"int(ifnull({name}, '') = '')" for name in INTEGER_COLUMNS))
+    line, is_malformed = F.col("line"), F.col(MALFORMED).isNotNull()
+    # The parser also objects to "" for an integer, which is just an empty field.
+    second_opinion = FLIGHT_CSV.split(line, emptyValue=FLIGHT_CSV.null_token)[MALFORMED]
     reason = (
         F.when(F.col("line_no") == 1, "bad_header")
         .when(line == FLIGHT_CSV.header, "repeated_header")
-        .when(field_count(line) != len(FLIGHT_COLUMNS), "field_count")
-        .when(null_count(INTEGER_COLUMNS) > F.col("left_empty"), "bad_integer")
+        .when(is_malformed & (field_count(line) != len(FLIGHT_COLUMNS)), "field_count")
+        .when(is_malformed & second_opinion.isNotNull(), "bad_integer")
         .when(flight_date().isNull(), "bad_date")
     )
     return (
         lines.where(~_needs_no_verdict())
-        .select(*FILE_LINES.names, FLIGHT_CSV.split(line))
-        .select(*FILE_LINES.names, left_empty.alias("left_empty"), *FLIGHT_CSV.values())
+        .select(*FILE_LINES.names, as_columns(FLIGHT_CSV.split(line)))
         .select(*FILE_LINES.names, reason.alias("reason"), *FLIGHT_COLUMNS)
     )
 

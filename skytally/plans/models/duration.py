@@ -104,8 +104,8 @@ class DurationModel:
     def score(self, flights: DataFrame) -> DataFrame:
         """Add each flight's ``predicted_minutes``, which is always at least 1."""
         usual = F.coalesce("usual_minutes", self.line.at(_miles()))
-        allowance = F.coalesce(F.lit(self.hour_minutes)[hour_of_day("CRSDepTime")], F.lit(0.0))
-        predicted = F.greatest(usual + allowance, F.lit(1.0))
+        allowance = F.get(F.lit(self.hour_minutes), hour_of_day("CRSDepTime"))
+        predicted = F.greatest(usual + F.coalesce(allowance, F.lit(0.0)), F.lit(1.0))
         known = flights.join(broadcast_if_small(self.routes), list(ROUTE), "left")
         return known.select(*flights.columns, predicted.alias("predicted_minutes"))
 

@@ -1,6 +1,5 @@
 """The risk that a flight arrives late or is cancelled, judged from its schedule alone."""
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -30,7 +29,8 @@ _MAX_SLACK_MINUTES = 40
 _HASH_BUCKETS = 2**15
 # The ridge penalty on the summed loss. It fades as the flights of a carrier or airport grow.
 _PENALTY = 30.0
-_MAX_ITERATIONS = 25
+_MAX_ITERATIONS = 40
+_TOLERANCE = 1e-4
 _SCORE_BINS = 10_000
 
 
@@ -42,7 +42,8 @@ def schedule_features() -> dict[str, Column]:
         "carrier": F.col("UniqueCarrier"),
         "leaves_from": F.col("Origin"),
         "flies_to": F.col("Dest"),
-        "season": F.col("Month"),
+        # Seasons start in December. A single month would learn one year's storms by heart.
+        "season": F.expr("Month % 12 div 3"),
         "weekday": iso_weekday(flight_date()),
         "hour": hour_of_day("CRSDepTime"),
         "haul": F.floor(F.log2("Distance")),
@@ -57,65 +58,54 @@ def _hashed(features: DataFrame) -> DataFrame:
     return hasher.transform(features)
 
 
-@dataclass(frozen=True)
+def train_risk_model(flights: DataFrame, label: str, path: str) -> None:
+    """Fit a logistic regression for the 0/1 column ``label``, and save it under ``path``.
+
+    Flights with equal features are merged into one weighted example first. The fit is the
+    same, but its iterations run over the timetable's variety instead of over all flights.
+    """
+    features = (value.alias(name) for name, value in schedule_features().items())
+    examples, total, positive = measuring(
+        materialize,
+        flights.groupBy(*features, F.col(label).alias("label")).count(),
+        F.sum("count"),
+        F.sum(F.col("count") * F.col("label")),
+    )
+    base_rate = positive / total if total else 0.0
+    with new_version(flights.sparkSession, path) as folder:
+        Folder(flights.sparkSession, folder).create_json("model.json", {"base_rate": base_rate})
+        if 0 < base_rate < 1:
+            regression = LogisticRegression(
+                weightCol="count",
+                regParam=_PENALTY / total,
+                standardization=False,
+                maxIter=_MAX_ITERATIONS,
+                tol=_TOLERANCE,
+                probabilityCol="chances",
+            )
+            regression.fit(_hashed(examples)).save(f"{folder}/regression")
+
+
 class RiskModel:
-    """A logistic regression on the :func:`schedule_features`.
+    """The model that :func:`train_risk_model` last saved under ``path``.
 
     If training saw only one outcome there is no regression, and all flights get the base rate.
     """
 
-    base_rate: float
-    regression: LogisticRegressionModel | None = None
-
-    @classmethod
-    def train(cls, flights: DataFrame, label: str) -> "RiskModel":
-        """Learn the 0/1 column ``label``.
-
-        Flights with equal features are merged into one weighted example first. The fit is the
-        same, but its iterations run over the timetable's variety instead of all flights.
-        """
-        features = (value.alias(name) for name, value in schedule_features().items())
-        examples, total, positive = measuring(
-            materialize,
-            flights.groupBy(*features, F.col(label).cast("double").alias("label")).count(),
-            F.sum("count"),
-            F.sum(F.col("count") * F.col("label")),
-        )
-        if not total:
-            return cls(0.0)
-        if positive in (0, total):
-            return cls(positive / total)
-        regression = LogisticRegression(
-            weightCol="count",
-            regParam=_PENALTY / total,
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-            probabilityCol="chances",
-        )
-        return cls(positive / total, regression.fit(_hashed(examples)))
+    def __init__(self, spark: SparkSession, path: str):
+        folder = current_version(spark, path)
+        self.base_rate = Folder(spark, folder).read_json("model.json")["base_rate"]
+        self._regression = None
+        if 0 < self.base_rate < 1:
+            self._regression = LogisticRegressionModel.load(f"{folder}/regression")
 
     def score(self, flights: DataFrame) -> DataFrame:
         """Add each flight's ``probability``. Missing and unseen values are no obstacle."""
-        if self.regression is None:
+        if self._regression is None:
             return flights.withColumn("probability", F.lit(self.base_rate))
-        scored = self.regression.transform(_hashed(flights.withColumns(schedule_features())))
+        scored = self._regression.transform(_hashed(flights.withColumns(schedule_features())))
         return scored.select(*flights.columns, vector_to_array("chances")[1].alias("probability"))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        with new_version(spark, path) as folder:
-            facts = {"base_rate": self.base_rate, "has_regression": self.regression is not None}
-            Folder(spark, folder).create_json("model.json", facts)
-            if self.regression is not None:
-                self.regression.save(f"{folder}/regression")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "RiskModel":
-        folder = current_version(spark, path)
-        facts = Folder(spark, folder).read_json("model.json")
-        if not facts["has_regression"]:
-            return cls(facts["base_rate"])
-        return cls(facts["base_rate"], LogisticRegressionModel.load(f"{folder}/regression"))
-
 
 def risk_quality(scored: DataFrame, label: str, base_rate: float) -> DataFrame:
     """Two rows, for the model and for always predicting ``base_rate``.
@@ -150,8 +140,8 @@ def predict_risk(flights: DataFrame, label: str, output_dir: str, cutoff: date)
     Saves the ``model``, the ``predictions`` and their ``quality`` under ``output_dir``.
     """
     past, future = split_at(flights, cutoff)
-    model = RiskModel.train(past, label)
-    model.save(flights.sparkSession, f"{output_dir}/model")
+    train_risk_model(past, label, f"{output_dir}/model")
+    model = RiskModel(flights.sparkSession, f"{output_dir}/model")
     scored = model.score(future).select(*FLIGHT_KEY, label, "probability")
     scored = save_table(scored, f"{output_dir}/predictions")
     save_table(risk_quality(scored, label, model.base_rate), f"{output_dir}/quality")

@@ -19,24 +19,24 @@ from skytally.sources.tables import read_flights, read_revisions
 from skytally.sources.workspace import output_folder
 
 
-def save_series(series: StoredTable, flights: DataFrame) -> DataFrame:
-    """Compute the series afresh, save it, and return it."""
-    return series.replace(with_moving_average(daily_totals(flights)))
+def save_series(series: StoredTable, flights: DataFrame) -> None:
+    """Compute the series afresh, and save it."""
+    series.replace(with_moving_average(daily_totals(flights)))
 
 
-def restate_days(series: StoredTable, dates: DataFrame, totals: DataFrame) -> DataFrame:
-    """Put ``totals`` in place of the saved totals of ``dates``, and return the new series.
+def restate_days(series: StoredTable, dates: DataFrame, totals: DataFrame) -> None:
+    """Put ``totals`` in place of the saved totals of ``dates``, and redo the averages.
 
     A listed date without new totals leaves the series.
     """
     if series.exists():
         others = series.read().join(dates.select("date"), "date", "left_anti")
         totals = others.select("date", *DAILY_TOTALS).unionByName(totals)
-    return series.replace(with_moving_average(totals))
+    series.replace(with_moving_average(totals))
 
 
-def revise_series(series: StoredTable, flights: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Count the days that ``revisions`` touch again, and return the new series.
+def revise_series(series: StoredTable, flights: DataFrame, revisions: DataFrame) -> None:
+    """Count the days that ``revisions`` touch again, and update the saved series.
 
     Days are restated, not adjusted by a difference. So the same revisions can be applied
     twice, and ``flights`` may or may not have had them merged in already.
@@ -46,7 +46,7 @@ def revise_series(series: StoredTable, flights: DataFrame, revisions: DataFrame)
     days = broadcast_if_small(latest.select(*DATE_PARTS).distinct())
     on_those_days = flights.select(*needed).join(days, list(DATE_PARTS), "left_semi")
     totals = daily_totals(apply_revisions(on_those_days, latest))
-    return restate_days(series, days.select(flight_date().alias("date")), totals)
+    restate_days(series, days.select(flight_date().alias("date")), totals)
 
 
 def refresh_moving_average(
@@ -62,7 +62,8 @@ def refresh_moving_average(
         )
 
     old = labelled(series.read(), "old")
-    new = labelled(revise_series(series, flights, revisions), "new")
+    revise_series(series, flights, revisions)
+    new = labelled(series.read(), "new")
     return old.join(new, "date", "full").select(
         iso_text("date").alias("date"),
         *zero_if_null("old_flights", "new_flights"),

@@ -106,8 +106,8 @@ def run_refresh_lookups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Take the archived carrier and airport files into the lookups, and list the changes."""
-    new_carriers = CARRIER_CSV.parse_numbered(read_table(spark, data_dir, "carriers_csv"))
-    new_airports = AIRPORT_CSV.parse_numbered(read_table(spark, data_dir, "airports_csv"))
+    new_carriers = CARRIER_CSV.parse(read_table(spark, data_dir, "carriers_csv"))
+    new_airports = AIRPORT_CSV.parse(read_table(spark, data_dir, "airports_csv"))
     editions = {
         CARRIERS: (read_carriers(spark, data_dir), new_carriers),
         AIRPORTS: (read_airports(spark, data_dir), new_airports),

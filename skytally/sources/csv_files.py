@@ -1,8 +1,8 @@
 """Flight, carrier and airport CSV files.
 
-A bad field never costs its row: it alone becomes null. Missing fields are null and surplus
-ones are ignored. Lines are read whole and then split, so files, file streams and archived
-lines all go through the same expressions.
+A bad field never costs its row: it alone becomes null. Missing fields are null, surplus ones
+are ignored, and blank lines are skipped. Files, file streams and archived lines all go through
+Spark's CSV parser with the same options.
 """
 
 from dataclasses import dataclass
@@ -10,76 +10,78 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DoubleType, IntegerType, StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from skytally import schemas
 
-# Spark's casts also take padded digits, NaN and suffixes such as 1d, which count as junk here.
-_NUMBER_PATTERNS = {
-    IntegerType(): r"\A[+-]?[0-9]+\z",
-    DoubleType(): r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
-}
+# Beside its fields, the parser gives the text of a line that did not fit the layout cleanly.
+MALFORMED = "malformed_line"
+
+# Spark would also take padded digits, NaN and 1d for a double, so these are read as text first.
+_DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
 
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """One kind of comma-separated file with a header line."""
+    """One kind of comma-separated file with a header line. Fields are matched by position."""
 
     schema: StructType
     null_token: str = ""
-    # Files that are joined from several exports repeat their header between the records.
+    # Files that are joined from several exports repeat their header between the records. This
+    # is noticed by its first field, which therefore has to be an integer column.
     repeats_header: bool = False
 
     @property
     def header(self) -> str:
         return ",".join(self.schema.names)
 
-    def split(self, line: Column) -> Column:
-        """The fields of a line as text columns.
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The records of a file, or of all files in and below a folder."""
+        return self.read_with(spark.read.option("recursiveFileLookup", True), path)
+
+    def read_with(
+        self, reader: DataFrameReader | DataStreamReader, path: str, *extra: Column
+    ) -> DataFrame:
+        """The records under ``path``, after ``extra`` columns that describe their file."""
+        fields = reader.options(header=True, **self._options()).csv(path, self._parsed_as())
+        return self._records(fields, *extra)
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """The records in archived lines, whose ``line_no`` is 1 for a header."""
+        line = F.col("line")
+        body = lines.where((F.col("line_no") != 1) & ~is_blank(line))
+        return self._records(body.select(as_columns(self.split(line))))
 
-        The result is a generator, which keeps Spark from copying the parse into every filter.
-        """
-        as_text = ", ".join(f"{name} string" for name in self.schema.names)
-        fields = F.from_csv(line, as_text, {"nullValue": self.null_token, "escape": '"'})
-        return F.inline(F.array(fields))
+    def split(self, line: Column, **options: str) -> Column:
+        """A struct with the fields of a line and ``MALFORMED``."""
+        return F.from_csv(line, self._parsed_as(), {**self._options(), **options})
 
-    def value(self, name: str) -> Column:
-        """One of the columns from :meth:`split` as its declared type, or null if it is not one."""
-        kind, text = self.schema[name].dataType, F.col(name)
-        if kind not in _NUMBER_PATTERNS:
-            return text
-        return F.when(text.rlike(_NUMBER_PATTERNS[kind]), text.try_cast(kind.simpleString()))
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write a new folder of files, each with a header, that :meth:`read` reads back."""
+        writer = rows.select(*self.schema.names).write.options(header=True, **self._options())
+        writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
-    def values(self) -> list[Column]:
-        return [self.value(name).alias(name) for name in self.schema.names]
+    def _options(self) -> dict[str, str]:
+        return {"nullValue": self.null_token, "escape": '"', "columnNameOfCorruptRecord": MALFORMED}
 
-    def parse(self, lines: DataFrame, *keep: str) -> DataFrame:
-        """Typed records from lines that follow the header, after the columns named in ``keep``."""
-        line = F.col("line")
-        records = lines.where(~is_blank(line))
-        if self.repeats_header:
-            records = records.where(line != self.header)
-        return records.select(*keep, self.split(line)).select(*keep, *self.values())
+    def _decimals(self) -> list[str]:
+        return [field.name for field in self.schema if field.dataType == DoubleType()]
 
-    def parse_numbered(self, lines: DataFrame) -> DataFrame:
-        """Typed records from archived lines, whose ``line_no`` is 1 for a header."""
-        return self.parse(lines.where(F.col("line_no") != 1))
+    def _parsed_as(self) -> str:
+        kinds = {field.name: field.dataType.simpleString() for field in self.schema}
+        kinds |= dict.fromkeys([*self._decimals(), MALFORMED], "string")
+        return ", ".join(f"{name} {kind}" for name, kind in kinds.items())
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Typed records from a file, or from all files in and below a folder."""
-        return self.parse(lines_after_header(spark.read.option("recursiveFileLookup", True), path))
-
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write a new folder of files, each with a header, that :meth:`read` reads back."""
-        rows.select(*self.schema.names).write.csv(
-            path,
-            header=True,
-            nullValue=self.null_token,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+    def _records(self, fields: DataFrame, *extra: Column) -> DataFrame:
+        if self.repeats_header:
+            # Testing the first field makes Spark parse it even if the query has no use for it.
+            first = F.col(self.schema.names[0])
+            fields = fields.where(first.isNotNull() | ~F.col(MALFORMED).eqNullSafe(self.header))
+        for name in self._decimals():
+            number = F.when(F.col(name).rlike(_DECIMAL_NUMBER), F.col(name).try_cast("double"))
+            fields = fields.withColumn(name, number)
+        return fields.select(*extra, *self.schema.names)
 
 
 # NA means null only in flight files. In the lookups it is a carrier's code, or a name.
@@ -88,15 +90,9 @@ CARRIER_CSV = CsvLayout(schemas.CARRIERS)
 AIRPORT_CSV = CsvLayout(schemas.AIRPORTS)
 
 
-def lines_after_header(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: str = "line string"
-) -> DataFrame:
-    """The lines of each file but the first, leaving out those with only white space.
-
-    Unlike the text source, the CSV source can skip a header in a file that is split over
-    tasks. No line holds a carriage return, so with that as separator each line is one field.
-    """
-    return reader.csv(path, schema=schema, header=True, sep="\r", quote="")
+def as_columns(fields: Column) -> Column:
+    """Unpack a parsed line by a generator, so that later filters do not parse it again."""
+    return F.inline(F.array(fields))
 
 
 def is_blank(line: Column) -> Column:
@@ -106,5 +102,4 @@ def is_blank(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """The number of fields in a line. Commas inside a quoted field do not separate."""
-    bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
-    return F.size(F.split(bare, ","))
+    return F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, ""), F.lit(",")) + 1

@@ -54,20 +54,20 @@ class StoredTable:
             for values in rows.select(*self.partition_by).distinct().collect()
         }
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, keep=[])
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, keep=[])
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as stored."""
-        return self._write(rows, keep=self._folders())
+        return self._read(self._write(rows, keep=self._folders()))
 
     def replace_partitions(
         self, partitions: set[str], rows: DataFrame, batch: int | None = None
-    ) -> DataFrame:
+    ) -> None:
         """Drop the named partitions and add ``rows``. Other partitions are not rewritten."""
         keep = [name for name in self._folders() if _partition(name) not in partitions]
-        return self._write(rows, keep, batch)
+        self._write(rows, keep, batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows`` in place of stored rows with the same keys, which fix the partition."""
@@ -98,7 +98,7 @@ class StoredTable:
         reader = self.spark.read.schema(on_disk).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
 
-    def _write(self, rows: DataFrame, keep: list[str], batch: int | None = None) -> DataFrame:
+    def _write(self, rows: DataFrame, keep: list[str], batch: int | None = None) -> list[str]:
         schema = rows.schema.toNullable()
         if keep:
             if _types(schema) != _types(self._schema()):
@@ -119,7 +119,7 @@ class StoredTable:
                 "schema": schema.jsonValue(),
             }
         )
-        return self._read(written)
+        return written
 
 
 def _partition(folder: str) -> str:
@@ -132,7 +132,9 @@ def _types(schema: StructType) -> dict:
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Save ``rows`` in place of any earlier table under ``path``, and return them as stored."""
-    return StoredTable(rows.sparkSession, path, partition_by).replace(rows)
+    table = StoredTable(rows.sparkSession, path, partition_by)
+    table.replace(rows)
+    return table.read()
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:

@@ -6,25 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.status import is_cancelled
 from skytally.schemas import MONTH
-from skytally.sources.archive import restore_archive, source_file_name
-from skytally.sources.csv_files import FLIGHT_CSV, lines_after_header
+from skytally.sources.archive import delivery_name, restore_archive
+from skytally.sources.csv_files import FLIGHT_CSV
 from skytally.sources.tables import BYTES_PER_BATCH
+from skytally.sources.versions import Versions, current_version, new_version
 from skytally.sources.workspace import output_folder
 from skytally.streaming.queries import append_to, finish, read_appended
 
 
-def arriving_flights(spark: SparkSession, folder: str, in_parts: bool = False) -> DataFrame:
-    """The flights of the CSV files in ``folder`` as a stream, each with its ``file_name``.
+def arriving_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """The flights of the CSV files in and below ``folder`` as a stream, with their ``file_name``.
 
-    A file must be whole when it appears, so move it in instead of writing it there. With
-    ``in_parts``, a delivery is not one file but a subfolder ``file_name=<name>`` of parts.
+    A file must be whole when it appears, so move it in instead of writing it there.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    if in_parts:
-        lines = lines_after_header(reader, folder, "line string, file_name string")
-    else:
-        lines = lines_after_header(reader, folder).withColumn("file_name", source_file_name())
-    return FLIGHT_CSV.parse(lines, "file_name")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
+    return FLIGHT_CSV.read_with(reader, folder, delivery_name().alias("file_name"))
 
 
 def stream_flight_files(flights: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -44,9 +40,15 @@ def totals_by_file(flights: DataFrame) -> DataFrame:
 def run_stream_flight_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the archived flight files through the folder watcher."""
-    path = f"{output_folder(spark, output_dir)}/delivered_flights"
-    landing = restore_archive(spark, data_dir, "airtraffic_csv")
-    flights = arriving_flights(spark, landing, in_parts=True)
+    """Load the archived flight files through the folder watcher.
+
+    The files are restored only once per output folder, so that a second run finds nothing new.
+    """
+    output_dir = output_folder(spark, output_dir)
+    landing, path = f"{output_dir}/landing", f"{output_dir}/delivered_flights"
+    if not Versions(spark, landing).manifest:
+        with new_version(spark, landing) as folder:
+            restore_archive(spark, data_dir, "airtraffic_csv", folder)
+    flights = arriving_flights(spark, current_version(spark, landing))
     finish(stream_flight_files(flights, path))
     return totals_by_file(read_appended(flights, path))
