@@ -3,13 +3,42 @@
 import pytest
 
 from skytally.catalog import jobs
+from skytally.operators.joins import BROADCAST_SETTING
 from tests.comparing import assert_matches_sql, statement_of
 
 JOBS = jobs()
 STATED = [name for name, job in JOBS.items() if statement_of(name, job)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_root, name):
-    job, data_dir = JOBS[name], f"{data_root}/sf0.01"
+def check(spark, name, data_dir):
+    job = JOBS[name]
     assert_matches_sql(job(spark, data_dir), statement_of(name, job), data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_statement(spark, request, name, folder):
+    check(spark, name, request.getfixturevalue(folder))
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_other_jobs_return_nothing_for_no_flights(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    "name", ["window_range_mean", "flights_with_names", "dedupe_flights", "rebooking_wait"]
+)
+def test_result_is_the_same_when_nothing_may_be_broadcast(spark, configure, odd_dir, name):
+    configure(BROADCAST_SETTING, "0")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    check(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["flight_timestamps", "audit_flight_rules", "delay_correlations", "load_airports_csv"]
+)
+def test_result_is_the_same_without_ansi_mode_and_adaptive_plans(spark, configure, odd_dir, name):
+    configure("spark.sql.ansi.enabled", "false")
+    configure("spark.sql.adaptive.enabled", "false")
+    check(spark, name, odd_dir)
