@@ -16,6 +16,12 @@ def null_count(names: Iterable[str]) -> Column:
     return F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in names))
 
 
+def null_pattern(names: Iterable[str]) -> Column:
+    """A number with one bit for each of up to 64 named columns, set where that column is null."""
+    bits = (f"shiftleft(bigint(`{name}` IS NULL), {bit})" for bit, name in enumerate(names))
+    return F.expr(" | ".join(bits))
+
+
 def one_row_each(*rows: Mapping[str, object]) -> Column:
     """Emit one row per mapping of column name to expression or literal.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators.lineage import materialize, measuring
@@ -22,13 +22,17 @@ def size_in_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
+def may_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether rows of this measured size are within the session's limit."""
+    return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def hint_for_size(rows: DataFrame, size: int) -> DataFrame:
     """Mark ``rows`` of a measured size for a broadcast join, or else for a sort-merge join.
 
     A sort-merge join spills to disk, and adaptive execution splits its hot partitions.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return rows.hint("broadcast" if size <= limit else "merge")
+    return rows.hint("broadcast" if may_broadcast(rows.sparkSession, size) else "merge")
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
@@ -49,12 +53,17 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def split_by_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose non-null key occurs once, and those whose key occurs more often.
+def split_by_frequency(
+    rows: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose non-null key occurs at most ``limit`` times, and the others.
 
-    Only the keys are shuffled to find the repeats. Where these are few, work on whole rows
-    can be confined to them.
+    Only counts per key are shuffled to tell them apart. Frequent keys are usually few, so the
+    costly treatment that they need can be confined to them.
     """
-    counts = rows.groupBy(*keys).count()
-    repeats = broadcast_if_small(counts.where(F.col("count") > 1).select(*keys))
-    return rows.join(repeats, list(keys), "left_anti"), rows.join(repeats, list(keys), "left_semi")
+    frequent = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    frequent, size = measuring(materialize, frequent, size_in_bytes(frequent))
+    if size == 0:
+        return rows, rows.where(F.lit(False))
+    frequent, on = hint_for_size(frequent, size), list(keys)
+    return rows.join(frequent, on, "left_anti"), rows.join(frequent, on, "left_semi")

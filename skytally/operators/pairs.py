@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.rows import sums
-
-_BASE = 10
+from skytally.operators.windows import window_per
 
 
 def count_pairs(events: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
@@ -42,14 +41,8 @@ def count_pairs(events: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
         )
     )
     block = [*keys, "block"]
-    by_offset = Window.partitionBy(*block).orderBy("offset")
-    start, end = Window.unboundedPreceding, Window.unboundedFollowing
-    counted = _with_later_and_below(cells, block, width).withColumns(
-        {
-            "all": F.sum("seconds").over(by_offset.rangeBetween(start, end)),
-            "below": F.coalesce(F.sum("seconds").over(by_offset.rangeBetween(start, -1)), F.lit(0)),
-        }
-    )
+    counted = _with_all_and_below(cells.repartition(*block), block)
+    counted = _with_later_and_below(counted.where(F.col("all") > 0), block, width)
 
     def partners(whole: str, below: str) -> Column:
         reached = F.when(is_guest, F.col(below)).otherwise(F.col(whole) - F.col(below))
@@ -64,6 +57,18 @@ def count_pairs(events: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
     )
 
 
+def _with_all_and_below(cells: DataFrame, block: list[str]) -> DataFrame:
+    """Count ``all`` second events of the block, and those ``below`` the cell's offset."""
+    by_offset = window_per(*block).orderBy("offset")
+    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+    return cells.withColumns(
+        {
+            "all": F.sum("seconds").over(by_offset.rangeBetween(start, end)),
+            "below": F.coalesce(F.sum("seconds").over(by_offset.rangeBetween(start, -1)), F.lit(0)),
+        }
+    )
+
+
 def _with_later_and_below(cells: DataFrame, block: list[str], width: int) -> DataFrame:
     """Count the block's second events that were actually no earlier, and those at smaller offsets.
 
@@ -71,19 +76,20 @@ def _with_later_and_below(cells: DataFrame, block: list[str], width: int) -> Dat
     is smaller. So each digit takes one pass in actual order over the cells that agree in the
     digits before it, with a running sum for every value that the digit can have.
     """
-    latest_first = Window.partitionBy(*block).orderBy(F.desc("actual"))
-    later, below = F.sum("seconds").over(latest_first), F.lit(0)
-    unit = 1
-    while unit < width:
-        digit = F.col(f"digit_{unit}")
-        cells = cells.withColumn(f"digit_{unit}", F.expr(f"int(offset div {unit} % {_BASE})"))
-        window = latest_first
-        if unit * _BASE < width:
-            window = window.partitionBy(*block, F.expr(f"offset div {unit * _BASE}"))
-        smaller = F.when(digit == 0, 0)
-        for value in range(1, _BASE):
-            running = F.sum(F.when(digit < value, F.col("seconds")).otherwise(0)).over(window)
-            smaller = smaller.when(digit == value, running)
-        below += smaller
-        unit *= _BASE
-    return cells.withColumns({"later": later, "later_and_below": below})
+    cells = cells.withColumn("later_and_below", F.lit(0))
+    for position in range(len(str(width - 1))):
+        unit = 10**position
+        digit = F.expr(f"int(offset div {unit} % 10)")
+        window = window_per(*block, F.expr(f"offset div {10 * unit}")).orderBy(F.desc("actual"))
+        smaller = F.when(F.col("digit") == 0, 0)
+        for value in range(1, 10):
+            counted = F.when(F.col("digit") < value, F.col("seconds")).otherwise(0)
+            smaller = smaller.when(F.col("digit") == value, F.sum(counted).over(window))
+        # The pass of the leading digit comes last and spans the block, so its ``later`` stays.
+        cells = cells.withColumn("digit", digit).withColumns(
+            {
+                "later": F.sum("seconds").over(window),
+                "later_and_below": F.col("later_and_below") + smaller,
+            }
+        )
+    return cells

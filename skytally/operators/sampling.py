@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.rows import nulls_last_key
+from skytally.functions.rows import null_pattern
 from skytally.operators.joins import broadcast_if_small, join_null_safe
 from skytally.operators.lineage import materialize, measuring
 
@@ -27,8 +27,9 @@ def sample_per_group(
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
-    contents = nulls_last_key(rows.columns)
-    marked = rows.withColumns({name: F.xxhash64(F.lit(name), contents) for name in _FINGERPRINT})
+    # A hash skips nulls, so it is also told where they are.
+    contents = [*rows.columns, null_pattern(rows.columns)]
+    marked = rows.withColumns({name: F.xxhash64(F.lit(name), *contents) for name in _FINGERPRINT})
     quota = F.expr(f"(count(*) + {one_in - 1}) div {one_in}")
     sizes = rows.groupBy(key).agg(F.count("*").alias("_size"), quota.alias("_quota"))
     sizes, wanted = measuring(materialize, sizes, F.coalesce(F.sum("_quota"), F.lit(0)))

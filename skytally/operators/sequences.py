@@ -1,38 +1,63 @@
 """Calculations that walk along the rows of a key in order.
 
-A plain window would send all rows of a key to one task. Here the order starts with a time
-``slot``, such as the scheduled minute. Rows are first ordered within their slot, and only the
-rows at the ends of a slot go on to meet the other slots of their key. So a task sees either
-one slot, or at most two rows for each slot of the calendar.
+A plain window sends all rows of a key to one task, which will not do for a crowded key. Here
+the order starts with a time ``slot``, such as the scheduled minute. Rows are first ordered
+within their slot, and only the rows at the ends of a slot go on to meet the other slots of
+their key. So a task sees either one slot, or at most two rows for each slot of the calendar.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skytally.operators.joins import split_by_frequency
+from skytally.operators.windows import window_per
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], slot: str, then_by: Sequence[str], values: Sequence[str]
+CROWDED_SETTING = "spark.skytally.crowdedKeyRows"
+DEFAULT_CROWDED_ROWS = 25_000
+
+
+def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that one task handles with ease, and those of the crowded keys."""
+    limit = int(rows.sparkSession.conf.get(CROWDED_SETTING, str(DEFAULT_CROWDED_ROWS)))
+    return split_by_frequency(rows, [key], limit)
+
+
+def distinct_with_previous(
+    rows: DataFrame, keys: Sequence[str], slot: str, values: Sequence[str]
 ) -> DataFrame:
-    """Add ``previous``, a struct with the ``values`` of the key's row before; null for its first.
+    """The distinct rows, each with the ``values`` of the one before as the struct ``previous``.
 
-    Rows are ordered by ``slot`` and ``then_by``, nulls last. Also adds ``place``, the row's
-    number within its slot.
+    The rows of equal non-null ``keys`` are ordered by ``slot`` and then by their other columns,
+    nulls last. The added ``place`` keeps that order within a slot. Only rows whose first key is
+    crowded take the way through the slots; the others need a single shuffle.
     """
-    in_slot = Window.partitionBy(*keys, slot).orderBy(*map(F.asc_nulls_last, then_by))
-    placed = rows.withColumns(
-        {
-            "place": F.row_number().over(in_slot),
-            "previous": F.lag(F.struct(*values)).over(in_slot),
-            "_has_next": F.lead(slot).over(in_slot).isNotNull(),
-        }
+    then_by = [F.asc_nulls_last(name) for name in rows.columns if name not in (*keys, slot)]
+    carried = F.struct(*values)
+
+    def step_back(order: WindowSpec) -> dict[str, Column]:
+        return {"place": F.row_number().over(order), "previous": F.lag(carried).over(order)}
+
+    ordinary, crowded = split_crowded(rows, keys[0])
+    whole = window_per(*keys).orderBy(slot, *then_by)
+    ordinary = (
+        ordinary.withColumns({**step_back(whole), "_first_copy": F.rank().over(whole)})
+        .where(F.col("place") == F.col("_first_copy"))
+        .drop("_first_copy")
     )
+
+    in_slot = window_per(*keys, slot).orderBy(*then_by)
     # Inner rows already know their predecessor, so they stay apart in their own slot.
-    lane = F.when((F.col("place") > 1) & F.col("_has_next"), F.col(slot))
-    across_slots = Window.partitionBy(*keys, lane).orderBy(slot, "place")
-    previous = F.coalesce("previous", F.lag(F.struct(*values)).over(across_slots))
-    return placed.withColumn("previous", previous).drop("_has_next")
+    lane = F.when(F.col("place") > 1, F.col("_slot_of_next"))
+    across_slots = window_per(*keys, lane).orderBy(slot, "place")
+    crowded = (
+        crowded.distinct()
+        .withColumns({**step_back(in_slot), "_slot_of_next": F.lead(slot).over(in_slot)})
+        .withColumn("previous", F.coalesce("previous", F.lag(carried).over(across_slots)))
+        .drop("_slot_of_next")
+    )
+    return ordinary.unionByName(crowded)
 
 
 def carry_forward(

@@ -3,13 +3,22 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # A block spans this many windows, so about one row in so many is copied to a second block.
 _WINDOWS_PER_BLOCK = 16
 
 
+def window_per(*keys: Column | str) -> WindowSpec:
+    """``Window.partitionBy(*keys)``, for many rows in small partitions.
+
+    Spark keeps only the first sort column beside its row pointers. With a hash of all keys in
+    that place, most comparisons are settled without fetching the rows.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 class SlidingSum(NamedTuple):
     """The sum of ``column`` over the positions from ``first`` to ``last``, relative to a row."""
 
@@ -35,7 +44,7 @@ def sliding_sums(
     def block_at(offset: int) -> Column:
         return F.floor((F.col("_position") + offset) / width)
 
-    in_block = Window.partitionBy(*keys, "_block").orderBy("_position")
+    in_block = window_per(*keys, "_block").orderBy("_position")
     added = {
         name: F.sum(column).over(in_block.rangeBetween(first, last))
         for name, (column, first, last) in wanted.items()

@@ -1,6 +1,6 @@
 """How delay passes from one leg of an aircraft to the next within a day."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clocks import is_valid_clock
@@ -8,7 +8,7 @@ from skytally.functions.dates import flight_date, has_real_date
 from skytally.functions.rows import at_least_zero, one_row_each, sums
 from skytally.functions.status import has_aircraft, left_late, present, was_flown
 from skytally.operators.lineage import materialize
-from skytally.operators.sequences import carry_forward, with_previous
+from skytally.operators.sequences import carry_forward, distinct_with_previous, split_crowded
 from skytally.schemas import DATE_PARTS, DELAY_CAUSES, FLIGHT_COLUMNS, ROUTE
 from skytally.sources.tables import read_flights
 
@@ -20,19 +20,27 @@ ROOT_CAUSES = (*_DIRECT_CAUSES, "unexplained")
 def delay_chains(flights: DataFrame) -> DataFrame:
     """The runs of two or more late legs in an aircraft's day, each leaving where the last landed.
 
-    A leg that is reported more than once counts with its largest delay. That also bounds an
-    aircraft's day by the clock readings and routes there are, whatever the number of reports.
+    A leg that is reported more than once counts with its largest delay. For a crowded tail
+    number that is settled before the shuffle, which bounds its day by the clock readings and
+    routes there are, whatever the number of reports.
     """
-    legs = (
+    leg = ("CRSDepTime", *ROUTE)
+    ordinary, crowded = split_crowded(
         flights.where(was_flown() & has_aircraft() & present(*ROUTE, "DepDelay"))
         .where(has_real_date() & is_valid_clock("CRSDepTime"))
-        .groupBy("TailNum", flight_date().alias("date"), "CRSDepTime", *ROUTE)
-        .agg(F.max("DepDelay").alias("DepDelay"))
+        .select("TailNum", flight_date().alias("date"), *leg, "DepDelay"),
+        "TailNum",
     )
-    day = Window.partitionBy("TailNum", "date").orderBy("CRSDepTime", *ROUTE)
+    crowded = crowded.groupBy("TailNum", "date", *leg).agg(F.max("DepDelay").alias("DepDelay"))
+
+    day = Window.partitionBy("TailNum", "date").orderBy(*leg, F.desc("DepDelay"))
+    is_repeat = F.lag(F.struct(*leg)).over(day).eqNullSafe(F.struct(*leg))
     continues = F.lag(F.when(left_late(), F.col("Dest"))).over(day).eqNullSafe(F.col("Origin"))
     return (
-        legs.withColumns({"starts_chain": ~continues, "leg": F.row_number().over(day)})
+        ordinary.unionByName(crowded)
+        .withColumn("is_repeat", is_repeat)
+        .where(~F.col("is_repeat"))
+        .withColumns({"starts_chain": ~continues, "leg": F.row_number().over(day)})
         .where(left_late())
         .withColumn("chain", F.sum(F.col("starts_chain").cast("int")).over(day))
         .groupBy("TailNum", "date", "chain")
@@ -51,17 +59,15 @@ def delay_chains(flights: DataFrame) -> DataFrame:
 
 def _delayed_legs(reports: DataFrame) -> DataFrame:
     """The distinct legs with delay minutes, by cause, and the minutes of the leg before."""
-    minutes = {cause: at_least_zero(column) for cause, column in DELAY_CAUSES.items()}
-    in_order = with_previous(
-        reports.distinct().withColumns(minutes),
-        keys=_AIRCRAFT_DAY,
-        slot="CRSDepTime",
-        then_by=[name for name in FLIGHT_COLUMNS if name not in (*_AIRCRAFT_DAY, "CRSDepTime")],
-        values=list(DELAY_CAUSES),
-    )
-    return in_order.where(F.greatest(*DELAY_CAUSES) > 0).select(
-        *_AIRCRAFT_DAY, "CRSDepTime", "place", "UniqueCarrier", *DELAY_CAUSES, "previous"
-    )
+    legs = distinct_with_previous(reports, _AIRCRAFT_DAY, "CRSDepTime", [*DELAY_CAUSES.values()])
+
+    def by_cause(prefix: str) -> list[Column]:
+        return [at_least_zero(prefix + name).alias(cause) for cause, name in DELAY_CAUSES.items()]
+
+    previous = F.struct(*by_cause("previous.")).alias("previous")
+    return legs.select(
+        *_AIRCRAFT_DAY, "CRSDepTime", "place", "UniqueCarrier", *by_cause(""), previous
+    ).where(F.greatest(*DELAY_CAUSES) > 0)
 
 
 def _inherited_minutes(legs: DataFrame) -> DataFrame:

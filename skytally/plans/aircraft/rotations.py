@@ -7,7 +7,7 @@ from skytally.functions.clocks import arrival_minute, departure_minute, has_sche
 from skytally.functions.dates import has_real_date
 from skytally.functions.rows import at_least_zero, sums
 from skytally.functions.status import has_aircraft, present, was_flown
-from skytally.operators.sequences import with_previous
+from skytally.operators.sequences import distinct_with_previous
 from skytally.schemas import MONTH, ROUTE
 from skytally.sources.tables import read_flights
 
@@ -55,15 +55,8 @@ def aircraft_turnarounds(flights: DataFrame) -> DataFrame:
         flights.where(was_flown() & has_aircraft() & present(*ROUTE) & has_schedule())
         .withColumns({"leaves": departure_minute(), "lands": arrival_minute()})
         .select("TailNum", "leaves", "lands", *ROUTE, "DepDelay", "ArrDelay")
-        .distinct()
-    )
-    linked = with_previous(
-        legs,
-        keys=["TailNum"],
-        slot="leaves",
-        then_by=["lands", *ROUTE, "DepDelay", "ArrDelay"],
-        values=["lands", "Dest", "ArrDelay"],
     )
+    linked = distinct_with_previous(legs, ["TailNum"], "leaves", ["lands", "Dest", "ArrDelay"])
     inbound = F.col("previous")
     planned = F.col("leaves") - inbound["lands"]
     return linked.where(inbound["Dest"] == F.col("Origin")).select(

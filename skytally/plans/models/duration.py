@@ -14,10 +14,9 @@ from skytally.operators.lineage import materialize
 from skytally.operators.quantiles import FREQUENCY, histogram, median_of
 from skytally.plans.models.holdout import CUTOFF, split_at
 from skytally.schemas import FLIGHT_KEY, ROUTE
-from skytally.sources.filesystem import Folder
+from skytally.sources.saved_models import load_model, save_model
 from skytally.sources.stored_table import save_table
 from skytally.sources.tables import read_flights
-from skytally.sources.versions import current_version, new_version
 from skytally.sources.workspace import output_folder
 
 _TARGET = "ActualElapsedTime"
@@ -109,18 +108,14 @@ class DurationModel:
         known = flights.join(broadcast_if_small(self.routes), list(ROUTE), "left")
         return known.select(*flights.columns, predicted.alias("predicted_minutes"))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        with new_version(spark, path) as folder:
-            self.routes.write.parquet(f"{folder}/routes")
-            facts = {"line": asdict(self.line), "hour_minutes": self.hour_minutes}
-            Folder(spark, folder).create_json("model.json", facts)
+    def save(self, path: str) -> None:
+        numbers = {"line": asdict(self.line), "hour_minutes": self.hour_minutes}
+        save_model(path, numbers, self.routes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DurationModel":
-        folder = current_version(spark, path)
-        facts = Folder(spark, folder).read_json("model.json")
-        routes = spark.read.parquet(f"{folder}/routes")
-        return cls(routes, DistanceLine(**facts["line"]), facts["hour_minutes"])
+        numbers, routes = load_model(spark, path)
+        return cls(routes, DistanceLine(**numbers["line"]), numbers["hour_minutes"])
 
 
 def duration_quality(scored: DataFrame, median: float) -> DataFrame:
@@ -138,7 +133,7 @@ def predict_elapsed_time(flights: DataFrame, output_dir: str, cutoff: date = CUT
     """
     past, future = split_at(flights.where(F.col(_TARGET) > 0), cutoff)
     model = DurationModel.train(past)
-    model.save(flights.sparkSession, f"{output_dir}/model")
+    model.save(f"{output_dir}/model")
     scored = model.score(future).select(*FLIGHT_KEY, "Dest", _TARGET, "predicted_minutes")
     scored = save_table(scored, f"{output_dir}/predictions")
     save_table(duration_quality(scored, model.line.median), f"{output_dir}/quality")

@@ -6,7 +6,7 @@ from math import sqrt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.rows import clamp
+from skytally.functions.rows import clamp, null_pattern
 from skytally.functions.status import present
 from skytally.operators.moments import centred_product, exact_moments
 from skytally.sources.tables import read_flights
@@ -23,8 +23,8 @@ def delay_correlations(flights: DataFrame) -> DataFrame:
     It is null where one of the two is constant. Flights are summed once per pattern of missing
     values, and each pair of measures then adds up the patterns in which both are present.
     """
-    pattern = sum(F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(MEASURES))
-    moments = exact_moments(flights.withColumn("pattern", pattern), MEASURES, by=["pattern"])
+    patterned = flights.withColumn("pattern", null_pattern(MEASURES))
+    moments = exact_moments(patterned, MEASURES, by=["pattern"])
     # A pattern without values gives every pair its row even when there are no flights.
     blank = flights.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("count"))
 

@@ -1,10 +1,12 @@
 """The risk that a flight arrives late or is cancelled, judged from its schedule alone."""
 
+from dataclasses import dataclass
 from datetime import date
+from math import log
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,32 +14,32 @@ from skytally.functions.clocks import hour_of_day
 from skytally.functions.dates import flight_date, iso_weekday
 from skytally.functions.rows import clamp, one_row_each
 from skytally.functions.status import arrived_late, present
+from skytally.operators.joins import hint_for_size, size_in_bytes
 from skytally.operators.lineage import materialize, measuring
 from skytally.plans.models.holdout import CUTOFF, split_at
 from skytally.schemas import FLIGHT_KEY
-from skytally.sources.filesystem import Folder
+from skytally.sources.saved_models import load_model, save_model
 from skytally.sources.stored_table import save_table
 from skytally.sources.tables import read_flights
-from skytally.sources.versions import current_version, new_version
 from skytally.sources.workspace import output_folder
 
 # A rule of thumb for the time that a flight needs; what its schedule allows beyond is slack.
 _GROUND_MINUTES = 35
 _MILES_PER_MINUTE = 8
 _MAX_SLACK_MINUTES = 40
+_SLACK_STEP = 2
 
 _HASH_BUCKETS = 2**15
 # The ridge penalty on the summed loss. It fades as the flights of a carrier or airport grow.
 _PENALTY = 30.0
 _MAX_ITERATIONS = 40
-_TOLERANCE = 1e-4
 _SCORE_BINS = 10_000
 
+_EFFECTS = "category string, value string, effect double"
 
-def schedule_features() -> dict[str, Column]:
-    """What is known of a flight when it is scheduled. Text is a category; null is left out."""
-    needed = _GROUND_MINUTES + F.col("Distance") / _MILES_PER_MINUTE
-    slack = clamp(F.col("CRSElapsedTime") - needed, -_MAX_SLACK_MINUTES, _MAX_SLACK_MINUTES)
+
+def schedule_categories() -> dict[str, Column]:
+    """The groups that a flight belongs to when it is scheduled, as text; null if unknown."""
     categories = {
         "carrier": F.col("UniqueCarrier"),
         "leaves_from": F.col("Origin"),
@@ -48,63 +50,96 @@ def schedule_features() -> dict[str, Column]:
         "hour": hour_of_day("CRSDepTime"),
         "haul": F.floor(F.log2("Distance")),
     }
-    features = {name: value.cast("string") for name, value in categories.items()}
-    return {**features, "slack": F.rint(slack / 2)}
-
+    return {name: value.cast("string") for name, value in categories.items()}
 
-def _hashed(features: DataFrame) -> DataFrame:
-    names = list(schedule_features())
-    hasher = FeatureHasher(inputCols=names, outputCol="features", numFeatures=_HASH_BUCKETS)
-    return hasher.transform(features)
 
+def schedule_slack() -> Column:
+    """The minutes that the schedule allows beyond the rule of thumb, in steps; 0 if unknown."""
+    needed = _GROUND_MINUTES + F.col("Distance") / _MILES_PER_MINUTE
+    slack = clamp(F.col("CRSElapsedTime") - needed, -_MAX_SLACK_MINUTES, _MAX_SLACK_MINUTES)
+    return F.coalesce(F.rint(slack / _SLACK_STEP) * _SLACK_STEP, F.lit(0.0))
 
-def train_risk_model(flights: DataFrame, label: str, path: str) -> None:
-    """Fit a logistic regression for the 0/1 column ``label``, and save it under ``path``.
 
-    Flights with equal features are merged into one weighted example first. The fit is the
-    same, but its iterations run over the timetable's variety instead of over all flights.
-    """
-    features = (value.alias(name) for name, value in schedule_features().items())
-    examples, total, positive = measuring(
-        materialize,
-        flights.groupBy(*features, F.col(label).alias("label")).count(),
-        F.sum("count"),
-        F.sum(F.col("count") * F.col("label")),
-    )
-    base_rate = positive / total if total else 0.0
-    with new_version(flights.sparkSession, path) as folder:
-        Folder(flights.sparkSession, folder).create_json("model.json", {"base_rate": base_rate})
-        if 0 < base_rate < 1:
-            regression = LogisticRegression(
-                weightCol="count",
-                regParam=_PENALTY / total,
-                standardization=False,
-                maxIter=_MAX_ITERATIONS,
-                tol=_TOLERANCE,
-                probabilityCol="chances",
-            )
-            regression.fit(_hashed(examples)).save(f"{folder}/regression")
+def _hashed(rows: DataFrame, *names: str) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(names), outputCol="features", numFeatures=_HASH_BUCKETS)
+    return hasher.transform(rows)
 
 
+@dataclass(frozen=True)
 class RiskModel:
-    """The model that :func:`train_risk_model` last saved under ``path``.
+    """A logistic regression, kept in a form that can be read and applied with plain joins.
 
-    If training saw only one outcome there is no regression, and all flights get the base rate.
+    A flight's log-odds are the ``intercept``, plus ``per_slack_minute`` times its slack, plus
+    the ``effect`` that the table ``effects`` gives for each ``category`` and its ``value``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        folder = current_version(spark, path)
-        self.base_rate = Folder(spark, folder).read_json("model.json")["base_rate"]
-        self._regression = None
-        if 0 < self.base_rate < 1:
-            self._regression = LogisticRegressionModel.load(f"{folder}/regression")
+    base_rate: float
+    intercept: float
+    per_slack_minute: float
+    effects: DataFrame
+
+    @classmethod
+    def train(cls, flights: DataFrame, label: str) -> "RiskModel":
+        """Learn the 0/1 column ``label``.
+
+        Flights with equal features are merged into one weighted example first. The fit is the
+        same, but its iterations run over the timetable's variety instead of over all flights.
+        """
+        spark, categories = flights.sparkSession, schedule_categories()
+        features = {**categories, "slack": schedule_slack(), "label": F.col(label)}
+        examples, total, positive = measuring(
+            materialize,
+            flights.groupBy(*(value.alias(name) for name, value in features.items())).count(),
+            F.coalesce(F.sum("count"), F.lit(0)),
+            F.coalesce(F.sum(F.col("count") * F.col("label")), F.lit(0)),
+        )
+        if positive in (0, total):
+            # One outcome alone teaches only that the other is rare.
+            rate = (positive + 1) / (total + 2)
+            return cls(rate, log(rate / (1 - rate)), 0.0, spark.createDataFrame([], _EFFECTS))
+
+        fitted = LogisticRegression(
+            weightCol="count",
+            regParam=_PENALTY / total,
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+        ).fit(_hashed(examples, *categories, "slack"))
+        coefficients = fitted.coefficients.toArray()
+
+        # Hashing each value on its own tells which coefficient belongs to it.
+        bucket = F.unwrap_udt("features")["indices"][0].alias("bucket")
+        alone = examples.groupingSets([[name] for name in categories], *categories).count()
+        by_bucket = pa.table({"bucket": range(_HASH_BUCKETS), "effect": coefficients})
+        effects = (
+            _hashed(alone.dropna("all", subset=list(categories)), *categories)
+            .unpivot([bucket], list(categories), "category", "value")
+            .where(present("value"))
+            .join(spark.createDataFrame(by_bucket), "bucket")
+            .select("category", "value", "effect")
+        )
+        one_minute = _hashed(spark.range(1).select(F.lit(1.0).alias("slack")), "slack")
+        per_slack_minute = float(one_minute.first()["features"].dot(coefficients))
+        return cls(positive / total, fitted.intercept, per_slack_minute, materialize(effects))
 
     def score(self, flights: DataFrame) -> DataFrame:
-        """Add each flight's ``probability``. Missing and unseen values are no obstacle."""
-        if self._regression is None:
-            return flights.withColumn("probability", F.lit(self.base_rate))
-        scored = self._regression.transform(_hashed(flights.withColumns(schedule_features())))
-        return scored.select(*flights.columns, vector_to_array("chances")[1].alias("probability"))
+        """Add each flight's ``probability``. A missing or unseen value has no effect."""
+        effects, size = measuring(materialize, self.effects, size_in_bytes(self.effects))
+        scored, log_odds = flights, self.intercept + self.per_slack_minute * schedule_slack()
+        for name, value in schedule_categories().items():
+            known = effects.where(F.col("category") == name).select("value", "effect")
+            known = hint_for_size(known.toDF(f"{name}_value", f"{name}_effect"), size)
+            scored = scored.join(known, value == F.col(f"{name}_value"), "left")
+            log_odds += F.coalesce(f"{name}_effect", F.lit(0.0))
+        return scored.select(*flights.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
+
+    def save(self, path: str) -> None:
+        numbers = {name: value for name, value in vars(self).items() if name != "effects"}
+        save_model(path, numbers, self.effects)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "RiskModel":
+        numbers, effects = load_model(spark, path)
+        return cls(**numbers, effects=effects)
 
 
 def risk_quality(scored: DataFrame, label: str, base_rate: float) -> DataFrame:
@@ -140,8 +175,8 @@ def predict_risk(flights: DataFrame, label: str, output_dir: str, cutoff: date)
     Saves the ``model``, the ``predictions`` and their ``quality`` under ``output_dir``.
     """
     past, future = split_at(flights, cutoff)
-    train_risk_model(past, label, f"{output_dir}/model")
-    model = RiskModel(flights.sparkSession, f"{output_dir}/model")
+    model = RiskModel.train(past, label)
+    model.save(f"{output_dir}/model")
     scored = model.score(future).select(*FLIGHT_KEY, label, "probability")
     scored = save_table(scored, f"{output_dir}/predictions")
     save_table(risk_quality(scored, label, model.base_rate), f"{output_dir}/quality")

@@ -1,36 +1,35 @@
 """A first look at every column of the flight table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.rows import one_row_each
 from skytally.operators.quantiles import FREQUENCY, histogram, rows_where
-from skytally.schemas import FLIGHT_COLUMNS, TEXT_COLUMNS
+from skytally.schemas import FLIGHT_COLUMNS, INTEGER_COLUMNS, TEXT_COLUMNS
 from skytally.sources.tables import read_flights
 
 
 def flight_column_profile(flights: DataFrame) -> DataFrame:
     """Per column: its nulls, empty strings, exact distinct values and, for integers, its range.
 
-    One scan counts each value of each column; everything else follows from those counts.
+    Each value of each column is counted once; everything else follows from those counts.
     """
-    cells = [
-        {
-            "position": position,
-            "number": F.lit(None).cast("int") if name in TEXT_COLUMNS else F.col(name),
-            "text": F.col(name) if name in TEXT_COLUMNS else F.lit(None).cast("string"),
-        }
-        for position, name in enumerate(FLIGHT_COLUMNS)
-    ]
-    counts = histogram(flights.select(one_row_each(*cells)), "position", "number", "text")
+
+    def value_counts(names: Sequence[str], value: str) -> DataFrame:
+        cells = flights.unpivot([], list(names), "column_name", value)
+        return histogram(cells, "column_name", value)
+
     # A null seen zero times gives each column its row even when there are no flights.
-    every_column = flights.sparkSession.range(len(FLIGHT_COLUMNS), numPartitions=1).select(
-        F.col("id").cast("int").alias("position"), F.lit(0).alias(FREQUENCY)
+    every_column = flights.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(FLIGHT_COLUMNS))).alias("column_name"), F.lit(0).alias(FREQUENCY)
     )
     is_null = F.col("number").isNull() & F.col("text").isNull()
     return (
-        counts.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(F.lit(list(FLIGHT_COLUMNS))[F.col("position")].alias("column_name"))
+        value_counts(INTEGER_COLUMNS, "number")
+        .unionByName(value_counts(TEXT_COLUMNS, "text"), allowMissingColumns=True)
+        .unionByName(every_column, allowMissingColumns=True)
+        .groupBy("column_name")
         .agg(
             F.sum(FREQUENCY).alias("row_count"),
             rows_where(is_null).alias("null_count"),

@@ -15,6 +15,7 @@ from skytally.functions.rows import one_row_each
 from skytally.functions.status import is_cancelled, links_two_airports, present, was_flown
 from skytally.operators.joins import broadcast_if_small
 from skytally.operators.pairs import count_pairs
+from skytally.operators.windows import window_per
 from skytally.schemas import ROUTE
 from skytally.sources.tables import read_flights
 
@@ -26,27 +27,29 @@ def rebooking_wait(flights: DataFrame) -> DataFrame:
     """Each cancelled flight with the next departure on its route that ran, however far ahead.
 
     If several carriers leave at that minute, the first in code order is named. The search
-    runs over a timeline with one row per route and scheduled minute, which the calendar
-    bounds however many flights a route has.
+    runs over a timeline with one row per route, scheduled minute and carrier, which the
+    calendar bounds however many flights a route has.
     """
     scheduled = flights.where(
         present(*ROUTE) & has_real_date() & is_valid_clock("CRSDepTime")
     ).withColumn("minute", departure_minute())
-    timeline = scheduled.groupBy(*ROUTE, "minute").agg(
-        F.bool_or(is_cancelled()).alias("has_cancellation"),
-        F.bool_or(was_flown()).alias("has_departure"),
-        F.min(F.when(was_flown(), F.col("UniqueCarrier"))).alias("carrier"),
+    timeline = (
+        scheduled.where(was_flown() | is_cancelled())
+        .withColumns({"ran": was_flown(), "carrier": F.when(was_flown(), F.col("UniqueCarrier"))})
+        .select(*ROUTE, "minute", "ran", "carrier")
+        .distinct()
     )
-    # Walking backwards in time makes this a growing frame, which Spark evaluates in one pass.
-    later = (
-        Window.partitionBy(*ROUTE)
-        .orderBy(F.desc("minute"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    # Walking backwards in time, the next departure is the one seen last. A cancellation is met
+    # before the departures of its own minute, which are no use to its passengers.
+    seen = (
+        window_per(*ROUTE)
+        .orderBy(F.desc("minute"), "ran", F.desc_nulls_first("carrier"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    departure = F.when(F.col("has_departure"), F.struct("minute", "carrier"))
+    departure = F.when(F.col("ran"), F.struct("minute", "carrier"))
     alternatives = (
-        timeline.withColumn("next", F.last(departure, ignorenulls=True).over(later))
-        .where("has_cancellation")
+        timeline.withColumn("next", F.last(departure, ignorenulls=True).over(seen))
+        .where(~F.col("ran"))
         .select(
             *ROUTE,
             "minute",

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from skytally.functions.dates import flight_date, iso_text
 from skytally.functions.rows import zero_if_null
 from skytally.operators.joins import broadcast_if_small
-from skytally.operators.lineage import materialize
 from skytally.plans.questions.moving_average import DAILY_TOTALS, daily_totals, with_moving_average
-from skytally.plans.upkeep.revisions import apply_revisions, latest_revisions
+from skytally.plans.upkeep.revisions import apply_revisions, latest_revisions, staged
 from skytally.schemas import DATE_PARTS, FLIGHT_KEY
 from skytally.sources.stored_table import StoredTable
 from skytally.sources.tables import read_flights, read_revisions
@@ -42,10 +41,10 @@ def revise_series(series: StoredTable, flights: DataFrame, revisions: DataFrame)
     twice, and ``flights`` may or may not have had them merged in already.
     """
     needed = (*FLIGHT_KEY, "DepDelay")
-    latest = materialize(latest_revisions(revisions).select(*needed, "change_type"))
+    latest, key_bytes = staged(latest_revisions(revisions).select(*needed, "change_type"))
     days = broadcast_if_small(latest.select(*DATE_PARTS).distinct())
     on_those_days = flights.select(*needed).join(days, list(DATE_PARTS), "left_semi")
-    totals = daily_totals(apply_revisions(on_those_days, latest))
+    totals = daily_totals(apply_revisions(on_those_days, latest, key_bytes))
     restate_days(series, days.select(flight_date().alias("date")), totals)
 
 

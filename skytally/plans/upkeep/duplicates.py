@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.rows import null_count, nulls_last_key
 from skytally.functions.status import has_complete_key
-from skytally.operators.joins import split_by_repeats
+from skytally.operators.joins import split_by_frequency
 from skytally.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
 from skytally.sources.stored_table import save_table
 from skytally.sources.tables import read_flights
@@ -20,7 +20,7 @@ def best_reports(flights: DataFrame) -> DataFrame:
     skip the comparison.
     """
     values = [name for name in FLIGHT_COLUMNS if name not in FLIGHT_KEY]
-    single, repeated = split_by_repeats(flights.where(has_complete_key()), FLIGHT_KEY)
+    single, repeated = split_by_frequency(flights.where(has_complete_key()), FLIGHT_KEY, limit=1)
     preference = F.struct(null_count(values), nulls_last_key(values))
     chosen = (
         repeated.groupBy(*FLIGHT_COLUMNS)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.status import has_complete_key, is_withdrawal
-from skytally.operators.joins import broadcast_if_small
-from skytally.operators.lineage import as_table
+from skytally.operators.joins import hint_for_size, may_broadcast, size_in_bytes
+from skytally.operators.lineage import as_table, measuring
 from skytally.schemas import FLIGHT_COLUMNS, FLIGHT_KEY, MONTH
 from skytally.sources.flight_table import open_flight_table
 from skytally.sources.stored_table import StoredTable, save_table
@@ -35,14 +35,20 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
-def apply_revisions(flights: DataFrame, latest: DataFrame) -> DataFrame:
+def staged(latest: DataFrame) -> tuple[DataFrame, int]:
+    """The :func:`latest_revisions` as a table to read from repeatedly, and the size of its keys."""
+    return measuring(as_table, latest, size_in_bytes(latest.select(*FLIGHT_KEY)))
+
+
+def apply_revisions(flights: DataFrame, latest: DataFrame, key_bytes: int) -> DataFrame:
     """``flights`` with all rows of each revised flight removed, or replaced by its revision.
 
-    ``latest`` comes from :func:`latest_revisions`. The result has the columns of ``flights``.
+    ``latest`` and ``key_bytes`` come from :func:`staged`. The result has the columns of
+    ``flights``, which are not shuffled if the revised keys are few enough to broadcast.
     """
-    revised_keys = broadcast_if_small(latest.select(*FLIGHT_KEY))
+    revised_keys = hint_for_size(latest.select(*FLIGHT_KEY), key_bytes)
     untouched = flights.join(revised_keys, list(FLIGHT_KEY), "left_anti")
-    restated = latest.where(~is_withdrawal())
+    restated = latest.where(~is_withdrawal()).hint("rebalance", *MONTH)
     return untouched.select(*flights.columns).unionByName(restated.select(*flights.columns))
 
 
@@ -70,12 +76,15 @@ def merge_flight_revisions(table: StoredTable, revisions: DataFrame, output_dir:
     latest = latest_revisions(revisions)
     if applied.exists():
         latest = _newer_than(latest, applied.read(applied.partitions_of(revisions)))
-    latest = as_table(latest)
+    latest, key_bytes = staged(latest)
 
     months = table.partitions_of(latest)
     if months:
-        revised = apply_revisions(table.read(months), latest)
-        table.replace_partitions(months, table.clustered(revised))
+        revised = apply_revisions(table.read(months), latest, key_bytes)
+        if not may_broadcast(table.spark, key_bytes):
+            # The join has scattered each month over all tasks.
+            revised = table.clustered(revised)
+        table.replace_partitions(months, revised)
         applied.upsert(latest.select(*FLIGHT_KEY, *PRECEDENCE), FLIGHT_KEY)
     return table.read()
 

@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop its checkpoint files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No job adds artifacts, and a class loader per session slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Loops and streams run the same plans again, so keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

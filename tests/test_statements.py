@@ -4,6 +4,7 @@ import pytest
 
 from skytally.catalog import jobs
 from skytally.operators.joins import BROADCAST_SETTING
+from skytally.operators.sequences import CROWDED_SETTING
 from tests.comparing import assert_matches_sql, statement_of
 
 JOBS = jobs()
@@ -26,8 +27,14 @@ def test_other_jobs_return_nothing_for_no_flights(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize("name", ["aircraft_turnarounds", "delay_chains", "delay_root_causes"])
+def test_result_is_the_same_when_aircraft_are_crowded(spark, configure, odd_dir, name):
+    configure(CROWDED_SETTING, "100")
+    check(spark, name, odd_dir)
+
+
 @pytest.mark.parametrize(
-    "name", ["window_range_mean", "flights_with_names", "dedupe_flights", "rebooking_wait"]
+    "name", ["window_range_mean", "merge_flight_revisions", "dedupe_flights", "rebooking_wait"]
 )
 def test_result_is_the_same_when_nothing_may_be_broadcast(spark, configure, odd_dir, name):
     configure(BROADCAST_SETTING, "0")
