@@ -43,8 +43,8 @@ def month_number() -> Column:
 
 
 def iso_text(date: Column | str) -> Column:
-    """A date as yyyy-MM-dd text."""
-    return F.date_format(date, "yyyy-MM-dd")
+    """A date as yyyy-MM-dd text. Unlike ``date_format``, a cast involves no time zone."""
+    return (F.col(date) if isinstance(date, str) else date).cast("string")
 
 
 def iso_weekday(date: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Expressions that compare whole rows, or turn one row into several."""
+"""Expressions over any columns: ordering whole rows, turning one row into several, adding up."""
 
 from collections.abc import Iterable, Mapping
 
@@ -36,6 +36,11 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def total_of(value: Column | str) -> Column:
+    """An aggregate: the sum, which is 0 instead of null where there are no values."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
 def zero_if_null(*names: str) -> list[Column]:
     """The named columns with 0 in place of null."""
     return [F.coalesce(name, F.lit(0)).alias(name) for name in names]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.rows import total_of
 from skytally.operators.lineage import materialize, measuring
 
 BROADCAST_SETTING = "spark.skytally.maxBroadcastBytes"
@@ -19,7 +20,7 @@ def size_in_bytes(rows: DataFrame) -> Column:
             raise TypeError(f"cannot measure the nested column {name}")
         if kind in ("string", "binary"):
             size += F.coalesce(F.octet_length(name), F.lit(0)) + 8
-    return F.coalesce(F.sum(size), F.lit(0))
+    return total_of(size)
 
 
 def may_broadcast(spark: SparkSession, size: int) -> bool:

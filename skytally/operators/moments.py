@@ -6,6 +6,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.rows import total_of
+
 _EXACT = "decimal(38, 0)"
 _LOW_BITS = 31
 
@@ -37,7 +39,7 @@ def exact_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (
         .agg(F.count("*").alias("count"), *map(F.expr, per_task))
         .groupBy(*by)
         .agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("count"),
+            total_of("count").alias("count"),
             F.expr(array(f"sum(sum_{i}::{_EXACT})" for i in indices)).alias("sums"),
             F.expr(array(array(product[i, j] for j in indices) for i in indices)).alias("products"),
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.rows import null_pattern
+from skytally.functions.rows import null_pattern, total_of
 from skytally.operators.joins import broadcast_if_small, join_null_safe
 from skytally.operators.lineage import materialize, measuring
 
@@ -32,7 +32,7 @@ def sample_per_group(
     marked = rows.withColumns({name: F.xxhash64(F.lit(name), *contents) for name in _FINGERPRINT})
     quota = F.expr(f"(count(*) + {one_in - 1}) div {one_in}")
     sizes = rows.groupBy(key).agg(F.count("*").alias("_size"), quota.alias("_quota"))
-    sizes, wanted = measuring(materialize, sizes, F.coalesce(F.sum("_quota"), F.lit(0)))
+    sizes, wanted = measuring(materialize, sizes, total_of("_quota"))
 
     while True:
         expected = F.col("_quota") + margin * (F.sqrt("_quota") + margin)

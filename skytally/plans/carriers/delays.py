@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.rows import sums
+from skytally.functions.rows import sums, total_of
 from skytally.functions.status import present
 from skytally.operators.quantiles import histogram, percentile_of, rows_where
 from skytally.plans.questions.statistics import weather_delay_points
@@ -24,7 +24,7 @@ def delay_cause_rollup(flights: DataFrame) -> DataFrame:
     minutes = {f"{cause}_minutes": column for cause, column in DELAY_CAUSES.items()}
     finest = flights.groupBy(*keys).agg(
         F.count("*").alias("flights"),
-        *(F.coalesce(F.sum(column), F.lit(0)).alias(name) for name, column in minutes.items()),
+        *(total_of(column).alias(name) for name, column in minutes.items()),
     )
     level = (
         F.when(F.grouping("Year") == 1, "total")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.status import has_complete_key
+from skytally.operators.joins import broadcast_if_small
 from skytally.operators.lineage import as_table
 from skytally.schemas import FLIGHT_KEY, MONTH
 from skytally.sources.csv_files import FLIGHT_CSV
@@ -17,8 +18,10 @@ from skytally.sources.workspace import output_folder
 
 def new_flights(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct delivered rows whose key is complete and not among the stored ones."""
-    known = stored.select(*FLIGHT_KEY).distinct()
-    return delivered.where(has_complete_key()).distinct().join(known, list(FLIGHT_KEY), "left_anti")
+    identified, key = delivered.where(has_complete_key()), list(FLIGHT_KEY)
+    # Keys are matched on their own, since few of them are known and whole rows are costly to move.
+    known = identified.select(key).distinct().join(stored.select(key).distinct(), key)
+    return identified.join(broadcast_if_small(known), key, "left_anti").distinct()
 
 
 def _rows_per_month(**tables: DataFrame) -> DataFrame:

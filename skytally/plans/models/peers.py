@@ -30,17 +30,14 @@ def airport_profiles(flights: DataFrame, min_flights: int = 10) -> DataFrame:
 
 
 def _standardised(profiles: DataFrame, traits: list[Column]) -> list[Column]:
-    """The traits scaled to mean 0 and variance 1 over ``profiles``; 0 for a constant one."""
+    """The traits that vary over ``profiles``, scaled to mean 0 and variance 1."""
     scales = profiles.agg(
         *(
             F.array(F.avg(trait), F.when(F.min(trait) < F.max(trait), F.stddev_pop(trait)))
             for trait in traits
         )
     ).first()
-    return [
-        (trait - mean) / deviation if deviation else F.lit(0.0)
-        for trait, (mean, deviation) in zip(traits, scales)
-    ]
+    return [(trait - mean) / spread for trait, (mean, spread) in zip(traits, scales) if spread]
 
 
 def cluster_airports(flights: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
@@ -50,11 +47,11 @@ def cluster_airports(flights: DataFrame, clusters: int = 5, seed: int = 0) -> Da
     """
     profiles = airport_profiles(flights).repartition(_PARTITIONS, "Origin")
     profiles = materialize(profiles.sortWithinPartitions("Origin"))
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster", F.lit(0))
     traits = [F.log("flights"), *map(F.col, ("cancel_rate", "mean_dep_delay", "mean_distance"))]
-    point = array_to_vector(F.array(*_standardised(profiles, traits)))
-    points = profiles.withColumn("features", point)
+    coordinates = _standardised(profiles, traits)
+    if not coordinates:
+        return profiles.withColumn("cluster", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
     k_means = KMeans(
         k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-9, predictionCol="cluster"
     )

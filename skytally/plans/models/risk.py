@@ -9,18 +9,19 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytally.functions.clocks import hour_of_day
 from skytally.functions.dates import flight_date, iso_weekday
-from skytally.functions.rows import clamp, one_row_each
+from skytally.functions.rows import clamp, one_row_each, sums, total_of
 from skytally.functions.status import arrived_late, present
-from skytally.operators.joins import hint_for_size, size_in_bytes
+from skytally.operators.joins import broadcast_if_small, hint_for_size, size_in_bytes
 from skytally.operators.lineage import materialize, measuring
 from skytally.plans.models.holdout import CUTOFF, split_at
-from skytally.schemas import FLIGHT_KEY
+from skytally.schemas import DATE_PARTS, FLIGHT_KEY
 from skytally.sources.saved_models import load_model, save_model
 from skytally.sources.stored_table import save_table
-from skytally.sources.tables import read_flights
+from skytally.sources.tables import no_rows, read_flights
 from skytally.sources.workspace import output_folder
 
 # A rule of thumb for the time that a flight needs; what its schedule allows beyond is slack.
@@ -29,6 +30,10 @@ _MILES_PER_MINUTE = 8
 _MAX_SLACK_MINUTES = 40
 _SLACK_STEP = 2
 
+# A day is a shutdown if it has this many flights, and this share of them is hit.
+_SHUTDOWN_FLIGHTS = 20
+_SHUTDOWN_SHARE = 0.75
+
 _HASH_BUCKETS = 2**15
 # The ridge penalty on the summed loss. It fades as the flights of a carrier or airport grow.
 _PENALTY = 30.0
@@ -65,61 +70,77 @@ def _hashed(rows: DataFrame, *names: str) -> DataFrame:
     return hasher.transform(rows)
 
 
+def _weighted_examples(flights: DataFrame, label: str) -> DataFrame:
+    """Flights with equal features and outcome as one example with a ``count``.
+
+    The fit is the same, but its iterations run over the timetable's variety, not all flights.
+    """
+    features = {**schedule_categories(), "slack": schedule_slack(), "label": F.col(label)}
+    return flights.groupBy(*(value.alias(name) for name, value in features.items())).count()
+
+
+def _fit(examples: DataFrame) -> tuple[float, float, DataFrame]:
+    """The intercept, the weight of slack and the table of effects of a logistic regression."""
+    spark, categories = examples.sparkSession, list(schedule_categories())
+    examples, total, events = measuring(
+        materialize, examples, total_of(F.col("count")), total_of(F.col("count") * F.col("label"))
+    )
+    if events in (0, total):
+        # One outcome alone teaches only that the other is rare.
+        log_odds = log((events + 1) / (total - events + 1))
+        return log_odds, 0.0, no_rows(spark, StructType.fromDDL(_EFFECTS))
+
+    fitted = LogisticRegression(
+        weightCol="count", regParam=_PENALTY / total, standardization=False, maxIter=_MAX_ITERATIONS
+    ).fit(_hashed(examples, *categories, "slack"))
+    coefficients = fitted.coefficients.toArray()
+
+    # Hashing each value on its own tells which coefficient belongs to it.
+    alone = examples.groupingSets([[name] for name in categories], *categories).count()
+    bucket = F.unwrap_udt("features")["indices"][0].alias("bucket")
+    by_bucket = pa.table({"bucket": range(_HASH_BUCKETS), "effect": coefficients})
+    effects = (
+        _hashed(alone.dropna("all", subset=categories), *categories)
+        .unpivot([bucket], categories, "category", "value")
+        .where(present("value"))
+        .join(spark.createDataFrame(by_bucket), "bucket")
+        .select("category", "value", "effect")
+    )
+    one_minute = _hashed(spark.range(1).select(F.lit(1.0).alias("slack")), "slack").first()
+    return fitted.intercept, float(one_minute["features"].dot(coefficients)), materialize(effects)
+
+
 @dataclass(frozen=True)
 class RiskModel:
     """A logistic regression, kept in a form that can be read and applied with plain joins.
 
     A flight's log-odds are the ``intercept``, plus ``per_slack_minute`` times its slack, plus
     the ``effect`` that the table ``effects`` gives for each ``category`` and its ``value``.
+
+    A shutdown, a day on which nearly every flight is hit, is one event that no schedule
+    foretells. Fitted with the rest it would blacken its whole season, so such days give all
+    flights the same ``shutdown_risk`` instead. ``base_rate`` is the rate over all days.
     """
 
     base_rate: float
+    shutdown_risk: float
     intercept: float
     per_slack_minute: float
     effects: DataFrame
 
     @classmethod
     def train(cls, flights: DataFrame, label: str) -> "RiskModel":
-        """Learn the 0/1 column ``label``.
-
-        Flights with equal features are merged into one weighted example first. The fit is the
-        same, but its iterations run over the timetable's variety instead of over all flights.
-        """
-        spark, categories = flights.sparkSession, schedule_categories()
-        features = {**categories, "slack": schedule_slack(), "label": F.col(label)}
-        examples, total, positive = measuring(
-            materialize,
-            flights.groupBy(*(value.alias(name) for name, value in features.items())).count(),
-            F.coalesce(F.sum("count"), F.lit(0)),
-            F.coalesce(F.sum(F.col("count") * F.col("label")), F.lit(0)),
-        )
-        if positive in (0, total):
-            # One outcome alone teaches only that the other is rare.
-            rate = (positive + 1) / (total + 2)
-            return cls(rate, log(rate / (1 - rate)), 0.0, spark.createDataFrame([], _EFFECTS))
-
-        fitted = LogisticRegression(
-            weightCol="count",
-            regParam=_PENALTY / total,
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-        ).fit(_hashed(examples, *categories, "slack"))
-        coefficients = fitted.coefficients.toArray()
-
-        # Hashing each value on its own tells which coefficient belongs to it.
-        bucket = F.unwrap_udt("features")["indices"][0].alias("bucket")
-        alone = examples.groupingSets([[name] for name in categories], *categories).count()
-        by_bucket = pa.table({"bucket": range(_HASH_BUCKETS), "effect": coefficients})
-        effects = (
-            _hashed(alone.dropna("all", subset=list(categories)), *categories)
-            .unpivot([bucket], list(categories), "category", "value")
-            .where(present("value"))
-            .join(spark.createDataFrame(by_bucket), "bucket")
-            .select("category", "value", "effect")
+        """Learn the 0/1 column ``label``."""
+        days = flights.groupBy(*DATE_PARTS).agg(F.count("*").alias("size"), *sums(label))
+        size, hit = F.col("size"), F.col(label)
+        is_shutdown = (size >= _SHUTDOWN_FLIGHTS) & (hit >= _SHUTDOWN_SHARE * size)
+        days, total, events, in_shutdowns = measuring(
+            materialize, days, total_of(size), total_of(hit), total_of(F.when(is_shutdown, hit))
         )
-        one_minute = _hashed(spark.range(1).select(F.lit(1.0).alias("slack")), "slack")
-        per_slack_minute = float(one_minute.first()["features"].dot(coefficients))
-        return cls(positive / total, fitted.intercept, per_slack_minute, materialize(effects))
+        shutdowns = broadcast_if_small(days.where(is_shutdown))
+        ordinary = flights.join(shutdowns, list(DATE_PARTS), "left_anti")
+        rates = (count / max(total, 1) for count in (events, in_shutdowns))
+        return cls(*rates, *_fit(_weighted_examples(ordinary, label)))
 
     def score(self, flights: DataFrame) -> DataFrame:
         """Add each flight's ``probability``. A missing or unseen value has no effect."""
@@ -130,7 +151,8 @@ class RiskModel:
             known = hint_for_size(known.toDF(f"{name}_value", f"{name}_effect"), size)
             scored = scored.join(known, value == F.col(f"{name}_value"), "left")
             log_odds += F.coalesce(f"{name}_effect", F.lit(0.0))
-        return scored.select(*flights.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
+        probability = self.shutdown_risk + (1 - self.shutdown_risk) / (1 + F.exp(-log_odds))
+        return scored.select(*flights.columns, probability.alias("probability"))
 
     def save(self, path: str) -> None:
         numbers = {name: value for name, value in vars(self).items() if name != "effects"}

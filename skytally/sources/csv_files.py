@@ -58,7 +58,10 @@ class CsvLayout:
         return F.from_csv(line, self._parsed_as(), {**self._options(), **options})
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write a new folder of files, each with a header, that :meth:`read` reads back."""
+        """Write a new folder of files, each with a header, that :meth:`read` reads back.
+
+        The format cannot tell text that equals the null token from null.
+        """
         writer = rows.select(*self.schema.names).write.options(header=True, **self._options())
         writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 

@@ -17,6 +17,9 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(self._root, name)
 
+    def is_file(self, name: str) -> bool:
+        return self._files.isFile(self._resolve(name))
+
     def names_in(self, name: str) -> list[str]:
         """The sorted names in a subfolder, without hidden ones; none if it does not exist."""
         folder = self._resolve(name)

@@ -16,5 +16,6 @@ def open_flight_table(path: str, initial: DataFrame) -> StoredTable:
     """
     table = StoredTable(initial.sparkSession, path, MONTH)
     if not table.exists():
-        table.replace(initial.select(*FLIGHT_COLUMNS, F.lit(None).cast("long").alias("revision_id")))
+        unrevised = F.lit(None).cast("long").alias("revision_id")
+        table.replace(initial.select(*FLIGHT_COLUMNS, unrevised))
     return table

@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from skytally.operators.joins import broadcast_if_small, join_null_safe
 from skytally.operators.lineage import materialize
+from skytally.sources.tables import no_rows
 from skytally.sources.versions import VERSION_COLUMN, Versions
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -71,13 +72,13 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows`` in place of stored rows with the same keys, which fix the partition."""
-        if not self.exists():
-            self.replace(self.clustered(rows))
-            return
-        rows = materialize(rows)
-        partitions = self.partitions_of(rows)
-        changed = broadcast_if_small(rows.select(*keys))
-        others = join_null_safe(self.read(partitions), changed, keys, "left_anti")
+        partitions, others = set(), no_rows(self.spark, rows.schema)
+        if self.exists():
+            rows = materialize(rows)
+            partitions = self.partitions_of(rows)
+            changed = broadcast_if_small(rows.select(*keys))
+            others = join_null_safe(self.read(partitions), changed, keys, "left_anti")
+        # A union runs in the session of its left side. That of a stream batch is not adaptive.
         self.replace_partitions(partitions, self.clustered(others.unionByName(rows)))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ class StoredTable:
     def _read(self, folders: list[str]) -> DataFrame:
         schema = self._schema()
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         on_disk = StructType([*schema.fields, StructField(VERSION_COLUMN, StringType())])
         reader = self.spark.read.schema(on_disk).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)

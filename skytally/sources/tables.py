@@ -1,8 +1,11 @@
 """The Parquet tables of a data folder. Each ``<name>.parquet`` is a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytally import schemas
+from skytally.sources.filesystem import Folder
 
 TABLES = {
     "airtraffic": schemas.FLIGHTS,
@@ -18,6 +21,12 @@ TABLES = {
 BYTES_PER_BATCH = 64 << 30
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimiser knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared columns, in their declared order."""
     schema = TABLES[name]
@@ -51,5 +60,8 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a stream: the files it has now, then every file added to it."""
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    location = f"{name}.parquet"
+    if Folder(spark, data_dir).is_file(location):
+        # A file stream refuses the path of a single file, but accepts a pattern that matches it.
+        location = f"{{{location}}}"
+    return reader.parquet(f"{data_dir}/{location}")

@@ -9,10 +9,11 @@ current::
     <path>/version=000002-07be55d4/...
     <path>/_manifests/000002.json
 
-A folder that no manifest names is invisible. Expiring old versions is left to the owner of
-the storage.
+A folder that the latest manifest does not name is invisible. :func:`obsolete_folders` lists
+these for the owner of the storage to expire.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,6 +23,7 @@ from pyspark.sql import SparkSession
 from skytally.sources.filesystem import Folder
 
 VERSION_COLUMN = "version"
+_VERSION_NAME = re.compile(rf"{VERSION_COLUMN}=([0-9]+)-[0-9a-f]+")
 _MANIFESTS = "_manifests"
 
 
@@ -66,3 +68,23 @@ def current_version(spark: SparkSession, path: str) -> str:
     if not manifest:
         raise FileNotFoundError(f"nothing has been saved under {path}")
     return f"{path}/{manifest['folders'][0]}"
+
+
+def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders under ``path`` that the current version does not use.
+
+    The draft of a later version is not among them, since its writer may still be at work.
+    """
+    versions = Versions(spark, path)
+    in_use = versions.manifest.get("folders", [])
+
+    def unused(name: str) -> Iterator[str]:
+        if any(folder.startswith(f"{name}/") for folder in in_use):
+            for child in versions.folder.names_in(name):
+                yield from unused(f"{name}/{child}")
+        elif name not in in_use:
+            yield f"{path}/{name}"
+
+    numbered = filter(None, map(_VERSION_NAME.fullmatch, versions.folder.names_in(".")))
+    settled = (match[0] for match in numbered if int(match[1]) <= versions.number)
+    return [folder for name in settled for folder in unused(name)]

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -15,15 +16,16 @@ def shared_folder(spark: SparkSession) -> str:
     a different folder on every machine, so there the setting is required.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(SETTING, None) or in_use
-    if folder is None:
+    # Spark checkpoints into a subfolder of the folder that it was given.
+    in_use = (context.getCheckpointDir() or "").rpartition("/")[0]
+    folder = (spark.conf.get(SETTING, None) or in_use).rstrip("/")
+    if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="skytally-")
-    if in_use is None:
+    if not in_use or not in_use.endswith(urlsplit(folder).path):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.clocks import departure_minute, is_valid_clock, local_time
 from skytally.functions.dates import has_real_date
-from skytally.functions.rows import sums
+from skytally.functions.rows import sums, total_of
 from skytally.functions.status import has_aircraft, was_flown
 from skytally.operators.lineage import materialize, measuring
 from skytally.schemas import DATE_PARTS, MONTH
@@ -39,7 +39,7 @@ def _fragments(flights: DataFrame, max_pause: int) -> DataFrame:
             F.min("minute").alias("first"),
             F.max("minute").alias("last"),
             F.count("*").alias("legs"),
-            F.coalesce(F.sum("Distance"), F.lit(0)).alias("miles"),
+            total_of("Distance").alias("miles"),
         )
         .withColumn("first_departure", local_time(F.col("first")))
         .withColumn("last_departure", local_time(F.col("last")))

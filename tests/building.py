@@ -55,5 +55,10 @@ def csv_line(flight, **raw):
     return ",".join(raw.get(name, field(name)) for name in schemas.FLIGHT_COLUMNS)
 
 
+def as_csv_holds(rows):
+    """Flight rows as a CSV file gives them back: there, the text NA can only mean null."""
+    return [tuple(None if value == "NA" else value for value in row) for row in rows]
+
+
 def numbered(lines, **shared):
     return records("line_no line", *enumerate(lines, start=1), **shared)

@@ -1,10 +1,14 @@
-"""Holding a job's result against its statement in SQL, which DuckDB evaluates."""
+"""Holding a result against expected rows, or against DuckDB's answer to its statement in SQL."""
 
 import importlib
+import io
 import math
-import os
+from collections import Counter
+from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 
 from skytally.sources.tables import TABLES
 
@@ -29,17 +33,34 @@ def connect(data_dir):
     """An in-process DuckDB connection with a view for each table of the data folder."""
     connection = duckdb.connect()
     for name in TABLES:
-        path = f"{data_dir}/{name}.parquet"
-        if os.path.exists(path):
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+        path = Path(data_dir) / f"{name}.parquet"
+        if path.exists():
+            files = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
+def plan_of(frame):
+    """The physical plan as ``explain("formatted")`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 
 
+def _arrow_rows(table):
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def rows_in_files(folder):
+    """The rows of a folder's Parquet files, taken in name order."""
+    files = sorted(Path(folder).glob("*.parquet"))
+    return [row for file in files for row in _arrow_rows(pq.ParquetFile(file).read())]
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -71,4 +92,6 @@ def assert_matches_sql(frame, statement, data_dir):
         result = connection.sql(statement)
         columns = list(zip(result.columns, (SPARK_TYPES[str(kind)] for kind in result.types)))
         assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
-        assert_rows(frame, result.fetchall())
+        found, expected = _arrow_rows(frame.toArrow()), result.fetchall()
+    if Counter(found) != Counter(expected):
+        assert_rows(found, expected)
