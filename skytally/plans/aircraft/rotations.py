@@ -45,21 +45,25 @@ def aircraft_utilization(flights: DataFrame) -> DataFrame:
     )
 
 
+def _consecutive_legs(flights: DataFrame) -> DataFrame:
+    """Each aircraft's distinct legs, with how its ``previous`` one ended, across dates."""
+    legs = (
+        flights.where(was_flown() & has_aircraft() & present(*ROUTE) & has_schedule())
+        .withColumns({"leaves": departure_minute(), "lands": arrival_minute()})
+        .select("TailNum", "leaves", "lands", *ROUTE, "DepDelay", "ArrDelay")
+    )
+    return distinct_with_previous(legs, ["TailNum"], "leaves", ["lands", "Dest", "ArrDelay"])
+
+
 def aircraft_turnarounds(flights: DataFrame) -> DataFrame:
     """Each stay of an aircraft at the airport where one leg ended and its next began.
 
     ``planned_minutes`` is the scheduled stay and ``ground_minutes`` what the two delays made of
     it. A leg that is reported twice with the same times and delays counts once.
     """
-    legs = (
-        flights.where(was_flown() & has_aircraft() & present(*ROUTE) & has_schedule())
-        .withColumns({"leaves": departure_minute(), "lands": arrival_minute()})
-        .select("TailNum", "leaves", "lands", *ROUTE, "DepDelay", "ArrDelay")
-    )
-    linked = distinct_with_previous(legs, ["TailNum"], "leaves", ["lands", "Dest", "ArrDelay"])
     inbound = F.col("previous")
     planned = F.col("leaves") - inbound["lands"]
-    return linked.where(inbound["Dest"] == F.col("Origin")).select(
+    return _consecutive_legs(flights).where(inbound["Dest"] == F.col("Origin")).select(
         "TailNum",
         F.col("Origin").alias("airport"),
         local_time(inbound["lands"]).alias("arrival"),
@@ -71,6 +75,27 @@ def aircraft_turnarounds(flights: DataFrame) -> DataFrame:
     )
 
 
+def rotation_breaks(flights: DataFrame) -> DataFrame:
+    """Per tail number, how often a leg does not follow from the one before.
+
+    ``jumps`` leave from another airport than the last leg reached, which points to a missing
+    report or an empty positioning flight. ``overlaps`` leave from the right airport before the
+    aircraft is due there. A high ``break_rate`` marks a placeholder shared by many aircraft.
+    """
+    inbound = F.col("previous")
+    stayed = inbound["Dest"] == F.col("Origin")
+    return (
+        _consecutive_legs(flights)
+        .groupBy("TailNum")
+        .agg(
+            F.count("*").alias("legs"),
+            F.count_if(~stayed).alias("jumps"),
+            F.count_if(stayed & (F.col("leaves") < inbound["lands"])).alias("overlaps"),
+        )
+        .withColumn("break_rate", F.expr("try_divide(jumps + overlaps, legs - 1)"))
+    )
+
+
 def run_aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how hard each aircraft worked, month by month."""
     return aircraft_utilization(read_flights(spark, data_dir))
@@ -79,3 +104,8 @@ def run_aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stops between each aircraft's flights, as planned and as they went."""
     return aircraft_turnarounds(read_flights(spark, data_dir))
+
+
+def run_rotation_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tail numbers whose flights do not form one journey."""
+    return rotation_breaks(read_flights(spark, data_dir))

@@ -15,15 +15,27 @@ AIRCRAFT_UTILIZATION = f"""
           GROUP BY TailNum, Year, Month)
 """
 
+_NUMBERED_LEGS = f"""
+    SELECT *, row_number() OVER (
+                  PARTITION BY TailNum
+                  ORDER BY departure, arrival, Origin, Dest, DepDelay, ArrDelay) AS leg
+    FROM (SELECT DISTINCT TailNum, departure, arrival, Origin, Dest, DepDelay, ArrDelay
+          FROM {TIMED_FLIGHTS}
+          WHERE Cancelled = 0 AND Origin IS NOT NULL AND Dest IS NOT NULL AND TailNum <> ''
+                AND arrival IS NOT NULL)
+"""
+
+ROTATION_BREAKS = f"""
+    WITH numbered AS ({_NUMBERED_LEGS})
+    SELECT b.TailNum, count(*) AS legs, count(*) FILTER (a.Dest <> b.Origin) AS jumps,
+           count(*) FILTER (a.Dest = b.Origin AND b.departure < a.arrival) AS "overlaps",
+           avg((a.Dest <> b.Origin OR b.departure < a.arrival)::INTEGER) AS break_rate
+    FROM numbered AS b LEFT JOIN numbered AS a ON a.TailNum = b.TailNum AND a.leg = b.leg - 1
+    GROUP BY b.TailNum
+"""
+
 AIRCRAFT_TURNAROUNDS = f"""
-    WITH legs AS (
-        SELECT *, row_number() OVER (
-                      PARTITION BY TailNum
-                      ORDER BY departure, arrival, Origin, Dest, DepDelay, ArrDelay) AS leg
-        FROM (SELECT DISTINCT TailNum, departure, arrival, Origin, Dest, DepDelay, ArrDelay
-              FROM {TIMED_FLIGHTS}
-              WHERE Cancelled = 0 AND Origin IS NOT NULL AND Dest IS NOT NULL AND TailNum <> ''
-                    AND arrival IS NOT NULL))
+    WITH legs AS ({_NUMBERED_LEGS})
     SELECT a.TailNum, a.Dest AS airport, a.arrival, b.departure,
            date_diff('minute', a.arrival, b.departure) AS planned_minutes,
            a.ArrDelay AS inbound_delay, b.DepDelay AS outbound_delay,

@@ -49,6 +49,15 @@ VALIDATE_FLIGHT_FILES = f"""
     WHERE reason IS NOT NULL
 """
 
+RESENT_FILES = f"""
+    SELECT file_name, count(*) AS records, count(*) FILTER (files > 1) AS shared,
+           shared / records AS shared_rate
+    FROM (SELECT file_name, count(DISTINCT file_name) OVER (PARTITION BY line) AS files
+          FROM airtraffic_csv
+          WHERE line_no <> 1 AND trim(line, ' ') <> '' AND line <> '{FLIGHT_HEADER}')
+    GROUP BY file_name
+"""
+
 APPEND_NEW_FLIGHTS = f"""
     WITH delivery AS MATERIALIZED ({DELIVERED_FLIGHTS}),
          fresh AS (SELECT DISTINCT *

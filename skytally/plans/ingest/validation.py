@@ -1,9 +1,12 @@
-"""The gate for delivered flight files: sound records pass, other lines go to quarantine."""
+"""Checks on delivered flight files before they are loaded: unsound lines and repeated files."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.dates import flight_date
+from skytally.functions.rows import total_of
+from skytally.operators.joins import split_by_frequency
+from skytally.operators.lineage import materialize
 from skytally.plans.ingest.loading import ControlTotalError
 from skytally.schemas import FILE_LINES, FLIGHT_COLUMNS
 from skytally.sources.csv_files import FLIGHT_CSV, MALFORMED, as_columns, field_count, is_blank
@@ -60,6 +63,33 @@ def validate_flight_files(lines: DataFrame, output_dir: str) -> DataFrame:
     return quarantine
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Per file with records, how many of them also occur, letter for letter, in another file.
+
+    A file whose ``shared_rate`` is 1 brings nothing new: it was sent again under another name,
+    and loading both would count its flights twice.
+    """
+    line = F.col("line")
+    # A digest stands in for the line, which may be very long.
+    counts = materialize(
+        lines.where((F.col("line_no") != 1) & ~is_blank(line) & (line != FLIGHT_CSV.header))
+        .groupBy("file_name", F.unhex(F.sha2(line, 256)).alias("digest"))
+        .count()
+    )
+    own, shared = split_by_frequency(counts, ["digest"], limit=1)
+    return (
+        own.unionByName(shared.withColumn("shared", F.col("count")), allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(F.sum("count").alias("records"), total_of("shared").alias("shared"))
+        .withColumn("shared_rate", F.col("shared") / F.col("records"))
+    )
+
+
+def run_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the archived flight files that repeat other deliveries."""
+    return resent_files(read_table(spark, data_dir, "airtraffic_csv"))
+
+
 def run_validate_flight_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from skytally.functions.dates import flight_date, has_real_date
 from skytally.functions.rows import one_row_each
 from skytally.functions.status import present
-from skytally.operators.lineage import materialize
+from skytally.operators.joins import hint_for_size, size_in_bytes
+from skytally.operators.lineage import materialize, measuring
 from skytally.schemas import DATE_PARTS, ROUTE
 from skytally.sources.tables import read_airports, read_carriers, read_flights
 
+CODED_COLUMNS = ("UniqueCarrier", *ROUTE)
+
 
 def unknown_codes(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """Count the flights of each carrier, origin and destination code that its lookup lacks.
 
     ``suggestion`` is the code trimmed and in upper case, if the lookup knows it that way.
     """
-    coded = ("UniqueCarrier", *ROUTE)
-    uses = one_row_each(*({"column_name": name, "code": F.col(name)} for name in coded))
+    uses = one_row_each(*({"column_name": name, "code": F.col(name)} for name in CODED_COLUMNS))
     used = (
-        flights.groupBy(*coded)
+        flights.groupBy(*CODED_COLUMNS)
         .count()
         .select(uses, "count")
         .where(present("code"))
@@ -43,6 +45,26 @@ def unknown_codes(flights: DataFrame, carriers: DataFrame, airports: DataFrame)
     )
 
 
+def repair_codes(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
+    """Every flight, with each of its :func:`unknown_codes` replaced by its suggestion, if any.
+
+    Flights with a padded or lower-case code then no longer drop out of reports. ``repairs`` is
+    the number of codes that were replaced in the row.
+    """
+    fixes = unknown_codes(flights, carriers, airports).where(present("suggestion"))
+    fixes, size = measuring(materialize, fixes, size_in_bytes(fixes))
+    repaired = flights.withColumn("repairs", F.lit(0))
+    one_more = F.col("repairs") + present("suggestion").cast("int")
+    for name in CODED_COLUMNS:
+        here = fixes.where(F.col("column_name") == name).select("code", "suggestion")
+        repaired = (
+            repaired.join(hint_for_size(here, size), F.col(name) == F.col("code"), "left")
+            .withColumns({name: F.coalesce("suggestion", name), "repairs": one_more})
+            .drop("code", "suggestion")
+        )
+    return repaired
+
+
 def reporting_gaps(flights: DataFrame) -> DataFrame:
     """The runs of dates without a report, between each carrier's first and last one.
 
@@ -84,6 +106,12 @@ def run_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown_codes(read_flights(spark, data_dir), carriers, airports)
 
 
+def run_repair_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the padded and lower-case codes of the flights."""
+    carriers, airports = read_carriers(spark, data_dir), read_airports(spark, data_dir)
+    return repair_codes(read_flights(spark, data_dir), carriers, airports)
+
+
 def run_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the periods in which a carrier fell silent."""
     return reporting_gaps(read_flights(spark, data_dir))

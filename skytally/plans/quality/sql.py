@@ -60,6 +60,18 @@ UNKNOWN_CODES = f"""
     UNION ALL {_unknown_in("Dest", "SELECT iata FROM airports")}
 """
 
+REPAIR_CODES = f"""
+    WITH fixes AS MATERIALIZED ({UNKNOWN_CODES})
+    SELECT airtraffic.* REPLACE (coalesce(a.suggestion, UniqueCarrier) AS UniqueCarrier,
+                                 coalesce(b.suggestion, Origin) AS Origin,
+                                 coalesce(c.suggestion, Dest) AS Dest),
+           list_count([a.suggestion, b.suggestion, c.suggestion])::INTEGER AS repairs
+    FROM airtraffic
+    LEFT JOIN fixes AS a ON a.column_name = 'UniqueCarrier' AND a.code = UniqueCarrier
+    LEFT JOIN fixes AS b ON b.column_name = 'Origin' AND b.code = Origin
+    LEFT JOIN fixes AS c ON c.column_name = 'Dest' AND c.code = Dest
+"""
+
 REPORTING_GAPS = f"""
     WITH reported AS (SELECT DISTINCT UniqueCarrier, date
                       FROM {DATED_FLIGHTS}

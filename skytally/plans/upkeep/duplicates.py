@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions.rows import null_count, nulls_last_key
 from skytally.functions.status import has_complete_key
 from skytally.operators.joins import split_by_frequency
-from skytally.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
+from skytally.schemas import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_VALUES
 from skytally.sources.stored_table import save_table
 from skytally.sources.tables import read_flights
 from skytally.sources.workspace import output_folder
@@ -19,15 +19,14 @@ def best_reports(flights: DataFrame) -> DataFrame:
     Rows with an incomplete key are left out. Nearly all flights are reported once, and these
     skip the comparison.
     """
-    values = [name for name in FLIGHT_COLUMNS if name not in FLIGHT_KEY]
     single, repeated = split_by_frequency(flights.where(has_complete_key()), FLIGHT_KEY, limit=1)
-    preference = F.struct(null_count(values), nulls_last_key(values))
+    preference = F.struct(null_count(FLIGHT_VALUES), nulls_last_key(FLIGHT_VALUES))
     chosen = (
         repeated.groupBy(*FLIGHT_COLUMNS)
         .count()
         .groupBy(*FLIGHT_KEY)
         .agg(
-            F.min_by(F.struct(*values), preference).alias("best"),
+            F.min_by(F.struct(*FLIGHT_VALUES), preference).alias("best"),
             F.sum("count").alias("reports"),
             F.count("*").alias("versions"),
         )

@@ -7,10 +7,11 @@ with the largest id.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.rows import total_of
 from skytally.functions.status import has_complete_key, is_withdrawal
 from skytally.operators.joins import hint_for_size, may_broadcast, size_in_bytes
 from skytally.operators.lineage import as_table, measuring
-from skytally.schemas import FLIGHT_COLUMNS, FLIGHT_KEY, MONTH
+from skytally.schemas import FLIGHT_KEY, FLIGHT_VALUES, MONTH
 from skytally.sources.flight_table import open_flight_table
 from skytally.sources.stored_table import StoredTable, save_table
 from skytally.sources.tables import read_flights, read_revisions
@@ -26,11 +27,10 @@ def last_revision(*columns: str) -> Column:
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The last revision of each flight. Revisions with an incomplete key are left out."""
-    values = [name for name in FLIGHT_COLUMNS if name not in FLIGHT_KEY]
     return (
         revisions.where(has_complete_key())
         .groupBy(*FLIGHT_KEY)
-        .agg(last_revision("change_type", *values).alias("last"))
+        .agg(last_revision("change_type", *FLIGHT_VALUES).alias("last"))
         .select(*FLIGHT_KEY, "last.*")
     )
 
@@ -89,6 +89,39 @@ def merge_flight_revisions(table: StoredTable, revisions: DataFrame, output_dir:
     return table.read()
 
 
+def preview_revisions(flights: DataFrame, revisions: DataFrame) -> DataFrame:
+    """What merging would do, per carrier and ``effect``, without changing anything.
+
+    A revised flight is ``added``, ``changed``, ``confirmed`` as it stands, ``withdrawn``, or
+    ``not_found`` to withdraw. ``stored_rows`` counts the rows that the merge would take out.
+    """
+    latest, key_bytes = staged(latest_revisions(revisions))
+    key, values = list(FLIGHT_KEY), F.struct(*FLIGHT_VALUES)
+    stored = (
+        flights.join(hint_for_size(latest.select(key), key_bytes), key, "left_semi")
+        .groupBy(key)
+        .agg(F.count("*").alias("reports"), F.min(values).alias("stored"))
+    )
+    is_stored = F.col("reports").isNotNull()
+    effect = (
+        F.when(is_withdrawal() & is_stored, "withdrawn")
+        .when(is_withdrawal(), "not_found")
+        .when(~is_stored, "added")
+        .when((F.col("reports") == 1) & (F.col("stored") == values), "confirmed")
+        .otherwise("changed")
+    )
+    return (
+        latest.join(stored, key, "left")
+        .groupBy("UniqueCarrier", effect.alias("effect"))
+        .agg(F.count("*").alias("flights"), total_of("reports").alias("stored_rows"))
+    )
+
+
+def run_preview_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many flights the revision feed would add, change and withdraw."""
+    return preview_revisions(read_flights(spark, data_dir), read_revisions(spark, data_dir))
+
+
 def run_merge_flight_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

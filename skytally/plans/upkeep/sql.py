@@ -31,6 +31,22 @@ MERGE_FLIGHT_REVISIONS = f"""
     SELECT {_COLUMNS}, revision_id FROM {LATEST_REVISIONS} WHERE change_type <> 'delete'
 """
 
+_SAME_REPORT = " AND ".join(f"a.{name} IS NOT DISTINCT FROM r.{name}" for name in FLIGHT_COLUMNS)
+
+PREVIEW_REVISIONS = f"""
+    SELECT UniqueCarrier,
+           CASE WHEN change_type = 'delete' THEN if(reports > 0, 'withdrawn', 'not_found')
+                WHEN reports = 0 THEN 'added'
+                WHEN reports = 1 AND same THEN 'confirmed'
+                ELSE 'changed' END AS effect,
+           count(*) AS flights, sum(reports)::BIGINT AS stored_rows
+    FROM (SELECT r.UniqueCarrier, change_type, count(a.Year) AS reports,
+                 bool_and({_SAME_REPORT}) AS same
+          FROM {LATEST_REVISIONS} AS r LEFT JOIN airtraffic AS a USING ({FLIGHT_KEY})
+          GROUP BY revision_id, r.UniqueCarrier, change_type)
+    GROUP BY UniqueCarrier, effect
+"""
+
 _SERIES = f"""
     SELECT date, count(*) AS flights, max(moving_average) AS average
     FROM {FLIGHTS_IN_THEIR_WINDOW}

@@ -56,6 +56,7 @@ ROUTE = ("Origin", "Dest")
 
 # Names a flight. Nothing enforces it, so it may repeat or hold nulls.
 FLIGHT_KEY = (*DATE_PARTS, "UniqueCarrier", "FlightNum", "Origin")
+FLIGHT_VALUES = tuple(name for name in FLIGHT_COLUMNS if name not in FLIGHT_KEY)
 
 # The causes over which an arrival delay is split, and the column with each one's minutes.
 DELAY_CAUSES = {

@@ -24,8 +24,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self.partition_by = list(partition_by)
         self._versions = Versions(spark, path)
-        self.partition_by = list(self._versions.manifest.get("partition_by", partition_by))
 
     def exists(self) -> bool:
         return bool(self._versions.manifest)
@@ -104,6 +104,8 @@ class StoredTable:
         if keep:
             if _types(schema) != _types(self._schema()):
                 raise ValueError(f"the rows do not have the columns of the table {self.path}")
+            if self.partition_by != self._versions.manifest["partition_by"]:
+                raise ValueError(f"the table {self.path} is not partitioned by {self.partition_by}")
             schema = self._schema()
 
         written = [self._versions.draft_name()]

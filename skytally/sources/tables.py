@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from skytally import schemas
@@ -55,13 +56,18 @@ def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_revisions")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file once, in batches of bounded size.
+
+    By default Spark would pass over a file that is dated a week before the newest it has seen.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream: the files it has now, then every file added to it."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
     location = f"{name}.parquet"
     if Folder(spark, data_dir).is_file(location):
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         location = f"{{{location}}}"
-    return reader.parquet(f"{data_dir}/{location}")
+    return file_stream(spark).schema(TABLES[name]).parquet(f"{data_dir}/{location}")

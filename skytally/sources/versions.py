@@ -9,7 +9,7 @@ current::
     <path>/version=000002-07be55d4/...
     <path>/_manifests/000002.json
 
-A folder that the latest manifest does not name is invisible. :func:`obsolete_folders` lists
+A folder that the latest manifest does not name is invisible. :func:`obsolete_paths` lists
 these for the owner of the storage to expire.
 """
 
@@ -32,12 +32,15 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
-        names = self.folder.names_in(_MANIFESTS)
-        self.number = max((int(name.removesuffix(".json")) for name in names), default=0)
+        self.number = max(self.published(), default=0)
         self.manifest: dict = {}
         if self.number:
             self.manifest = self.folder.read_json(_manifest_name(self.number))
 
+    def published(self) -> list[int]:
+        """The numbers of the manifests on storage."""
+        return [int(name.removesuffix(".json")) for name in self.folder.names_in(_MANIFESTS)]
+
     def draft_name(self) -> str:
         """An unused folder name for the next version, also after a failed attempt at it."""
         return f"{VERSION_COLUMN}={self.number + 1:06d}-{uuid.uuid4().hex[:8]}"
@@ -70,8 +73,8 @@ def current_version(spark: SparkSession, path: str) -> str:
     return f"{path}/{manifest['folders'][0]}"
 
 
-def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders under ``path`` that the current version does not use.
+def obsolete_paths(spark: SparkSession, path: str) -> list[str]:
+    """The folders and manifests under ``path`` that the current version does not use.
 
     The draft of a later version is not among them, since its writer may still be at work.
     """
@@ -87,4 +90,6 @@ def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
 
     numbered = filter(None, map(_VERSION_NAME.fullmatch, versions.folder.names_in(".")))
     settled = (match[0] for match in numbered if int(match[1]) <= versions.number)
-    return [folder for name in settled for folder in unused(name)]
+    earlier = (number for number in versions.published() if number < versions.number)
+    manifests = [f"{path}/{_manifest_name(number)}" for number in earlier]
+    return [folder for name in settled for folder in unused(name)] + manifests

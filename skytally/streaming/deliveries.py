@@ -8,7 +8,7 @@ from skytally.functions.status import is_cancelled
 from skytally.schemas import MONTH
 from skytally.sources.archive import delivery_name, restore_archive
 from skytally.sources.csv_files import FLIGHT_CSV
-from skytally.sources.tables import BYTES_PER_BATCH
+from skytally.sources.tables import file_stream
 from skytally.sources.versions import Versions, current_version, new_version
 from skytally.sources.workspace import output_folder
 from skytally.streaming.queries import append_to, finish, read_appended
@@ -19,7 +19,7 @@ def arriving_flights(spark: SparkSession, folder: str) -> DataFrame:
 
     A file must be whole when it appears, so move it in instead of writing it there.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
+    reader = file_stream(spark).option("recursiveFileLookup", True)
     return FLIGHT_CSV.read_with(reader, folder, delivery_name().alias("file_name"))
 
 

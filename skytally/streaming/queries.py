@@ -1,41 +1,54 @@
 """Starting streaming queries that write to a table, and running them to the end."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skytally.sources.stored_table import StoredTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give queries started in this block RocksDB state, which can outgrow the executors' heap.
-
-    A state store that the session has chosen itself is respected.
-    """
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has not made itself. A query copies them as it starts."""
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in missing:
+            spark.conf.unset(name)
+
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give queries started in this block RocksDB state, which can outgrow the executors' heap.
 
-def _start(writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
+    Each batch then saves only its changes to the state.
+    """
+    changelog = f"{_STATE}.rocksdb.changelogCheckpointing.enabled"
+    return _unless_set(spark, {f"{_STATE}.providerClass": _ROCKSDB, changelog: "true"})
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None
+) -> StreamingQuery:
     """Start the query that fills ``path``, with its checkpoint next to it.
 
     It looks for input ``every`` so often, such as ``"5 minutes"``. Without that, it works off
     what has arrived and ends.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{path}.checkpoint").start()
+    context, defaults = spark.sparkContext, {}
+    if context.master.startswith("local"):
+        # Spark's default of 200 state stores is far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    with _unless_set(spark, defaults):
+        return writer.option("checkpointLocation", f"{path.rstrip('/')}.checkpoint").start()
 
 
 def append_to(
@@ -43,7 +56,7 @@ def append_to(
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder. Spark's file sink commits each batch exactly once."""
     writer = rows.writeStream.format("parquet").option("path", path)
-    return _start(writer.partitionBy(*partition_by), path, every)
+    return _start(rows.sparkSession, writer.partitionBy(*partition_by), path, every)
 
 
 def read_appended(rows: DataFrame, path: str) -> DataFrame:
@@ -58,7 +71,8 @@ def apply_changes(
 
     The last batch may be passed again after a stop, and must then change nothing.
     """
-    return _start(rows.writeStream.outputMode("update").foreachBatch(apply), path, every)
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
+    return _start(rows.sparkSession, writer, path, every)
 
 
 def upsert_into(
@@ -79,9 +93,10 @@ def upsert_into(
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait for queries to end. If one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()

@@ -97,13 +97,13 @@ def _revisions(draw, flights):
     revisions = []
     subjects = [*draw.sample(flights, 60), *(_flight(draw) for _ in range(40))]
     for revision_id in draw.sample(range(10_000), 300):
-        key = {name: value for name, value in draw.choice(subjects).items() if name in FLIGHT_KEY}
+        subject = draw.choice(subjects)
         change = draw.choice(["upsert", "upsert", "delete", "Delete"])
         hours = draw.choice([0, 7, 23, 24, 25, 48, 1500, 5000])
         revisions.append(
             {
-                **({} if change == "delete" else _flight(draw)),
-                **key,
+                **({} if change == "delete" else draw.choice([subject, _flight(draw)])),
+                **{name: subject[name] for name in FLIGHT_KEY},
                 "revision_id": revision_id,
                 "received_at": datetime(2008, 1, 29, tzinfo=UTC) + timedelta(hours=hours),
                 "change_type": change,

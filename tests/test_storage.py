@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skytally.sources.stored_table import StoredTable, open_table, save_table
-from skytally.sources.versions import current_version, new_version, obsolete_folders
+from skytally.sources.versions import current_version, new_version, obsolete_paths
 from skytally.sources.workspace import SETTING, new_folder, shared_folder
 from tests.comparing import assert_rows
 
@@ -49,8 +49,8 @@ def test_upsert_rewrites_only_its_partitions_and_matches_null_keys(spark, rows,
 
     assert_rows(table.read(), [FIRST[0], FIRST[1], FIRST[4], *changes])
     assert table.read({"Year=2008"}).inputFiles() == untouched
-    obsolete = {Path(folder).name for folder in obsolete_folders(spark, table.path)}
-    assert obsolete == {"Year=2009", "Year=__HIVE_DEFAULT_PARTITION__"}
+    obsolete = {Path(folder).name for folder in obsolete_paths(spark, table.path)}
+    assert obsolete == {"Year=2009", "Year=__HIVE_DEFAULT_PARTITION__", "000001.json"}
 
 
 def test_a_write_that_fails_changes_nothing_and_can_be_repeated(spark, rows, table):
@@ -60,19 +60,21 @@ def test_a_write_that_fails_changes_nothing_and_can_be_repeated(spark, rows, tab
         table.append(addition.withColumn("text", failing))
     assert_rows(open_table(spark, table.path), FIRST)
 
-    assert StoredTable(spark, table.path).append(addition).count() == 2
+    assert StoredTable(spark, table.path, ["Year"]).append(addition).count() == 2
     assert open_table(spark, table.path).count() == len(FIRST) + 2
 
 
 def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, rows, table):
-    rival = StoredTable(spark, table.path)
+    rival = StoredTable(spark, table.path, ["Year"])
     table.append(rows((7, 2008, "first")))
     with pytest.raises(FileExistsError):
         rival.append(rows((8, 2008, "second")))
     assert_rows(open_table(spark, table.path), [*FIRST, (7, 2008, "first")])
 
 
-def test_rows_with_other_columns_are_refused(rows, table):
+def test_rows_with_other_columns_or_partitions_are_refused(spark, rows, table):
+    with pytest.raises(ValueError, match="partitioned"):
+        StoredTable(spark, table.path).append(rows((7, 2008, "x")))
     with pytest.raises(ValueError, match="columns"):
         table.append(rows((7, 2008, "x")).drop("text"))
 
@@ -87,11 +89,11 @@ def test_a_version_counts_only_once_its_block_has_ended(spark, tmp_path):
         Path(abandoned).mkdir()
         raise RuntimeError
     assert current_version(spark, path) == complete
-    assert obsolete_folders(spark, path) == []
+    assert obsolete_paths(spark, path) == []
 
     with new_version(spark, path):
         pass
-    assert obsolete_folders(spark, path) == [complete, abandoned]
+    assert obsolete_paths(spark, path) == [complete, abandoned, f"{path}/_manifests/000001.json"]
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):

@@ -1,5 +1,7 @@
 """Batch boundaries, restarts and replayed batches leave no trace in the streaming tables."""
 
+import os
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -84,8 +86,9 @@ def test_watched_files_are_loaded_once_each_across_restarts(spark, tmp_path):
     landing.mkdir()
     line = csv_line({"Year": 2009, "Month": 1, "DepDelay": 5, "Cancelled": 0})
 
-    def deliver(name, *lines):
+    def deliver(name, *lines, days_old=0):
         (tmp_path / name).write_text("\n".join([FLIGHT_CSV.header, *lines]))
+        os.utime(tmp_path / name, (time.time() - days_old * 86_400,) * 2)
         (tmp_path / name).rename(landing / name)
 
     flights = deliveries.arriving_flights(spark, str(landing))
@@ -99,12 +102,14 @@ def test_watched_files_are_loaded_once_each_across_restarts(spark, tmp_path):
         watching.processAllAvailable()
     finally:
         watching.stop()
+    deliver("mislaid.csv", line, days_old=90)
     finish(deliveries.stream_flight_files(flights, path))
 
     assert_rows(
         deliveries.totals_by_file(read_appended(flights, path)),
         [
             ("first.csv", 2009, 1, 2, 0, 10),
+            ("mislaid.csv", 2009, 1, 1, 0, 5),
             ("sent again +1.csv", 2009, 1, 1, 0, 5),
             ("sent again +1.csv", None, None, 1, 0, None),
         ],
