@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +19,38 @@ from skytally.sources.stored_table import open_table, save_table
 from skytally.streaming.deliveries import arriving_flights, stream_flight_files, totals_by_file
 from skytally.streaming.queries import finish, read_appended
 
+_PATHS = {
+    "--data": "folder with the Parquet tables",
+    "--flights": "flight CSV file, or folder of them",
+    "--carriers": "carrier CSV file",
+    "--airports": "airport CSV file",
+    "--output": "folder to save into",
+}
+
+# Codes such as 007 and 0E8 match none of these, and so stay text.
+_VALUE_FORMS = {
+    r"-?(0|[1-9]\d*)": int,
+    r"-?\d*\.\d+": float,
+    r"\d{4}-\d\d-\d\d": date.fromisoformat,
+}
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    """Read ``name=value``. The value is a number or a date if it is written as one, else text."""
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected name=value, not {text!r}")
+    for pattern, convert in _VALUE_FORMS.items():
+        if re.fullmatch(pattern, value):
+            return name, convert(value)
+    return name, value
+
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    job = jobs()[args.job]
+    job, parameters = jobs()[args.job], dict(args.set)
     if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, args.data, output_dir=args.output)
-    result = job(spark, args.data)
+        return job(spark, args.data, output_dir=args.output, **parameters)
+    result = job(spark, args.data, **parameters)
     return save_table(result, f"{args.output}/{args.job}") if args.output else result
 
 
@@ -52,15 +80,6 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return open_table(spark, args.table)
 
 
-_PATHS = {
-    "--data": "folder with the Parquet tables",
-    "--flights": "flight CSV file, or folder of them",
-    "--carriers": "carrier CSV file",
-    "--airports": "airport CSV file",
-    "--output": "folder to save into",
-}
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skytally", description="Airline on-time analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -78,6 +97,14 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run one job on a data folder", "--data")
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from `list`")
     run.add_argument("--output", help=_PATHS["--output"])
+    run.add_argument(
+        "--set",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job's function; may be repeated",
+    )
 
     inputs = ("--flights", "--carriers", "--airports")
     command("report", _report, "answer the standard questions from CSV", *inputs, "--output")

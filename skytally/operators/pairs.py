@@ -10,33 +10,33 @@ from skytally.operators.windows import window_per
 
 
 def count_pairs(events: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
-    """Per key, count the pairs of a first and a second event that follow within ``span``.
+    """Per key, count the pairs of an opening and a closing event that follow within ``span``.
 
-    ``events`` has the columns ``is_first``, ``planned`` and ``actual``; times are whole numbers.
-    ``pairs`` counts those whose second event is planned 0 to ``span`` after the first, and
-    ``in_order`` those of them whose second event also actually came no earlier than the first.
+    ``events`` has the columns ``is_opener``, ``planned`` and ``actual``; times are whole numbers.
+    ``pairs`` counts those whose closer is planned 0 to ``span`` after the opener, and
+    ``in_order`` those of them whose closer also actually came no earlier than the opener.
     A null ``actual`` is never in order. Keys without a pair are left out.
 
-    Time is cut into blocks of ``span + 1``. A first event at some offset in its block reaches
-    the second events of that block, minus those at a smaller offset, plus those of the next
-    block at a smaller offset. Each of these is a running sum over one block, in which equal
-    events have been merged, so the cost is that of a few sorts whatever the number of pairs.
+    Time is cut into blocks of ``span + 1``. An opener at some offset in its block reaches the
+    closers of that block, minus those at a smaller offset. As a guest in the next block, it
+    reaches just those at a smaller offset. Each of these is a running sum over one block, in
+    which equal events have been merged, so the cost is a few sorts whatever the number of pairs.
     """
     if span < 0:
         raise ValueError("the span must not be negative")
     width = span + 1
-    is_first, is_guest = F.col("is_first"), F.col("blocks_ahead") == 1
+    is_opener, is_guest = F.col("is_opener"), F.col("blocks_ahead") == 1
     cells = (
         events.groupBy(*keys, "planned", "actual")
-        .agg(F.count_if(is_first).alias("firsts"), F.count_if(~is_first).alias("seconds"))
-        .withColumn("blocks_ahead", F.explode(F.sequence(F.lit(0), F.sign("firsts").cast("int"))))
+        .agg(F.count_if(is_opener).alias("openers"), F.count_if(~is_opener).alias("closers"))
+        .withColumn("blocks_ahead", F.expr("explode(if(openers > 0, array(0, 1), array(0)))"))
         .select(
             *keys,
             (F.floor(F.col("planned") / width) + F.col("blocks_ahead")).alias("block"),
             F.pmod("planned", F.lit(width)).cast("int").alias("offset"),
             "actual",
-            "firsts",
-            F.when(is_guest, 0).otherwise(F.col("seconds")).alias("seconds"),
+            "openers",
+            F.when(is_guest, 0).otherwise(F.col("closers")).alias("closers"),
             "blocks_ahead",
         )
     )
@@ -46,7 +46,7 @@ def count_pairs(events: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
 
     def partners(whole: str, below: str) -> Column:
         reached = F.when(is_guest, F.col(below)).otherwise(F.col(whole) - F.col(below))
-        return F.col("firsts") * reached
+        return F.col("openers") * reached
 
     in_order = F.when(F.col("actual").isNull(), 0).otherwise(partners("later", "later_and_below"))
     return (
@@ -58,19 +58,19 @@ def count_pairs(events: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
 
 
 def _with_all_and_below(cells: DataFrame, block: list[str]) -> DataFrame:
-    """Count ``all`` second events of the block, and those ``below`` the cell's offset."""
+    """Count ``all`` closers of the block, and those ``below`` the cell's offset."""
     by_offset = window_per(*block).orderBy("offset")
     start, end = Window.unboundedPreceding, Window.unboundedFollowing
     return cells.withColumns(
         {
-            "all": F.sum("seconds").over(by_offset.rangeBetween(start, end)),
-            "below": F.coalesce(F.sum("seconds").over(by_offset.rangeBetween(start, -1)), F.lit(0)),
+            "all": F.sum("closers").over(by_offset.rangeBetween(start, end)),
+            "below": F.coalesce(F.sum("closers").over(by_offset.rangeBetween(start, -1)), F.lit(0)),
         }
     )
 
 
 def _with_later_and_below(cells: DataFrame, block: list[str], width: int) -> DataFrame:
-    """Count the block's second events that were actually no earlier, and those at smaller offsets.
+    """Count the block's closers that were actually no earlier, and those at smaller offsets.
 
     One offset is smaller than another if, at the first digit in which they differ, its digit
     is smaller. So each digit takes one pass in actual order over the cells that agree in the
@@ -83,12 +83,12 @@ def _with_later_and_below(cells: DataFrame, block: list[str], width: int) -> Dat
         window = window_per(*block, F.expr(f"offset div {10 * unit}")).orderBy(F.desc("actual"))
         smaller = F.when(F.col("digit") == 0, 0)
         for value in range(1, 10):
-            counted = F.when(F.col("digit") < value, F.col("seconds")).otherwise(0)
+            counted = F.when(F.col("digit") < value, F.col("closers")).otherwise(0)
             smaller = smaller.when(F.col("digit") == value, F.sum(counted).over(window))
         # The pass of the leading digit comes last and spans the block, so its ``later`` stays.
         cells = cells.withColumn("digit", digit).withColumns(
             {
-                "later": F.sum("seconds").over(window),
+                "later": F.sum("closers").over(window),
                 "later_and_below": F.col("later_and_below") + smaller,
             }
         )

@@ -1,6 +1,7 @@
 """The batch jobs, by subject.
 
 Each job is a function of DataFrames. Beside it, ``run_<job>(spark, data_dir)`` applies it to
-the tables of a data folder; jobs that save something also take an ``output_dir``. The ``sql``
-module of each subject states the same results in plain SQL, which the tests compare with.
+the tables of a data folder and passes on any ``options``; jobs that save something also take an
+``output_dir``. The ``sql`` module of each subject states the same results in plain SQL, which
+the tests compare with.
 """

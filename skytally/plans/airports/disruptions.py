@@ -85,11 +85,11 @@ def run_cancellation_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellation_causes(read_flights(spark, data_dir))
 
 
-def run_worst_weather_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_worst_weather_delays(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show each airport's three worst weather delays per quarter."""
-    return worst_weather_delays(read_flights(spark, data_dir))
+    return worst_weather_delays(read_flights(spark, data_dir), **options)
 
 
-def run_airport_disruption_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_airport_disruption_spells(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show when, and for how long, each airport was in trouble."""
-    return airport_disruption_spells(read_flights(spark, data_dir))
+    return airport_disruption_spells(read_flights(spark, data_dir), **options)

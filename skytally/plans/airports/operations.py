@@ -143,11 +143,11 @@ def run_departure_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return departure_hour_profile(read_flights(spark, data_dir))
 
 
-def run_airport_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_airport_moving_average(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Follow each airport's smoothed delay against that of the network."""
-    return airport_moving_average(read_flights(spark, data_dir))
+    return airport_moving_average(read_flights(spark, data_dir), **options)
 
 
-def run_departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_departure_congestion(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Relate departure delay to how crowded the airport's schedule is."""
-    return departure_congestion(read_flights(spark, data_dir))
+    return departure_congestion(read_flights(spark, data_dir), **options)

@@ -80,6 +80,6 @@ def run_carrier_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFra
     return carrier_delay_percentiles(read_flights(spark, data_dir))
 
 
-def run_carrier_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_carrier_delay_regression(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show how much of each carrier's departure delay goes with weather, year by year."""
-    return carrier_delay_regression(read_flights(spark, data_dir))
+    return carrier_delay_regression(read_flights(spark, data_dir), **options)

@@ -58,11 +58,11 @@ def chronically_late_flights(flights: DataFrame, min_flights: int = 10) -> DataF
     )
 
 
-def run_security_cancellation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_security_cancellation_ranking(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show which flights security has stopped most often."""
-    return security_cancellation_ranking(read_flights(spark, data_dir))
+    return security_cancellation_ranking(read_flights(spark, data_dir), **options)
 
 
-def run_chronically_late_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_chronically_late_flights(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show the services that passengers cannot rely on, and since when."""
-    return chronically_late_flights(read_flights(spark, data_dir))
+    return chronically_late_flights(read_flights(spark, data_dir), **options)

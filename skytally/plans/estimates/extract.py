@@ -28,8 +28,8 @@ def save_extract(extract: DataFrame, path: str) -> DataFrame:
 
 
 def run_sample_flights(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Save 1% of each carrier's flights as Parquet and as CSV."""
-    extract = sample_flights(read_flights(spark, data_dir))
+    extract = sample_flights(read_flights(spark, data_dir), **options)
     return save_extract(extract, f"{output_folder(spark, output_dir)}/extract")

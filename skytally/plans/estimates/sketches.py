@@ -74,9 +74,9 @@ def approx_busiest_routes(flights: DataFrame, one_in: int = 500) -> DataFrame:
     return counts.where(F.col("flights") * one_in >= F.col("total"))
 
 
-def run_approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approx_delay_percentiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Gauge each airport's typical and worst departure delays per year."""
-    return approx_delay_percentiles(read_flights(spark, data_dir))
+    return approx_delay_percentiles(read_flights(spark, data_dir), **options)
 
 
 def run_approx_distinct_aircraft(
@@ -88,6 +88,6 @@ def run_approx_distinct_aircraft(
     return approx_distinct_aircraft(save_table(sketches, path))
 
 
-def run_approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approx_busiest_routes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Pick out the routes with at least 0.2% of all flights."""
-    return approx_busiest_routes(read_flights(spark, data_dir))
+    return approx_busiest_routes(read_flights(spark, data_dir), **options)

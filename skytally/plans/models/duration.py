@@ -141,8 +141,8 @@ def predict_elapsed_time(flights: DataFrame, output_dir: str, cutoff: date = CUT
 
 
 def run_predict_elapsed_time(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Propose a gate-to-gate time for each flight from July 2008 on."""
     folder = f"{output_folder(spark, output_dir)}/elapsed_time"
-    return predict_elapsed_time(read_flights(spark, data_dir), folder)
+    return predict_elapsed_time(read_flights(spark, data_dir), folder, **options)

@@ -107,8 +107,8 @@ def forecast_daily_delay(flights: DataFrame, output_dir: str, start: date = CUTO
 
 
 def run_forecast_daily_delay(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Predict each carrier's daily delay from July 2008 on, a day at a time."""
     folder = f"{output_folder(spark, output_dir)}/daily_delay"
-    return forecast_daily_delay(read_flights(spark, data_dir), folder)
+    return forecast_daily_delay(read_flights(spark, data_dir), folder, **options)

@@ -58,6 +58,6 @@ def cluster_airports(flights: DataFrame, clusters: int = 5, seed: int = 0) -> Da
     return k_means.fit(points).transform(points).drop("features")
 
 
-def run_cluster_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_cluster_airports(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Sort the airports into five groups of similar ones."""
-    return cluster_airports(read_flights(spark, data_dir))
+    return cluster_airports(read_flights(spark, data_dir), **options)

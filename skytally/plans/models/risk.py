@@ -83,7 +83,7 @@ def _fit(examples: DataFrame) -> tuple[float, float, DataFrame]:
     """The intercept, the weight of slack and the table of effects of a logistic regression."""
     spark, categories = examples.sparkSession, list(schedule_categories())
     examples, total, events = measuring(
-        materialize, examples, total_of(F.col("count")), total_of(F.col("count") * F.col("label"))
+        materialize, examples, total_of("count"), total_of(F.col("count") * F.col("label"))
     )
     if events in (0, total):
         # One outcome alone teaches only that the other is rare.
@@ -98,7 +98,8 @@ def _fit(examples: DataFrame) -> tuple[float, float, DataFrame]:
     # Hashing each value on its own tells which coefficient belongs to it.
     alone = examples.groupingSets([[name] for name in categories], *categories).count()
     bucket = F.unwrap_udt("features")["indices"][0].alias("bucket")
-    by_bucket = pa.table({"bucket": range(_HASH_BUCKETS), "effect": coefficients})
+    (in_use,) = coefficients.nonzero()
+    by_bucket = pa.table({"bucket": in_use, "effect": coefficients[in_use]})
     effects = (
         _hashed(alone.dropna("all", subset=categories), *categories)
         .unpivot([bucket], categories, "category", "value")
@@ -118,7 +119,7 @@ class RiskModel:
     the ``effect`` that the table ``effects`` gives for each ``category`` and its ``value``.
 
     A shutdown, a day on which nearly every flight is hit, is one event that no schedule
-    foretells. Fitted with the rest it would blacken its whole season, so such days give all
+    foretells. Fitted with the rest it would distort its whole season, so such days give all
     flights the same ``shutdown_risk`` instead. ``base_rate`` is the rate over all days.
     """
 
@@ -218,16 +219,16 @@ def predict_cancellation(flights: DataFrame, output_dir: str, cutoff: date = CUT
 
 
 def run_predict_late_arrival(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Rate how likely each flight from July 2008 on was to arrive late."""
     folder = f"{output_folder(spark, output_dir)}/late_arrival"
-    return predict_late_arrival(read_flights(spark, data_dir), folder)
+    return predict_late_arrival(read_flights(spark, data_dir), folder, **options)
 
 
 def run_predict_cancellation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Rate how likely each flight from July 2008 on was to be cancelled."""
     folder = f"{output_folder(spark, output_dir)}/cancellation"
-    return predict_cancellation(read_flights(spark, data_dir), folder)
+    return predict_cancellation(read_flights(spark, data_dir), folder, **options)

@@ -75,6 +75,6 @@ def run_fewest_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return fewest_legs(read_flights(spark, data_dir))
 
 
-def run_earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_earliest_arrival(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show how soon each airport can be reached from LAS on each day."""
-    return earliest_arrival(read_flights(spark, data_dir))
+    return earliest_arrival(read_flights(spark, data_dir), **options)

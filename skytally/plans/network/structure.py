@@ -59,9 +59,9 @@ def airport_communities(flights: DataFrame) -> DataFrame:
     )
 
 
-def run_airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_airport_pagerank(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Score how central each airport is."""
-    return airport_pagerank(read_flights(spark, data_dir))
+    return airport_pagerank(read_flights(spark, data_dir), **options)
 
 
 def run_carrier_network_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,11 +75,12 @@ def air_time_outliers(flights: DataFrame, spreads: float = 6, min_flights: int =
     )
 
 
-def run_route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_route_distance_check(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Hold reported distances against the airports' coordinates."""
-    return route_distance_check(read_flights(spark, data_dir), read_airports(spark, data_dir))
+    flights, airports = read_flights(spark, data_dir), read_airports(spark, data_dir)
+    return route_distance_check(flights, airports, **options)
 
 
-def run_air_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_air_time_outliers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Pick out flights that were implausibly long or short for their route."""
-    return air_time_outliers(read_flights(spark, data_dir))
+    return air_time_outliers(read_flights(spark, data_dir), **options)

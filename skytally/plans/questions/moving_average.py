@@ -64,11 +64,11 @@ def window_range_mean(flights: DataFrame, days: int = DAYS_EACH_SIDE) -> DataFra
     return dated.join(broadcast_if_small(series), "date", "left")
 
 
-def run_moving_average_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_moving_average_delay(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Smooth the daily departure delay over eleven days."""
-    return moving_average_delay(read_flights(spark, data_dir))
+    return moving_average_delay(read_flights(spark, data_dir), **options)
 
 
-def run_window_range_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_window_range_mean(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Put each flight's delay beside what was usual in the eleven days around it."""
-    return window_range_mean(read_flights(spark, data_dir))
+    return window_range_mean(read_flights(spark, data_dir), **options)

@@ -51,9 +51,9 @@ def delay_regression(flights: DataFrame, min_delay: int = 0) -> DataFrame:
     )
 
 
-def run_max_weather_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_max_weather_delay(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find the worst weather delay of the first quarter."""
-    return max_weather_delay(read_flights(spark, data_dir))
+    return max_weather_delay(read_flights(spark, data_dir), **options)
 
 
 def run_median_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +61,11 @@ def run_median_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return median_distance(read_flights(spark, data_dir))
 
 
-def run_carrier_delay_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_carrier_delay_p95(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find the 95th percentile of the delay that carriers cause."""
-    return carrier_delay_p95(read_flights(spark, data_dir))
+    return carrier_delay_p95(read_flights(spark, data_dir), **options)
 
 
-def run_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_delay_regression(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimate how much weather delay comes with each minute of departure delay."""
-    return delay_regression(read_flights(spark, data_dir))
+    return delay_regression(read_flights(spark, data_dir), **options)

@@ -86,9 +86,9 @@ def run_flights_per_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights_per_aircraft(read_flights(spark, data_dir))
 
 
-def run_security_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_security_cancellations(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List the flights that were called off over security."""
-    return security_cancellations(read_flights(spark, data_dir))
+    return security_cancellations(read_flights(spark, data_dir), **options)
 
 
 def run_idle_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +96,9 @@ def run_idle_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     return idle_carriers(read_flights(spark, data_dir), read_carriers(spark, data_dir))
 
 
-def run_route_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_route_carriers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show who flies from LAS to JFK, and how often."""
-    return route_carriers(read_flights(spark, data_dir), read_carriers(spark, data_dir))
+    return route_carriers(read_flights(spark, data_dir), read_carriers(spark, data_dir), **options)
 
 
 def run_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:

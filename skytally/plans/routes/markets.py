@@ -108,6 +108,6 @@ def run_route_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_year_over_year(read_flights(spark, data_dir))
 
 
-def run_route_schedule_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_route_schedule_padding(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Measure the slack that carriers build into their timetables."""
-    return route_schedule_padding(read_flights(spark, data_dir))
+    return route_schedule_padding(read_flights(spark, data_dir), **options)

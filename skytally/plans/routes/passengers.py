@@ -87,7 +87,7 @@ def connection_reliability(
     def event(is_arrival: bool, airport: str, minute: str, delay: str) -> dict:
         return {
             "airport": F.col(airport),
-            "is_first": is_arrival,
+            "is_opener": is_arrival,
             "planned": F.col(minute),
             "actual": F.when(was_flown(), F.col(minute) + F.col(delay)),
         }
@@ -109,6 +109,6 @@ def run_rebooking_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebooking_wait(read_flights(spark, data_dir))
 
 
-def run_connection_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_connection_reliability(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show where, and with whom, changing planes works out."""
-    return connection_reliability(read_flights(spark, data_dir))
+    return connection_reliability(read_flights(spark, data_dir), **options)

@@ -38,7 +38,8 @@ def revise_series(series: StoredTable, flights: DataFrame, revisions: DataFrame)
     """Count the days that ``revisions`` touch again, and update the saved series.
 
     Days are restated, not adjusted by a difference. So the same revisions can be applied
-    twice, and ``flights`` may or may not have had them merged in already.
+    twice, and ``flights`` may or may not have had them merged in already. It must have had
+    any earlier ones.
     """
     needed = (*FLIGHT_KEY, "DepDelay")
     latest, key_bytes = staged(latest_revisions(revisions).select(*needed, "change_type"))

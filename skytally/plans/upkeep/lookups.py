@@ -87,11 +87,11 @@ def refresh_lookups(
         merge_edition(lookup, stored, edition, f"{output_dir}/{lookup.table}")
         for lookup, (stored, edition) in editions.items()
     ]
-    references = [{"lookup": each.table, "code": F.col(each.flight_column)} for each in editions]
+    codes_used = [{"lookup": each.table, "code": F.col(each.flight_column)} for each in editions]
     usage = (
         flights.groupBy(*(lookup.flight_column for lookup in editions))
         .count()
-        .select(one_row_each(*references), "count")
+        .select(one_row_each(*codes_used), "count")
         .groupBy("lookup", "code")
         .agg(F.sum("count").alias("flights"))
     )

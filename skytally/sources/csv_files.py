@@ -21,6 +21,9 @@ MALFORMED = "malformed_line"
 _DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
 
+# The parser fails on a line with more fields. A file that has lost its line breaks has many.
+MAX_FIELDS = 100_000
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -55,7 +58,10 @@ class CsvLayout:
 
     def split(self, line: Column, **options: str) -> Column:
         """A struct with the fields of a line and ``MALFORMED``."""
-        return F.from_csv(line, self._parsed_as(), {**self._options(), **options})
+        declared = rf"(?s)\A((?:(?:{_QUOTED_FIELD})?+[^,]*+,){{{len(self.schema)}}}).*"
+        without_surplus = F.regexp_replace(line, declared, "$1")
+        safe = F.when(F.octet_length(line) < MAX_FIELDS, line).otherwise(without_surplus)
+        return F.from_csv(safe, self._parsed_as(), {**self._options(), **options})
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write a new folder of files, each with a header, that :meth:`read` reads back.
@@ -66,7 +72,12 @@ class CsvLayout:
         writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
     def _options(self) -> dict[str, str]:
-        return {"nullValue": self.null_token, "escape": '"', "columnNameOfCorruptRecord": MALFORMED}
+        return {
+            "nullValue": self.null_token,
+            "escape": '"',
+            "columnNameOfCorruptRecord": MALFORMED,
+            "maxColumns": str(MAX_FIELDS),
+        }
 
     def _decimals(self) -> list[str]:
         return [field.name for field in self.schema if field.dataType == DoubleType()]

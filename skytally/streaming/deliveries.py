@@ -38,7 +38,7 @@ def totals_by_file(flights: DataFrame) -> DataFrame:
 
 
 def run_stream_flight_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Load the archived flight files through the folder watcher.
 
@@ -50,5 +50,5 @@ def run_stream_flight_files(
         with new_version(spark, landing) as folder:
             restore_archive(spark, data_dir, "airtraffic_csv", folder)
     flights = arriving_flights(spark, current_version(spark, landing))
-    finish(stream_flight_files(flights, path))
+    finish(stream_flight_files(flights, path, **options))
     return totals_by_file(read_appended(flights, path))

@@ -103,9 +103,10 @@ def stream_aircraft_duty_periods(
 
 
 def run_stream_aircraft_duty_periods(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Catch up on new flights, and list each aircraft's duty periods so far."""
     path = f"{output_folder(spark, output_dir)}/duty_periods"
-    finish(stream_aircraft_duty_periods(stream_table(spark, data_dir, "airtraffic"), path))
+    flights = stream_table(spark, data_dir, "airtraffic")
+    finish(stream_aircraft_duty_periods(flights, path, **options))
     return open_table(spark, path).select(*PERIOD_COLUMNS)

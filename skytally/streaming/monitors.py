@@ -75,31 +75,31 @@ def stream_moving_average(
 
 
 def run_stream_security_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Catch up on security cancellations, and list all alerts so far."""
     path = f"{output_folder(spark, output_dir)}/security_alerts"
     flights = stream_table(spark, data_dir, "airtraffic")
-    finish(stream_security_alerts(flights, path))
+    finish(stream_security_alerts(flights, path, **options))
     return read_appended(flights.select(*ALERT_COLUMNS), path)
 
 
 def run_stream_cancellation_rate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Catch up on new flights, and show each airport's cancellation rate so far."""
     path = f"{output_folder(spark, output_dir)}/cancellation_rates"
     flights = stream_table(spark, data_dir, "airtraffic")
-    finish(stream_cancellation_rate(flights, read_airports(spark, data_dir), path))
+    finish(stream_cancellation_rate(flights, read_airports(spark, data_dir), path, **options))
     return open_table(spark, path)
 
 
 def run_stream_moving_average(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Catch up on new flights, and show the smoothed daily delay so far."""
     path = f"{output_folder(spark, output_dir)}/live_moving_average"
-    finish(stream_moving_average(stream_table(spark, data_dir, "airtraffic"), path))
+    finish(stream_moving_average(stream_table(spark, data_dir, "airtraffic"), path, **options))
     return open_table(spark, path).select(
         iso_text("date").alias("date"), "flights", "observations", "moving_average"
     )

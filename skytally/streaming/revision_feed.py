@@ -82,20 +82,20 @@ def stream_late_revisions(
 
 
 def run_stream_flight_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Catch up on the revision feed, and show where each revised flight stands."""
     path = f"{output_folder(spark, output_dir)}/flight_state"
-    finish(stream_flight_state(stream_table(spark, data_dir, "flight_revisions"), path))
+    finish(stream_flight_state(stream_table(spark, data_dir, "flight_revisions"), path, **options))
     return open_table(spark, path)
 
 
 def run_stream_late_revisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Catch up on the revision feed, and show how promptly each carrier corrects its reports."""
     output_dir = output_folder(spark, output_dir)
     counts, diverted = f"{output_dir}/revision_counts", f"{output_dir}/late_revisions"
     revisions = stream_table(spark, data_dir, "flight_revisions")
-    finish(*stream_late_revisions(revisions, counts, diverted))
+    finish(*stream_late_revisions(revisions, counts, diverted, **options))
     return open_table(spark, counts)

@@ -41,6 +41,14 @@ def test_run_saves_a_result_that_show_prints(run, tmp_path):
     assert "|3|" in run("sql", "--data", data, "SELECT count(*) FROM airtraffic")
 
 
+def test_parameters_reach_the_job_as_numbers_or_as_codes(run, tmp_path):
+    rows = records("Month WeatherDelay Origin Dest", (1, 10, "0E8", "007"), (4, 55, "A", "B"))
+    data = data_folder(tmp_path, airtraffic=rows)
+    assert "|55|" in run("run", "max_weather_delay", "--data", data, "--set", "last_month=4")
+    route = ["--set", "origin=0E8", "--set", "dest=007"]
+    assert "|0E8|007|" in run("run", "route_flights", "--data", data, *route)
+
+
 def test_an_unknown_job_is_refused(run, tmp_path):
     with pytest.raises(SystemExit):
         run("run", "no_such_job", "--data", tmp_path)

@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from skytally import schemas
+from skytally.plans.ingest.validation import judge_lines
 from skytally.sources.archive import archive_files, delivery_name, restore_files
-from skytally.sources.csv_files import CARRIER_CSV, FLIGHT_CSV
+from skytally.sources.csv_files import CARRIER_CSV, FLIGHT_CSV, MAX_FIELDS
 from skytally.sources.tables import read_flights
 from skytally.sources.views import load_airports_csv, load_carriers_csv, load_flights_csv
 from tests.building import as_csv_holds, csv_line, frame, numbered
@@ -53,6 +54,17 @@ def test_headers_and_blank_lines_are_skipped_whichever_columns_are_read(spark, t
     assert len(load_flights_csv(spark, str(tmp_path)).select(*columns).collect()) == 4
 
 
+def test_a_file_without_line_breaks_stops_neither_loading_nor_checking(spark, tmp_path):
+    record = csv_line({"Year": 2009, "Month": 1, "DayofMonth": 2, "TailNum": "a, b"})
+    path = write(tmp_path / "f.csv", FLIGHT_CSV.header, ",".join([record] * 2000))
+    assert_rows(FLIGHT_CSV.read(spark, path).select("Year", "TailNum"), [(2009, "a, b")])
+
+    text = [FLIGHT_CSV.header, record + "," * (MAX_FIELDS + 1)]
+    lines = frame(spark, schemas.FILE_LINES, numbered(text, file_name="f.csv"))
+    assert_rows(FLIGHT_CSV.parse(lines).select("Year", "TailNum"), [(2009, "a, b")])
+    assert_rows(judge_lines(lines).select("line_no", "reason"), [(2, "field_count")])
+
+
 def test_lookups_keep_na_and_number_like_codes_and_replace_their_view(spark, tmp_path):
     load_carriers_csv(spark, write(tmp_path / "old.csv", "Code,Description", "ZZ,Gone"))
     load_carriers_csv(spark, write(tmp_path / "c.csv", "Code,Description", "NA,NA", '007,""', "X"))

@@ -48,18 +48,18 @@ def test_pair_counts_equal_those_of_listing_all_pairs(spark, draw, span):
 
     pairs, in_order = Counter(), Counter()
     for key, _, planned, actual in (event for event in events if event[1]):
-        for other, is_first, then, really in events:
-            if other == key and not is_first and 0 <= then - planned <= span:
+        for other, is_opener, then, really in events:
+            if other == key and not is_opener and 0 <= then - planned <= span:
                 pairs[key] += 1
                 in_order[key] += None not in (actual, really) and really >= actual
 
-    frame = spark.createDataFrame(events, "key string, is_first boolean, planned long, actual long")
+    frame = spark.createDataFrame(events, "key string, is_opener boolean, planned int, actual int")
     assert_rows(count_pairs(frame, ["key"], span), [(k, pairs[k], in_order[k]) for k in pairs])
 
 
 def test_pairs_are_counted_far_beyond_what_could_be_listed(spark):
     events = spark.range(2_000_000).selectExpr(
-        "'hub' AS key", "id % 2 = 0 AS is_first", "id % 2 AS planned", "id % 4 AS actual"
+        "'hub' AS key", "id % 2 = 0 AS is_opener", "id % 2 AS planned", "id % 4 AS actual"
     )
     assert_rows(count_pairs(events, ["key"], 90), [("hub", 10**12, 75 * 10**10)])
 

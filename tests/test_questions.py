@@ -13,6 +13,7 @@ from skytally.sources.versions import current_version
 from tests.building import csv_line, data_folder, flights_of, frame, records
 from tests.comparing import assert_rows, assert_rows_in_order, rows_in_files
 
+# Ten flights of one carrier on one day, none of them cancelled.
 ONE_DAY = records(
     "FlightNum TailNum DepDelay Origin Dest Distance TaxiIn TaxiOut CarrierDelay WeatherDelay",
     (1250, "N961DL", -3, "TPA", "CVG", 773, 7, 11, None, None),

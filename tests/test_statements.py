@@ -22,6 +22,26 @@ def test_job_matches_its_statement(spark, request, name, folder):
     check(spark, name, request.getfixturevalue(folder))
 
 
+@pytest.mark.parametrize(
+    ("name", "options", "default_sql", "changed_sql"),
+    [
+        ("airport_moving_average", {"days": 1}, "INTERVAL 5 DAY", "INTERVAL 1 DAY"),
+        ("departure_congestion", {"minutes": 95}, "30 MINUTE", "95 MINUTE"),
+        ("worst_weather_delays", {"places": 40}, "rank <= 3", "rank <= 40"),
+        ("air_time_outliers", {"spreads": 1}, "> 6 *", "> 1 *"),
+        ("chronically_late_flights", {"min_flights": 2}, ">= 10", ">= 2"),
+        ("route_schedule_padding", {"safe_percent": 20}, "(4 * count(*)", "(1 * count(*)"),
+        ("connection_reliability", {"max_layover": 200}, "30 AND 120", "30 AND 200"),
+        ("earliest_arrival", {"start": "XXX"}, "'LAS'", "'XXX'"),
+    ],
+)
+def test_a_parameter_has_its_effect(spark, odd_dir, name, options, default_sql, changed_sql):
+    statement = statement_of(name, JOBS[name])
+    assert default_sql in statement
+    result = JOBS[name](spark, odd_dir, **options)
+    assert_matches_sql(result, statement.replace(default_sql, changed_sql), odd_dir)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
 def test_other_jobs_return_nothing_for_no_flights(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
