@@ -135,13 +135,14 @@ class RiskModel:
         days = flights.groupBy(*DATE_PARTS).agg(F.count("*").alias("size"), *sums(label))
         size, hit = F.col("size"), F.col(label)
         is_shutdown = (size >= _SHUTDOWN_FLIGHTS) & (hit >= _SHUTDOWN_SHARE * size)
-        days, total, events, in_shutdowns = measuring(
-            materialize, days, total_of(size), total_of(hit), total_of(F.when(is_shutdown, hit))
+        # Each day weighs the same, so a flood of reports about one cannot raise the risk.
+        daily_loss = F.when(is_shutdown, hit / size).otherwise(0.0)
+        days, base_rate, shutdown_risk = measuring(
+            materialize, days, F.sum(hit) / F.sum(size), F.avg(daily_loss)
         )
         shutdowns = broadcast_if_small(days.where(is_shutdown))
-        ordinary = flights.join(shutdowns, list(DATE_PARTS), "left_anti")
-        rates = (count / max(total, 1) for count in (events, in_shutdowns))
-        return cls(*rates, *_fit(_weighted_examples(ordinary, label)))
+        examples = _weighted_examples(flights.join(shutdowns, list(DATE_PARTS), "left_anti"), label)
+        return cls(base_rate or 0.0, shutdown_risk or 0.0, *_fit(examples))
 
     def score(self, flights: DataFrame) -> DataFrame:
         """Add each flight's ``probability``. A missing or unseen value has no effect."""

@@ -1,13 +1,13 @@
 """The air traffic report: from three CSV inputs to the saved answers of all standard questions."""
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from skytally.functions.rows import sums
 from skytally.operators.lineage import as_table
 from skytally.plans.questions import moving_average, statistics, taxiing, traffic
 from skytally.schemas import FLIGHT_KEY
@@ -50,14 +50,18 @@ def standard_answers(
     }
 
 
-def _control_totals(question: str, answer: DataFrame) -> DataFrame:
-    last = answer.schema[-1]
-    total = F.sum(last.name) if isinstance(last.dataType, NumericType) else F.lit(None)
-    return answer.agg(
-        F.lit(question).alias("question"),
-        F.count("*").alias("row_count"),
-        total.cast("double").alias("total"),
+def _control_totals(spark: SparkSession, answers: dict[str, DataFrame]) -> DataFrame:
+    # A row that counts for nothing keeps an empty answer in the summary.
+    rows = spark.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(answers))).alias("question"),
+        F.lit(0).alias("row_count"),
+        F.lit(None).cast("double").alias("total"),
     )
+    for question, answer in answers.items():
+        last = answer.schema[-1]
+        value = F.col(last.name) if isinstance(last.dataType, NumericType) else F.lit(None)
+        rows = rows.union(answer.select(F.lit(question), F.lit(1), value.cast("double")))
+    return rows.groupBy("question").agg(*sums("row_count", "total"))
 
 
 def air_traffic_report(
@@ -80,12 +84,12 @@ def air_traffic_report(
         def save(question: str) -> DataFrame:
             answer, path = answers[question], f"{folder}/{question}"
             answer.write.parquet(path)
-            return _control_totals(question, spark.read.schema(answer.schema).parquet(path))
+            return spark.read.schema(answer.schema).parquet(path)
 
         # Each thread needs its own copy of the caller's job properties.
         saving = [threads.submit(inheritable_thread_target(spark)(save), name) for name in answers]
-        totals = [task.result() for task in saving]
-    return reduce(DataFrame.unionByName, totals)
+        saved = {question: task.result() for question, task in zip(answers, saving)}
+    return _control_totals(spark, saved)
 
 
 def read_answer(spark: SparkSession, output_dir: str, question: str) -> DataFrame:

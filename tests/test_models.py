@@ -79,6 +79,17 @@ def test_risk_model_finds_planted_effects_and_scores_the_unknown(spark):
     assert found == pytest.approx({**chances, ("new", 95): 0.5}, abs=0.03)
 
 
+def test_a_shutdown_day_raises_the_risk_of_all_seasons_alike(spark):
+    days = [(month, day) for month in (1, 4) for day in range(1, 29)]
+    ordinary = [(*day, int(flight == 0)) for day in days for flight in range(20)]
+    rows = records("Month DayofMonth Cancelled", *ordinary, *[(4, 30, 1)] * 500, Year=2008)
+    model = risk.RiskModel.train(flights_of(spark, rows), "Cancelled")
+
+    plans = flights_of(spark, records("Month", (1,), (4,), Year=2009, DayofMonth=5))
+    expected = pytest.approx(1 / 57 + 56 / 57 * 0.05, abs=0.002)
+    assert [row.probability for row in model.score(plans).collect()] == [expected] * 2
+
+
 def test_outcomes_after_the_cutoff_do_not_reach_the_risk_model(spark, tmp_path):
     rows = records("Month DayofMonth Cancelled", (6, 30, 0), (7, 1, 1), (7, 2, 1), Year=2008)
     scored = risk.predict_cancellation(flights_of(spark, rows), str(tmp_path))
