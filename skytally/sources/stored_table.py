@@ -18,7 +18,8 @@ class StoredTable:
 
     Spark writes and reads the files; this class only records which folders make up the table
     (see :mod:`skytally.sources.versions`). Every change takes effect whole or not at all.
-    An object sees the table as it was when opened, plus its own changes.
+    An object sees the table as it was when opened, plus its own changes. The column name
+    ``version`` is taken by those folders.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):

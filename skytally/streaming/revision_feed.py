@@ -74,11 +74,14 @@ def stream_late_revisions(
             F.max("age").alias("max_age"),
         )
     )
+    diverted = _once_each(aged.where(is_late | is_undated))
     with state_on_disk(revisions.sparkSession):
-        return (
-            upsert_into(counts, counts_path, every, day),
-            append_to(_once_each(aged.where(is_late | is_undated)), diverted_path, every),
-        )
+        counting = upsert_into(counts, counts_path, every, day)
+        try:
+            return counting, append_to(diverted, diverted_path, every)
+        except Exception:
+            counting.stop()
+            raise
 
 
 def run_stream_flight_state(

@@ -12,10 +12,11 @@ from skytally.catalog import jobs
 from skytally.schemas import MONTH
 from skytally.sources.csv_files import FLIGHT_CSV
 from skytally.sources.stored_table import StoredTable
-from skytally.sources.tables import read_flights
+from skytally.sources.tables import read_flights, stream_table
 from skytally.sources.versions import Versions
 from skytally.streaming import deliveries, duty_periods, monitors
 from skytally.streaming.queries import finish, read_appended
+from skytally.streaming.revision_feed import stream_late_revisions
 from skytally.streaming.sql import STREAM_SECURITY_ALERTS
 from tests.building import add_file, csv_line, flights_of, records
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, statement_of
@@ -81,6 +82,15 @@ def test_a_table_that_is_partitioned_into_folders_can_be_streamed(spark, odd_dir
     assert_matches_sql(alerts, STREAM_SECURITY_ALERTS, odd_dir)
 
 
+def test_a_failed_start_leaves_no_query_running_and_no_setting_changed(spark, odd_dir, tmp_path):
+    (tmp_path / "late.checkpoint").write_text("a file where the checkpoint folder should go")
+    revisions, settings = stream_table(spark, odd_dir, "flight_revisions"), spark.conf.getAll
+    with pytest.raises(Exception, match="late.checkpoint"):
+        stream_late_revisions(revisions, f"{tmp_path}/counts", f"{tmp_path}/late", "1 minute")
+    assert spark.streams.active == []
+    assert spark.conf.getAll == settings
+
+
 def test_watched_files_are_loaded_once_each_across_restarts(spark, tmp_path):
     landing, path = tmp_path / "landing", str(tmp_path / "table")
     landing.mkdir()
