@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from skytally.functions.rows import total_of
 from skytally.operators.lineage import materialize, measuring
@@ -12,15 +13,26 @@ BROADCAST_SETTING = "spark.skytally.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """The eight-byte slot of a value, plus whatever does not fit into it."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        rest = sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    elif isinstance(kind, ArrayType):
+        rest = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, (StringType, BinaryType)):
+        rest = F.octet_length(value) + slot
+    elif isinstance(kind, MapType):
+        raise TypeError("cannot measure a map column")
+    else:
+        return slot
+    return slot + F.coalesce(rest, F.lit(0))
+
+
 def size_in_bytes(rows: DataFrame) -> Column:
-    """An aggregate for the size of flat ``rows`` in Spark's row format."""
-    size = F.lit(8 + 8 * len(rows.columns)).cast("long")
-    for name, kind in rows.dtypes:
-        if kind.startswith(("array", "map", "struct")):
-            raise TypeError(f"cannot measure the nested column {name}")
-        if kind in ("string", "binary"):
-            size += F.coalesce(F.octet_length(name), F.lit(0)) + 8
-    return total_of(size)
+    """An aggregate for the size of ``rows`` in Spark's row format."""
+    values = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return total_of(sum(values, F.lit(8)))
 
 
 def may_broadcast(spark: SparkSession, size: int) -> bool:
