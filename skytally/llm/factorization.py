@@ -4,18 +4,26 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_EXAMPLES_AT_ONCE = 1024
+_NEGLIGIBLE_ERROR = 0.1
+
 
 @dataclass(frozen=True)
 class Training:
     """How a machine is fitted: by Adam on the log loss, with weight decay."""
 
     rank: int = 8
-    steps: int = 1500
+    steps: int = 1000
     batch_size: int = 128
-    learning_rate: float = 0.1
+    weight_rate: float = 0.1
+    # A step on the factors moves every pair in an example at once, so it has to be small.
+    factor_rate: float = 0.005
     # The precision of a Gaussian prior on each parameter, so more examples weaken it.
     weight_penalty: float = 0.02
     factor_penalty: float = 0.2
+    # Up to this share of an example's features is hidden in each step. Without that, features
+    # that usually come in crowds would each learn too little weight to count alone.
+    dropout: float = 0.5
     seed: int = 0
 
 
@@ -55,22 +63,48 @@ def fit_machine(
     parameters = (
         np.array([np.log(labels.mean() / (1 - labels.mean()))], np.float32),
         np.zeros(width, np.float32),
-        random.normal(0, 0.05, (width, training.rank)).astype(np.float32),
+        random.normal(0, 0.01, (width, training.rank)).astype(np.float32),
     )
     machine = FactorizationMachine(*parameters)
     penalties = (0, training.weight_penalty / len(labels), training.factor_penalty / len(labels))
+    rates = (training.weight_rate, training.weight_rate, training.factor_rate)
     means, spreads = ([np.zeros_like(each) for each in parameters] for _ in range(2))
 
     for step in range(1, training.steps + 1):
         batch = random.integers(len(labels), size=training.batch_size)
         features = np.unpackbits(present[batch], axis=1, count=width) * values
+        hidden = random.uniform(0, training.dropout, (len(batch), 1))
+        features *= random.random(features.shape, np.float32) >= hidden
         gradients = machine.gradients(features, labels[batch])
-        rate = training.learning_rate * (1 - step / (training.steps + 1))
-        for parameter, gradient, penalty, mean, spread in zip(
-            parameters, gradients, penalties, means, spreads
+        fading = 1 - step / (training.steps + 1)
+        for parameter, gradient, rate, penalty, mean, spread in zip(
+            parameters, gradients, rates, penalties, means, spreads
         ):
             gradient = gradient + penalty * parameter
             mean += 0.1 * (gradient - mean)
             spread += 0.01 * (np.square(gradient) - spread)
-            parameter -= rate * mean / (np.sqrt(spread) + 1e-5)
+            parameter -= fading * rate * mean / (np.sqrt(spread) + 1e-4)
     return machine
+
+
+def missed_interactions(
+    machine: FactorizationMachine, present: np.ndarray, values: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """Per feature, how clearly some pair with it explains the machine's errors, as a chi-square."""
+    width = len(values)
+    chunks = [slice(n, n + _EXAMPLES_AT_ONCE) for n in range(0, len(labels), _EXAMPLES_AT_ONCE)]
+
+    def bits(chunk: slice) -> np.ndarray:
+        return np.unpackbits(present[chunk], axis=1, count=width).astype(np.float32)
+
+    shares = sum(bits(chunk).sum(axis=0) for chunk in chunks) / len(labels)
+    scores, variances = np.zeros((2, width, width), np.float32)
+    for chunk in chunks:
+        errors = labels[chunk] - machine.probabilities(bits(chunk) * values)
+        wrong = abs(errors) > _NEGLIGIBLE_ERROR
+        centred = bits(chunk)[wrong] - shares
+        weighted = centred * errors[wrong, None]
+        scores += centred.T @ weighted
+        variances += np.square(centred).T @ np.square(weighted)
+    np.fill_diagonal(scores, 0)
+    return (np.square(scores) / (variances + 1)).max(axis=0, initial=0)

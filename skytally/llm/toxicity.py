@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import as_lists, owners, positions_in, text_slices
-from skytally.llm.factorization import FactorizationMachine, Training, fit_machine
+from skytally.llm.factorization import FactorizationMachine, Training, fit_machine, missed_interactions
 from skytally.llm.rows import bounded_sample, text_of
 from skytally.llm.terms import hashed_terms
 from skytally.operators.lineage import as_table, measuring
@@ -30,8 +30,8 @@ _HASH_BITS = 40
 _STEM_BYTES = 4
 # Among a million unrelated terms, chance alone gives a G statistic of about this size.
 _CONVINCING = 25.0
-# A term that says nothing by itself keeps this value, so that it can still act in a pair.
-_LEAST_VALUE = 0.1
+_CONVINCING_PAIR = 50.0
+_LEAST_VALUE = 0.03
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,13 @@ def fit_toxicity_model(
     )
     present = np.array([np.frombuffer(row.bits, np.uint8) for row in table])
     outcomes = np.array([row.toxic for row in table], np.float32)
-    return ToxicityModel(hashes, values, fit_machine(present, values, outcomes, training))
+    machine = fit_machine(present, values, outcomes, training)
+    # Two terms may say nothing apart and yet much together. They get their full value too.
+    paired = missed_interactions(machine, present, values, outcomes) > _CONVINCING_PAIR
+    if (values[paired] < 1).any():
+        values[paired] = 1
+        machine = fit_machine(present, values, outcomes, training)
+    return ToxicityModel(hashes, values, machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
