@@ -71,13 +71,19 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def fit_space(
-    passages: DataFrame, terms: np.ndarray, idf: np.ndarray, rank: int, seed: int = 0
+    passages: DataFrame,
+    terms: np.ndarray,
+    idf: np.ndarray,
+    rank: int,
+    least_value: float = 0.0,
+    seed: int = 0,
 ) -> LatentSpace:
     """The leading right singular vectors of the TF-IDF matrix of ``passages``.
 
     Each passage lists its ``terms``, and its row is scaled to the length ``weight``. As usual in
     latent semantic indexing, each direction is divided by its singular value, or the few that
-    only tell the languages apart would decide every cosine.
+    only tell the languages apart would decide every cosine. A value counts as ``least_value``
+    at least, so that faint directions are not blown up instead.
     """
     idf = np.append(idf, 0).astype(np.float32)
     shape = (len(idf), min(len(idf), rank + _OVERSAMPLING))
@@ -88,7 +94,7 @@ def fit_space(
 
     squares, rotation = np.linalg.eigh(basis.T @ image)
     leading = np.flatnonzero(squares > 1e-5 * squares[-1])[::-1][:rank]
-    directions = basis @ (rotation[:, leading] / np.sqrt(squares[leading]))
+    directions = basis @ (rotation[:, leading] / np.maximum(np.sqrt(squares[leading]), least_value))
     return LatentSpace(terms, idf, idf[:, None] * directions)
 
 
