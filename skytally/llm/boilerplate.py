@@ -8,7 +8,7 @@ Only lines whose estimate is too close to the threshold to call are counted exac
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.expressions import let
@@ -70,7 +70,7 @@ def remove_boilerplate(
     site: str = "source",
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
-    count_as: str | None = "removed_lines",
+    count_as: str = "removed_lines",
 ) -> DataFrame:
     """Every row of ``docs``, with the lines found on ``min_sites`` or more sites cut from ``text``.
 
@@ -90,15 +90,16 @@ def remove_boilerplate(
         .groupBy("key")
         .agg(F.collect_set("position").alias("positions"))
     )
-    marked, cut = with_facts(docs, row_key(), cuts)
+    marked, cut = with_facts(docs.withColumn(count_as, F.lit(0)), row_key(), cuts)
     positions = F.col(cut)["positions"]
 
-    def remaining(lines):
+    def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
     cleaned = let(F.split(text_of(), "\n"), remaining)
-    changes = {"text": F.when(positions.isNull(), F.col("text")).otherwise(cleaned)}
-    if count_as:
-        changes[count_as] = F.coalesce(F.array_size(positions), F.lit(0))
+    changes = {
+        "text": F.when(positions.isNull(), F.col("text")).otherwise(cleaned),
+        count_as: F.coalesce(F.array_size(positions), count_as),
+    }
     return marked.withColumns(changes).drop(cut)

@@ -47,6 +47,7 @@ _MARKUP = re.compile(
     re.S,
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"(?:^|[\"'])\s+hidden(?![^\s=/])|display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -168,6 +169,11 @@ def _core(nodes: list[Node]) -> int:
     return next(articles, next(titled, core))
 
 
+def _decoded(raw: str) -> str:
+    # Python refuses to read a number of thousands of digits. Eight are out of range just as well.
+    return unescape(_LONG_NUMBER.sub(r"&#\1", raw))
+
+
 def _name_of(attributes: str) -> int:
     if not attributes:
         return UNNAMED
@@ -189,7 +195,7 @@ class _Builder:
 
     def add_text(self, raw: str) -> None:
         if self._open[-1][2]:
-            self._pending.append(unescape(raw))
+            self._pending.append(_decoded(raw) if "&" in raw else raw)
             if self._in_link:
                 self._link_chars += len(self._pending[-1].strip())
 
