@@ -1,65 +1,105 @@
 """Communities by modularity, after Blondel et al., "Fast unfolding of communities" (2008)."""
 
-from collections import Counter, defaultdict
 from itertools import count
+from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.rows import sums
-from skytally.operators.graphs.blocks import LINKS_PER_BLOCK, Blocks, BlockWork
+from skytally.functions.rows import sums, total_of
 from skytally.operators.graphs.contraction import both_directions, contract, follow, name_groups
 from skytally.operators.lineage import as_table, measuring
 
+# Sweeps of a level end once the moves on offer would add less modularity than this.
+_WORTHWHILE = 1e-3
 
-def communities(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
+
+class _Grouping(NamedTuple):
+    """Each ``node`` with its ``leader``, and the group that it would ``gain`` most by joining."""
+
+    nodes: DataFrame
+    # These are modularities times the squared total weight, and so whole numbers.
+    quality: int
+    all_gains: int
+    best_mover: str
+
+
+def communities(links: DataFrame) -> DataFrame:
     """Per ``node``, its community's smallest node as ``group``, and the community's ``size``.
 
-    ``links`` join text nodes with a whole ``weight``, in either direction. In each pass the
-    nodes of a block regroup while that raises modularity, the weight inside communities beyond
-    what chance would put there. Spark then contracts each group to one node for the next pass.
+    ``links`` join text nodes with a whole ``weight``, in either direction. Nodes regroup while
+    that raises modularity, the weight inside communities beyond what chance would put there.
+    Each group is then contracted to one node, until no two would gain by merging.
+
+    Every sweep sees all links, and all sums are exact, so partitioning cannot affect the result.
     """
     links, members = both_directions(links, "weight"), None
-    for seed in count():
+    while True:
         merged = links.groupBy("source", "target").agg(*sums("weight"))
-        links, link_count, total = measuring(as_table, merged, F.count("*"), F.sum("weight"))
-        nodes = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
-        regrouped = Blocks(link_count, links_per_block, seed).apply(
-            _regrouping(total), nodes, links, "node string, leader string"
-        )
-        leaders, moved = measuring(as_table, regrouped, F.expr("count_if(node <> leader)"))
+        links, total = measuring(as_table, merged, total_of("weight"))
+        leaders, moved = _regroup(links, total)
         members = leaders if members is None else follow(members, leaders)
         if not moved:
-            break
+            return name_groups(as_table(members))
         links = contract(links, leaders)
-    return name_groups(as_table(members))
-
-
-def _regrouping(total: int) -> BlockWork:
-    """The work of one block, in a graph whose links weigh ``total`` over both directions."""
-
-    def regroup(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        strength = dict(sorted(zip(nodes["node"], nodes["strength"])))
-        neighbours = defaultdict(list)
-        for source, target, weight in zip(links["source"], links["target"], links["weight"]):
-            if source != target:
-                neighbours[source].append((target, weight))
-
-        leader, volume, settled = {node: node for node in strength}, dict(strength), False
-        while not settled:
-            settled = True
-            for node, own in strength.items():
-                home = leader[node]
-                volume[home] -= own
-                ties = Counter({home: 0})
-                for other, weight in neighbours[node]:
-                    ties[leader[other]] += weight
-                # Gains are whole numbers and a tie means staying, so the loop must end.
-                best = max(ties, key=lambda g: (ties[g] * total - own * volume[g], g == home, g))
-                leader[node] = best
-                volume[best] += own
-                settled &= best == home
-        return pd.DataFrame(leader.items(), columns=["node", "leader"])
-
-    return regroup
+
+
+def _regroup(links: DataFrame, total: int) -> tuple[DataFrame, bool]:
+    """Each ``node`` with its ``leader`` after a level's sweeps, and whether any has moved.
+
+    Nodes move at the same time, so their moves may spoil each other. A sweep that does not pay
+    is therefore taken back and tried with fewer movers, at worst with the single best.
+    """
+    alone = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
+    current = first = _assess(alone.withColumn("leader", F.col("node")), links, total)
+    failures = 0
+    for sweep in count():
+        if current.all_gains <= (0 if current is first else _WORTHWHILE * total**2):
+            return current.nodes.select("node", "leader"), current is not first
+        # Two groups would swap their members if moves to larger and smaller ones were mixed.
+        chosen = F.col("upward") if sweep % 2 == 0 else ~F.col("upward")
+        lucky = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(4 ** min(failures, 30))) == 0
+        moves = (chosen & lucky) | (F.col("node") == current.best_mover)
+        leader = F.when((F.col("gain") > 0) & moves, F.col("wish")).otherwise(F.col("leader"))
+        trial = _assess(current.nodes.withColumn("leader", leader), links, total)
+        failures += 1
+        if trial.quality > current.quality:
+            current, failures = trial, 0
+
+
+def _assess(nodes: DataFrame, links: DataFrame, total: int) -> _Grouping:
+    """Weigh every node's ties to each group around it, its own included."""
+    nodes = nodes.select("node", "strength", "leader")
+    volumes = nodes.groupBy(F.col("leader").alias("group")).agg(F.sum("strength").alias("volume"))
+    far_ends = nodes.select(F.col("node").alias("target"), F.col("leader").alias("group"))
+    ties = (
+        links.where(F.col("source") != F.col("target"))
+        .join(far_ends, "target")
+        .select(F.col("source").alias("node"), "group", "weight")
+        .union(nodes.select("node", "leader", F.lit(0)))
+        .groupBy("node", "group")
+        .agg(*sums("weight"))
+    )
+
+    def exact(name: str) -> Column:
+        return F.col(name).cast("decimal(18)")
+
+    is_home = F.col("group") == F.col("leader")
+    others = exact("volume") - F.when(is_home, exact("strength")).otherwise(0)
+    surplus = exact("weight") * F.lit(total).cast("decimal(18)") - exact("strength") * others
+    option = F.struct(surplus.alias("surplus"), F.struct("volume", "group").alias("standing"))
+    assessed = (
+        ties.join(nodes, "node")
+        .join(volumes, "group")
+        .groupBy(*nodes.columns)
+        .agg(F.max(option).alias("best"), F.max(F.when(is_home, option)).alias("home"))
+        .select(
+            *nodes.columns,
+            F.col("best.standing.group").alias("wish"),
+            (F.col("best.standing") > F.col("home.standing")).alias("upward"),
+            (2 * (F.col("best.surplus") - F.col("home.surplus"))).alias("gain"),
+            F.col("home.surplus").alias("surplus"),
+        )
+    )
+    keenest = F.max(F.struct("gain", "node"))["node"]
+    return _Grouping(*measuring(as_table, assessed, total_of("surplus"), total_of("gain"), keenest))

@@ -1,66 +1,89 @@
-"""Weighted PageRank, solved to its fixed point."""
+"""Weighted PageRank, solved to its fixed point by joins and sums over the link table."""
+
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.rows import one_row_each
-from skytally.operators.graphs.blocks import LINKS_PER_BLOCK, Blocks
+from skytally.operators.joins import broadcast_if_small
 from skytally.operators.lineage import as_table, materialize, measuring
 
+_STEPS_PER_PASS = 8
+
 
-def pagerank(
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    links_per_block: int = LINKS_PER_BLOCK,
-) -> DataFrame:
+def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Per ``node``, the ``weight`` of its outgoing links and its ``score``; scores add up to 1.
 
-    ``links`` has one row per ordered pair of text nodes, with a ``weight``. A node without
-    outgoing links spreads its score over all nodes. That only rescales the solution of
+    ``links`` has one row per ordered pair of nodes, with a ``weight``. A node without outgoing
+    links spreads its score over all nodes. That only rescales the solution of
     ``rank = 1 + damping * inflow``, so this system is solved and then normalised.
 
-    Every pass solves each block for the inflow that it had from the others (block Jacobi),
-    until the ranks change by less than ``tolerance`` of their sum.
+    Applying the rule again and again would take some 170 steps. Each pass therefore takes a few
+    and extrapolates from them, until a step moves less than ``tolerance`` of the ranks' sum.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    links, link_count = measuring(materialize, links, F.count("*"))
-    blocks = Blocks(link_count, links_per_block)
+    links = materialize(links)
     ends = one_row_each(
         {"node": F.col("source"), "weight": F.col("weight")},
         {"node": F.col("target"), "weight": 0},
     )
-    nodes = links.select(ends).groupBy("node").agg(F.sum("weight").alias("weight"))
-    shares = materialize(
-        links.join(nodes.toDF("source", "total"), "source").select(
-            "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
-        )
+    nodes = materialize(links.select(ends).groupBy("node").agg(F.sum("weight").alias("weight")))
+    shares = links.join(nodes.toDF("source", "total"), "source").select(
+        F.col("source").alias("node"),
+        "target",
+        (damping * F.col("weight") / F.col("total")).alias("share"),
     )
+    # A link without a share takes each node's earlier ranks along to the next step.
+    shares = broadcast_if_small(shares.union(nodes.select("node", "node", F.lit(None))))
 
-    def solve_block(members: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(members["node"])
-        source, target = index.get_indexer(inner["source"]), index.get_indexer(inner["target"])
-        share = inner["share"].to_numpy(float)
-        rank = flowing = 1 + members["inflow"].to_numpy(float)
-        while flowing.max() > tolerance:
-            flowing = np.bincount(target, flowing[source] * share, len(index))
-            rank = rank + flowing
-        return members[["node", "weight"]].assign(rank=rank, change=abs(rank - members["rank"]))
-
-    schema = "node string, weight bigint, rank double, change double"
-    state = nodes.withColumns({"rank": F.lit(0.0), "inflow": F.lit(0.0)})
+    state = nodes.select("node", F.array(F.lit(1.0)).alias("ranks"))
+    latest, changes = F.element_at("ranks", -1), _changes()
     while True:
-        solved = blocks.apply(solve_block, state, shares, schema)
-        ranks, total, change = measuring(as_table, solved, F.sum("rank"), F.sum("change"))
-        if blocks.count == 1 or change <= tolerance * total:
-            return ranks.select("node", "weight", (F.col("rank") / F.lit(total)).alias("score"))
-        inflow = (
-            shares.where(~blocks.hold_link())
-            .join(ranks, F.col("source") == F.col("node"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
-        )
-        state = ranks.join(inflow, "node", "left").fillna({"inflow": 0.0})
+        for _ in range(_STEPS_PER_PASS):
+            state = _step(state, shares)
+        state, total, moved = measuring(as_table, state, F.sum(latest), F.sum(F.abs(changes[-1])))
+        if total is None or moved <= tolerance * total:
+            scores = state.select("node", (latest / F.lit(total)).alias("score"))
+            return nodes.join(scores, "node")
+        state = state.select("node", F.array(_extrapolated(state, moved)).alias("ranks"))
+
+
+def _step(state: DataFrame, shares: DataFrame) -> DataFrame:
+    """Append each node's next rank to its ``ranks``."""
+    share = F.col("share")
+    earlier = F.first(F.when(share.isNull(), F.col("ranks")), ignorenulls=True)
+    inflow = F.coalesce(F.sum(share * F.element_at("ranks", -1)), F.lit(0.0))
+    return (
+        state.join(shares, "node")
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.array_append(earlier, 1 + inflow).alias("ranks"))
+    )
+
+
+def _changes() -> list[Column]:
+    return [F.expr(f"ranks[{step + 1}] - ranks[{step}]") for step in range(_STEPS_PER_PASS)]
+
+
+def _extrapolated(state: DataFrame, moved: float) -> Column:
+    """The blend of a pass's ranks whose changes cancel best (reduced-rank extrapolation).
+
+    It is taken only if it would move less than the last rank did, so the passes always converge.
+    """
+    changes, size = _changes(), _STEPS_PER_PASS
+    pairs = list(combinations_with_replacement(range(size), 2))
+    products = np.zeros((size, size))
+    sums = state.agg(*(F.sum(changes[i] * changes[j]) for i, j in pairs)).first()
+    for (i, j), value in zip(pairs, sums):
+        products[i, j] = products[j, i] = value
+    weights = np.linalg.solve(products + 1e-13 * np.diag(np.diag(products)), np.ones(size))
+    weights = (weights / weights.sum()).tolist()
+
+    (remaining,) = state.agg(F.sum(F.abs(sum(w * c for w, c in zip(weights, changes))))).first()
+    latest = F.element_at("ranks", -1)
+    if not remaining < moved:
+        return latest
+    # Written as a correction to the last rank, the blend loses no digits to its large weights.
+    return latest - sum(sum(weights[:step]) * changes[step] for step in range(1, size))
