@@ -1,94 +1,98 @@
-"""Calculations that walk along the rows of a key in order.
+"""Calculations that walk along the rows of a key in order, however many rows the key has.
 
-A plain window sends all rows of a key to one task, which will not do for a crowded key. Here
-the order starts with a time ``slot``, such as the scheduled minute. Rows are first ordered
-within their slot, and only the rows at the ends of a slot go on to meet the other slots of
-their key. So a task sees either one slot, or at most two rows for each slot of the calendar.
+A plain window sends all rows of a key to one task. Here the rows are sorted as a whole, which
+cuts a crowded key by ranges of its other columns, and are numbered. Windows then run over blocks
+of consecutive numbers, and only the ends of the blocks are stitched together.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skytally.operators.joins import split_by_frequency
-from skytally.operators.windows import window_per
+from skytally.operators.joins import broadcast_if_small
+from skytally.operators.lineage import as_table
 
-CROWDED_SETTING = "spark.skytally.crowdedKeyRows"
-DEFAULT_CROWDED_ROWS = 25_000
+BLOCK_SETTING = "spark.skytally.windowBlockRows"
+DEFAULT_BLOCK_ROWS = 4096
 
+# The high bits of Spark's increasing ids tell the task, and these low ones count its rows.
+_ROW_BITS = 33
 
-def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of the keys that one task handles with ease, and those of the crowded keys."""
-    limit = int(rows.sparkSession.conf.get(CROWDED_SETTING, str(DEFAULT_CROWDED_ROWS)))
-    return split_by_frequency(rows, [key], limit)
 
+def block_rows(rows: DataFrame) -> int:
+    """The number of rows in a block. It shapes the work, and never the result."""
+    return max(2, int(rows.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_ROWS))))
 
-def distinct_with_previous(
-    rows: DataFrame, keys: Sequence[str], slot: str, values: Sequence[str]
-) -> DataFrame:
-    """The distinct rows, each with the ``values`` of the one before as the struct ``previous``.
 
-    The rows of equal non-null ``keys`` are ordered by ``slot`` and then by their other columns,
-    nulls last. The added ``place`` keeps that order within a slot. Only rows whose first key is
-    crowded take the way through the slots; the others need a single shuffle.
+def numbered(rows: DataFrame) -> DataFrame:
+    """Add each row's ``place``, from 0, in the order of all columns with nulls last.
+
+    Equal rows cannot be told apart by a range, so they should be merged first.
     """
-    then_by = [F.asc_nulls_last(name) for name in rows.columns if name not in (*keys, slot)]
-    carried = F.struct(*values)
-
-    def step_back(order: WindowSpec) -> dict[str, Column]:
-        return {"place": F.row_number().over(order), "previous": F.lag(carried).over(order)}
-
-    ordinary, crowded = split_crowded(rows, keys[0])
-    whole = window_per(*keys).orderBy(slot, *then_by)
-    ordinary = (
-        ordinary.withColumns({**step_back(whole), "_first_copy": F.rank().over(whole)})
-        .where(F.col("place") == F.col("_first_copy"))
-        .drop("_first_copy")
+    in_order = rows.orderBy(*map(F.asc_nulls_last, rows.columns))
+    # Stored at once, since a second sort would draw other ranges.
+    stored = as_table(in_order.withColumn("place", F.monotonically_increasing_id()))
+    stored = stored.withColumn("_task", F.shiftright("place", _ROW_BITS))
+    before = F.sum("rows").over(Window.orderBy("_task")) - F.col("rows")
+    shifts = (
+        stored.groupBy("_task")
+        .agg(F.count("*").alias("rows"), F.min("place").alias("first"))
+        .select("_task", (before - F.col("first")).alias("_shift"))
     )
+    place = (F.col("place") + F.col("_shift")).alias("place")
+    return stored.join(broadcast_if_small(shifts), "_task").select(*rows.columns, place)
+
 
-    in_slot = window_per(*keys, slot).orderBy(*then_by)
-    # Inner rows already know their predecessor, so they stay apart in their own slot.
-    lane = F.when(F.col("place") > 1, F.col("_slot_of_next"))
-    across_slots = window_per(*keys, lane).orderBy(slot, "place")
-    crowded = (
-        crowded.distinct()
-        .withColumns({**step_back(in_slot), "_slot_of_next": F.lead(slot).over(in_slot)})
-        .withColumn("previous", F.coalesce("previous", F.lag(carried).over(across_slots)))
-        .drop("_slot_of_next")
+def with_previous(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Add the ``values`` of the row before, among those of equal ``keys``, as ``previous``.
+
+    Distinct ``rows`` are ordered by their non-null keys and then by their other columns, and come
+    back :func:`numbered`.
+    """
+    size, place = block_rows(rows), F.col("place")
+    own_block, next_block = F.expr(f"place div {size}"), F.expr(f"(place + 1) div {size}")
+    in_block = Window.partitionBy("_block").orderBy(place)
+    same_key = F.lag(F.struct(*keys)).over(in_block) == F.struct(*keys)
+    return (
+        numbered(rows.select(*keys, *(name for name in rows.columns if name not in keys)))
+        # The last row of a block is lent to the next.
+        .withColumn("_block", F.explode(F.sequence(own_block, next_block)))
+        .withColumn("previous", F.when(same_key, F.lag(F.struct(*values)).over(in_block)))
+        .where(F.col("_block") == own_block)
+        .drop("_block")
     )
-    return ordinary.unionByName(crowded)
 
 
-def carry_forward(
-    rows: DataFrame, keys: Sequence[str], slot: str, amounts: Sequence[str]
-) -> DataFrame:
+def carry_forward(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Add to each row's ``amounts`` its ``carry`` times the resulting amounts of the row before.
 
-    Rows are ordered by ``slot`` and ``place``, and are read more than once. Keys and slots must
-    not be null. The recurrence is solved within each slot, then from slot to slot.
+    That is the row whose ``place`` is one less. Where there is none, or it has other ``keys``,
+    the carry must be 0. The rows are read more than once.
     """
-    longest_slot, most_slots = (
-        rows.groupBy(*keys, slot)
-        .count()
-        .groupBy(*keys)
-        .agg(F.max("count").alias("longest"), F.count("*").alias("slots"))
-        .agg(F.max("longest"), F.max("slots"))
-        .first()
-    )
-    in_slot = Window.partitionBy(*keys, slot).orderBy("place")
-    across_slots = Window.partitionBy(*keys).orderBy(slot)
-
-    within = _unroll(rows, in_slot, amounts, longest_slot or 0)
-    slot_ends = within.withColumn("_next", F.lead("place").over(in_slot)).where("_next IS NULL")
-    entering = _unroll(slot_ends, across_slots, amounts, most_slots or 0).select(
-        *keys, slot, F.lag(F.struct(*amounts)).over(across_slots).alias("_entering")
-    )
+    (longest,) = rows.groupBy(*keys).count().agg(F.max("count")).first()
+    return _solve(rows, amounts, longest or 0, block_rows(rows))
+
+
+def _solve(rows: DataFrame, amounts: Sequence[str], length: int, size: int) -> DataFrame:
+    """Solve chains of up to ``length`` rows within each block, and then among the blocks' ends."""
+    if length <= 1:
+        return rows.drop("carry")
+    block = F.expr(f"place div {size}")
+    in_block = Window.partitionBy("_block").orderBy("place")
+    within = _unroll(rows.withColumn("_block", block), in_block, amounts, min(length, size))
+    within = as_table(within)
+
+    ends = within.where(F.col("place") % size == size - 1)
+    ends = ends.select(block.alias("place"), "carry", *amounts)
+    solved = _solve(ends, amounts, -(-length // size), size)
+    entering = solved.select((F.col("place") + 1).alias("_block"), F.struct(*amounts).alias("_in"))
     carried = {
-        name: F.col(name) + F.col("carry") * F.coalesce(F.col("_entering")[name], F.lit(0.0))
+        name: F.col(name) + F.col("carry") * F.coalesce(F.col("_in")[name], F.lit(0))
         for name in amounts
     }
-    return within.join(entering, [*keys, slot]).withColumns(carried).drop("carry", "_entering")
+    stitched = within.join(broadcast_if_small(entering), "_block", "left")
+    return stitched.withColumns(carried).drop("carry", "_block", "_in")
 
 
 def _unroll(rows: DataFrame, order: WindowSpec, amounts: Sequence[str], length: int) -> DataFrame:
@@ -98,7 +102,7 @@ def _unroll(rows: DataFrame, order: WindowSpec, amounts: Sequence[str], length:
     """
     reach, carry = 1, F.col("carry")
     while reach < length:
-        step = {name: F.col(name) + carry * F.lag(name, reach, 0.0).over(order) for name in amounts}
-        rows = rows.withColumns({**step, "carry": carry * F.lag(carry, reach, 1.0).over(order)})
+        step = {name: F.col(name) + carry * F.lag(name, reach, 0).over(order) for name in amounts}
+        rows = rows.withColumns({**step, "carry": carry * F.lag(carry, reach, 1).over(order)})
         reach *= 2
     return rows

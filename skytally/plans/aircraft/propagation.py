@@ -1,14 +1,14 @@
 """How delay passes from one leg of an aircraft to the next within a day."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clocks import is_valid_clock
 from skytally.functions.dates import flight_date, has_real_date
 from skytally.functions.rows import at_least_zero, one_row_each, sums
 from skytally.functions.status import has_aircraft, left_late, present, was_flown
-from skytally.operators.lineage import materialize
-from skytally.operators.sequences import carry_forward, distinct_with_previous, split_crowded
+from skytally.operators.lineage import as_table
+from skytally.operators.sequences import carry_forward, with_previous
 from skytally.schemas import DATE_PARTS, DELAY_CAUSES, FLIGHT_COLUMNS, ROUTE
 from skytally.sources.tables import read_flights
 
@@ -20,36 +20,30 @@ ROOT_CAUSES = (*_DIRECT_CAUSES, "unexplained")
 def delay_chains(flights: DataFrame) -> DataFrame:
     """The runs of two or more late legs in an aircraft's day, each leaving where the last landed.
 
-    A leg that is reported more than once counts with its largest delay. For a crowded tail
-    number that is settled before the shuffle, which bounds its day by the clock readings and
-    routes there are, whatever the number of reports.
+    A leg that is reported more than once counts with its largest delay.
     """
-    leg = ("CRSDepTime", *ROUTE)
-    ordinary, crowded = split_crowded(
+    day = ("TailNum", "date")
+    legs = (
         flights.where(was_flown() & has_aircraft() & present(*ROUTE, "DepDelay"))
         .where(has_real_date() & is_valid_clock("CRSDepTime"))
-        .select("TailNum", flight_date().alias("date"), *leg, "DepDelay"),
-        "TailNum",
+        .groupBy("TailNum", flight_date().alias("date"), "CRSDepTime", *ROUTE)
+        .agg(F.max("DepDelay").alias("DepDelay"))
+        .withColumn("late", left_late())
     )
-    crowded = crowded.groupBy("TailNum", "date", *leg).agg(F.max("DepDelay").alias("DepDelay"))
-
-    day = Window.partitionBy("TailNum", "date").orderBy(*leg, F.desc("DepDelay"))
-    is_repeat = F.lag(F.struct(*leg)).over(day).eqNullSafe(F.struct(*leg))
-    continues = F.lag(F.when(left_late(), F.col("Dest"))).over(day).eqNullSafe(F.col("Origin"))
+    continues = F.expr("(previous.late AND previous.Dest = Origin) <=> true")
+    late = with_previous(legs, day, ["late", "Dest"]).where("late")
+    # A chain is named by the place of its first leg, which each leg hands on to the next.
+    opened = F.when(continues, 0).otherwise(F.col("place"))
+    links = {"chain": opened, "carry": continues.cast("long")}
     return (
-        ordinary.unionByName(crowded)
-        .withColumn("is_repeat", is_repeat)
-        .where(~F.col("is_repeat"))
-        .withColumns({"starts_chain": ~continues, "leg": F.row_number().over(day)})
-        .where(left_late())
-        .withColumn("chain", F.sum(F.col("starts_chain").cast("int")).over(day))
-        .groupBy("TailNum", "date", "chain")
+        carry_forward(as_table(late.withColumns(links).drop("previous")), day, ["chain"])
+        .groupBy(*day, "chain")
         .agg(
             F.min("CRSDepTime").alias("first_time"),
-            F.min_by("Origin", "leg").alias("first_origin"),
-            F.max_by("Dest", "leg").alias("last_dest"),
+            F.min_by("Origin", "place").alias("first_origin"),
+            F.max_by("Dest", "place").alias("last_dest"),
             F.count("*").alias("legs"),
-            F.min_by("DepDelay", "leg").alias("first_delay"),
+            F.min_by("DepDelay", "place").alias("first_delay"),
             F.sum("DepDelay").alias("total_delay"),
         )
         .where(F.col("legs") >= 2)
@@ -57,17 +51,17 @@ def delay_chains(flights: DataFrame) -> DataFrame:
     )
 
 
-def _delayed_legs(reports: DataFrame) -> DataFrame:
-    """The distinct legs with delay minutes, by cause, and the minutes of the leg before."""
-    legs = distinct_with_previous(reports, _AIRCRAFT_DAY, "CRSDepTime", [*DELAY_CAUSES.values()])
+def _legs_by_cause(reports: DataFrame) -> DataFrame:
+    """The distinct legs with their delay minutes by cause, and those of the leg before."""
+    in_order = dict.fromkeys(("CRSDepTime", *FLIGHT_COLUMNS))
+    distinct = reports.select(*in_order).distinct()
+    legs = with_previous(distinct, _AIRCRAFT_DAY, [*DELAY_CAUSES.values()])
 
     def by_cause(prefix: str) -> list[Column]:
         return [at_least_zero(prefix + name).alias(cause) for cause, name in DELAY_CAUSES.items()]
 
     previous = F.struct(*by_cause("previous.")).alias("previous")
-    return legs.select(
-        *_AIRCRAFT_DAY, "CRSDepTime", "place", "UniqueCarrier", *by_cause(""), previous
-    ).where(F.greatest(*DELAY_CAUSES) > 0)
+    return legs.select(*_AIRCRAFT_DAY, "place", "UniqueCarrier", *by_cause(""), previous)
 
 
 def _inherited_minutes(legs: DataFrame) -> DataFrame:
@@ -80,14 +74,13 @@ def _inherited_minutes(legs: DataFrame) -> DataFrame:
     fraction = F.try_divide(late, sum(previous[cause].cast("long") for cause in DELAY_CAUSES))
     heirs = legs.where(late > 0).select(
         *_AIRCRAFT_DAY,
-        "CRSDepTime",
         "place",
         "UniqueCarrier",
         *(F.coalesce(fraction * previous[name], F.lit(0.0)).alias(name) for name in _DIRECT_CAUSES),
         F.when(fraction.isNull(), late).otherwise(0.0).alias("unexplained"),
         F.when(previous["late_aircraft"] > 0, fraction).otherwise(0.0).alias("carry"),
     )
-    return carry_forward(heirs, _AIRCRAFT_DAY, "CRSDepTime", ROOT_CAUSES)
+    return carry_forward(heirs, _AIRCRAFT_DAY, ROOT_CAUSES)
 
 
 def delay_root_causes(flights: DataFrame) -> DataFrame:
@@ -97,7 +90,7 @@ def delay_root_causes(flights: DataFrame) -> DataFrame:
     leg of the day, inherited ones included. Without such minutes it is ``unexplained``.
     """
     reports = flights.where(was_flown() & has_aircraft() & has_real_date() & present("CRSDepTime"))
-    legs = materialize(_delayed_legs(reports.select(*FLIGHT_COLUMNS)))
+    legs = as_table(_legs_by_cause(reports))
     inherited = _inherited_minutes(legs).select(
         "UniqueCarrier", *(F.col(cause).alias(f"from_{cause}") for cause in ROOT_CAUSES)
     )
@@ -111,10 +104,7 @@ def delay_root_causes(flights: DataFrame) -> DataFrame:
         for cause in ROOT_CAUSES
     ]
     return (
-        reports.select("UniqueCarrier")
-        .distinct()
-        .unionByName(direct, allowMissingColumns=True)
-        .unionByName(inherited, allowMissingColumns=True)
+        direct.unionByName(inherited, allowMissingColumns=True)
         .groupBy("UniqueCarrier")
         .agg(*sums(*ROOT_CAUSES, *(f"from_{cause}" for cause in ROOT_CAUSES)))
         .select("UniqueCarrier", one_row_each(*per_cause))

@@ -7,7 +7,7 @@ from skytally.functions.clocks import arrival_minute, departure_minute, has_sche
 from skytally.functions.dates import has_real_date
 from skytally.functions.rows import at_least_zero, sums
 from skytally.functions.status import has_aircraft, present, was_flown
-from skytally.operators.sequences import distinct_with_previous
+from skytally.operators.sequences import with_previous
 from skytally.schemas import MONTH, ROUTE
 from skytally.sources.tables import read_flights
 
@@ -52,7 +52,7 @@ def _consecutive_legs(flights: DataFrame) -> DataFrame:
         .withColumns({"leaves": departure_minute(), "lands": arrival_minute()})
         .select("TailNum", "leaves", "lands", *ROUTE, "DepDelay", "ArrDelay")
     )
-    return distinct_with_previous(legs, ["TailNum"], "leaves", ["lands", "Dest", "ArrDelay"])
+    return with_previous(legs.distinct(), ["TailNum"], ["lands", "Dest", "ArrDelay"])
 
 
 def aircraft_turnarounds(flights: DataFrame) -> DataFrame:

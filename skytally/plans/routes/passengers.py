@@ -1,9 +1,10 @@
 """What cancellations and delays mean for passengers: long waits and missed connections."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clocks import (
+    MINUTES_PER_DAY,
     arrival_minute,
     departure_minute,
     has_schedule,
@@ -14,6 +15,7 @@ from skytally.functions.dates import has_real_date
 from skytally.functions.rows import one_row_each
 from skytally.functions.status import is_cancelled, links_two_airports, present, was_flown
 from skytally.operators.joins import broadcast_if_small
+from skytally.operators.lineage import as_table
 from skytally.operators.pairs import count_pairs
 from skytally.operators.windows import window_per
 from skytally.schemas import ROUTE
@@ -23,43 +25,51 @@ MIN_LAYOVER = 30
 MAX_LAYOVER = 120
 
 
+def _next_departures(scheduled: DataFrame) -> DataFrame:
+    """Per route and ``minute`` with a cancellation, the ``next_minute`` and ``next_carrier``.
+
+    Flights are first reduced to one row per route and minute. The search then runs within each
+    day, and goes on in a list of each day's first departure, so no window outgrows the calendar.
+    """
+    minute = F.col("minute")
+    carrier = F.min(F.when(was_flown(), F.col("UniqueCarrier"))).alias("next_carrier")
+    departure = F.when(F.bool_or(was_flown()), F.struct(minute.alias("next_minute"), carrier))
+    timeline = as_table(
+        scheduled.groupBy(*ROUTE, minute)
+        .agg(departure.alias("departure"), F.bool_or(is_cancelled()).alias("stranded"))
+        .withColumn("day", F.floor(minute / MINUTES_PER_DAY))
+    )
+
+    def earliest_after(position: str, *keys: str) -> Column:
+        # Walking backwards in time makes this a running minimum.
+        later = window_per(*keys).orderBy(F.desc(position))
+        return F.min("departure").over(later.rowsBetween(Window.unboundedPreceding, -1))
+
+    another_day = (
+        timeline.groupBy(*ROUTE, "day")
+        .agg(F.min("departure").alias("departure"))
+        .select(*ROUTE, "day", earliest_after("day", *ROUTE).alias("another_day"))
+    )
+    return (
+        timeline.withColumn("same_day", earliest_after("minute", *ROUTE, "day"))
+        .where("stranded")
+        .join(another_day, [*ROUTE, "day"])
+        .withColumn("next", F.coalesce("same_day", "another_day"))
+        .select(*ROUTE, minute, "next.*")
+    )
+
+
 def rebooking_wait(flights: DataFrame) -> DataFrame:
     """Each cancelled flight with the next departure on its route that ran, however far ahead.
 
-    If several carriers leave at that minute, the first in code order is named. The search
-    runs over a timeline with one row per route, scheduled minute and carrier, which the
-    calendar bounds however many flights a route has.
+    If several carriers leave at that minute, the first in code order is named.
     """
     scheduled = flights.where(
         present(*ROUTE) & has_real_date() & is_valid_clock("CRSDepTime")
     ).withColumn("minute", departure_minute())
-    timeline = (
-        scheduled.where(was_flown() | is_cancelled())
-        .withColumns({"ran": was_flown(), "carrier": F.when(was_flown(), F.col("UniqueCarrier"))})
-        .select(*ROUTE, "minute", "ran", "carrier")
-        .distinct()
-    )
-    # Walking backwards in time, the next departure is the one seen last. A cancellation is met
-    # before the departures of its own minute, which are no use to its passengers.
-    seen = (
-        window_per(*ROUTE)
-        .orderBy(F.desc("minute"), "ran", F.desc_nulls_first("carrier"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    departure = F.when(F.col("ran"), F.struct("minute", "carrier"))
-    alternatives = (
-        timeline.withColumn("next", F.last(departure, ignorenulls=True).over(seen))
-        .where(~F.col("ran"))
-        .select(
-            *ROUTE,
-            "minute",
-            F.col("next.minute").alias("next_minute"),
-            F.col("next.carrier").alias("next_carrier"),
-        )
-    )
     return (
         scheduled.where(is_cancelled())
-        .join(broadcast_if_small(alternatives), [*ROUTE, "minute"], "left")
+        .join(broadcast_if_small(_next_departures(scheduled)), [*ROUTE, "minute"], "left")
         .select(
             "UniqueCarrier",
             "FlightNum",

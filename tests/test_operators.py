@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skytally.operators.joins import BROADCAST_SETTING, broadcast_if_small, split_by_frequency
 from skytally.operators.moments import exact_moments
 from skytally.operators.pairs import count_pairs
-from skytally.operators.sequences import CROWDED_SETTING, carry_forward, distinct_with_previous
+from skytally.operators.sequences import BLOCK_SETTING, carry_forward, with_previous
 from skytally.operators.windows import SlidingSum, sliding_sums
 from tests.comparing import assert_rows, plan_of
 
@@ -64,11 +64,10 @@ def test_pairs_are_counted_far_beyond_what_could_be_listed(spark):
     assert_rows(count_pairs(events, ["key"], 90), [("hub", 10**12, 75 * 10**10)])
 
 
-@pytest.mark.parametrize("crowded_from", ["0", "100", "1000"])
-def test_previous_row_is_the_same_on_the_plain_and_the_crowded_way(
-    spark, configure, draw, crowded_from
-):
-    configure(CROWDED_SETTING, crowded_from)
+@pytest.mark.parametrize("block_rows", ["2", "7", "1000"])
+def test_previous_row_is_found_across_blocks_and_tasks(spark, configure, draw, block_rows):
+    configure(BLOCK_SETTING, block_rows)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [
         (draw.choice("aaaabc"), draw.randrange(25), draw.choice([None, *range(6)]))
         for _ in range(400)
@@ -79,16 +78,16 @@ def test_previous_row_is_the_same_on_the_plain_and_the_crowded_way(
         for before, row in zip([None, *ordered], ordered)
     ]
     frame = spark.createDataFrame(rows, "key string, slot int, value int")
-    found = distinct_with_previous(frame, ["key"], "slot", ["slot", "value"])
+    found = with_previous(frame.distinct(), ["key"], ["slot", "value"])
     assert Counter(map(tuple, found.drop("place").collect())) == Counter(expected)
 
 
-def test_carry_forward_solves_long_recurrences(spark, draw):
+def test_carry_forward_solves_recurrences_that_span_many_blocks(spark, configure, draw):
+    configure(BLOCK_SETTING, "16")
+    keys = ["short"] * 3 + ["long"] * 700 + ["single"] + ["last"] * 17
     rows = [
-        (key, slot, place, draw.choice([0.0, *[1.01, 0.99] * 200]), draw.random())
-        for key, slots in [("long", 70), ("short", 1)]
-        for slot in range(slots)
-        for place in range(draw.choice([1, 1, 2, 33]))
+        (key, place, draw.choice([0.0, *[1.01, 0.99] * 200]) * (key in keys[:place]), draw.random())
+        for place, key in enumerate(keys)
     ]
     expected = []
     for _, sequence in groupby(rows, key=lambda row: row[0]):
@@ -97,8 +96,8 @@ def test_carry_forward_solves_long_recurrences(spark, draw):
             held = amount + carry * held
             expected.append((*position, held))
 
-    schema = "key string, slot int, place int, carry double, amount double"
-    found = carry_forward(spark.createDataFrame(rows, schema), ["key"], "slot", ["amount"])
+    schema = "key string, place long, carry double, amount double"
+    found = carry_forward(spark.createDataFrame(rows, schema), ["key"], ["amount"])
     assert_rows(found, expected)
 
 

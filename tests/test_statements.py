@@ -4,7 +4,7 @@ import pytest
 
 from skytally.catalog import jobs
 from skytally.operators.joins import BROADCAST_SETTING
-from skytally.operators.sequences import CROWDED_SETTING
+from skytally.operators.sequences import BLOCK_SETTING
 from tests.comparing import assert_matches_sql, statement_of
 
 JOBS = jobs()
@@ -48,8 +48,8 @@ def test_other_jobs_return_nothing_for_no_flights(spark, empty_dir, name):
 
 
 @pytest.mark.parametrize("name", ["aircraft_turnarounds", "delay_chains", "delay_root_causes"])
-def test_result_is_the_same_when_aircraft_are_crowded(spark, configure, odd_dir, name):
-    configure(CROWDED_SETTING, "100")
+def test_result_is_the_same_when_aircraft_span_many_blocks(spark, configure, odd_dir, name):
+    configure(BLOCK_SETTING, "5")
     check(spark, name, odd_dir)
 
 
