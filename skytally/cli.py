@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.catalog import jobs
 from skytally.plans.ingest.loading import flights_csv_to_parquet
 from skytally.plans.ingest.validation import validate_flight_files
-from skytally.plans.questions.ad_hoc import run_sql_over_views
+from skytally.plans.questions.ad_hoc import ask, run_sql_over_views
 from skytally.plans.questions.report import air_traffic_report
 from skytally.session import build_session
 from skytally.sources.archive import archive_files
-from skytally.sources.stored_table import open_table, save_table
+from skytally.sources.parquet_table import save_table
+from skytally.sources.views import odd_headers
 from skytally.streaming.deliveries import arriving_flights, stream_flight_files, totals_by_file
 from skytally.streaming.queries import finish, read_appended
 
@@ -58,12 +59,20 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return air_traffic_report(spark, args.flights, args.carriers, args.airports, args.output)
 
 
+def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return ask(spark, args.question, args.flights, args.carriers, args.airports, args.by_header)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_sql_over_views(spark, args.data, args.question)
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return flights_csv_to_parquet(spark, args.flights, args.output)
+    return flights_csv_to_parquet(spark, args.flights, args.output, args.by_header)
+
+
+def _headers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return odd_headers(spark, args.flights)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -77,7 +86,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return open_table(spark, args.table)
+    return spark.read.parquet(args.table)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -109,7 +118,12 @@ def _parser() -> argparse.ArgumentParser:
     inputs = ("--flights", "--carriers", "--airports")
     command("report", _report, "answer the standard questions from CSV", *inputs, "--output")
     command("sql", _sql, "ask the stored tables in SQL", "--data").add_argument("question")
-    command("convert", _convert, "store flight CSV files as Parquet", "--flights", "--output")
+    asking = command("ask", _ask, "answer one question from CSV files or .parquet tables", *inputs)
+    asking.add_argument("question", help="the name of a standard question, or SQL")
+    convert = command("convert", _convert, "store flight files as Parquet", "--flights", "--output")
+    for options in (asking, convert):
+        options.add_argument("--by-header", action="store_true", help="match fields by name")
+    command("headers", _headers, "list flight files with missing or unknown columns", "--flights")
     command("validate", _validate, "quarantine bad lines of flight files", "--flights", "--output")
 
     watch = command("watch", _watch, "load new flight files once each", "--flights", "--output")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from skytally.sources.workspace import new_folder, shared_folder
+from skytally.sources.workspace import scratch_folder, shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -21,8 +21,8 @@ def as_table(rows: DataFrame) -> DataFrame:
     be squared in every pass.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    with scratch_folder(spark, "table") as path:
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -17,7 +17,7 @@ from skytally.plans.questions.moving_average import (
     with_moving_average,
 )
 from skytally.schemas import ROUTE
-from skytally.sources.stored_table import save_table
+from skytally.sources.parquet_table import save_table
 from skytally.sources.tables import read_flights
 from skytally.sources.workspace import output_folder
 

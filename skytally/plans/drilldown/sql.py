@@ -83,7 +83,7 @@ LONG_HAUL_THRESHOLD = "SELECT quantile_cont(Distance::DOUBLE, 0.95) AS p95 FROM
 
 DELAY_SUMS = """
     SELECT sum(DepDelay)::BIGINT AS delay_minutes,
-           sum(DepDelay::BIGINT * WeatherDelay)::DOUBLE AS delay_times_weather
+           sum(DepDelay::BIGINT * WeatherDelay)::DECIMAL(38) AS delay_times_weather
     FROM airtraffic
 """
 

@@ -78,9 +78,11 @@ def run_long_haul_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_delay_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up departure delay, and its product with weather delay, over all flights."""
-    product = F.col("DepDelay").cast("double") * F.col("WeatherDelay")
+    product = F.col("DepDelay").cast("long") * F.col("WeatherDelay")
+    # Added up as decimals, the products are exact and cannot overflow.
+    products = F.sum(product.cast("decimal(28)"))
     return read_flights(spark, data_dir).agg(
-        F.sum("DepDelay").alias("delay_minutes"), F.sum(product).alias("delay_times_weather")
+        F.sum("DepDelay").alias("delay_minutes"), products.alias("delay_times_weather")
     )
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators.sampling import sample_per_group
 from skytally.sources.csv_files import FLIGHT_CSV
+from skytally.sources.staging import Output
 from skytally.sources.tables import read_flights
-from skytally.sources.versions import new_version
 from skytally.sources.workspace import output_folder
 
 
@@ -18,13 +18,12 @@ def sample_flights(flights: DataFrame, one_in: int = 100, seed: int = 0) -> Data
 
 
 def save_extract(extract: DataFrame, path: str) -> DataFrame:
-    """Save flights as ``airtraffic.parquet`` and ``airtraffic.csv`` in a version of ``path``."""
+    """Save flights as ``airtraffic.parquet`` and ``airtraffic.csv`` in the folder ``path``."""
     spark = extract.sparkSession
-    with new_version(spark, path) as folder:
+    with Output(spark, path).staging() as folder:
         extract.write.parquet(f"{folder}/airtraffic.parquet")
-        saved = read_flights(spark, folder)
-        FLIGHT_CSV.write(saved, f"{folder}/airtraffic.csv")
-    return saved
+        FLIGHT_CSV.write(read_flights(spark, folder), f"{folder}/airtraffic.csv")
+    return read_flights(spark, path)
 
 
 def run_sample_flights(

@@ -8,7 +8,7 @@ from skytally.functions.rows import sums
 from skytally.functions.status import has_aircraft, present
 from skytally.operators.lineage import materialize, measuring
 from skytally.schemas import MONTH, ROUTE
-from skytally.sources.stored_table import save_table
+from skytally.sources.parquet_table import save_table
 from skytally.sources.tables import read_flights
 from skytally.sources.workspace import output_folder
 

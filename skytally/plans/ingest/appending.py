@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from skytally.functions.status import has_complete_key
 from skytally.operators.joins import broadcast_if_small
-from skytally.operators.lineage import as_table
+from skytally.operators.lineage import as_table, materialize
+from skytally.plans.upkeep.revisions import applied_revisions
 from skytally.schemas import FLIGHT_KEY, MONTH
 from skytally.sources.csv_files import FLIGHT_CSV
 from skytally.sources.flight_table import open_flight_table
-from skytally.sources.stored_table import StoredTable, save_table
+from skytally.sources.parquet_table import ParquetTable, save_table
 from skytally.sources.tables import read_flights, read_table
 from skytally.sources.workspace import output_folder
 
@@ -34,21 +35,28 @@ def _rows_per_month(**tables: DataFrame) -> DataFrame:
     )
 
 
-def append_new_flights(table: StoredTable, delivered: DataFrame, set_aside_path: str) -> DataFrame:
+def append_new_flights(table: ParquetTable, delivered: DataFrame, output_dir: str) -> DataFrame:
     """Append the :func:`new_flights` of a delivery, and return a balance per month.
 
-    Rows with an incomplete key are saved under ``set_aside_path``. Keys are looked up only in
-    the months that the delivery mentions, and stored files are never rewritten. The rows are
-    appended all or not at all, so running again, also after a stop, adds none twice.
+    Rows with an incomplete key are saved as ``incomplete_flights`` in ``output_dir``. A flight
+    that a merge into that folder has withdrawn counts as known, and does not come back.
+
+    Keys are looked up only in the months that the delivery mentions, and stored files are never
+    rewritten. Running again, also after a stop, adds no row twice.
     """
     delivered = as_table(delivered)
-    save_table(delivered.where(~has_complete_key()), set_aside_path)
+    save_table(delivered.where(~has_complete_key()), f"{output_dir}/incomplete_flights")
 
-    before = table.read()
-    fresh = new_flights(delivered, table.read(table.partitions_of(delivered)))
-    added = table.append(table.clustered(fresh.to(before.schema)))
-    return _rows_per_month(
-        rows_before=before, delivered=delivered, added=added, rows_after=table.read()
+    stored, revised = (
+        each.read_beside(delivered).select(*FLIGHT_KEY)
+        for each in (table, applied_revisions(table.spark, output_dir))
+    )
+    before, added = table.read(), as_table(new_flights(delivered, stored.union(revised)))
+    table.append(added.to(before.schema))
+    return materialize(
+        _rows_per_month(
+            rows_before=before, delivered=delivered, added=added, rows_after=table.read()
+        )
     )
 
 
@@ -57,6 +65,6 @@ def run_append_new_flights(
 ) -> DataFrame:
     """Extend a working copy of the flights by the delivered flights that it lacks."""
     output_dir = output_folder(spark, output_dir)
-    table = open_flight_table(f"{output_dir}/flights", read_flights(spark, data_dir))
+    table = open_flight_table(output_dir, read_flights(spark, data_dir))
     delivered = FLIGHT_CSV.parse(read_table(spark, data_dir, "airtraffic_csv"))
-    return append_new_flights(table, delivered, f"{output_dir}/incomplete_flights")
+    return append_new_flights(table, delivered, output_dir)

@@ -18,6 +18,22 @@ LOAD_CARRIERS_CSV = DELIVERED_CARRIERS
 
 LOAD_AIRPORTS_CSV = DELIVERED_AIRPORTS
 
+LOAD_FLIGHTS_BY_HEADER = f"""
+    WITH headers AS (
+        SELECT file_name, line AS header,
+               [list_position(names, name) FOR name IN string_split(lower('{FLIGHT_HEADER}'), ',')]
+                   AS places
+        FROM (SELECT *, [lower(trim(name, '"')) FOR name IN {RAW_FIELDS}] AS names
+              FROM airtraffic_csv
+              WHERE line_no = 1))
+    SELECT file_name, {FLIGHT_VALUES}
+    FROM (SELECT file_name, [written[place] FOR place IN places] AS fields
+          FROM (SELECT *, {RAW_FIELDS} AS written FROM airtraffic_csv)
+          JOIN headers USING (file_name)
+          WHERE list_max(places) > 0 AND line_no <> 1 AND trim(line, ' ') <> ''
+                AND line NOT IN (header, '{FLIGHT_HEADER}'))
+"""
+
 LOAD_FLIGHTS_PARQUET = f"SELECT {FLIGHT_HEADER} FROM airtraffic"
 
 FLIGHTS_CSV_TO_PARQUET = f"""

@@ -1,46 +1,48 @@
 """Checks on delivered flight files before they are loaded: unsound lines and repeated files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.dates import flight_date
 from skytally.functions.rows import total_of
 from skytally.operators.joins import split_by_frequency
-from skytally.operators.lineage import materialize
+from skytally.operators.lineage import as_table, materialize
 from skytally.plans.ingest.loading import ControlTotalError
-from skytally.schemas import FILE_LINES, FLIGHT_COLUMNS
-from skytally.sources.csv_files import FLIGHT_CSV, MALFORMED, as_columns, field_count, is_blank
-from skytally.sources.stored_table import save_table
+from skytally.schemas import FILE_LINES, FLIGHT_COLUMNS, INTEGER_COLUMNS
+from skytally.sources.csv_files import FLIGHT_CSV, is_blank, with_fields
+from skytally.sources.parquet_table import save_table
 from skytally.sources.tables import read_table
 from skytally.sources.workspace import output_folder
 
-
-def _needs_no_verdict() -> Column:
-    """True for a correct header and for a blank line after it."""
-    line = F.col("line")
-    return F.when(F.col("line_no") == 1, line == FLIGHT_CSV.header).otherwise(is_blank(line))
+# The outcomes that are no reason to reject a line: a record, and a correct header or blank line.
+SOUND, NO_RECORD = "sound", "no_record"
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its typed fields and the first ``reason`` to reject it, or null if sound.
+    """Each line with its typed fields and the first ``reason`` to reject it.
 
-    Correct headers and blank lines are left out. Every line is judged alone, without a shuffle.
+    Where there is none, that is :data:`SOUND` or :data:`NO_RECORD`. Every line is split once
+    and judged alone, without a shuffle.
     """
-    line, is_malformed = F.col("line"), F.col(MALFORMED).isNotNull()
-    # The parser also objects to "" for an integer, which is just an empty field.
-    second_opinion = FLIGHT_CSV.split(line, emptyValue=FLIGHT_CSV.null_token)[MALFORMED]
+    line, is_header = F.col("line"), F.col("line") == FLIGHT_CSV.header
+    unreadable = (
+        F.col(name).isNull() & FLIGHT_CSV.is_stated(F.col("fields")[FLIGHT_COLUMNS.index(name)])
+        for name in INTEGER_COLUMNS
+    )
     reason = (
-        F.when(F.col("line_no") == 1, "bad_header")
-        .when(line == FLIGHT_CSV.header, "repeated_header")
-        .when(is_malformed & (field_count(line) != len(FLIGHT_COLUMNS)), "field_count")
-        .when(is_malformed & second_opinion.isNotNull(), "bad_integer")
+        F.when(F.col("line_no") == 1, F.when(is_header, NO_RECORD).otherwise("bad_header"))
+        .when(is_blank(line), NO_RECORD)
+        .when(is_header, "repeated_header")
+        .when(F.size("fields") != len(FLIGHT_COLUMNS), "field_count")
+        .when(reduce(or_, unreadable), "bad_integer")
         .when(flight_date().isNull(), "bad_date")
+        .otherwise(SOUND)
     )
-    return (
-        lines.where(~_needs_no_verdict())
-        .select(*FILE_LINES.names, as_columns(FLIGHT_CSV.split(line)))
-        .select(*FILE_LINES.names, reason.alias("reason"), *FLIGHT_COLUMNS)
-    )
+    typed = with_fields(lines).selectExpr(*FILE_LINES.names, "fields", *FLIGHT_CSV.typed_fields())
+    return typed.select(*FILE_LINES.names, reason.alias("reason"), *FLIGHT_COLUMNS)
 
 
 def validate_flight_files(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -49,16 +51,17 @@ def validate_flight_files(lines: DataFrame, output_dir: str) -> DataFrame:
     To check a folder of files, pass :func:`skytally.sources.archive.archive_files` of it.
     Raises ControlTotalError unless the saved tables, headers and blank lines make up the input.
     """
-    judged, sound = judge_lines(lines), F.col("reason").isNull()
-    accepted = save_table(judged.where(sound).select(*FLIGHT_COLUMNS), f"{output_dir}/accepted")
-    quarantine = save_table(
-        judged.where(~sound).select("file_name", "line_no", "reason", "line").hint("rebalance"),
-        f"{output_dir}/quarantine",
-    )
-
-    delivered, passed_over = lines.agg(F.count("*"), F.count_if(_needs_no_verdict())).first()
+    reason = F.col("reason")
+    rejected = ~reason.isin(SOUND, NO_RECORD)
+    judged = as_table(judge_lines(lines).withColumn("line", F.when(rejected, F.col("line"))))
+    sound = judged.where(reason == SOUND).select(*FLIGHT_COLUMNS)
+    unsound = judged.where(rejected).select("file_name", "line_no", "reason", "line")
+    accepted = save_table(sound, f"{output_dir}/accepted")
+    quarantine = save_table(unsound.hint("rebalance"), f"{output_dir}/quarantine")
+
+    passed_over = judged.where(reason == NO_RECORD).count()
     accounted_for = accepted.count() + quarantine.count() + passed_over
-    if accounted_for != delivered:
+    if accounted_for != (delivered := lines.count()):
         raise ControlTotalError(f"{delivered} lines came in, but {accounted_for} are accounted for")
     return quarantine
 

@@ -14,8 +14,8 @@ from skytally.operators.lineage import materialize
 from skytally.operators.quantiles import FREQUENCY, histogram, median_of
 from skytally.plans.models.holdout import CUTOFF, split_at
 from skytally.schemas import FLIGHT_KEY, ROUTE
+from skytally.sources.parquet_table import save_table
 from skytally.sources.saved_models import load_model, save_model
-from skytally.sources.stored_table import save_table
 from skytally.sources.tables import read_flights
 from skytally.sources.workspace import output_folder
 

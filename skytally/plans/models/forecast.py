@@ -19,7 +19,7 @@ from skytally.operators.lineage import materialize, measuring
 from skytally.operators.windows import SlidingSum, sliding_sums
 from skytally.plans.models.holdout import CUTOFF
 from skytally.plans.questions.moving_average import daily_totals
-from skytally.sources.stored_table import save_table
+from skytally.sources.parquet_table import save_table
 from skytally.sources.tables import read_flights
 from skytally.sources.workspace import output_folder
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from skytally.functions.status import is_cancelled, present
 from skytally.operators.lineage import materialize
+from skytally.plans.models.convergence import warn_if_capped
 from skytally.sources.tables import read_flights
 
 # The start of k-means depends on how its input is partitioned and ordered, so both are fixed.
 _PARTITIONS = 4
-_MAX_ITERATIONS = 300
 
 
 def airport_profiles(flights: DataFrame, min_flights: int = 10) -> DataFrame:
@@ -40,7 +40,9 @@ def _standardised(profiles: DataFrame, traits: list[Column]) -> list[Column]:
     return [(trait - mean) / spread for trait, (mean, spread) in zip(traits, scales) if spread]
 
 
-def cluster_airports(flights: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
+def cluster_airports(
+    flights: DataFrame, clusters: int = 5, seed: int = 0, max_iterations: int = 300
+) -> DataFrame:
     """The :func:`airport_profiles` with a ``cluster`` number from k-means.
 
     Size enters by its logarithm, and all four traits are standardised to weigh the same.
@@ -53,9 +55,11 @@ def cluster_airports(flights: DataFrame, clusters: int = 5, seed: int = 0) -> Da
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
     k_means = KMeans(
-        k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-9, predictionCol="cluster"
+        k=clusters, seed=seed, maxIter=max_iterations, tol=1e-9, predictionCol="cluster"
     )
-    return k_means.fit(points).transform(points).drop("features")
+    fitted = k_means.fit(points)
+    warn_if_capped("k-means", fitted.summary.numIter, max_iterations)
+    return fitted.transform(points).drop("features")
 
 
 def run_cluster_airports(spark: SparkSession, data_dir: str, **options) -> DataFrame:

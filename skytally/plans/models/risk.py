@@ -1,6 +1,6 @@
 """The risk that a flight arrives late or is cancelled, judged from its schedule alone."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from math import log
 
@@ -17,10 +17,11 @@ from skytally.functions.rows import clamp, one_row_each, sums, total_of
 from skytally.functions.status import arrived_late, present
 from skytally.operators.joins import broadcast_if_small, hint_for_size, size_in_bytes
 from skytally.operators.lineage import materialize, measuring
+from skytally.plans.models.convergence import warn_if_capped
 from skytally.plans.models.holdout import CUTOFF, split_at
 from skytally.schemas import DATE_PARTS, FLIGHT_KEY
+from skytally.sources.parquet_table import save_table
 from skytally.sources.saved_models import load_model, save_model
-from skytally.sources.stored_table import save_table
 from skytally.sources.tables import no_rows, read_flights
 from skytally.sources.workspace import output_folder
 
@@ -33,11 +34,15 @@ _SLACK_STEP = 2
 # A day is a shutdown if it has this many flights, and this share of them is hit.
 _SHUTDOWN_FLIGHTS = 20
 _SHUTDOWN_SHARE = 0.75
+# Their indicator has this value, so that the penalty does not hold its weight back.
+_SHUTDOWN_VALUE = 10.0
 
 _HASH_BUCKETS = 2**15
 # The ridge penalty on the summed loss. It fades as the flights of a carrier or airport grow.
 _PENALTY = 30.0
-_MAX_ITERATIONS = 40
+MAX_ITERATIONS = 150
+_TOLERANCE = 1e-5
+# Scores are ranked within this many bins, so that no task has to sort them all.
 _SCORE_BINS = 10_000
 
 _EFFECTS = "category string, value string, effect double"
@@ -76,10 +81,11 @@ def _weighted_examples(flights: DataFrame, label: str) -> DataFrame:
     The fit is the same, but its iterations run over the timetable's variety, not all flights.
     """
     features = {**schedule_categories(), "slack": schedule_slack(), "label": F.col(label)}
-    return flights.groupBy(*(value.alias(name) for name, value in features.items())).count()
+    named = (value.alias(name) for name, value in features.items())
+    return flights.groupBy(*named, "shutdown").count()
 
 
-def _fit(examples: DataFrame) -> tuple[float, float, DataFrame]:
+def _fit(examples: DataFrame, max_iterations: int) -> tuple[float, float, DataFrame]:
     """The intercept, the weight of slack and the table of effects of a logistic regression."""
     spark, categories = examples.sparkSession, list(schedule_categories())
     examples, total, events = measuring(
@@ -91,8 +97,13 @@ def _fit(examples: DataFrame) -> tuple[float, float, DataFrame]:
         return log_odds, 0.0, no_rows(spark, StructType.fromDDL(_EFFECTS))
 
     fitted = LogisticRegression(
-        weightCol="count", regParam=_PENALTY / total, standardization=False, maxIter=_MAX_ITERATIONS
-    ).fit(_hashed(examples, *categories, "slack"))
+        weightCol="count",
+        regParam=_PENALTY / total,
+        standardization=False,
+        maxIter=max_iterations,
+        tol=_TOLERANCE,
+    ).fit(_hashed(examples, *categories, "slack", "shutdown"))
+    warn_if_capped("logistic regression", fitted.summary.totalIterations, max_iterations)
     coefficients = fitted.coefficients.toArray()
 
     # Hashing each value on its own tells which coefficient belongs to it.
@@ -119,8 +130,9 @@ class RiskModel:
     the ``effect`` that the table ``effects`` gives for each ``category`` and its ``value``.
 
     A shutdown, a day on which nearly every flight is hit, is one event that no schedule
-    foretells. Fitted with the rest it would distort its whole season, so such days give all
-    flights the same ``shutdown_risk`` instead. ``base_rate`` is the rate over all days.
+    foretells. Its flights are fitted with an indicator of their own, or they would distort their
+    whole season. In its place, every scored flight bears the same ``shutdown_risk``.
+    ``base_rate`` is the share of all training rows that were hit.
     """
 
     base_rate: float
@@ -130,19 +142,36 @@ class RiskModel:
     effects: DataFrame
 
     @classmethod
-    def train(cls, flights: DataFrame, label: str) -> "RiskModel":
-        """Learn the 0/1 column ``label``."""
-        days = flights.groupBy(*DATE_PARTS).agg(F.count("*").alias("size"), *sums(label))
-        size, hit = F.col("size"), F.col(label)
+    def train(
+        cls,
+        flights: DataFrame,
+        label: str,
+        by_day: bool = False,
+        max_iterations: int = MAX_ITERATIONS,
+    ) -> "RiskModel":
+        """Learn the 0/1 column ``label`` from every row. Warns if the fit does not converge.
+
+        The shutdown risk is set so that the mean probability of these rows is their base rate.
+        ``by_day`` matches the mean of the daily rates instead, which a flood of reports about a
+        single day cannot move.
+        """
+        size, hit, day = F.count("*"), F.sum(label), list(DATE_PARTS)
         is_shutdown = (size >= _SHUTDOWN_FLIGHTS) & (hit >= _SHUTDOWN_SHARE * size)
-        # Each day weighs the same, so a flood of reports about one cannot raise the risk.
-        daily_loss = F.when(is_shutdown, hit / size).otherwise(0.0)
-        days, base_rate, shutdown_risk = measuring(
-            materialize, days, F.sum(hit) / F.sum(size), F.avg(daily_loss)
-        )
-        shutdowns = broadcast_if_small(days.where(is_shutdown))
-        examples = _weighted_examples(flights.join(shutdowns, list(DATE_PARTS), "left_anti"), label)
-        return cls(base_rate or 0.0, shutdown_risk or 0.0, *_fit(examples))
+        indicator = F.when(is_shutdown, _SHUTDOWN_VALUE).otherwise(0.0).alias("shutdown")
+        days = broadcast_if_small(flights.groupBy(day).agg(indicator))
+        marked = flights.join(days, day, "left").fillna({"shutdown": 0.0})
+        ordinary = cls(0.0, 0.0, *_fit(_weighted_examples(marked, label), max_iterations))
+
+        scored = ordinary.score(flights)
+        daily = scored.groupBy(day).agg(size.alias("size"), *sums(label, "probability"))
+
+        def mean(name: str, of_days: bool) -> Column:
+            return F.avg(F.col(name) / F.col("size")) if of_days else F.sum(name) / F.sum("size")
+
+        observed, explained = mean(label, by_day), mean("probability", by_day)
+        unexplained = F.greatest(F.try_divide(observed - explained, 1 - explained), F.lit(0.0))
+        base_rate, shutdown_risk = daily.agg(mean(label, False), unexplained).first()
+        return replace(ordinary, base_rate=base_rate or 0.0, shutdown_risk=shutdown_risk)
 
     def score(self, flights: DataFrame) -> DataFrame:
         """Add each flight's ``probability``. A missing or unseen value has no effect."""
@@ -169,19 +198,24 @@ class RiskModel:
 def risk_quality(scored: DataFrame, label: str, base_rate: float) -> DataFrame:
     """Two rows, for the model and for always predicting ``base_rate``.
 
-    ``auc`` is the area under the ROC curve, with probabilities taken to four decimals, and
-    ``brier`` the mean squared error of the probabilities.
+    ``auc`` is the exact area under the ROC curve, and ``brier`` the mean squared error of the
+    probabilities.
     """
     outcome, probability = F.col(label), F.col("probability")
-    bins = scored.groupBy(F.floor(probability * _SCORE_BINS).alias("bin")).agg(
+    ties = scored.groupBy(F.floor(probability * _SCORE_BINS).alias("bin"), probability).agg(
         F.sum(outcome).cast("double").alias("events"),
         F.sum(1 - outcome).cast("double").alias("others"),
         F.sum((outcome - probability) ** 2).alias("model"),
         F.sum((outcome - base_rate) ** 2).alias("constant"),
     )
-    outranked = F.sum("others").over(Window.orderBy("bin")) - F.col("others") / 2
+    in_lower_bins = F.sum("others").over(Window.orderBy("bin")) - F.col("others")
+    ties = materialize(ties)
+    lower = ties.groupBy("bin").agg(*sums("others")).select("bin", in_lower_bins.alias("lower"))
+    in_own_bin = F.sum("others").over(Window.partitionBy("bin").orderBy(probability))
+    outranked = F.col("lower") + in_own_bin - F.col("others") / 2
+    ranked = ties.join(F.broadcast(lower), "bin").withColumn("wins", F.col("events") * outranked)
     events, others = F.sum("events"), F.sum("others")
-    totals = bins.withColumn("wins", F.col("events") * outranked).agg(
+    totals = ranked.agg(
         F.coalesce(events + others, F.lit(0)).cast("long").alias("flights"),
         F.try_divide(F.sum("wins"), events * others).alias("auc"),
         *((F.sum(name) / (events + others)).alias(name) for name in ("model", "constant")),
@@ -193,13 +227,15 @@ def risk_quality(scored: DataFrame, label: str, base_rate: float) -> DataFrame:
     return totals.select(predictors, "flights")
 
 
-def predict_risk(flights: DataFrame, label: str, output_dir: str, cutoff: date) -> DataFrame:
+def predict_risk(
+    flights: DataFrame, label: str, output_dir: str, cutoff: date = CUTOFF, **training
+) -> DataFrame:
     """Train on flights before ``cutoff``, and return the later ones with their ``probability``.
 
     Saves the ``model``, the ``predictions`` and their ``quality`` under ``output_dir``.
     """
     past, future = split_at(flights, cutoff)
-    model = RiskModel.train(past, label)
+    model = RiskModel.train(past, label, **training)
     model.save(f"{output_dir}/model")
     scored = model.score(future).select(*FLIGHT_KEY, label, "probability")
     scored = save_table(scored, f"{output_dir}/predictions")
@@ -207,16 +243,16 @@ def predict_risk(flights: DataFrame, label: str, output_dir: str, cutoff: date)
     return scored
 
 
-def predict_late_arrival(flights: DataFrame, output_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def predict_late_arrival(flights: DataFrame, output_dir: str, **options) -> DataFrame:
     """:func:`predict_risk` of arriving ``late``, for the flights that have an arrival delay."""
     arrived = flights.where(present("ArrDelay")).withColumn("late", arrived_late().cast("int"))
-    return predict_risk(arrived, "late", output_dir, cutoff)
+    return predict_risk(arrived, "late", output_dir, by_day=True, **options)
 
 
-def predict_cancellation(flights: DataFrame, output_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def predict_cancellation(flights: DataFrame, output_dir: str, **options) -> DataFrame:
     """:func:`predict_risk` of being ``Cancelled``, for the flights where that is 0 or 1."""
     known = flights.where(F.col("Cancelled").isin(0, 1))
-    return predict_risk(known, "Cancelled", output_dir, cutoff)
+    return predict_risk(known, "Cancelled", output_dir, **options)
 
 
 def run_predict_late_arrival(

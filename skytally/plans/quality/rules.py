@@ -12,7 +12,7 @@ from skytally.functions.rows import zero_if_null
 from skytally.functions.status import is_cancelled, was_flown
 from skytally.operators.joins import join_null_safe
 from skytally.schemas import CANCELLATION_CODES, CLOCK_COLUMNS, DELAY_CAUSES
-from skytally.sources.stored_table import save_table
+from skytally.sources.parquet_table import save_table
 from skytally.sources.tables import read_flights
 from skytally.sources.workspace import output_folder
 

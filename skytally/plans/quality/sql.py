@@ -2,6 +2,7 @@
 
 from skytally.functions.sql import DATED_FLIGHTS, FLIGHT_DATE, valid_clock
 from skytally.schemas import CLOCK_COLUMNS, FLIGHT_COLUMNS, TEXT_COLUMNS
+from skytally.sources.sql import DELIVERED_FLIGHTS
 
 
 def _profile_of(name: str) -> str:
@@ -119,3 +120,35 @@ AIR_TIME_OUTLIERS = """
     WINDOW route AS (PARTITION BY Origin, Dest)
     QUALIFY count(*) OVER route >= 10 AND abs(AirTime - route_median) > 6 * route_spread
 """
+
+_BY_MEASURE = """
+    UNPIVOT INCLUDE NULLS (
+        value FOR measure IN (DepDelay, ArrDelay, TaxiIn, TaxiOut, AirTime, Distance))
+"""
+
+DELIVERY_DRIFT = f"""
+    WITH delivered AS MATERIALIZED (
+             SELECT UniqueCarrier, Year, Month, measure, value, true AS fresh
+             FROM ({DELIVERED_FLIGHTS}) {_BY_MEASURE}
+             WHERE UniqueCarrier IS NOT NULL AND Year IS NOT NULL AND Month BETWEEN 1 AND 12),
+         baseline AS (
+             SELECT UniqueCarrier, months.Year, Month, measure, value, false
+             FROM (SELECT DISTINCT UniqueCarrier, Year, Month FROM delivered) AS months
+             JOIN (FROM airtraffic {_BY_MEASURE}) AS earlier USING (UniqueCarrier, Month)
+             WHERE earlier.Year < months.Year)
+    SELECT UniqueCarrier, Year, Month, measure,
+           count(value) FILTER (fresh) AS observations,
+           count(*) FILTER (fresh AND value IS NULL) AS missing,
+           count(value) FILTER (NOT fresh) AS baseline_observations,
+           count(*) FILTER (NOT fresh AND value IS NULL) AS baseline_missing,
+           max(abs(share - baseline_share)) AS drift
+    FROM (SELECT *,
+                 count(value) FILTER (fresh) OVER up_to
+                     / nullif(count(value) FILTER (fresh) OVER whole, 0) AS share,
+                 count(value) FILTER (NOT fresh) OVER up_to
+                     / nullif(count(value) FILTER (NOT fresh) OVER whole, 0) AS baseline_share
+          FROM (FROM delivered UNION ALL FROM baseline)
+          WINDOW whole AS (PARTITION BY UniqueCarrier, Year, Month, measure),
+                 up_to AS (PARTITION BY UniqueCarrier, Year, Month, measure ORDER BY value))
+    GROUP BY ALL
+"""

@@ -1,8 +1,10 @@
-"""Questions that analysts put in their own SQL."""
+"""One question at a time: a standard one by its name, or the analyst's own SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.sources.views import register_stored_tables
+from skytally.plans.questions.report import QUESTIONS
+from skytally.sources.archive import restore_archive
+from skytally.sources.views import LAYOUTS, load_table
 
 # Counting before joining keeps both joins at one row per carrier and airport.
 FLIGHTS_BY_CARRIER_AND_CITY = """
@@ -18,10 +20,52 @@ FLIGHTS_BY_CARRIER_AND_CITY = """
     GROUP BY carriers.Description, airports.city
 """
 
+CARRIERS_BETWEEN_STATES = """
+    WITH routes AS (
+        SELECT UniqueCarrier, Origin, Dest, count(*) AS flights,
+               count_if(Cancelled = 1) AS cancelled,
+               sum(ArrDelay) AS delay_minutes, count(ArrDelay) AS arrivals
+        FROM airtraffic
+        GROUP BY UniqueCarrier, Origin, Dest
+    )
+    SELECT carriers.Description, origins.state AS origin_state, dests.state AS dest_state,
+           sum(flights) AS flights, sum(cancelled) AS cancelled,
+           try_divide(sum(delay_minutes), sum(arrivals)) AS mean_arr_delay
+    FROM routes
+    JOIN carriers ON carriers.Code = routes.UniqueCarrier
+    JOIN airports AS origins ON origins.iata = routes.Origin
+    JOIN airports AS dests ON dests.iata = routes.Dest
+    GROUP BY carriers.Description, origins.state, dests.state
+"""
+
+
+def ask(
+    spark: SparkSession,
+    question: str,
+    flights_path: str,
+    carriers_path: str,
+    airports_path: str,
+    by_header: bool = False,
+) -> DataFrame:
+    """Answer a standard question given by name, or Spark SQL, from CSV files or Parquet tables.
+
+    The inputs are known to SQL as ``airtraffic``, ``carriers`` and ``airports``.
+    """
+    for name, path in zip(LAYOUTS, (flights_path, carriers_path, airports_path)):
+        load_table(spark, path, name, by_header)
+    return QUESTIONS[question].answer(spark) if question in QUESTIONS else spark.sql(question)
+
 
 def run_sql_over_views(
     spark: SparkSession, data_dir: str, question: str = FLIGHTS_BY_CARRIER_AND_CITY
 ) -> DataFrame:
     """Answer Spark SQL over the stored airtraffic, carriers and airports tables."""
-    register_stored_tables(spark, data_dir)
-    return spark.sql(question)
+    return ask(spark, question, *(f"{data_dir}/{name}.parquet" for name in LAYOUTS))
+
+
+def run_ask_csv_files(
+    spark: SparkSession, data_dir: str, question: str = CARRIERS_BETWEEN_STATES
+) -> DataFrame:
+    """Answer one question straight from the archived CSV files, without converting them."""
+    files = (restore_archive(spark, data_dir, f"{name}_csv") for name in LAYOUTS)
+    return ask(spark, question, *files)

@@ -1,6 +1,8 @@
 """The air traffic report: from three CSV inputs to the saved answers of all standard questions."""
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +14,9 @@ from skytally.operators.lineage import as_table
 from skytally.plans.questions import moving_average, statistics, taxiing, traffic
 from skytally.schemas import FLIGHT_KEY
 from skytally.sources.archive import restore_archive
-from skytally.sources.versions import current_version, new_version
-from skytally.sources.views import load_airports_csv, load_carriers_csv, load_flights_csv
+from skytally.sources.staging import Output
+from skytally.sources.tables import read_parquet
+from skytally.sources.views import load_table
 from skytally.sources.workspace import output_folder
 
 _COLUMNS_ASKED_ABOUT = (
@@ -31,23 +34,46 @@ _COLUMNS_ASKED_ABOUT = (
 )
 
 
+@dataclass(frozen=True)
+class Question:
+    """A standard question: its function of the flights and a ``lookup``, and its answer's order."""
+
+    function: Callable[..., DataFrame]
+    lookup: str | None = None
+    # Column names, with a minus sign where the largest value comes first.
+    order: tuple[str, ...] = ()
+
+    def answer(self, spark: SparkSession) -> DataFrame:
+        """The answer from the tables that are registered in the session."""
+        return self.answer_from(spark.table)
+
+    def answer_from(self, table: Callable[[str], DataFrame]) -> DataFrame:
+        return self.function(*map(table, filter(None, ("airtraffic", self.lookup))))
+
+
+QUESTIONS = {
+    "flights_per_aircraft": Question(traffic.flights_per_aircraft, order=("-count", "TailNum")),
+    "security_cancellations": Question(traffic.security_cancellations),
+    "max_weather_delay": Question(statistics.max_weather_delay),
+    "idle_carriers": Question(traffic.idle_carriers, "carriers"),
+    "route_carriers": Question(traffic.route_carriers, "carriers", ("-Num", "Description")),
+    "taxi_time_pooled": Question(taxiing.taxi_time_pooled, order=("taxi", "airport")),
+    "median_distance": Question(statistics.median_distance),
+    "carrier_delay_p95": Question(statistics.carrier_delay_p95),
+    "cancellation_rate": Question(
+        traffic.cancellation_rate, "airports", ("-percentage", "-airport", "city")
+    ),
+    "delay_regression": Question(statistics.delay_regression),
+    "moving_average_delay": Question(moving_average.moving_average_delay, order=("date",)),
+}
+
+
 def standard_answers(
     flights: DataFrame, carriers: DataFrame, airports: DataFrame
 ) -> dict[str, DataFrame]:
     """The answers to the eleven standard questions by name, not yet computed."""
-    return {
-        "flights_per_aircraft": traffic.flights_per_aircraft(flights),
-        "security_cancellations": traffic.security_cancellations(flights),
-        "max_weather_delay": statistics.max_weather_delay(flights),
-        "idle_carriers": traffic.idle_carriers(flights, carriers),
-        "route_carriers": traffic.route_carriers(flights, carriers),
-        "taxi_time_pooled": taxiing.taxi_time_pooled(flights),
-        "median_distance": statistics.median_distance(flights),
-        "carrier_delay_p95": statistics.carrier_delay_p95(flights),
-        "cancellation_rate": traffic.cancellation_rate(flights, airports),
-        "delay_regression": statistics.delay_regression(flights),
-        "moving_average_delay": moving_average.moving_average_delay(flights),
-    }
+    tables = {"airtraffic": flights, "carriers": carriers, "airports": airports}
+    return {name: question.answer_from(tables.get) for name, question in QUESTIONS.items()}
 
 
 def _control_totals(spark: SparkSession, answers: dict[str, DataFrame]) -> DataFrame:
@@ -64,37 +90,46 @@ def _control_totals(spark: SparkSession, answers: dict[str, DataFrame]) -> DataF
     return rows.groupBy("question").agg(*sums("row_count", "total"))
 
 
-def air_traffic_report(
-    spark: SparkSession, flights_path: str, carriers_path: str, airports_path: str, output_dir: str
-) -> DataFrame:
-    """Answer the standard questions from CSV files, and save the answers under ``output_dir``.
+def save_answers(spark: SparkSession, answers: dict[str, DataFrame], output_dir: str) -> DataFrame:
+    """Compute the answers side by side, and save each in ``answers/<name>`` under ``output_dir``.
 
-    The flights are parsed once, and the answers are then computed side by side. They replace
-    an earlier report together, once the last is saved. The part files of an answer, taken in
-    name order, hold its rows in order.
+    They replace an earlier report together, once the last is saved. The part files of an answer,
+    taken in name order, hold its rows in order.
 
     Returns, per saved answer, its number of rows and the sum of its last column if numeric.
     """
-    flights = as_table(load_flights_csv(spark, flights_path).select(*_COLUMNS_ASKED_ABOUT))
-    answers = standard_answers(
-        flights, load_carriers_csv(spark, carriers_path), load_airports_csv(spark, airports_path)
-    )
-    with new_version(spark, output_dir) as folder, ThreadPoolExecutor(len(answers)) as threads:
+    path = f"{output_dir}/answers"
+    with Output(spark, path).staging() as draft, ThreadPoolExecutor(len(answers)) as threads:
 
-        def save(question: str) -> DataFrame:
-            answer, path = answers[question], f"{folder}/{question}"
-            answer.write.parquet(path)
-            return spark.read.schema(answer.schema).parquet(path)
+        def save(name: str) -> None:
+            answers[name].write.parquet(f"{draft}/{name}")
 
         # Each thread needs its own copy of the caller's job properties.
-        saving = [threads.submit(inheritable_thread_target(spark)(save), name) for name in answers]
-        saved = {question: task.result() for question, task in zip(answers, saving)}
+        for task in [threads.submit(inheritable_thread_target(spark)(save), n) for n in answers]:
+            task.result()
+    saved = {n: read_parquet(spark, f"{path}/{n}", each.schema) for n, each in answers.items()}
     return _control_totals(spark, saved)
 
 
+def air_traffic_report(
+    spark: SparkSession, flights_path: str, carriers_path: str, airports_path: str, output_dir: str
+) -> DataFrame:
+    """Answer the standard questions from CSV files, and :func:`save_answers`.
+
+    The flights are parsed once. An input whose path ends in ``.parquet`` is read as a table.
+    """
+    flights = as_table(load_table(spark, flights_path, "airtraffic").select(*_COLUMNS_ASKED_ABOUT))
+    carriers = load_table(spark, carriers_path, "carriers")
+    airports = load_table(spark, airports_path, "airports")
+    return save_answers(spark, standard_answers(flights, carriers, airports), output_dir)
+
+
 def read_answer(spark: SparkSession, output_dir: str, question: str) -> DataFrame:
-    """One answer of the latest complete report under ``output_dir``."""
-    return spark.read.parquet(f"{current_version(spark, output_dir)}/{question}")
+    """One answer of the latest complete report under ``output_dir``, in its order."""
+    answer = spark.read.parquet(f"{output_dir}/answers/{question}")
+    order = QUESTIONS[question].order if question in QUESTIONS else ()
+    keys = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in order]
+    return answer.orderBy(*keys) if keys else answer
 
 
 def run_air_traffic_report(

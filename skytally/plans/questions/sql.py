@@ -83,10 +83,25 @@ SQL_OVER_VIEWS = """
     GROUP BY Description, city
 """
 
-AIR_TRAFFIC_REPORT = f"""
+_FROM_DELIVERIES = f"""
     WITH airtraffic AS MATERIALIZED ({DELIVERED_FLIGHTS}),
          carriers AS ({DELIVERED_CARRIERS}),
          airports AS ({DELIVERED_AIRPORTS})
+"""
+
+ASK_CSV_FILES = f"""
+    {_FROM_DELIVERIES}
+    SELECT Description, origins.state AS origin_state, dests.state AS dest_state,
+           count(*) AS flights, count(*) FILTER (Cancelled = 1) AS cancelled,
+           avg(ArrDelay) AS mean_arr_delay
+    FROM airtraffic
+    JOIN carriers ON Code = UniqueCarrier
+    JOIN airports AS origins ON origins.iata = Origin
+    JOIN airports AS dests ON dests.iata = Dest
+    GROUP BY ALL
+"""
+
+ANSWER_TOTALS = f"""
     SELECT 'flights_per_aircraft' AS question, count(*) AS row_count, sum(count)::DOUBLE AS total
     FROM ({FLIGHTS_PER_AIRCRAFT})
     UNION ALL SELECT 'security_cancellations', count(*), NULL FROM ({SECURITY_CANCELLATIONS})
@@ -101,3 +116,5 @@ AIR_TRAFFIC_REPORT = f"""
     UNION ALL SELECT 'moving_average_delay', count(*), sum(moving_average)
               FROM ({MOVING_AVERAGE_DELAY})
 """
+
+AIR_TRAFFIC_REPORT = _FROM_DELIVERIES + ANSWER_TOTALS

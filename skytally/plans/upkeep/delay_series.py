@@ -10,31 +10,36 @@ from pyspark.sql import functions as F
 from skytally.functions.dates import flight_date, iso_text
 from skytally.functions.rows import zero_if_null
 from skytally.operators.joins import broadcast_if_small
+from skytally.operators.lineage import materialize
 from skytally.plans.questions.moving_average import DAILY_TOTALS, daily_totals, with_moving_average
 from skytally.plans.upkeep.revisions import apply_revisions, latest_revisions, staged
-from skytally.schemas import DATE_PARTS, FLIGHT_KEY
-from skytally.sources.stored_table import StoredTable
-from skytally.sources.tables import read_flights, read_revisions
+from skytally.schemas import DATE_PARTS, FLIGHT_KEY, FLIGHTS
+from skytally.sources.parquet_table import ParquetTable
+from skytally.sources.tables import no_rows, read_flights, read_revisions
 from skytally.sources.workspace import output_folder
 
 
-def save_series(series: StoredTable, flights: DataFrame) -> None:
+def open_series(spark: SparkSession, path: str) -> ParquetTable:
+    """The table under ``path`` with each date's totals and moving average."""
+    columns = with_moving_average(daily_totals(no_rows(spark, FLIGHTS))).schema
+    return ParquetTable(spark, path, columns)
+
+
+def save_series(series: ParquetTable, flights: DataFrame) -> None:
     """Compute the series afresh, and save it."""
     series.replace(with_moving_average(daily_totals(flights)))
 
 
-def restate_days(series: StoredTable, dates: DataFrame, totals: DataFrame) -> None:
+def restate_days(series: ParquetTable, dates: DataFrame, totals: DataFrame) -> None:
     """Put ``totals`` in place of the saved totals of ``dates``, and redo the averages.
 
     A listed date without new totals leaves the series.
     """
-    if series.exists():
-        others = series.read().join(dates.select("date"), "date", "left_anti")
-        totals = others.select("date", *DAILY_TOTALS).unionByName(totals)
-    series.replace(with_moving_average(totals))
+    others = series.read().join(dates.select("date"), "date", "left_anti")
+    series.replace(with_moving_average(others.select("date", *DAILY_TOTALS).unionByName(totals)))
 
 
-def revise_series(series: StoredTable, flights: DataFrame, revisions: DataFrame) -> None:
+def revise_series(series: ParquetTable, flights: DataFrame, revisions: DataFrame) -> None:
     """Count the days that ``revisions`` touch again, and update the saved series.
 
     Days are restated, not adjusted by a difference. So the same revisions can be applied
@@ -50,7 +55,7 @@ def revise_series(series: StoredTable, flights: DataFrame, revisions: DataFrame)
 
 
 def refresh_moving_average(
-    series: StoredTable, flights: DataFrame, revisions: DataFrame
+    series: ParquetTable, flights: DataFrame, revisions: DataFrame
 ) -> DataFrame:
     """Revise the saved series, and show each date's flights and average before and after."""
 
@@ -61,7 +66,7 @@ def refresh_moving_average(
             F.col("moving_average").alias(f"{label}_average"),
         )
 
-    old = labelled(series.read(), "old")
+    old = materialize(labelled(series.read(), "old"))
     revise_series(series, flights, revisions)
     new = labelled(series.read(), "new")
     return old.join(new, "date", "full").select(
@@ -77,6 +82,6 @@ def run_refresh_moving_average(
 ) -> DataFrame:
     """Save the delay series, then update it from the revision feed."""
     flights = read_flights(spark, data_dir)
-    series = StoredTable(spark, f"{output_folder(spark, output_dir)}/moving_average")
+    series = open_series(spark, f"{output_folder(spark, output_dir)}/moving_average")
     save_series(series, flights)
     return refresh_moving_average(series, flights, read_revisions(spark, data_dir))

@@ -7,7 +7,7 @@ from skytally.functions.rows import null_count, nulls_last_key
 from skytally.functions.status import has_complete_key
 from skytally.operators.joins import split_by_frequency
 from skytally.schemas import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_VALUES
-from skytally.sources.stored_table import save_table
+from skytally.sources.parquet_table import save_table
 from skytally.sources.tables import read_flights
 from skytally.sources.workspace import output_folder
 

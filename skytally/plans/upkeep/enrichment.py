@@ -7,7 +7,7 @@ from skytally.functions.clocks import arrival_minute, departure_minute, local_ti
 from skytally.functions.dates import flight_date, iso_text
 from skytally.operators.joins import broadcast_if_small
 from skytally.plans.upkeep.lookups import airport_names, carrier_names
-from skytally.sources.stored_table import save_table
+from skytally.sources.parquet_table import save_table
 from skytally.sources.tables import read_airports, read_carriers, read_flights
 from skytally.sources.workspace import output_folder
 

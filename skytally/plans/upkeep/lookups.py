@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skytally.functions.rows import nulls_last_key, one_row_each, zero_if_null
 from skytally.operators.lineage import materialize
 from skytally.sources.csv_files import AIRPORT_CSV, CARRIER_CSV
-from skytally.sources.stored_table import save_table
+from skytally.sources.parquet_table import save_table
 from skytally.sources.tables import read_airports, read_carriers, read_flights, read_table
 from skytally.sources.workspace import output_folder
 

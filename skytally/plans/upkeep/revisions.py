@@ -6,14 +6,15 @@ with the largest id.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytally.functions.rows import total_of
 from skytally.functions.status import has_complete_key, is_withdrawal
-from skytally.operators.joins import hint_for_size, may_broadcast, size_in_bytes
+from skytally.operators.joins import hint_for_size, size_in_bytes
 from skytally.operators.lineage import as_table, measuring
-from skytally.schemas import FLIGHT_KEY, FLIGHT_VALUES, MONTH
+from skytally.schemas import FLIGHT_KEY, FLIGHT_VALUES, MONTH, REVISIONS
 from skytally.sources.flight_table import open_flight_table
-from skytally.sources.stored_table import StoredTable, save_table
+from skytally.sources.parquet_table import ParquetTable, save_table
 from skytally.sources.tables import read_flights, read_revisions
 from skytally.sources.workspace import output_folder
 
@@ -48,10 +49,16 @@ def apply_revisions(flights: DataFrame, latest: DataFrame, key_bytes: int) -> Da
     """
     revised_keys = hint_for_size(latest.select(*FLIGHT_KEY), key_bytes)
     untouched = flights.join(revised_keys, list(FLIGHT_KEY), "left_anti")
-    restated = latest.where(~is_withdrawal()).hint("rebalance", *MONTH)
+    restated = latest.where(~is_withdrawal())
     return untouched.select(*flights.columns).unionByName(restated.select(*flights.columns))
 
 
+def applied_revisions(spark: SparkSession, output_dir: str) -> ParquetTable:
+    """The table of the revision that is in force for each flight, withdrawals included."""
+    schema = StructType([REVISIONS[name] for name in (*FLIGHT_KEY, *PRECEDENCE)])
+    return ParquetTable(spark, f"{output_dir}/applied_revisions", schema, MONTH)
+
+
 def _newer_than(latest: DataFrame, applied: DataFrame) -> DataFrame:
     in_force = applied.select(*FLIGHT_KEY, F.struct(*PRECEDENCE).alias("in_force"))
     return (
@@ -61,30 +68,21 @@ def _newer_than(latest: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
-def merge_flight_revisions(table: StoredTable, revisions: DataFrame, output_dir: str) -> DataFrame:
+def merge_flight_revisions(table: ParquetTable, revisions: DataFrame, output_dir: str) -> DataFrame:
     """Merge revisions into the working flight table, and return the table afterwards.
 
     Only months with a new revision are rewritten. The table ``applied_revisions`` in
     ``output_dir`` remembers what is in force for each flight, so a later merge cannot undo
     it with an older revision or revive a withdrawn flight. It is updated last: a merge that
     stops before then is simply done again. Revisions with an incomplete key are saved as
-    ``incomplete_revisions``.
+    ``incomplete_revisions``. If the table has a ``revision_id``, it names what wrote each row.
     """
     save_table(revisions.where(~has_complete_key()), f"{output_dir}/incomplete_revisions")
 
-    applied = StoredTable(table.spark, f"{output_dir}/applied_revisions", MONTH)
-    latest = latest_revisions(revisions)
-    if applied.exists():
-        latest = _newer_than(latest, applied.read(applied.partitions_of(revisions)))
-    latest, key_bytes = staged(latest)
-
-    months = table.partitions_of(latest)
-    if months:
-        revised = apply_revisions(table.read(months), latest, key_bytes)
-        if not may_broadcast(table.spark, key_bytes):
-            # The join has scattered each month over all tasks.
-            revised = table.clustered(revised)
-        table.replace_partitions(months, revised)
+    applied, latest = applied_revisions(table.spark, output_dir), latest_revisions(revisions)
+    latest, key_bytes = staged(_newer_than(latest, applied.read_beside(revisions)))
+    if key_bytes:
+        table.replace_beside(latest, apply_revisions(table.read_beside(latest), latest, key_bytes))
         applied.upsert(latest.select(*FLIGHT_KEY, *PRECEDENCE), FLIGHT_KEY)
     return table.read()
 
@@ -127,5 +125,6 @@ def run_merge_flight_revisions(
 ) -> DataFrame:
     """Bring a working copy of the flights in line with the revision feed."""
     output_dir = output_folder(spark, output_dir)
-    table = open_flight_table(f"{output_dir}/flights", read_flights(spark, data_dir))
+    unrevised = read_flights(spark, data_dir).withColumn("revision_id", F.lit(None).cast("long"))
+    table = open_flight_table(output_dir, unrevised)
     return merge_flight_revisions(table, read_revisions(spark, data_dir), output_dir)

@@ -1,9 +1,9 @@
 """What the upkeep jobs return, in plain SQL (DuckDB dialect)."""
 
 from skytally.functions.sql import COMPLETE_KEY, FLIGHT_KEY, TIMED_FLIGHTS
-from skytally.plans.questions.sql import FLIGHTS_IN_THEIR_WINDOW
+from skytally.plans.questions.sql import ANSWER_TOTALS, FLIGHTS_IN_THEIR_WINDOW, SQL_OVER_VIEWS
 from skytally.schemas import FLIGHT_COLUMNS
-from skytally.sources.sql import DELIVERED_AIRPORTS, DELIVERED_CARRIERS
+from skytally.sources.sql import DELIVERED_AIRPORTS, DELIVERED_CARRIERS, DELIVERED_FLIGHTS
 
 _COLUMNS = ", ".join(FLIGHT_COLUMNS)
 _NULL_COUNT = " + ".join(f"({name} IS NULL)::INTEGER" for name in FLIGHT_COLUMNS)
@@ -113,3 +113,36 @@ FLIGHT_TIMESTAMPS = f"""
            arrival + to_minutes(ArrDelay) AS actual_arrival
     FROM {TIMED_FLIGHTS}
 """
+
+UPDATED_FLIGHTS = f"""
+    WITH extended AS MATERIALIZED (
+        SELECT {_COLUMNS} FROM airtraffic
+        UNION ALL
+        SELECT DISTINCT *
+        FROM ({DELIVERED_FLIGHTS}) ANTI JOIN airtraffic USING ({FLIGHT_KEY})
+        WHERE {COMPLETE_KEY})
+    SELECT {_COLUMNS} FROM (WITH airtraffic AS (FROM extended) {MERGE_FLIGHT_REVISIONS})
+"""
+
+UPDATE_AND_REPORT = f"""
+    WITH updated AS MATERIALIZED ({UPDATED_FLIGHTS})
+    SELECT *, (SELECT count(*) FROM updated) AS table_rows
+    FROM (WITH airtraffic AS (FROM updated)
+          {ANSWER_TOTALS}
+          UNION ALL SELECT 'sql_over_views', count(*), sum(flights) FROM ({SQL_OVER_VIEWS}))
+"""
+
+FLIGHT_HISTORY = f"""
+    WITH changes AS (
+        SELECT *, row_number() OVER flight AS place, lead(received_at) OVER flight AS next_at,
+               lead(change_type) OVER flight AS next_type
+        FROM (SELECT DISTINCT * FROM flight_revisions WHERE {COMPLETE_KEY})
+        WINDOW flight AS (PARTITION BY {FLIGHT_KEY} ORDER BY received_at, revision_id))
+    SELECT airtraffic.*, NULL::BIGINT AS revision_id, NULL::TIMESTAMPTZ AS valid_from,
+           received_at AS valid_to, coalesce(change_type = 'delete', false) AS withdrawn
+    FROM airtraffic LEFT JOIN (FROM changes WHERE place = 1) USING ({FLIGHT_KEY})
+    UNION ALL
+    SELECT {_COLUMNS}, revision_id, received_at, next_at, coalesce(next_type = 'delete', false)
+    FROM changes
+    WHERE change_type <> 'delete'
+"""

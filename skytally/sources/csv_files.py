@@ -1,38 +1,40 @@
 """Flight, carrier and airport CSV files.
 
 A bad field never costs its row: it alone becomes null. Missing fields are null, surplus ones
-are ignored, and blank lines are skipped. Files, file streams and archived lines all go through
-Spark's CSV parser with the same options.
+are ignored, and lines of nothing but spaces are skipped. Files, file streams and archived lines
+all go through the same few column expressions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructField, StructType
 
 from skytally import schemas
+from skytally.operators.joins import broadcast_if_small
+from skytally.sources.text_files import read_lines, with_first_marked
 
-# Beside its fields, the parser gives the text of a line that did not fit the layout cleanly.
-MALFORMED = "malformed_line"
-
-# Spark would also take padded digits, NaN and 1d for a double, so these are read as text first.
-_DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
-
-# The parser fails on a line with more fields. A file that has lost its line breaks has many.
-MAX_FIELDS = 100_000
+_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# Spark's own casts would also take padded digits, NaN and 1d.
+_NUMBER_FORMS = {
+    "int": r"\A[+-]?[0-9]+\z",
+    "double": r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
+}
+# Tells a pair of quotes from no text at all. A line cannot hold this character.
+_QUOTED_EMPTY = "\n"
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """One kind of comma-separated file with a header line. Fields are matched by position."""
+    """One kind of comma-separated file with a header line."""
 
     schema: StructType
+    # Where null has a token of its own, a pair of quotes means the empty text.
     null_token: str = ""
-    # Files that are joined from several exports repeat their header between the records. This
-    # is noticed by its first field, which therefore has to be an integer column.
+    # Files that are joined from several exports repeat their header between the records.
     repeats_header: bool = False
 
     @property
@@ -41,61 +43,83 @@ class CsvLayout:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The records of a file, or of all files in and below a folder."""
-        return self.read_with(spark.read.option("recursiveFileLookup", True), path)
-
-    def read_with(
-        self, reader: DataFrameReader | DataStreamReader, path: str, *extra: Column
-    ) -> DataFrame:
-        """The records under ``path``, after ``extra`` columns that describe their file."""
-        fields = reader.options(header=True, **self._options()).csv(path, self._parsed_as())
-        return self._records(fields, *extra)
+        return self.records(read_lines(spark.read, path))
 
-    def parse(self, lines: DataFrame) -> DataFrame:
+    def parse(self, archive: DataFrame) -> DataFrame:
         """The records in archived lines, whose ``line_no`` is 1 for a header."""
-        line = F.col("line")
-        body = lines.where((F.col("line_no") != 1) & ~is_blank(line))
-        return self._records(body.select(as_columns(self.split(line))))
+        return self.records(with_first_marked(archive))
+
+    def records(self, lines: DataFrame, *keep: str) -> DataFrame:
+        """The columns in ``keep`` and, by position, the fields of marked ``lines``."""
+        body = with_fields(lines.where(self._is_record()))
+        return body.selectExpr(*keep, *self.typed_fields())
+
+    def headers(self, lines: DataFrame, file: str) -> DataFrame:
+        """Per ``file``: its ``header``, each column's place in it, and what does not match.
 
-    def split(self, line: Column, **options: str) -> Column:
-        """A struct with the fields of a line and ``MALFORMED``."""
-        declared = rf"(?s)\A((?:(?:{_QUOTED_FIELD})?+[^,]*+,){{{len(self.schema)}}}).*"
-        without_surplus = F.regexp_replace(line, declared, "$1")
-        safe = F.when(F.octet_length(line) < MAX_FIELDS, line).otherwise(without_surplus)
-        return F.from_csv(safe, self._parsed_as(), {**self._options(), **options})
+        ``missing`` are the columns that it does not name, and ``unknown`` its other names. Names
+        are compared without quotes and ASCII case, and the first of several counts.
+        """
+        known = [name.lower() for name in self.schema.names]
+        folded = F.transform("fields", lambda name: F.translate(name, _UPPER, _UPPER.lower()))
+        places = F.transform(F.lit(known), lambda name: F.array_position(folded, name).cast("int"))
+        return with_fields(lines.where("is_first")).select(
+            file,
+            F.col("line").alias("header"),
+            places.alias("places"),
+            F.filter(F.lit(self.schema.names), lambda _, n: places[n] == 0).alias("missing"),
+            F.filter("fields", lambda _, n: ~folded[n].isin(known)).alias("unknown"),
+        )
+
+    def records_by_name(self, lines: DataFrame, file: str, *keep: str) -> DataFrame:
+        """Like :meth:`records`, but each ``file`` is read by the names in its own header.
+
+        A file whose header names none of the columns gives no records.
+        """
+        usable = self.headers(lines, file).where(F.array_max("places") > 0)
+        layouts = broadcast_if_small(usable.select(file, "header", "places").distinct())
+        body = lines.join(layouts, file).where(self._is_record() & F.expr("line <> header"))
+        return with_fields(body).selectExpr(*keep, *self.typed_fields("places[{}] - 1".format))
+
+    def typed_fields(self, index: Callable[[int], str] = str) -> list[str]:
+        """SQL for each column's value, from the array ``fields`` at the ``index`` of its number."""
+        return [
+            f"{self._typed(f'get(fields, {index(number)})', column)} AS {column.name}"
+            for number, column in enumerate(self.schema)
+        ]
+
+    def is_stated(self, field: Column) -> Column:
+        """True for a field that is neither empty nor the token for null."""
+        return ~field.isin("", _QUOTED_EMPTY, self.null_token)
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write a new folder of files, each with a header, that :meth:`read` reads back.
 
         The format cannot tell text that equals the null token from null.
         """
-        writer = rows.select(*self.schema.names).write.options(header=True, **self._options())
-        writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-
-    def _options(self) -> dict[str, str]:
-        return {
-            "nullValue": self.null_token,
-            "escape": '"',
-            "columnNameOfCorruptRecord": MALFORMED,
-            "maxColumns": str(MAX_FIELDS),
-        }
-
-    def _decimals(self) -> list[str]:
-        return [field.name for field in self.schema if field.dataType == DoubleType()]
-
-    def _parsed_as(self) -> str:
-        kinds = {field.name: field.dataType.simpleString() for field in self.schema}
-        kinds |= dict.fromkeys([*self._decimals(), MALFORMED], "string")
-        return ", ".join(f"{name} {kind}" for name, kind in kinds.items())
-
-    def _records(self, fields: DataFrame, *extra: Column) -> DataFrame:
-        if self.repeats_header:
-            # Testing the first field makes Spark parse it even if the query has no use for it.
-            first = F.col(self.schema.names[0])
-            fields = fields.where(first.isNotNull() | ~F.col(MALFORMED).eqNullSafe(self.header))
-        for name in self._decimals():
-            number = F.when(F.col(name).rlike(_DECIMAL_NUMBER), F.col(name).try_cast("double"))
-            fields = fields.withColumn(name, number)
-        return fields.select(*extra, *self.schema.names)
+        rows.select(*self.schema.names).write.csv(
+            path,
+            header=True,
+            nullValue=self.null_token,
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+
+    def _is_record(self) -> Column:
+        line = F.col("line")
+        is_record = ~F.col("is_first") & ~is_blank(line)
+        return is_record & (line != self.header) if self.repeats_header else is_record
+
+    def _typed(self, field: str, column: StructField) -> str:
+        kind = column.dataType.simpleString()
+        if kind in _NUMBER_FORMS:
+            return f"if({field} RLIKE r'{_NUMBER_FORMS[kind]}', try_cast({field} AS {kind}), NULL)"
+        empty = "''" if self.null_token else "NULL"
+        return f"""
+            CASE WHEN {field} = '{_QUOTED_EMPTY}' THEN {empty}
+                 WHEN {field} NOT IN ('', '{self.null_token}') THEN {field} END
+        """
 
 
 # NA means null only in flight files. In the lookups it is a carrier's code, or a name.
@@ -104,16 +128,20 @@ CARRIER_CSV = CsvLayout(schemas.CARRIERS)
 AIRPORT_CSV = CsvLayout(schemas.AIRPORTS)
 
 
-def as_columns(fields: Column) -> Column:
-    """Unpack a parsed line by a generator, so that later filters do not parse it again."""
-    return F.inline(F.array(fields))
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the array of each line's ``fields``, freed of their quotes. Quotes protect commas."""
+    unquoted = f"""
+        CASE WHEN field = '""' THEN '{_QUOTED_EMPTY}'
+             WHEN field LIKE '"%"' THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+             ELSE field END
+    """
+    written = f"regexp_extract_all(line || ',', r'{_FIELD_AND_COMMA}')"
+    careful = f"transform({written}, field -> {unquoted})"
+    fields = F.expr(f"""if(contains(line, '"'), {careful}, split(line, ','))""")
+    # A generator keeps later filters from splitting the line again.
+    return lines.withColumn("fields", F.explode(F.array(fields)))
 
 
 def is_blank(line: Column) -> Column:
     """True for a line that is empty or only spaces."""
     return F.trim(line) == ""
-
-
-def field_count(line: Column) -> Column:
-    """The number of fields in a line. Commas inside a quoted field do not separate."""
-    return F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, ""), F.lit(",")) + 1

@@ -1,7 +1,6 @@
-"""Folder listings and small JSON files, on any file system that Spark can reach."""
+"""Folder listings, renames and small JSON files, on any file system that Spark can reach."""
 
 import json
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -17,17 +16,33 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(self._root, name)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._resolve(name))
+
     def is_file(self, name: str) -> bool:
         return self._files.isFile(self._resolve(name))
 
     def names_in(self, name: str) -> list[str]:
         """The sorted names in a subfolder, without hidden ones; none if it does not exist."""
-        folder = self._resolve(name)
-        if not self._files.exists(folder):
+        if not self.has(name):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(folder))
+        names = (each.getPath().getName() for each in self._files.listStatus(self._resolve(name)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def make(self, name: str) -> None:
+        self._files.mkdirs(self._resolve(name))
+
+    def release_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._root)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder. Nothing may have the new name yet."""
+        target = self._resolve(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._resolve(name), target):
+            raise OSError(f"cannot move {name} to {target.toString()}")
+
     def read_json(self, name: str) -> dict:
         stream = self._files.open(self._resolve(name))
         try:
@@ -36,13 +51,8 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: dict) -> None:
-        """Make a new file that appears whole or not at all."""
-        target = self._resolve(name)
-        draft = self._hadoop_path(target.getParent(), f"_{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        stream = self._files.create(self._resolve(name), False)
         try:
             stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(target.toString())

@@ -1,21 +1,34 @@
 """The working copy of the flights, to which deliveries and revisions are applied."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from skytally.schemas import FLIGHT_COLUMNS, MONTH
-from skytally.sources.stored_table import StoredTable
+from skytally.schemas import MONTH
+from skytally.sources.parquet_table import ParquetTable
+from skytally.sources.staging import Output
 
 
-def open_flight_table(path: str, initial: DataFrame) -> StoredTable:
-    """Open the working table under ``path``, starting it from ``initial`` if there is none.
+def flight_table_path(output_dir: str) -> str:
+    """The table is named as in a data folder, so the output folder can serve as one."""
+    return f"{output_dir}/airtraffic.parquet"
 
-    It is partitioned by month, and has the flight columns plus the ``revision_id`` that wrote
-    each row, if any did. Flights are stored roughly by month already, so they are copied
-    without a shuffle.
+
+def open_flight_table(output_dir: str, initial: DataFrame) -> ParquetTable:
+    """Open the monthly table in ``output_dir``, starting it from ``initial`` if there is none.
+
+    Columns of ``initial`` that an existing table lacks are added to it, filled with null.
     """
-    table = StoredTable(initial.sparkSession, path, MONTH)
-    if not table.exists():
-        unrevised = F.lit(None).cast("long").alias("revision_id")
-        table.replace(initial.select(*FLIGHT_COLUMNS, unrevised))
+    spark, path = initial.sparkSession, flight_table_path(output_dir)
+    output = Output(spark, path)
+    if output.is_empty():
+        table = ParquetTable(spark, path, initial.schema, MONTH)
+        if not output.exists():
+            table.replace(table.clustered(initial))
+        return table
+
+    stored = spark.read.parquet(path).schema
+    further = [field for field in stored if field.name not in initial.columns]
+    table = ParquetTable(spark, path, StructType([*initial.schema, *further]), MONTH)
+    if len(table.schema) > len(stored):
+        table.replace(table.read())
     return table

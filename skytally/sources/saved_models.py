@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.sources.filesystem import Folder
-from skytally.sources.versions import current_version, new_version
+from skytally.sources.staging import Output
 
 
 def save_model(path: str, numbers: dict, table: DataFrame) -> None:
     """Save a model in place of any earlier one under ``path``."""
-    with new_version(table.sparkSession, path) as folder:
+    with Output(table.sparkSession, path).staging() as folder:
         table.write.parquet(f"{folder}/table")
         Folder(table.sparkSession, folder).create_json("numbers.json", numbers)
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[dict, DataFrame]:
     """The numbers and the table that were last saved under ``path``."""
-    folder = current_version(spark, path)
-    return Folder(spark, folder).read_json("numbers.json"), spark.read.parquet(f"{folder}/table")
+    return Folder(spark, path).read_json("numbers.json"), spark.read.parquet(f"{path}/table")

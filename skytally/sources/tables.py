@@ -28,14 +28,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared columns, in their declared order."""
-    schema = TABLES[name]
-    table = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the declared columns of a Parquet file or folder, in their declared order."""
+    table = spark.read.schema(schema).parquet(path)
     # Spark moves partition columns to the end.
     return table if table.columns == schema.names else table.select(*schema.names)
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table of a data folder."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+
+
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flights: one row per report, cancelled flights included."""
     return read_table(spark, data_dir, "airtraffic")

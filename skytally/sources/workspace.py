@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
+from skytally.sources.filesystem import Folder
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -33,6 +37,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Give a :func:`new_folder` to write in this block. It lasts until the application ends."""
+    path = new_folder(spark, label)
+    yield path
+    Folder(spark, path).release_at_exit()
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose for a job's output, or else a new one."""
     return chosen or new_folder(spark, "output")

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.status import is_cancelled
+from skytally.operators.joins import broadcast_if_small
 from skytally.schemas import MONTH
-from skytally.sources.archive import delivery_name, restore_archive
+from skytally.sources.archive import delivery_name, restore_files
 from skytally.sources.csv_files import FLIGHT_CSV
-from skytally.sources.tables import file_stream
-from skytally.sources.versions import Versions, current_version, new_version
+from skytally.sources.staging import Output
+from skytally.sources.tables import file_stream, read_table
+from skytally.sources.text_files import read_lines
 from skytally.sources.workspace import output_folder
 from skytally.streaming.queries import append_to, finish, read_appended
 
@@ -19,8 +21,21 @@ def arriving_flights(spark: SparkSession, folder: str) -> DataFrame:
 
     A file must be whole when it appears, so move it in instead of writing it there.
     """
-    reader = file_stream(spark).option("recursiveFileLookup", True)
-    return FLIGHT_CSV.read_with(reader, folder, delivery_name().alias("file_name"))
+    lines = read_lines(file_stream(spark), folder, delivery_name().alias("file_name"))
+    return FLIGHT_CSV.records(lines, "file_name")
+
+
+def land_new_files(archive: DataFrame, folder: str) -> None:
+    """Restore the archived files whose names ``folder`` does not hold yet, and move them in."""
+    spark = archive.sparkSession
+    landing = Output(spark, folder)
+    if landing.exists():
+        # Without its content column, this source only lists the files.
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+        landed = broadcast_if_small(files.select(delivery_name().alias("file_name")))
+        archive = archive.join(landed, "file_name", "left_anti")
+    with landing.staging(depth=1) as draft:
+        restore_files(archive, draft)
 
 
 def stream_flight_files(flights: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -40,15 +55,10 @@ def totals_by_file(flights: DataFrame) -> DataFrame:
 def run_stream_flight_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Load the archived flight files through the folder watcher.
-
-    The files are restored only once per output folder, so that a second run finds nothing new.
-    """
+    """Pass the archived flight files that are new since the last run to the folder watcher."""
     output_dir = output_folder(spark, output_dir)
     landing, path = f"{output_dir}/landing", f"{output_dir}/delivered_flights"
-    if not Versions(spark, landing).manifest:
-        with new_version(spark, landing) as folder:
-            restore_archive(spark, data_dir, "airtraffic_csv", folder)
-    flights = arriving_flights(spark, current_version(spark, landing))
+    land_new_files(read_table(spark, data_dir, "airtraffic_csv"), landing)
+    flights = arriving_flights(spark, landing)
     finish(stream_flight_files(flights, path, **options))
     return totals_by_file(read_appended(flights, path))

@@ -8,14 +8,16 @@ into it.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from skytally.functions.clocks import departure_minute, is_valid_clock, local_time
 from skytally.functions.dates import has_real_date
 from skytally.functions.rows import sums, total_of
 from skytally.functions.status import has_aircraft, was_flown
-from skytally.operators.lineage import materialize, measuring
+from skytally.operators.joins import broadcast_if_small
+from skytally.operators.lineage import materialize
 from skytally.schemas import DATE_PARTS, MONTH
-from skytally.sources.stored_table import StoredTable, open_table
+from skytally.sources.parquet_table import ParquetTable
 from skytally.sources.tables import stream_table
 from skytally.sources.workspace import output_folder
 from skytally.streaming.queries import apply_changes, finish
@@ -25,6 +27,16 @@ MAX_PAUSE = 360
 
 PERIOD_COLUMNS = ("TailNum", "first_departure", "last_departure", "legs", "miles")
 
+_STORED_COLUMNS = """
+    TailNum string, first_departure timestamp_ntz, last_departure timestamp_ntz,
+    legs long, miles long, Year int, Month int
+"""
+
+
+def open_periods(spark: SparkSession, path: str) -> ParquetTable:
+    """The table of duty periods, each stored under the month in which it ends."""
+    return ParquetTable(spark, path, StructType.fromDDL(_STORED_COLUMNS), MONTH)
+
 
 def _fragments(flights: DataFrame, max_pause: int) -> DataFrame:
     """Reduce flights to one row per aircraft and slot of time too short to hold a long pause.
@@ -64,29 +76,39 @@ def join_periods(periods: DataFrame, max_pause: int) -> DataFrame:
     )
 
 
-def merge_batch(table: StoredTable, flights: DataFrame, batch: int, max_pause: int) -> None:
+def _within_reach(stored: DataFrame, fragments: DataFrame, max_pause: int) -> DataFrame:
+    """The ``stored`` periods that a fragment of the same aircraft may join, matched by day."""
+
+    def by_day(periods: DataFrame, margin: int) -> DataFrame:
+        pause = F.expr(f"INTERVAL {margin} MINUTES")
+        first, last = F.col("first_departure") - pause, F.col("last_departure") + pause
+        return periods.withColumn("day", F.explode(F.sequence(F.to_date(first), F.to_date(last))))
+
+    reached = broadcast_if_small(by_day(fragments, max_pause).select("TailNum", "day").distinct())
+    # A period that is stored under an earlier month ended too soon, so those are not even read.
+    earliest = reached.agg(F.min(F.year("day") * 12 + F.month("day"))).scalar()
+    recent = stored.where(F.col("Year") * 12 + F.col("Month") >= earliest)
+    return by_day(recent, 0).join(reached, ["TailNum", "day"], "left_semi")
+
+
+def _with_month(periods: DataFrame) -> DataFrame:
+    end = F.col("last_departure")
+    return periods.withColumns({"Year": F.year(end), "Month": F.month(end)})
+
+
+def merge_batch(table: ParquetTable, flights: DataFrame, batch: int, max_pause: int) -> None:
     """Merge one batch of flights into the stored periods, unless the table has it already.
 
-    Periods are stored under the month in which they end. Only the months that hold a period
-    within reach of the batch are rewritten.
+    Only the months of its own flights and of the periods that they may join are rewritten.
     """
-    if table.last_batch == batch:
+    label = f"batch-{batch}"
+    if table.output.has_had(label):
         return
-    fragments, earliest, latest = measuring(
-        materialize, _fragments(flights, max_pause), F.min("first"), F.max("last")
-    )
-    periods, reopened = fragments.select(*PERIOD_COLUMNS), set()
-    if table.exists() and earliest is not None:
-        within_reach = table.read().where(
-            (F.col("last_departure") >= local_time(F.lit(earliest - max_pause)))
-            & (F.col("first_departure") <= local_time(F.lit(latest + max_pause)))
-        )
-        reopened = table.partitions_of(within_reach)
-        periods = table.read(reopened).select(*PERIOD_COLUMNS).unionByName(periods)
-    merged = join_periods(periods, max_pause).withColumns(
-        {"Year": F.year("last_departure"), "Month": F.month("last_departure")}
-    )
-    table.replace_partitions(reopened, table.clustered(merged), batch)
+    fragments = materialize(_with_month(_fragments(flights, max_pause)))
+    joined = _within_reach(table.read(), fragments, max_pause)
+    months = materialize(joined.select(*MONTH).union(fragments.select(*MONTH)).distinct())
+    periods = table.read_beside(months).unionByName(fragments.select(*table.schema.names))
+    table.replace_beside(months, _with_month(join_periods(periods, max_pause)), label)
 
 
 def stream_aircraft_duty_periods(
@@ -96,7 +118,7 @@ def stream_aircraft_duty_periods(
     spark = flights.sparkSession
 
     def merge(rows: DataFrame, batch: int) -> None:
-        merge_batch(StoredTable(spark, path, MONTH), rows, batch, max_pause)
+        merge_batch(open_periods(spark, path), rows, batch, max_pause)
 
     needed = flights.select(*DATE_PARTS, "CRSDepTime", "TailNum", "Distance", "Cancelled")
     return apply_changes(needed, path, every, merge)
@@ -109,4 +131,4 @@ def run_stream_aircraft_duty_periods(
     path = f"{output_folder(spark, output_dir)}/duty_periods"
     flights = stream_table(spark, data_dir, "airtraffic")
     finish(stream_aircraft_duty_periods(flights, path, **options))
-    return open_table(spark, path).select(*PERIOD_COLUMNS)
+    return open_periods(spark, path).read().select(*PERIOD_COLUMNS)

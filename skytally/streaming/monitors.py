@@ -9,10 +9,10 @@ from skytally.functions.status import present
 from skytally.operators.lineage import materialize
 from skytally.plans.questions.moving_average import daily_totals
 from skytally.plans.questions.traffic import departure_counts
-from skytally.plans.upkeep.delay_series import restate_days
+from skytally.plans.upkeep.delay_series import open_series, restate_days
 from skytally.plans.upkeep.lookups import airport_names
 from skytally.schemas import FLIGHT_KEY, SECURITY_CODE
-from skytally.sources.stored_table import StoredTable, open_table
+from skytally.sources.parquet_table import ParquetTable
 from skytally.sources.tables import read_airports, stream_table
 from skytally.sources.workspace import output_folder
 from skytally.streaming.queries import (
@@ -52,7 +52,7 @@ def stream_cancellation_rate(
     def upsert(changed: DataFrame, _batch: int) -> None:
         named = changed.join(names, "Origin", "left")
         rates = named.select("Origin", "airport", "city", "flights", "cancelled", percentage)
-        StoredTable(spark, path).upsert(rates, ["Origin"])
+        ParquetTable(spark, path, rates.schema).upsert(rates, ["Origin"])
 
     return apply_changes(departure_counts(flights.where(present("Origin"))), path, every, upsert)
 
@@ -69,7 +69,7 @@ def stream_moving_average(
 
     def restate(changed: DataFrame, _batch: int) -> None:
         totals = materialize(changed)
-        restate_days(StoredTable(spark, path), dates=totals, totals=totals)
+        restate_days(open_series(spark, path), dates=totals, totals=totals)
 
     return apply_changes(daily_totals(flights), path, every, restate)
 
@@ -91,7 +91,7 @@ def run_stream_cancellation_rate(
     path = f"{output_folder(spark, output_dir)}/cancellation_rates"
     flights = stream_table(spark, data_dir, "airtraffic")
     finish(stream_cancellation_rate(flights, read_airports(spark, data_dir), path, **options))
-    return open_table(spark, path)
+    return spark.read.parquet(path)
 
 
 def run_stream_moving_average(
@@ -100,6 +100,6 @@ def run_stream_moving_average(
     """Catch up on new flights, and show the smoothed daily delay so far."""
     path = f"{output_folder(spark, output_dir)}/live_moving_average"
     finish(stream_moving_average(stream_table(spark, data_dir, "airtraffic"), path, **options))
-    return open_table(spark, path).select(
+    return spark.read.parquet(path).select(
         iso_text("date").alias("date"), "flights", "observations", "moving_average"
     )

@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skytally.sources.stored_table import StoredTable
+from skytally.sources.parquet_table import ParquetTable
 
 _STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -86,7 +86,7 @@ def upsert_into(
     spark = rows.sparkSession
 
     def upsert(changed: DataFrame, _batch: int) -> None:
-        StoredTable(spark, path, partition_by).upsert(changed, keys)
+        ParquetTable(spark, path, changed.schema, partition_by).upsert(changed, keys)
 
     return apply_changes(rows, path, every, upsert)
 

@@ -10,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.functions.dates import flight_date, utc_date
 from skytally.functions.status import has_complete_key, is_withdrawal
 from skytally.plans.upkeep.revisions import last_revision
-from skytally.schemas import FLIGHT_KEY, MONTH
-from skytally.sources.stored_table import open_table
-from skytally.sources.tables import stream_table
+from skytally.schemas import DATE_PARTS, FLIGHT_KEY
+from skytally.sources.tables import read_parquet, stream_table
 from skytally.sources.workspace import output_folder
 from skytally.streaming.queries import append_to, finish, state_on_disk, upsert_into
 
@@ -24,27 +23,30 @@ def _once_each(revisions: DataFrame) -> DataFrame:
     return revisions.dropDuplicates(["revision_id"])
 
 
-def stream_flight_state(
-    revisions: DataFrame, path: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep a table with the last revision of each flight and its number of ``revisions``.
+def flight_states(revisions: DataFrame) -> DataFrame:
+    """The last revision of each flight, and its number of ``revisions``.
 
     A withdrawn flight keeps its row, so an older revision that arrives later cannot revive it.
-    The table is partitioned by month, and a batch rewrites only the months it changes.
     """
     figures = ("DepDelay", "ArrDelay", "Cancelled")
     identified = revisions.where(has_complete_key()).select(
         *FLIGHT_KEY, "received_at", "revision_id", is_withdrawal().alias("withdrawn"), *figures
     )
-    states = (
+    return (
         _once_each(identified)
         .groupBy(*FLIGHT_KEY)
         .agg(last_revision("withdrawn", *figures).alias("last"), F.count("*").alias("revisions"))
         .select(*FLIGHT_KEY, "last.*", "revisions")
         .drop("received_at")
     )
+
+
+def stream_flight_state(
+    revisions: DataFrame, path: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep a table of the :func:`flight_states` by date. A batch rewrites only its own days."""
     with state_on_disk(revisions.sparkSession):
-        return upsert_into(states, path, every, FLIGHT_KEY, partition_by=MONTH)
+        return upsert_into(flight_states(revisions), path, every, FLIGHT_KEY, DATE_PARTS)
 
 
 def stream_late_revisions(
@@ -89,8 +91,9 @@ def run_stream_flight_state(
 ) -> DataFrame:
     """Catch up on the revision feed, and show where each revised flight stands."""
     path = f"{output_folder(spark, output_dir)}/flight_state"
-    finish(stream_flight_state(stream_table(spark, data_dir, "flight_revisions"), path, **options))
-    return open_table(spark, path)
+    revisions = stream_table(spark, data_dir, "flight_revisions")
+    finish(stream_flight_state(revisions, path, **options))
+    return read_parquet(spark, path, flight_states(revisions).schema)
 
 
 def run_stream_late_revisions(
@@ -101,4 +104,4 @@ def run_stream_late_revisions(
     counts, diverted = f"{output_dir}/revision_counts", f"{output_dir}/late_revisions"
     revisions = stream_table(spark, data_dir, "flight_revisions")
     finish(*stream_late_revisions(revisions, counts, diverted, **options))
-    return open_table(spark, counts)
+    return spark.read.parquet(counts)

@@ -16,9 +16,11 @@ SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
     "DATE": "date",
+    "DECIMAL(38,0)": "decimal(38,0)",
     "DOUBLE": "double",
     "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
     "VARCHAR": "string",
 }
 
@@ -51,6 +53,13 @@ def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 
 
+def plain_table(spark, path, columns):
+    """A folder as any reader sees it, which must have just these columns."""
+    table = spark.read.parquet(path)
+    assert sorted(table.columns) == sorted(columns)
+    return table.select(*columns)
+
+
 def _arrow_rows(table):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -45,6 +45,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sf0.001, sf0.01 and sf0.1 data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -1,5 +1,7 @@
 """The command line, run inside the tests' session."""
 
+from datetime import datetime
+
 import pytest
 
 from skytally.catalog import jobs
@@ -71,3 +73,22 @@ def test_report_takes_three_inputs(run, delivery, tmp_path):
     lookup.write_text("code,name\nAA,Alpha\n")
     inputs = ["--flights", delivery, "--carriers", lookup, "--airports", lookup]
     assert "|flights_per_aircraft|2|3.0|" in run("report", *inputs, "--output", tmp_path / "report")
+
+
+def test_questions_read_the_table_that_was_converted_and_then_merged(run, delivery, tmp_path):
+    (delivery / "reordered.csv").write_text("Cancelled,Origin,Month,Year\n0,LAS,2,2009\n")
+    revision = {"revision_id": 1, "received_at": datetime(2009, 3, 1), "change_type": "upsert"}
+    revision |= FLIGHTS[0] | {"UniqueCarrier": "A", "FlightNum": 1, "Origin": "LAS", "Cancelled": 1}
+    airport = {"iata": "LAS", "airport": "Desert", "city": "Vegas"}
+    data = data_folder(tmp_path / "data", flight_revisions=[revision], airports=[airport])
+    output = tmp_path / "output"
+
+    assert "reordered.csv" in run("headers", "--flights", delivery)
+    run("convert", "--flights", delivery, "--output", output, "--by-header")
+    run("run", "merge_flight_revisions", "--data", data, "--output", output)
+
+    inputs = ["--flights", output / "airtraffic.parquet"]
+    inputs += ["--carriers", f"{data}/carriers.parquet", "--airports", f"{data}/airports.parquet"]
+    assert "|Desert|Vegas|0.5|" in run("ask", "cancellation_rate", *inputs)
+    assert "|5|" in run("ask", "SELECT count(*) FROM airtraffic", *inputs)
+    assert "|N77|3|" in run("run", "flights_per_aircraft", "--data", output)

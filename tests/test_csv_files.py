@@ -5,11 +5,19 @@ from pathlib import Path
 import pytest
 
 from skytally import schemas
-from skytally.plans.ingest.validation import judge_lines
+from skytally.plans.ingest.validation import NO_RECORD, judge_lines
 from skytally.sources.archive import archive_files, delivery_name, restore_files
-from skytally.sources.csv_files import CARRIER_CSV, FLIGHT_CSV, MAX_FIELDS
+from skytally.sources.csv_files import CARRIER_CSV, FLIGHT_CSV
 from skytally.sources.tables import read_flights
-from skytally.sources.views import load_airports_csv, load_carriers_csv, load_flights_csv
+from skytally.sources.text_files import read_lines
+from skytally.sources.views import (
+    load_airports_csv,
+    load_carriers_csv,
+    load_flights_csv,
+    odd_headers,
+)
+from skytally.streaming.deliveries import arriving_flights, stream_flight_files
+from skytally.streaming.queries import finish, read_appended
 from tests.building import as_csv_holds, csv_line, frame, numbered
 from tests.comparing import assert_rows, rows_of
 
@@ -59,10 +67,57 @@ def test_a_file_without_line_breaks_stops_neither_loading_nor_checking(spark, tm
     path = write(tmp_path / "f.csv", FLIGHT_CSV.header, ",".join([record] * 2000))
     assert_rows(FLIGHT_CSV.read(spark, path).select("Year", "TailNum"), [(2009, "a, b")])
 
-    text = [FLIGHT_CSV.header, record + "," * (MAX_FIELDS + 1)]
+    text = [FLIGHT_CSV.header, record + "," * 100_001]
     lines = frame(spark, schemas.FILE_LINES, numbered(text, file_name="f.csv"))
     assert_rows(FLIGHT_CSV.parse(lines).select("Year", "TailNum"), [(2009, "a, b")])
-    assert_rows(judge_lines(lines).select("line_no", "reason"), [(2, "field_count")])
+    reasons = judge_lines(lines).select("line_no", "reason")
+    assert_rows(reasons, [(1, NO_RECORD), (2, "field_count")])
+
+
+def test_rare_lines_give_the_same_rows_in_files_streams_and_archives(spark, tmp_path):
+    text = ["", "2009,1,5", "\t", "  "]
+    text += ["2009,2,١٢" + ",x" * 100_030, '2009,3,"7"' + ',"x"' * 100_030]
+    expected = [(2009, 1, 5), (None, None, None), (2009, 2, None), (2009, 3, 7)]
+    (tmp_path / "in").mkdir()
+    write(tmp_path / "in" / "f.csv", *text)
+    archive = frame(spark, schemas.FILE_LINES, numbered(text, file_name="f.csv"))
+    stream = arriving_flights(spark, f"{tmp_path}/in")
+    finish(stream_flight_files(stream, f"{tmp_path}/out"))
+
+    streamed = read_appended(stream, f"{tmp_path}/out")
+    for flights in (load_flights_csv(spark, f"{tmp_path}/in"), FLIGHT_CSV.parse(archive), streamed):
+        assert_rows(flights.select(*schemas.DATE_PARTS), expected)
+
+
+def test_only_the_first_line_of_a_file_is_skipped_however_it_is_split(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "400")
+    configure("spark.sql.files.openCostInBytes", "1")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    sizes = {"a": 300, "b": 1, "c": 7, "d": 2, "e": 0}
+    for name, size in sizes.items():
+        write(tmp_path / name, *(f"{name},{number}" for number in range(size)))
+    expected = [(name, str(number)) for name, size in sizes.items() for number in range(1, size)]
+    assert_rows(load_carriers_csv(spark, str(tmp_path)), expected)
+
+
+def test_each_file_is_read_by_the_names_in_its_own_header(spark, tmp_path):
+    header = 'dest,Remark,"YEAR",Origin ,Dest'
+    write(tmp_path / "a.csv", header, 'JFK,"x, y",2009,LAS,ORD', header, FLIGHT_CSV.header, "NA")
+    write(tmp_path / "b.csv", FLIGHT_CSV.header, csv_line({"Year": 2010, "Origin": "LAS"}))
+    write(tmp_path / "c.csv", "no;known;name", "2011")
+    flights = load_flights_csv(spark, str(tmp_path), by_header=True)
+    assert_rows(
+        flights.select("file_name", "Year", "Origin", "Dest"),
+        [("a.csv", 2009, None, "JFK"), ("a.csv", None, None, None), ("b.csv", 2010, "LAS", None)],
+    )
+    assert spark.table("airtraffic").schema == schemas.FLIGHTS
+    assert_rows(
+        odd_headers(spark, str(tmp_path)).selectExpr("file_name", "size(missing)", "unknown"),
+        [("a.csv", 27, ["Remark", "Origin "]), ("c.csv", 29, ["no;known;name"])],
+    )
+    carriers = write(tmp_path / "carriers.csv", "description,code", "Alpha,NA")
+    found = load_carriers_csv(spark, carriers, by_header=True)
+    assert_rows(found, [("carriers.csv", "NA", "Alpha")])
 
 
 def test_lookups_keep_na_and_number_like_codes_and_replace_their_view(spark, tmp_path):
@@ -101,11 +156,10 @@ def test_a_long_file_is_restored_in_parts_that_each_have_a_header(spark, tmp_pat
     text = ["CODE,NAME", *(f"C{number},Carrier" for number in range(24))]
     lines = [line for name in names for line in numbered(text, file_name=name)]
     path = str(tmp_path / "restored")
-    restore_files(frame(spark, schemas.FILE_LINES, lines[::-1]), CARRIER_CSV.header, path, 10)
+    restore_files(frame(spark, schemas.FILE_LINES, lines[::-1]), path, 10)
 
     assert len(list(Path(path).glob("*/*/*.txt"))) == 3 * len(names)
-    reader = spark.read.option("recursiveFileLookup", True)
     assert_rows(
-        CARRIER_CSV.read_with(reader, path, delivery_name()),
+        CARRIER_CSV.records(read_lines(spark.read, path, delivery_name().alias("name")), "name"),
         [(name, f"C{number}", "Carrier") for name in names for number in range(24)],
     )

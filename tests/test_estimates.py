@@ -8,9 +8,7 @@ import pytest
 from skytally.operators.sampling import sample_per_group
 from skytally.plans.estimates import extract, sketches
 from skytally.sources.csv_files import FLIGHT_CSV
-from skytally.sources.stored_table import open_table
 from skytally.sources.tables import read_flights
-from skytally.sources.versions import current_version
 from tests.building import as_csv_holds
 from tests.comparing import assert_rows, rows_of
 
@@ -60,7 +58,7 @@ def test_aircraft_estimates_come_from_the_saved_sketches(spark, data_dir, tmp_pa
     for *period, flights, aircraft in estimates:
         assert flights == len(tails[tuple(period)])
         assert aircraft == pytest.approx(len(set(tails[tuple(period)])), rel=0.03)
-    saved = open_table(spark, f"{tmp_path}/aircraft_sketches")
+    saved = spark.read.parquet(f"{tmp_path}/aircraft_sketches")
     assert_rows(sketches.approx_distinct_aircraft(saved), estimates)
 
 
@@ -90,7 +88,7 @@ def test_extract_is_exact_per_carrier_fair_and_saved_in_both_formats(spark, data
         for value, count in counts(flights, column).items():
             assert abs(drawn[value] / len(sample) - count / len(flights)) < 3 / len(sample) ** 0.5
 
-    as_csv = f"{current_version(spark, f'{tmp_path}/extract')}/airtraffic.csv"
+    as_csv = f"{tmp_path}/extract/airtraffic.csv"
     assert_rows(FLIGHT_CSV.read(spark, as_csv), as_csv_holds(sample))
 
 

@@ -10,10 +10,12 @@ import pytest
 
 from skytally.operators.graphs.communities import communities
 from skytally.operators.graphs.components import connected_components
+from skytally.operators.graphs.offsets import trusted_offsets
 from skytally.operators.graphs.pagerank import pagerank
 from skytally.operators.graphs.paths import fewest_hops
 from skytally.plans.network.journeys import earliest_arrival
 from skytally.plans.network.structure import airport_communities, flown_links
+from skytally.plans.network.time_zones import airport_clock_offsets
 from skytally.sources.tables import read_flights
 from tests.building import flights_of, records
 from tests.comparing import assert_rows, rows_of
@@ -31,15 +33,14 @@ def solved_pagerank(links, damping):
     return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 1 - damping) / len(nodes))))
 
 
-# A weak damping keeps the number of passes between blocks low.
-@pytest.mark.parametrize(("damping", "links_per_block"), [(0.85, 1000), (0.2, 5)])
-def test_pagerank_reaches_the_fixed_point(spark, damping, links_per_block):
+@pytest.mark.parametrize("damping", [0.85, 0.2, 0])
+def test_pagerank_reaches_the_fixed_point(spark, damping):
     island = [("x", "y", 1), ("y", "x", 9)]
     dead_end_and_spring = [("hub", "end", 2), ("spring", "hub", 1)]
     spokes = [link for n in range(4) for link in [("hub", f"s{n}", n + 1), (f"s{n}", "hub", 3)]]
     links = island + dead_end_and_spring + spokes
 
-    found = pagerank(spark.createDataFrame(links, WEIGHTED), damping, 1e-10, links_per_block)
+    found = pagerank(spark.createDataFrame(links, WEIGHTED), damping)
     assert_rows(found.drop("weight"), solved_pagerank(links, damping).items())
 
 
@@ -103,13 +104,15 @@ def test_earliest_arrival_counts_the_legs_of_the_best_journey(spark):
     )
 
 
-@pytest.mark.parametrize("links_per_block", [1000, 70])
-def test_communities_recover_planted_groups(spark, links_per_block):
+@pytest.mark.parametrize("partitions", ["1", "5"])
+def test_communities_recover_planted_groups(spark, configure, partitions):
+    configure("spark.sql.shuffle.partitions", partitions)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     groups = [[f"{letter}{number}" for number in range(6)] for letter in "abcd"]
     inside = [(*pair, 10) for group in groups for pair in combinations(group, 2)]
     bridges = [(left[0], right[1], 1) for left, right in pairwise(groups)]
     assert_rows(
-        communities(spark.createDataFrame(inside + bridges, WEIGHTED), links_per_block),
+        communities(spark.createDataFrame(inside + bridges, WEIGHTED)),
         [(node, group[0], 6) for group in groups for node in group],
     )
 
@@ -141,3 +144,36 @@ def test_no_two_communities_of_the_sample_would_gain_by_merging(spark, sample_di
 
     assert sum(surplus(name, name) for name in volume) > 0.25
     assert all(surplus(a, b) <= 0 for a, b in combinations(volume, 2))
+
+
+def test_offsets_are_those_of_taking_the_claims_one_by_one(spark):
+    draw = random.Random(6)
+    claims = [(rank, *draw.sample(range(60), 2), draw.randint(-99, 99)) for rank in range(75)]
+    piece = {node: {node: 0} for claim in claims for node in claim[1:3]}
+    for _, source, target, shift in claims:
+        if target not in piece[source]:
+            lift = piece[source][source] + shift - piece[target][target]
+            merged = piece[source] | {node: value + lift for node, value in piece[target].items()}
+            piece |= dict.fromkeys(merged, merged)
+
+    table = spark.createDataFrame(claims, ["rank", "source", "target", "shift"])
+    found = rows_of(trusted_offsets(table))
+    assert sorted(node for node, _, _ in found) == sorted(piece)
+    assert len({leader for _, leader, _ in found}) == len(set(map(min, piece.values())))
+    assert all(offset == piece[node][node] - piece[node][leader] for node, leader, offset in found)
+
+
+def test_clock_offsets_follow_the_majority_across_midnight(spark):
+    rows = records(
+        "Origin Dest CRSDepTime CRSArrTime CRSElapsedTime",
+        *[("LAS", "JFK", 2300, 700, 300)] * 3,
+        ("JFK", "LAS", 800, 1100, 300),
+        ("LAS", "DEN", 800, 1100, 120),
+        ("DEN", "LAS", 800, 1100, 0),
+        ("X", "Y", 800, 900, 60),
+    )
+    assert_rows(
+        airport_clock_offsets(flights_of(spark, rows)),
+        [("JFK", 0, 4, 1), ("LAS", -180, 5, 1), ("DEN", -120, 1, 0)]
+        + [("X", None, 1, None), ("Y", None, 1, None)],
+    )

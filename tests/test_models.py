@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.functions.dates import flight_date
-from skytally.plans.models import duration, forecast, linear, peers, risk
+from skytally.plans.models import duration, effects, forecast, linear, peers, risk
+from skytally.plans.models.convergence import ConvergenceWarning
 from skytally.plans.models.holdout import CUTOFF, split_at
 from skytally.schemas import DATE_PARTS, FLIGHT_KEY
-from skytally.sources.stored_table import open_table
 from skytally.sources.tables import read_flights
 from tests.building import flights_of, records
 from tests.comparing import assert_rows, rows_of
@@ -26,7 +26,7 @@ def as_pandas(frame):
 
 
 def quality(spark, folder):
-    return {row.predictor: row for row in open_table(spark, f"{folder}/quality").collect()}
+    return {row.predictor: row for row in spark.read.parquet(f"{folder}/quality").collect()}
 
 
 def area_under_curve(outcome, probability):
@@ -79,15 +79,37 @@ def test_risk_model_finds_planted_effects_and_scores_the_unknown(spark):
     assert found == pytest.approx({**chances, ("new", 95): 0.5}, abs=0.03)
 
 
-def test_a_shutdown_day_raises_the_risk_of_all_seasons_alike(spark):
+@pytest.mark.parametrize(
+    ("by_day", "expected"), [(False, (56 + 500) / (56 * 20 + 500)), (True, (56 * 0.05 + 1) / 57)]
+)
+def test_a_shutdown_day_raises_the_risk_of_all_seasons_alike(spark, by_day, expected):
     days = [(month, day) for month in (1, 4) for day in range(1, 29)]
     ordinary = [(*day, int(flight == 0)) for day in days for flight in range(20)]
     rows = records("Month DayofMonth Cancelled", *ordinary, *[(4, 30, 1)] * 500, Year=2008)
-    model = risk.RiskModel.train(flights_of(spark, rows), "Cancelled")
+    model = risk.RiskModel.train(flights_of(spark, rows), "Cancelled", by_day)
 
     plans = flights_of(spark, records("Month", (1,), (4,), Year=2009, DayofMonth=5))
-    expected = pytest.approx(1 / 57 + 56 / 57 * 0.05, abs=0.002)
-    assert [row.probability for row in model.score(plans).collect()] == [expected] * 2
+    found = [row.probability for row in model.score(plans).collect()]
+    assert found == pytest.approx([expected] * 2, abs=0.005)
+
+
+def test_copies_of_one_cancellation_count_towards_the_mean_risk(spark, sample_dir, tmp_path):
+    flights = read_flights(spark, sample_dir)
+    one = flights.where("Cancelled = 1 AND Year = 2007 AND Month = 3 AND DayofMonth < 29").first()
+    flights = flights.union(flights_of(spark, [one.asDict()] * 2000))
+    past, _ = split_at(flights.where("Cancelled IN (0, 1)"), CUTOFF)
+    size, share = past.agg(F.count("*"), F.avg("Cancelled")).first()
+
+    (mean,) = risk.predict_cancellation(flights, str(tmp_path)).agg(F.avg("probability")).first()
+    assert size >= 20_000 and mean == pytest.approx(share, rel=0.1)
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, sample_dir):
+    flights = read_flights(spark, sample_dir).where("Cancelled IN (0, 1)")
+    with pytest.warns(ConvergenceWarning, match="logistic"):
+        risk.RiskModel.train(flights, "Cancelled", max_iterations=2)
+    with pytest.warns(ConvergenceWarning, match="k-means"):
+        peers.cluster_airports(flights, max_iterations=1)
 
 
 def test_outcomes_after_the_cutoff_do_not_reach_the_risk_model(spark, tmp_path):
@@ -240,3 +262,26 @@ def test_correlation_survives_huge_values_with_little_spread(spark):
             ("ArrDelay", "TaxiIn", 5, None),
         ],
     )
+
+
+def test_adjusted_effects_are_those_of_the_direct_ridge_solution(spark):
+    draw = random.Random(8)
+    rows = [
+        (*map(draw.choice, ("AAABC", "XY", "XYZ")), draw.randint(1, 9), draw.randint(-9, 200))
+        for _ in range(400)
+    ]
+    unusable = [("A", "X", "Y", 32, 900), (None, "X", "Y", 1, 900), ("D", "X", "Y", 1, None)]
+    columns = "UniqueCarrier Origin Dest DayofMonth ArrDelay"
+    table = records(columns, *rows, *unusable, Year=2008, Month=1)
+    found = effects.adjusted_delay_effects(flights_of(spark, table), tolerance=1e-3).collect()
+
+    def belongs(row, level):
+        same_day = level.date == date(2008, 1, row[3])
+        return level.UniqueCarrier == row[0] or (level.Origin, level.Dest) == row[1:3] or same_day
+
+    design = np.array([[belongs(row, level) for level in found] for row in rows], float)
+    delays = np.array([row[-1] for row in rows])
+    system = design.T @ design + 10 * np.eye(3 + 6 + 9)
+    exact = np.linalg.solve(system, design.T @ (delays - delays.mean()))
+    assert [level.effect for level in found] == pytest.approx(exact, abs=1e-3)
+    assert [level.flights for level in found] == design.sum(axis=0).tolist()

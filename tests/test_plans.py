@@ -5,7 +5,7 @@ import re
 import pytest
 
 from skytally.catalog import jobs
-from skytally.sources.stored_table import save_table
+from skytally.sources.parquet_table import save_table
 from skytally.sources.tables import read_flights
 from tests.comparing import plan_of
 

@@ -6,12 +6,11 @@ import pytest
 
 from skytally import schemas
 from skytally.plans.questions import moving_average, statistics, taxiing, traffic
-from skytally.plans.questions.ad_hoc import run_sql_over_views
+from skytally.plans.questions.ad_hoc import ask, run_sql_over_views
 from skytally.plans.questions.report import air_traffic_report, read_answer, standard_answers
 from skytally.sources.csv_files import FLIGHT_CSV
-from skytally.sources.versions import current_version
 from tests.building import csv_line, data_folder, flights_of, frame, records
-from tests.comparing import assert_rows, assert_rows_in_order, rows_in_files
+from tests.comparing import assert_rows, assert_rows_in_order, rows_in_files, rows_of
 
 # Ten flights of one carrier on one day, none of them cancelled.
 ONE_DAY = records(
@@ -205,10 +204,12 @@ def test_report_saves_every_answer_in_order_and_a_rerun_replaces_them(spark, tmp
 
         assert len(summary) == 11
         for question, row_count, _ in summary:
-            saved = rows_in_files(f"{current_version(spark, output)}/{question}")
+            saved = rows_in_files(f"{output}/answers/{question}")
             assert_answer(question, saved, expected)
             assert row_count == len(saved)
-    assert read_answer(spark, output, "route_carriers").columns == ["Description", "Num"]
+    for question, *_ in summary:
+        assert_answer(question, rows_of(read_answer(spark, output, question)), expected)
+        assert_answer(question, rows_of(ask(spark, question, flights, *lookups)), expected)
     assert spark.table("airtraffic").count() == len(EDGES)
 
 

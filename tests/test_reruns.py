@@ -6,43 +6,23 @@ from datetime import UTC, datetime
 import pytest
 
 from skytally import schemas
+from skytally.catalog import jobs
 from skytally.plans.ingest import appending, loading, validation
 from skytally.plans.quality import rules
 from skytally.plans.questions.moving_average import moving_average_delay
 from skytally.plans.upkeep import delay_series, duplicates, lookups, revisions
-from skytally.plans.upkeep.sql import MERGE_FLIGHT_REVISIONS
+from skytally.plans.upkeep.sql import MERGE_FLIGHT_REVISIONS, UPDATED_FLIGHTS
 from skytally.sources.csv_files import AIRPORT_CSV, FLIGHT_CSV
 from skytally.sources.flight_table import open_flight_table
-from skytally.sources.stored_table import StoredTable, open_table
+from skytally.sources.parquet_table import ParquetTable
 from skytally.sources.tables import read_flights, read_revisions, read_table
-from skytally.sources.versions import Versions
 from tests.building import csv_line, flights_of, frame, numbered, records
-from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, plain_table, rows_of, statement_of
+from tests.stopping import Stopped, stop_at_rename
 
 SERVICE = {"Year": 2008, "UniqueCarrier": "AA", "Origin": "LAS"}
 
 
-class Stopped(Exception):
-    pass
-
-
-@pytest.fixture
-def stop_at(monkeypatch):
-    """A function that makes the n-th save from now fail, after its files have been written."""
-
-    def arm(number):
-        publish, calls = Versions.publish, iter(range(1, 1000))
-
-        def publish_or_stop(self, manifest):
-            if next(calls) == number:
-                raise Stopped
-            publish(self, manifest)
-
-        monkeypatch.setattr(Versions, "publish", publish_or_stop)
-
-    return arm
-
-
 def flights(spark, *rows):
     return flights_of(spark, records("Month DayofMonth FlightNum DepDelay", *rows, **SERVICE))
 
@@ -51,22 +31,67 @@ def brief(table):
     return table.select("Month", "DayofMonth", "FlightNum", "DepDelay")
 
 
-def test_conversion_leaves_the_same_table_after_a_stop_and_a_rerun(spark, stop_at, tmp_path):
+def test_conversion_leaves_the_same_table_after_a_stop_and_a_rerun(spark, tmp_path):
     rows = records("Year Month TailNum", (2009, 1, ""), (2009, 1, None), (None, 13, "N1"))
-    source, path = tmp_path / "flights.csv", str(tmp_path / "table")
+    source, path = tmp_path / "flights.csv", str(tmp_path / "output")
     source.write_text("\n".join([FLIGHT_CSV.header, *map(csv_line, rows)]))
 
-    stop_at(1)
-    with pytest.raises(Stopped):
+    with stop_at_rename(1), pytest.raises(Stopped):
         loading.flights_csv_to_parquet(spark, str(source), path)
     for _ in range(2):
         loading.flights_csv_to_parquet(spark, str(source), path)
-        stored = open_table(spark, path)
+        stored = plain_table(spark, f"{path}/airtraffic.parquet", schemas.FLIGHT_COLUMNS)
         assert stored.schema == schemas.FLIGHTS
         assert_rows(stored, rows_of(flights_of(spark, rows)))
     assert any("/Year=2009/Month=1/" in file for file in stored.inputFiles())
 
 
+def test_a_conversion_that_loses_rows_does_not_replace_the_table(spark, monkeypatch, tmp_path):
+    source, output = tmp_path / "flights.csv", str(tmp_path)
+    source.write_text("\n".join([FLIGHT_CSV.header, "2009,1", "2009,2"]))
+    loading.flights_csv_to_parquet(spark, str(source), output)
+
+    source.write_text("\n".join([FLIGHT_CSV.header, "2010,1"]))
+    monkeypatch.setattr(ParquetTable, "_read", lambda self, path: spark.range(0))
+    with pytest.raises(loading.ControlTotalError):
+        loading.flights_csv_to_parquet(spark, str(source), output)
+    assert_rows(read_flights(spark, output).select("Year", "Month"), [(2009, 1), (2009, 2)])
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "contents"),
+    [
+        ("flights_with_names", "flights_with_names", None),
+        ("airport_daily_operations", "airport_daily_operations", None),
+        ("update_and_report", "airtraffic.parquet", UPDATED_FLIGHTS),
+    ],
+    ids=["names", "daily", "update"],
+)
+def test_reruns_leave_a_plain_table(spark, odd_dir, tmp_path, name, table, contents):
+    job = jobs()[name]
+    with stop_at_rename(2), pytest.raises(Stopped):
+        job(spark, odd_dir, str(tmp_path))
+    for _ in range(2):
+        result = job(spark, odd_dir, str(tmp_path))
+        columns = schemas.FLIGHT_COLUMNS if contents else result.columns
+        stored = plain_table(spark, f"{tmp_path}/{table}", columns)
+        assert_matches_sql(stored, contents or statement_of(name, job), odd_dir)
+
+
+def test_a_withdrawn_flight_is_not_delivered_back_in(spark, tmp_path):
+    output, delivered = str(tmp_path), flights(spark, (2, 1, 7, 5))
+    table = open_flight_table(output, flights(spark, (1, 1, 7, 0)))
+    withdrawal = records(
+        "revision_id received_at change_type Month DayofMonth FlightNum",
+        (1, datetime(2008, 3, 1, tzinfo=UTC), "delete", 2, 1, 7),
+        **SERVICE,
+    )
+    for _ in range(2):
+        appending.append_new_flights(table, delivered, output)
+        revisions.merge_flight_revisions(table, frame(spark, schemas.REVISIONS, withdrawal), output)
+        assert_rows(brief(spark.read.parquet(table.path)), [(1, 1, 7, 0)])
+
+
 def test_validation_saves_sound_records_and_notices_a_loss(spark, monkeypatch, tmp_path):
     sound = {"Year": 2009, "Month": 2, "DayofMonth": 28, "TailNum": "a, b"}
     # Faulty lines made up for the test.
@@ -75,48 +100,48 @@ def test_validation_saves_sound_records_and_notices_a_loss(spark, monkeypatch, t
 
     quarantine = validation.validate_flight_files(lines, str(tmp_path))
     assert_rows(quarantine.select("line_no", "reason"), [(4, "bad_date"), (5, "field_count")])
-    assert_rows(open_table(spark, f"{tmp_path}/accepted"), rows_of(flights_of(spark, [sound] * 2)))
+    assert_rows(spark.read.parquet(f"{tmp_path}/accepted"), rows_of(flights_of(spark, [sound] * 2)))
 
     monkeypatch.setattr(validation, "save_table", lambda rows, path: rows.limit(1))
     with pytest.raises(loading.ControlTotalError):
         validation.validate_flight_files(lines, str(tmp_path))
 
 
-def test_appending_adds_each_row_once_over_a_stop_and_a_rerun(spark, stop_at, tmp_path):
+def test_appending_adds_each_row_once_over_a_stop_and_a_rerun(spark, tmp_path):
     stored, new = [(1, 1, 7, 0), (1, 1, 7, 0)], [(2, 1, 7, 5), (2, 1, 7, None)]
     delivered = flights(spark, (1, 1, 7, 99), (2, None, 7, 1), *new, *new)
-    path, set_aside = f"{tmp_path}/flights", f"{tmp_path}/incomplete"
+    path, set_aside = f"{tmp_path}/airtraffic.parquet", f"{tmp_path}/incomplete_flights"
 
     def append():
-        table = open_flight_table(path, flights(spark, *stored))
-        return appending.append_new_flights(table, delivered, set_aside)
+        table = open_flight_table(str(tmp_path), flights(spark, *stored))
+        return appending.append_new_flights(table, delivered, str(tmp_path))
 
-    stop_at(3)
-    with pytest.raises(Stopped):
+    with stop_at_rename(7), pytest.raises(Stopped):
         append()
     assert_rows(append(), [(2008, 1, 2, 1, 0, 2), (2008, 2, 0, 5, 2, 2)])
     assert_rows(append(), [(2008, 1, 2, 1, 0, 2), (2008, 2, 2, 5, 0, 2)])
-    assert_rows(brief(open_table(spark, path)), stored + new)
-    assert_rows(brief(open_table(spark, set_aside)), [(2, None, 7, 1)])
+    assert_rows(brief(spark.read.parquet(path)), stored + new)
+    assert_rows(brief(spark.read.parquet(set_aside)), [(2, None, 7, 1)])
 
 
-def test_merging_in_any_portions_and_over_a_stop_gives_one_table(spark, stop_at, odd_dir, tmp_path):
+def test_merging_in_any_portions_and_over_a_stop_gives_one_table(spark, odd_dir, tmp_path):
     feed, output = read_revisions(spark, odd_dir), str(tmp_path)
+    unrevised = read_flights(spark, odd_dir).selectExpr("*", "bigint(NULL) AS revision_id")
 
     def merge(portion):
-        table = open_flight_table(f"{output}/flights", read_flights(spark, odd_dir))
+        table = open_flight_table(output, unrevised)
         return revisions.merge_flight_revisions(table, portion, output)
 
     merge(feed.where("revision_id % 2 = 0"))
-    stop_at(3)
-    with pytest.raises(Stopped):
+    with stop_at_rename(9), pytest.raises(Stopped):
         merge(feed.where("revision_id % 2 = 1"))
     merged = merge(feed.where("revision_id % 2 = 1"))
-    assert_matches_sql(merged, MERGE_FLIGHT_REVISIONS, odd_dir)
+    stored = plain_table(spark, f"{output}/airtraffic.parquet", merged.columns)
+    assert_matches_sql(stored, MERGE_FLIGHT_REVISIONS, odd_dir)
 
     assert sorted(merge(feed).inputFiles()) == sorted(merged.inputFiles())
     incomplete = feed.exceptAll(feed.dropna(subset=schemas.FLIGHT_KEY))
-    assert_rows(open_table(spark, f"{output}/incomplete_revisions"), rows_of(incomplete))
+    assert_rows(spark.read.parquet(f"{output}/incomplete_revisions"), rows_of(incomplete))
 
 
 def test_revised_series_drops_emptied_dates_and_bears_a_second_application(spark, tmp_path):
@@ -130,7 +155,7 @@ def test_revised_series_drops_emptied_dates_and_bears_a_second_application(spark
         received_at=datetime(2008, 2, 1, tzinfo=UTC),
         **SERVICE,
     )
-    series = StoredTable(spark, str(tmp_path))
+    series = delay_series.open_series(spark, f"{tmp_path}/series")
     delay_series.save_series(series, before)
     for table in (before, before, after):
         delay_series.revise_series(series, table, frame(spark, schemas.REVISIONS, changes))
@@ -140,7 +165,7 @@ def test_revised_series_drops_emptied_dates_and_bears_a_second_application(spark
 
 def test_cleaning_accounts_for_every_row_and_changes_nothing_twice(spark, odd_dir, tmp_path):
     clean = duplicates.run_dedupe_flights(spark, odd_dir, str(tmp_path))
-    set_aside = open_table(spark, f"{tmp_path}/unidentified_flights").count()
+    set_aside = spark.read.parquet(f"{tmp_path}/unidentified_flights").count()
     reports = sum(row.reports for row in clean.collect())
     assert reports + set_aside == read_flights(spark, odd_dir).count()
 
@@ -151,15 +176,16 @@ def test_cleaning_accounts_for_every_row_and_changes_nothing_twice(spark, odd_di
 def test_merged_lookup_keeps_retired_codes_and_is_stable(spark, odd_dir, tmp_path):
     lookups.run_refresh_lookups(spark, odd_dir, str(tmp_path))
     path = f"{tmp_path}/airports"
-    merged = open_table(spark, path)
+    merged = spark.read.parquet(path)
     codes = sorted(row.iata for row in merged.collect())
     assert codes == ["0E8", "JFK", "LAS", "NEW", "OLD", "ORD", "PAD"]
     assert merged.schema == schemas.AIRPORTS
 
     edition = AIRPORT_CSV.parse(read_table(spark, odd_dir, "airports_csv"))
+    before = rows_of(merged)
     changes = lookups.merge_edition(lookups.AIRPORTS, merged, edition, path)
     assert {row.change for row in changes.collect()} == {"unchanged", "retired"}
-    assert_rows(open_table(spark, path), rows_of(merged))
+    assert_rows(spark.read.parquet(path), before)
 
 
 def test_audit_saves_each_faulty_row_with_its_rules(spark, tmp_path):
@@ -172,8 +198,8 @@ def test_audit_saves_each_faulty_row_with_its_rules(spark, tmp_path):
         Month=2,
         **SERVICE,
     )
-    rules.audit_flight_rules(flights_of(spark, rows), str(tmp_path))
-    saved = open_table(spark, str(tmp_path)).collect()
+    rules.audit_flight_rules(flights_of(spark, rows), f"{tmp_path}/faulty")
+    saved = spark.read.parquet(f"{tmp_path}/faulty").collect()
     assert Counter((row.FlightNum, *row.broken_rules) for row in saved) == {
         (2, "bad_date", "bad_clock"): 1,
         (3, "bad_code", "same_airport"): 2,

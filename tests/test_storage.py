@@ -1,16 +1,17 @@
-"""Saved output changes whole or not at all, and nothing is ever deleted."""
+"""Saved tables are plain Parquet, survive a stop at any step, and lose nothing to a rerun."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from skytally.sources.stored_table import StoredTable, open_table, save_table
-from skytally.sources.versions import current_version, new_version, obsolete_paths
+from skytally.sources.parquet_table import ParquetTable, save_table
 from skytally.sources.workspace import SETTING, new_folder, shared_folder
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plain_table
+from tests.stopping import Stopped, stop_at_rename
 
 FIRST = [(1, 2008, "a"), (2, 2009, "b"), (3, None, "c"), (None, 2009, "d"), (5, -1, "")]
 
@@ -22,80 +23,67 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, rows, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "table"), ["Year"])
+    table = ParquetTable(spark, str(tmp_path / "table"), rows().schema, ["Year"])
     table.replace(rows(*FIRST))
     return table
 
 
-def test_a_table_reads_back_with_its_columns_in_order(spark, table):
-    assert open_table(spark, table.path).columns == ["id", "Year", "text"]
-    assert_rows(open_table(spark, table.path), FIRST)
+def assert_holds(table, expected):
+    assert_rows(table.read(), expected)
+    assert_rows(plain_table(table.spark, table.path, table.schema.names), expected)
+    assert duckdb.sql(f"FROM '{table.path}/**/*.parquet'").shape[0] == len(expected)
 
 
-def test_replacing_leaves_earlier_readers_and_foreign_files_alone(spark, rows, table):
-    earlier, note = table.read(), Path(table.path) / "note.txt"
-    note.write_text("someone else's file")
+def files_of(table, partition):
+    return sorted(Path(table.path, partition).glob("*.parquet"))
+
+
+def test_replacing_keeps_the_earlier_table_and_leaves_other_files_alone(rows, table, tmp_path):
+    (tmp_path / "note.txt").write_text("someone else's file")
     save_table(rows((9, 2010, "z")), table.path)
 
-    assert_rows(open_table(spark, table.path), [(9, 2010, "z")])
-    assert_rows(earlier, FIRST)
-    assert note.exists()
+    assert_holds(table, [(9, 2010, "z")])
+    (earlier,) = tmp_path.glob("table.changes/done/*/replaced")
+    assert_rows(plain_table(table.spark, str(earlier), table.schema.names), FIRST)
+    assert (tmp_path / "note.txt").exists()
 
 
-def test_upsert_rewrites_only_its_partitions_and_matches_null_keys(spark, rows, table):
-    untouched = table.read({"Year=2008"}).inputFiles()
+def test_upsert_neither_reads_nor_writes_other_partitions(rows, table):
+    (untouched,) = files_of(table, "Year=2008")
+    content = untouched.read_bytes()
+    # Spoilt on purpose, so that any attempt to read the file fails.
+    untouched.write_bytes(bytes(len(content)))
     changes = [(3, None, "C"), (None, 2009, "D"), (6, 2011, "new")]
     table.upsert(rows(*changes), ["id", "Year"])
 
-    assert_rows(table.read(), [FIRST[0], FIRST[1], FIRST[4], *changes])
-    assert table.read({"Year=2008"}).inputFiles() == untouched
-    obsolete = {Path(folder).name for folder in obsolete_paths(spark, table.path)}
-    assert obsolete == {"Year=2009", "Year=__HIVE_DEFAULT_PARTITION__", "000001.json"}
+    untouched.write_bytes(content)
+    assert_holds(table, [FIRST[0], FIRST[1], FIRST[4], *changes])
+
+
+@pytest.mark.parametrize("rename", [1, 2, 3, 4, 6])
+def test_a_stopped_change_is_either_not_made_or_completed_on_opening(rows, table, rename):
+    with stop_at_rename(rename), pytest.raises(Stopped):
+        table.replace_beside(rows(*FIRST[:2]), rows((7, 2009, "only")))
+    reopened = ParquetTable(table.spark, table.path, table.schema, ["Year"])
+    assert_holds(reopened, FIRST if rename == 1 else [FIRST[2], FIRST[4], (7, 2009, "only")])
 
 
-def test_a_write_that_fails_changes_nothing_and_can_be_repeated(spark, rows, table):
+def test_a_write_that_fails_changes_nothing_and_can_be_repeated(rows, table):
     addition = rows((7, 2008, "x"), (8, 2012, "y"))
     failing = F.when(F.col("id") == 8, F.raise_error(F.lit("stop"))).otherwise(F.col("text"))
     with pytest.raises(PySparkException, match="stop"):
         table.append(addition.withColumn("text", failing))
-    assert_rows(open_table(spark, table.path), FIRST)
+    assert_holds(table, FIRST)
 
-    assert StoredTable(spark, table.path, ["Year"]).append(addition).count() == 2
-    assert open_table(spark, table.path).count() == len(FIRST) + 2
+    table.append(addition)
+    assert_holds(table, [*FIRST, (7, 2008, "x"), (8, 2012, "y")])
 
 
-def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, rows, table):
-    rival = StoredTable(spark, table.path, ["Year"])
-    table.append(rows((7, 2008, "first")))
-    with pytest.raises(FileExistsError):
-        rival.append(rows((8, 2008, "second")))
-    assert_rows(open_table(spark, table.path), [*FIRST, (7, 2008, "first")])
-
-
-def test_rows_with_other_columns_or_partitions_are_refused(spark, rows, table):
-    with pytest.raises(ValueError, match="partitioned"):
-        StoredTable(spark, table.path).append(rows((7, 2008, "x")))
+def test_rows_with_other_columns_are_refused(rows, table):
     with pytest.raises(ValueError, match="columns"):
         table.append(rows((7, 2008, "x")).drop("text"))
 
 
-def test_a_version_counts_only_once_its_block_has_ended(spark, tmp_path):
-    path = str(tmp_path)
-    with pytest.raises(FileNotFoundError):
-        current_version(spark, path)
-    with new_version(spark, path) as complete:
-        Path(complete).mkdir()
-    with pytest.raises(RuntimeError), new_version(spark, path) as abandoned:
-        Path(abandoned).mkdir()
-        raise RuntimeError
-    assert current_version(spark, path) == complete
-    assert obsolete_paths(spark, path) == []
-
-    with new_version(spark, path):
-        pass
-    assert obsolete_paths(spark, path) == [complete, abandoned, f"{path}/_manifests/000001.json"]
-
-
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get(SETTING)
     assert new_folder(spark, "table").startswith(f"{named}/table-")

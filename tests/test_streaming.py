@@ -2,25 +2,23 @@
 
 import os
 import time
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from skytally.catalog import jobs
-from skytally.schemas import MONTH
 from skytally.sources.csv_files import FLIGHT_CSV
-from skytally.sources.stored_table import StoredTable
 from skytally.sources.tables import read_flights, stream_table
-from skytally.sources.versions import Versions
 from skytally.streaming import deliveries, duty_periods, monitors
 from skytally.streaming.queries import finish, read_appended
-from skytally.streaming.revision_feed import stream_late_revisions
-from skytally.streaming.sql import STREAM_SECURITY_ALERTS
+from skytally.streaming.revision_feed import run_stream_flight_state, stream_late_revisions
+from skytally.streaming.sql import STREAM_FLIGHT_FILES, STREAM_SECURITY_ALERTS
 from tests.building import add_file, csv_line, flights_of, records
-from tests.comparing import assert_matches_sql, assert_rows, rows_of, statement_of
+from tests.comparing import assert_matches_sql, assert_rows, statement_of
 from tests.odd_tables import odd_tables
+from tests.stopping import Stopped, stop_at_rename
 
 FEEDS = {
     "stream_security_alerts": "airtraffic",
@@ -37,19 +35,8 @@ def few_state_stores(configure):
     configure("spark.sql.shuffle.partitions", "2")
 
 
-def stop_after_next_save(patch):
-    """Fail between saving a batch and recording it as done, so that Spark replays it."""
-    publish = Versions.publish
-
-    def publish_and_stop(self, manifest):
-        publish(self, manifest)
-        raise RuntimeError("stopped on purpose")
-
-    patch.setattr(Versions, "publish", publish_and_stop)
-
-
 @pytest.mark.parametrize(("name", "feed"), FEEDS.items())
-def test_input_in_portions_gives_the_batch_result(spark, monkeypatch, tmp_path, name, feed):
+def test_input_in_portions_gives_the_batch_result(spark, tmp_path, name, feed):
     job, tables = jobs()[name], odd_tables()
     data_dir, output = str(tmp_path / "data"), str(tmp_path / "output")
     add_file(data_dir, "airports", tables["airports"])
@@ -61,10 +48,9 @@ def test_input_in_portions_gives_the_batch_result(spark, monkeypatch, tmp_path,
     if name == "stream_security_alerts":
         job(spark, data_dir, output)
     else:
-        stop_after_next_save(monkeypatch)
-        with pytest.raises(StreamingQueryException, match="on purpose"):
+        # The batch is half moved in, and Spark will replay it once the rest has followed.
+        with stop_at_rename(3), pytest.raises(StreamingQueryException, match="on purpose"):
             job(spark, data_dir, output)
-        monkeypatch.undo()
 
     add_file(data_dir, feed, tables[feed][2::3])
     result = job(spark, data_dir, output)
@@ -126,30 +112,72 @@ def test_watched_files_are_loaded_once_each_across_restarts(spark, tmp_path):
     )
 
 
-def test_replaying_the_archive_again_loads_nothing_more(spark, odd_dir, tmp_path):
-    first = rows_of(deliveries.run_stream_flight_files(spark, odd_dir, str(tmp_path)))
-    assert_rows(deliveries.run_stream_flight_files(spark, odd_dir, str(tmp_path)), first)
+def test_archived_files_that_arrive_in_portions_are_loaded_once_each(spark, tmp_path):
+    data_dir, output = str(tmp_path / "data"), str(tmp_path / "output")
+    lines = odd_tables()["airtraffic_csv"]
+    names = sorted({line["file_name"] for line in lines})
+
+    def deliver(portion):
+        add_file(data_dir, "airtraffic_csv", [n for n in lines if n["file_name"] in portion])
+        return deliveries.run_stream_flight_files(spark, data_dir, output)
 
+    deliver(names[0::3])
+    with stop_at_rename(2), pytest.raises(Stopped):
+        deliver(names[1::3])
+    assert_matches_sql(deliver(names[2::3]), STREAM_FLIGHT_FILES, data_dir)
+    assert_matches_sql(deliver([]), STREAM_FLIGHT_FILES, data_dir)
 
-def test_a_late_flight_joins_two_duty_periods_across_a_month_end(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), MONTH)
 
-    def merge(batch, *departures):
-        shared = {"Year": 2008, "TailNum": "T1", "Cancelled": 0, "Distance": 100}
-        flights = flights_of(spark, records("Month DayofMonth CRSDepTime", *departures, **shared))
-        duty_periods.merge_batch(table, flights, batch, duty_periods.MAX_PAUSE)
-        return table.read().select("first_departure", "last_departure", "legs", "miles")
+def files_under(path):
+    return set(Path(path).rglob("*.parquet"))
+
+
+def changed_partitions(path, earlier_files):
+    return {file.parent.name for file in files_under(path) ^ earlier_files}
+
 
-    assert merge(0, (1, 31, 1800), (2, 1, 600), (2, 1, 1201), (5, 1, 900)).count() == 4
-    in_may = table.read({"Year=2008/Month=5"}).inputFiles()
+def merge_departures(table, batch, *departures):
+    shared = {"Year": 2008, "TailNum": "T1", "Cancelled": 0, "Distance": 100}
+    flights = flights_of(table.spark, records("Month DayofMonth CRSDepTime", *departures, **shared))
+    duty_periods.merge_batch(table, flights, batch, duty_periods.MAX_PAUSE)
+    return table.read().select("first_departure", "last_departure", "legs", "miles")
+
+
+def test_a_late_flight_joins_two_duty_periods_across_a_month_end(spark, tmp_path):
+    table = duty_periods.open_periods(spark, f"{tmp_path}/periods")
+    first = merge_departures(table, 0, (1, 31, 1800), (2, 1, 600), (2, 1, 1201), (5, 1, 900))
+    assert first.count() == 4
+    files = files_under(table.path)
     assert_rows(
-        merge(1, (1, 31, 2400)),
+        merge_departures(table, 1, (1, 31, 2400)),
         [
             (datetime(2008, 1, 31, 18), datetime(2008, 2, 1, 6), 3, 300),
             (datetime(2008, 2, 1, 12, 1), datetime(2008, 2, 1, 12, 1), 1, 100),
             (datetime(2008, 5, 1, 9), datetime(2008, 5, 1, 9), 1, 100),
         ],
     )
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"Month=2", "Month=5"}
-    assert table.read({"Year=2008/Month=5"}).inputFiles() == in_may
-    assert merge(2).count() == 3
+    assert changed_partitions(table.path, files) == {"Month=1", "Month=2"}
+    assert merge_departures(table, 2).count() == 3
+
+
+def test_two_distant_late_flights_leave_the_months_between_them_alone(spark, tmp_path):
+    table = duty_periods.open_periods(spark, f"{tmp_path}/periods")
+    merge_departures(table, 0, *((month, 15, 900) for month in range(1, 13)))
+    files = files_under(table.path)
+    assert merge_departures(table, 1, (2, 15, 1000), (11, 20, 900)).count() == 13
+    assert changed_partitions(table.path, files) == {"Month=2", "Month=11"}
+
+
+def test_one_revision_rewrites_one_day_of_the_flight_state(spark, tmp_path):
+    shared = {"Year": 2008, "Month": 1, "UniqueCarrier": "AA", "FlightNum": 1, "Origin": "LAS"}
+    shared |= {"received_at": datetime(2008, 2, 1, tzinfo=UTC), "change_type": "upsert"}
+
+    def receive(*revisions):
+        rows = records("revision_id DayofMonth", *revisions, **shared)
+        add_file(tmp_path, "flight_revisions", rows)
+        return run_stream_flight_state(spark, str(tmp_path), str(tmp_path))
+
+    receive((1, 1), (2, 2), (3, 3))
+    files = files_under(tmp_path / "flight_state")
+    assert_rows(receive((4, 2)).select("revision_id", "revisions"), [(1, 1), (4, 2), (3, 1)])
+    assert changed_partitions(tmp_path / "flight_state", files) == {"DayofMonth=2"}
