@@ -21,7 +21,10 @@ SKETCH_BITS = 10
 
 # An estimate within this many standard errors of the threshold is checked.
 _STANDARD_ERRORS = 5
-_PADDING = " \t\r\f\v"
+
+
+def _content(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\f\v"))
 
 
 def line_occurrences(docs: DataFrame, site: str = "source") -> DataFrame:
@@ -31,7 +34,7 @@ def line_occurrences(docs: DataFrame, site: str = "source") -> DataFrame:
         F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"),
         F.posexplode(F.split(text_of(), "\n")).alias("position", "line"),
     )
-    content = F.btrim("line", F.lit(_PADDING))
+    content = _content(F.col("line"))
     return lines.where(content != "").select(
         "key", "position", "site", F.xxhash64(content).alias("line_hash")
     )
@@ -71,6 +74,7 @@ def remove_boilerplate(
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
     count_as: str = "removed_lines",
+    keep_mirrors: bool = False,
 ) -> DataFrame:
     """Every row of ``docs``, with the lines found on ``min_sites`` or more sites cut from ``text``.
 
@@ -78,10 +82,12 @@ def remove_boilerplate(
     stay keep their order and spelling. The number removed is added under the name ``count_as``,
     in place of any column of that name; all other columns pass through.
 
-    Blank lines always stay, so null and empty texts are unchanged. A text that is all
-    boilerplate becomes empty and keeps its row. A null site is no site: its rows are cleaned,
-    but add to no count. Rows with a null or repeated id are each cleaned like any other,
-    and no rows give no rows.
+    A text of nothing but such lines becomes empty and keeps its row. It may well be an article
+    that many sites mirror, so ``keep_mirrors`` leaves it whole for a later step to keep one copy.
+
+    Blank lines always stay, so null and empty texts are unchanged. Long texts are cleaned to
+    their end. A null site is no site: its rows are cleaned, but add to no count. Rows with a null
+    or repeated id are each cleaned like any other, and no rows give no rows.
     """
     occurrences = as_table(line_occurrences(docs, site))
     boilerplate = widespread_lines(occurrences, min_sites, sketch_bits).select("line_hash")
@@ -98,8 +104,12 @@ def remove_boilerplate(
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
     cleaned = let(F.split(text_of(), "\n"), remaining)
+    is_cut = positions.isNotNull()
+    if keep_mirrors:
+        filled = F.filter(F.split(text_of(), "\n"), lambda line: _content(line) != "")
+        is_cut &= F.size(positions) < F.size(filled)
     changes = {
-        "text": F.when(positions.isNull(), F.col("text")).otherwise(cleaned),
-        count_as: F.coalesce(F.array_size(positions), count_as),
+        "text": F.when(is_cut, cleaned).otherwise(F.col("text")),
+        count_as: F.when(is_cut, F.size(positions)).otherwise(0),
     }
     return marked.withColumns(changes).drop(cut)

@@ -13,12 +13,14 @@ PARAGRAPH, HEADLINE, CONTAINER, ARTICLE, MAIN, FURNITURE, TEXT = range(7)
 
 _KINDS = {
     **dict.fromkeys(
-        "address blockquote caption dd dl dt figcaption h2 h3 h4 h5 h6 li ol p pre summary ul".split(),
+        """address blockquote caption dd dl dt figcaption h2 h3 h4 h5 h6 li ol p pre summary
+        ul""".split(),
         PARAGRAPH,
     ),
     "h1": HEADLINE,
     **dict.fromkeys(
-        "center details div figure hgroup section table tbody td tfoot th thead tr".split(), CONTAINER
+        "center details div figure hgroup section table tbody td tfoot th thead tr".split(),
+        CONTAINER,
     ),
     "article": ARTICLE,
     "main": MAIN,
@@ -48,6 +50,8 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# A class such as has-comments does not say what its element is.
+_MODIFIER = re.compile(r"\b(?:category|has|no|tag|with)[-_][\w-]+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"(?:^|[\"'])\s+hidden(?![^\s=/])|display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -155,11 +159,15 @@ def _core(nodes: list[Node]) -> int:
         if node.kind == TEXT:
             holder = nodes[holders[index]]
             # A plain container around a single block is a paragraph in all but name.
-            alone = holder.chars == node.chars and (holder.kind, holder.name) == (CONTAINER, UNNAMED)
+            is_plain = (holder.kind, holder.name) == (CONTAINER, UNNAMED)
+            alone = is_plain and holder.chars == node.chars
             credited = max(holder.parent, 0) if alone else holders[index]
             prose[credited] += (node.chars - node.link_chars) * trust[index]
 
-    core = max(range(len(nodes)), key=lambda n: prose[n] * (4 if n and nodes[n].has_headline else 1))
+    def merit(index: int) -> float:
+        return prose[index] * (4 if index and nodes[index].has_headline else 1)
+
+    core = max(range(len(nodes)), key=merit)
     outward, index = [], core
     while index > 0:
         outward.append(index)
@@ -177,7 +185,8 @@ def _decoded(raw: str) -> str:
 def _name_of(attributes: str) -> int:
     if not attributes:
         return UNNAMED
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))}
+    names = _MODIFIER.sub("", " ".join(_NAMING.findall(attributes)))
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
     if words & _FURNITURE_WORDS or _HIDDEN.search(attributes):
         return NAMED_FURNITURE
     return NAMED_ARTICLE if words & _ARTICLE_WORDS else UNNAMED
@@ -215,6 +224,8 @@ class _Builder:
             self.end_block()
         elif tag in _UNSHOWN and not attributes.endswith("/"):
             self._push(tag, self._open[-1][1], False)
+        elif tag == "span":
+            self._open_span(attributes)
 
     def close(self, tag: str) -> None:
         if tag == "a":
@@ -222,20 +233,33 @@ class _Builder:
         elif tag in _KINDS and self._open[-1][2]:
             self.end_block()
         if depth := self._depth(tag):
+            if self._open[depth - 1][1] != self._open[-1][1]:
+                self.end_block()
             self._close_from(depth)
 
+    def _open_span(self, attributes: str) -> None:
+        """A span is inline, unless it is named as furniture and stands between blocks."""
+        _, node, shown = self._open[-1]
+        at_start = not self._pending or len(self._pending) == 1 and self._pending[0].isspace()
+        between_blocks = at_start and self.nodes[node].kind not in (PARAGRAPH, HEADLINE)
+        if between_blocks and _name_of(attributes) == NAMED_FURNITURE:
+            self._open_block("span", attributes)
+        else:
+            self._push("span", node, shown and not _HIDDEN.search(attributes))
+
     def _open_block(self, tag: str, attributes: str) -> None:
         if not self._open[-1][2]:
             return self._push(tag, self._open[-1][1], False)
         self.end_block()
-        if self._open[-1][0] == "p":
-            self._close_from(len(self._open) - 1)
+        if paragraph := self._depth("p"):
+            self._close_from(paragraph)
         if tag in _IMPLIED_ENDS:
             ended, barrier = (max(map(self._depth, tags)) for tags in _IMPLIED_ENDS[tag])
             if ended > barrier:
                 self._close_from(ended)
         # An article's own header holds its title, not the site's.
-        kind = CONTAINER if tag == "header" and self._depth("article") else _KINDS[tag]
+        is_plain = tag == "span" or tag == "header" and self._depth("article")
+        kind = CONTAINER if is_plain else _KINDS[tag]
         parent = self._open[-1][1]
         self.nodes.append(Node(parent, kind, _name_of(attributes), has_headline=kind == HEADLINE))
         self._push(tag, len(self.nodes) - 1 if len(self._open) < _MAX_DEPTH else parent, True)
@@ -251,5 +275,6 @@ class _Builder:
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            self._depths[self._open.pop()[0]].pop()
-        self._in_link = False
+            tag = self._open.pop()[0]
+            self._depths[tag].pop()
+            self._in_link &= tag not in _KINDS

@@ -98,7 +98,9 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def mentions(
-    text: Column, identifiers: Sequence[Identifier], describe: Callable[[Identifier, Column], Column]
+    text: Column,
+    identifiers: Sequence[Identifier],
+    describe: Callable[[Identifier, Column], Column],
 ) -> Column:
     """``describe(identifier, match)`` for every accepted match, by kind and then by position."""
 

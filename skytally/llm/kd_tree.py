@@ -70,7 +70,11 @@ def search(
 
 
 def _keep_best(
-    scores: np.ndarray, ids: np.ndarray, asking: np.ndarray, found: np.ndarray, found_ids: np.ndarray
+    scores: np.ndarray,
+    ids: np.ndarray,
+    asking: np.ndarray,
+    found: np.ndarray,
+    found_ids: np.ndarray,
 ) -> None:
     mark, mark_id, k = scores[asking, -1:], ids[asking, -1:], scores.shape[1]
     row, column = np.nonzero((found > mark) | ((found == mark) & (found_ids < mark_id)))

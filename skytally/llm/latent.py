@@ -132,7 +132,8 @@ def _gram_product(
         yield pa.record_batch({"part": range(_SUM_PARTS), "values": parts})
 
     def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(each.as_py(), np.float32).astype(float) for each in parts["values"])
+        shares = (np.frombuffer(each.as_py(), np.float32) for each in parts["values"])
+        total = sum(share.astype(float) for share in shares)
         return pa.table({"part": parts["part"][:1], "values": [total.astype(np.float32).tobytes()]})
 
     schema = "part long, values binary"

@@ -51,7 +51,7 @@ class Policy:
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each lower-case ``term`` that gives an entity away, its ``disclosure`` and ``replacement``."""
+    """Each ``term`` that gives an entity away, with its ``disclosure`` and ``replacement``."""
     return _revealing_terms(docs, _document_frequencies(docs), policy)
 
 
@@ -216,4 +216,5 @@ def _rewrite(text: Column, spans: Column) -> Column:
         rest = between(F.element_at(covered, -1), F.size(characters))
         return F.concat(F.array_join(F.transform(spans, up_to_end), ""), rest)
 
-    return let(F.split(text, ""), lambda each: let(_covered(spans), lambda done: stitch(each, done)))
+    characters = F.split(text, "")
+    return let(characters, lambda each: let(_covered(spans), lambda done: stitch(each, done)))

@@ -17,7 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import as_lists, owners, positions_in, text_slices
-from skytally.llm.factorization import FactorizationMachine, Training, fit_machine, missed_interactions
+from skytally.llm.factorization import (
+    FactorizationMachine,
+    Training,
+    fit_machine,
+    missed_interactions,
+)
 from skytally.llm.rows import bounded_sample, text_of
 from skytally.llm.terms import hashed_terms
 from skytally.operators.lineage import as_table, measuring
@@ -49,7 +54,8 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             scores, values = np.zeros(len(texts)), self.values.astype(np.float64)
             for part in text_slices(texts):
-                scores[part] = self.machine.probabilities(_present(texts[part], self.hashes) * values)
+                features = _present(texts[part], self.hashes) * values
+                scores[part] = self.machine.probabilities(features)
             return pa.array(scores)
 
         return toxicity(text_of(text))
@@ -75,7 +81,7 @@ def fit_toxicity_model(
         as_table,
         docs.select("doc_id", "text")
         .join(chosen, "doc_id")
-        .select(F.xxhash64(text_of()).alias("content"), toxic, _hash_sets(text_of()).alias("hashes"))
+        .withColumns({"content": F.xxhash64(text_of()), "hashes": _hash_sets(text_of())})
         .groupBy("content")
         .agg(F.max(toxic).alias("toxic"), F.first("hashes").alias("hashes")),
         F.count("*"),

@@ -124,7 +124,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .groupBy("tokens", "claim")
         .agg(F.min(F.struct("frequency", "token"))["token"].alias("anchor"))
     )
-    shares = urls.groupBy(F.col("verdict").alias("claim")).agg((F.count("*") / total).alias("share"))
+    share = (F.count("*") / total).alias("share")
+    shares = urls.groupBy(F.col("verdict").alias("claim")).agg(share)
     right, confidence = F.col("right"), F.col("right") / F.col("fitting")
     strong = as_table(
         _fitting(baskets, candidates)
@@ -144,7 +145,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
             confidence.alias("confidence"),
         )
     )
-    return strong.join(_redundant(strong), ["tokens", "verdict"], "left_anti").select(strong.columns)
+    needed = strong.join(_redundant(strong), ["tokens", "verdict"], "left_anti")
+    return needed.select(strong.columns)
 
 
 def judge_urls(pages: DataFrame, entries: Sequence[ListEntry], rules: DataFrame) -> DataFrame:
@@ -177,7 +179,8 @@ def judge_urls(pages: DataFrame, entries: Sequence[ListEntry], rules: DataFrame)
         "evidence": F.array_join(F.col(mined)["tokens"], " "),
         "confidence": F.col(mined)["confidence"],
     }
-    return marked.withColumn(listed, look_up(url, entries)).withColumns(findings).drop(mined, listed)
+    looked_up = marked.withColumn(listed, look_up(url, entries))
+    return looked_up.withColumns(findings).drop(mined, listed)
 
 
 def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -225,7 +228,8 @@ def _weighted(choices: DataFrame, least: int) -> DataFrame:
 
 def _redundant(rules: DataFrame) -> DataFrame:
     """The ``tokens`` and ``verdict`` of rules that add nothing to a shorter one."""
-    longer = rules.select(F.col("tokens").alias("has"), F.struct("verdict", "confidence").alias("own"))
+    own = F.struct("verdict", "confidence").alias("own")
+    longer = rules.select(F.col("tokens").alias("has"), own)
     return (
         _fitting(longer, rules)
         .where(F.size("tokens") < F.size("has"))

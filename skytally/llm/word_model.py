@@ -28,7 +28,7 @@ _FREQUENT_WORD_BYTES = 32
 
 
 def coded_tokens(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Per slice of ``texts``: its distinct tokens, each token's index in them, each text's start."""
+    """Per slice of ``texts``: the distinct tokens, an index per token, and each text's start."""
     for part in text_slices(texts, _SLICE_BYTES):
         lists = [_tokens(texts[part][small]) for small in text_slices(texts[part])]
         coded = pa.chunked_array(map(pc.list_flatten, lists)).dictionary_encode().combine_chunks()
@@ -100,7 +100,7 @@ def _tokens(texts: pa.Array) -> pa.Array:
 
 
 def _look_up(text: Column, frequent: pa.Table) -> Column:
-    """A text's ``tokens``, the number ``known`` and ``weight`` of frequent ones, and the ``rare``."""
+    """A text's ``tokens``, the ``known`` count and ``weight`` of frequent ones, the ``rare``."""
     vocabulary = frequent["word"].combine_chunks()
     weights = np.append(np.log10(frequent["count"].to_numpy() + 1), 0)
 

@@ -18,7 +18,8 @@ WORDS = ["".join(parts) for size in (1, 2, 3) for parts in product(_SYLLABLES, r
 _ZIPF = list(accumulate(1 / rank for rank in range(3, len(WORDS) + 3)))
 
 # Names that the operators use for their own columns.
-CLASHING = "_spare _SPARE_ key line position count term word row first group fingerprint has".split()
+CLASHING = ["_spare", "_SPARE_"]
+CLASHING += "key line position count term word row first group fingerprint has".split()
 
 
 def prose(draw: random.Random, words: int) -> str:

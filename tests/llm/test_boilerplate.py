@@ -35,6 +35,15 @@ def test_sites_count_and_repeats_do_not(spark, either_join):
     assert_clashing_columns_kept(cleaned)
 
 
+def test_a_mirrored_text_can_be_left_whole(spark):
+    rows = [(n, f"site{n}", "An article\n\nin two lines") for n in range(5)]
+    docs = spark.createDataFrame([*rows, (5, "site0", "An article\nof my own")], SCHEMA)
+    assert_rows(
+        remove_boilerplate(docs, keep_mirrors=True),
+        [*((*row, 0) for row in rows), (5, "site0", "of my own", 1)],
+    )
+
+
 def test_lines_that_the_sketch_cannot_call_are_counted(spark):
     spreads = [10, *range(290, 311), 5000]
     occurrences = spark.createDataFrame([(n,) for n in spreads], "line_hash long").selectExpr(

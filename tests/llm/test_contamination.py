@@ -32,15 +32,17 @@ def test_the_subsequence_is_that_of_the_full_table(pattern, text):
     table = np.zeros((len(pattern) + 1, len(text) + 1), int)
     for i, left in enumerate(pattern):
         for j, right in enumerate(text):
-            table[i + 1, j + 1] = max(table[i, j] + (left == right), table[i, j + 1], table[i + 1, j])
+            skipping = max(table[i, j + 1], table[i + 1, j])
+            table[i + 1, j + 1] = max(table[i, j] + (left == right), skipping)
     assert common_subsequence(pattern, text) == table[-1, -1]
 
 
 def test_the_randomised_svd_finds_the_leading_directions(spark, draw):
     topics = [draw.sample(range(90), 6) for _ in range(4)]
-    rows = [(draw.choices(draw.choice(topics), k=20) + [draw.randrange(95)], 0.5) for _ in range(300)]
+    passages = (draw.choices(draw.choice(topics), k=20) + [draw.randrange(95)] for _ in range(300))
+    rows = [(passage, 0.5) for passage in passages]
     terms, idf = np.arange(90), np.linspace(1, 2, 90)
-    space = fit_space(spark.createDataFrame(rows, "terms array<long>, weight double"), terms, idf, 4)
+    space = fit_space(spark.createDataFrame(rows, ["terms", "weight"]), terms, idf, rank=4)
 
     matrix = np.array([np.bincount(row, minlength=95)[:90] for row, _ in rows]) * idf
     _, values, vectors = np.linalg.svd(0.5 * matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
@@ -52,7 +54,8 @@ def test_the_randomised_svd_finds_the_leading_directions(spark, draw):
 def test_retrieval_finds_nine_tenths_of_what_checking_every_passage_finds(spark, draw, items):
     texts = [corpus.prose(draw, draw.randint(15, 60)) for _ in range(items)]
     planted = [paraphrase(draw, texts[n % 60], n % 4 / 10) for n in range(120)] + [""] * 120
-    docs = corpus.documents(spark, [f"{corpus.prose(draw, 70)} {p} {corpus.prose(draw, 50)}" for p in planted])
+    embedded = [f"{corpus.prose(draw, 70)} {text} {corpus.prose(draw, 50)}" for text in planted]
+    docs = corpus.documents(spark, embedded)
     benchmark = spark.createDataFrame(list(enumerate(texts)), ITEMS)
 
     found = pairs_of(find_leaks(docs, benchmark))
@@ -66,7 +69,8 @@ def test_the_answer_settles_a_loose_paraphrase(spark, draw):
     clauses = [" ".join(draw.sample(corpus.WORDS[300:], 8)) for _ in range(3)]
     reordered = " ".join(reversed(clauses))
     docs = corpus.documents(spark, [f"{reordered}? Forty-two!", f"{reordered}? Nine.", "Forty two"])
-    benchmark = spark.createDataFrame([("q", " ".join(clauses), "forty two")], ["item_id", "text", "answer"])
+    item = ("q", " ".join(clauses), "forty two")
+    benchmark = spark.createDataFrame([item], ["item_id", "text", "answer"])
     leaks = find_leaks(docs, benchmark).select("doc_id", "item_id", "subsequence", "answer_found")
     assert_rows(leaks, [(0, "q", 1 / 3, True)])
 
@@ -89,7 +93,8 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark, draw):
     docs = spark.createDataFrame([*clean, *leaking, leaking[-1]], corpus.DOCUMENTS)
     benchmark = corpus.with_clashing_columns(spark.createDataFrame(items, ITEMS))
 
-    kept = drop_leaks(corpus.with_clashing_columns(docs), benchmark, LeakSearch(block_parts=3)).collect()
+    docs = corpus.with_clashing_columns(docs)
+    kept = drop_leaks(docs, benchmark, LeakSearch(block_parts=3)).collect()
     assert_rows([(row.doc_id, row.text) for row in kept], clean)
     corpus.assert_clashing_columns_kept(kept)
 

@@ -43,7 +43,8 @@ def test_the_score_sums_over_every_segmentation(spark):
     rows = [(1, "abab"), (2, " AB\tbabé\n"), (3, "É\x00"), (4, ""), (5, None), *[(None, "a a")] * 2]
     docs = corpus.with_clashing_columns(spark.createDataFrame(rows, corpus.DOCUMENTS)).coalesce(2)
     scored = score_by_lattice(docs, SubwordModel.of(PIECES)).collect()
-    assert [row.score for row in scored] == pytest.approx([listed_score(t, CHANCES) for _, t in rows])
+    expected = [listed_score(text, CHANCES) for _, text in rows]
+    assert [row.score for row in scored] == pytest.approx(expected)
     corpus.assert_clashing_columns_kept(scored)
 
 
@@ -101,13 +102,15 @@ def test_learning_from_the_sample_makes_its_held_out_texts_likelier(spark, data_
     vocabulary = load_vocabulary(tokenizer_file(SUBWORD_VOCABULARY))
     assert np.exp(vocabulary.log_probabilities).sum() == pytest.approx(1)
     unlearnt = score_by_lattice(read_corpus_table(spark, folder, "documents"), vocabulary).collect()
-    before, after = (sum(r.score for r in each if r.doc_id in held_out) for each in (unlearnt, rows))
+    before = sum(row.score for row in unlearnt if row.doc_id in held_out)
+    after = sum(row.score for row in rows if row.held_out)
     assert 0.7 * before < after < 0
 
 
 def test_no_rows_give_no_rows_and_teach_nothing(spark):
     nothing, vocabulary = corpus.documents(spark, []), SubwordModel.of(PIECES)
     counts = word_counts(nothing)
-    assert adapt(vocabulary, counts).log_probabilities == pytest.approx(vocabulary.log_probabilities)
+    unchanged = pytest.approx(vocabulary.log_probabilities)
+    assert adapt(vocabulary, counts).log_probabilities == unchanged
     assert score_by_words(score_by_lattice(nothing, vocabulary), counts).collect() == []
     assert score_by_words(corpus.documents(spark, ["a"]), counts).first().base_score == 0

@@ -20,8 +20,10 @@ PAGES = "page_id long, html string, expected string"
 LAYOUTS = [
     "<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header>{title}</header>{start}"
     "<aside>{short}</aside>{rest}<footer>{short}</footer></article>"
-    "<section id=comments><article><p>{long}</p></article></section></main><footer>{short}</footer>",
-    "<div class='page has-sidebar'><div id=topMenu>{menu}</div><div class='post-body'>{title}{start}"
+    "<section id=comments><article><p>{long}</p></article></section></main>"
+    "<footer>{short}</footer>",
+    "<div class=page><div id=topMenu>{menu}</div><div class='post has-comments'>{title}{start}"
+    "<span class=sponsored>{short}</span>"
     "<div class='ad-slot'>{short}</div>{rest}<form><p>{short}</p><input></form></div>"
     "<div class=comments><p>{long}<p>{long}</div></div><div class=cookie-notice>{short}</div>",
     "<div class=x1>{menu}</div><div class=x2><div class=x3>{title}{start}{rest}</div>"
@@ -105,7 +107,8 @@ def test_odd_and_broken_pages(spark, sample_model):
         ("just  text", "just text"),
         ("<title>T</title><script>'</p>'</script><style>p{}</style><!-- <p>no -->", ""),
         ("<nav><a href=/>Home</a></nav><footer>All rights reserved</footer>", ""),
-        ("<P>a &lt;b&gt;&nbsp;&#233;&#x1F600; w<B>or</b>d\n 1 < 2<br>next", "a <b> é😀 word 1 < 2\nnext"),
+        ("<P>a &lt;b&gt;&nbsp;&#233;&#x1F600;", "a <b> é😀"),
+        ("<p>w<B>or</b>d\n 1 < 2<br>next<span hidden>no</span>", "word 1 < 2\nnext"),
         ("<p title='a > b'>in<svg><text>no</text></svg>line<button>Go</button></div>", "inline"),
         ("<article><p>kept<p hidden>unseen</p><p>too</article><script>open", "kept\ntoo"),
         ("<p>&#" + "9" * 5000 + "; &#0000000065;", "\ufffd A"),

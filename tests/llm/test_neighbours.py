@@ -23,7 +23,8 @@ def brute_force(vectors, queries, k):
 
 
 def test_the_sample_matches_a_full_comparison(spark, sample_dir):
-    assert_matches_sql(run_nearest_vectors(spark, sample_dir), NEAREST_VECTORS, sample_dir, "embeddings")
+    found = run_nearest_vectors(spark, sample_dir)
+    assert_matches_sql(found, NEAREST_VECTORS, sample_dir, "embeddings")
 
 
 def test_ties_survive_many_shards_waves_and_blocks(spark, draw):
@@ -38,7 +39,8 @@ def test_ties_survive_many_shards_waves_and_blocks(spark, draw):
 
 
 def test_odd_vectors(spark):
-    usable = [(1, [0.5, -0.0001]), (2, [1.0]), (3, []), (4, [1e6, 1e6 + 1 / 1024]), (5, [1e6, 3e-3])]
+    usable = [(1, [0.5, -0.0001]), (2, [1.0]), (3, [])]
+    usable += [(4, [1e6, 1e6 + 1 / 1024]), (5, [1e6, 3e-3])]
     unusable = [(6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [-math.inf]), (10, [1e30])]
     rows = [*usable, *unusable, usable[0], (None, [1.0, 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")

@@ -16,7 +16,8 @@ from tests.comparing import plan_of
 from tests.llm.corpus import DOCUMENTS, documents, prose, read_rows, with_clashing_columns
 
 COST = AttentionCost()
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'aé你😀7.“", "  ", "'s", " the", "<|endoftext|>", "x" * 300]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'aé你😀7.“"]
+FRAGMENTS += ["  ", "'s", " the", "<|endoftext|>", "x" * 300]
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +82,9 @@ def test_sequences_give_back_every_row(spark, draw, path):
         found.update((piece.doc_id, *each) for each in enumerate(ids, piece.start))
     encode = plain_encoding(path)
     assert found == Counter(
-        (doc_id, *each) for doc_id, text in [*rows, rows[-1]] for each in enumerate(encode(text) + [7])
+        (doc_id, *each)
+        for doc_id, text in [*rows, rows[-1]]
+        for each in enumerate(encode(text) + [7])
     )
     packed = sequences.collect()
     assert len({row.sequence_id for row in packed}) == len(packed)

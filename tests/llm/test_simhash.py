@@ -41,14 +41,15 @@ def test_bit_planes_find_the_pairs_that_counting_bits_finds(draw, radius):
     values = crowded_fingerprints(draw, 300)
     starts = np.array([draw.randrange(300) for _ in values])
     stops = np.array([draw.randint(start + 1, 300) for start in starts])
-    found = [pair for part in close_pairs(values, starts, stops, values, radius) for pair in zip(*part)]
+    batches = close_pairs(values, starts, stops, values, radius)
+    found = [pair for batch in batches for pair in zip(*batch)]
     close = np.argwhere(np.bitwise_count(values[:, None] ^ values) <= radius)
     assert found == [(i, j) for i, j in close if starts[i] <= j < stops[i]]
 
 
 def test_crowded_buckets_are_cut_without_losing_a_connection(spark, draw, either_join):
     values = np.unique(crowded_fingerprints(draw, 600)).view(np.int64).tolist()
-    close = [pair for pair in combinations(values, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= 3]
+    close = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= 3]
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     links = rows_of(spanning_links(table, slice_size=8))
     assert smallest_reachable(values, links) == smallest_reachable(values, close)
@@ -57,7 +58,8 @@ def test_crowded_buckets_are_cut_without_losing_a_connection(spark, draw, either
 
 def test_the_sample_matches_a_comparison_of_all_pairs(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    prints = {r["doc_id"]: plain_fingerprint(r["text"]) for r in corpus.read_rows(folder, "documents")}
+    rows = corpus.read_rows(folder, "documents")
+    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in rows}
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
     groups = smallest_reachable(prints, links)
     expected = [(doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in prints.items()]

@@ -39,7 +39,8 @@ def test_the_machine_adds_up_every_pair_and_its_gradient_is_right():
 
 def test_pairs_are_learnt_that_no_linear_model_can_tell_apart(spark, draw):
     # Each insult is toxic beside one group, and harmless beside the other.
-    pairs = [("snorp", "elves", 1), ("snorp", "gnomes", 0), ("yuck", "gnomes", 1), ("yuck", "elves", 0)]
+    pairs = [("snorp", "elves", 1), ("snorp", "gnomes", 0)]
+    pairs += [("yuck", "gnomes", 1), ("yuck", "elves", 0)]
     cases = pairs * 400
     texts = [f"{insult} {corpus.prose(draw, 12)} {group}" for insult, group, _ in cases]
     truth = np.array([case[2] for case in cases])

@@ -40,7 +40,8 @@ def test_rules_are_those_of_counting_every_combination(spark, draw):
     paths = {tuple(draw.sample("abcdefghijklmn", draw.choice([2, 4, 6, 12]))) for _ in range(300)}
     verdicts = {p: "block" if {"a", "h", "n"} <= set(p) or "c" in p else "allow" for p in paths}
     rows = [("x:///" + "/".join(path), verdict) for path, verdict in verdicts.items()]
-    labelled = spark.createDataFrame([*rows, *rows[:1] * 99, (None, "block"), ("x://a", None)], LABELLED)
+    odd = [*rows[:1] * 99, (None, "block"), ("x://a", None)]
+    labelled = spark.createDataFrame(rows + odd, LABELLED)
 
     baskets = [([f"path:{token}" for token in path], verdict) for path, verdict in verdicts.items()]
     expected = counted_rules(baskets, 8, 0.9)
@@ -63,7 +64,7 @@ def test_the_list_decides_first_and_mined_rules_elsewhere(spark, either_join):
     long = "/x" * 50_000 + "/spins"
     cases = [
         ("https://A.Example.COM/en/1?q#f", "a.example.com", "/en/1", "example.com/en/", "block"),
-        ("http://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://badexample.com/en/", "badexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://free.com/spins", "free.com", "/spins", "com/", "allow"),
