@@ -168,6 +168,9 @@ def _core(nodes: list[Node]) -> int:
         return prose[index] * (4 if index and nodes[index].has_headline else 1)
 
     core = max(range(len(nodes)), key=merit)
+    # A whole page may be wrapped in a form, but a few words in a footer are no article.
+    if trust[core] < 1 and not nodes[core].has_headline and nodes[core].chars < _LENGTH_STEPS[-1]:
+        return 0
     outward, index = [], core
     while index > 0:
         outward.append(index)
