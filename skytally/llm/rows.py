@@ -46,7 +46,10 @@ def with_facts(rows: DataFrame, key: Column, facts: DataFrame) -> tuple[DataFram
 
 
 def bounded_sample(rows: DataFrame, identifier: str, size: int) -> DataFrame:
-    """The ``size`` rows whose ids have the smallest hashes. Only ids are read to choose them."""
+    """Up to ``size`` rows whose ids have the smallest hashes. Only ids are read to choose them."""
     draw = F.xxhash64(identifier)
-    chosen = rows.select(draw.alias("draw")).orderBy("draw").limit(size)
-    return rows.where(draw <= F.lit(chosen.agg(F.max("draw")).first()[0])).limit(size)
+    # Without a first cut, every task would send ``size`` rows to the one that ranks them.
+    share = (2 * size + 50) / max(rows.count(), 1)
+    likely = rows.select(draw.alias("draw")).where(F.col("draw") <= (share - 0.5) * 2.0**64)
+    (last,) = likely.orderBy("draw").limit(size).agg(F.max("draw")).first()
+    return rows.where(draw <= F.lit(last)).limit(size)
