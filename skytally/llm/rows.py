@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from skytally.operators.joins import broadcast_if_small
 
+# A histogram of 64-bit counts so has at most a thousand rows.
+_GRADES_PER_DOUBLING = 16
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
@@ -53,3 +56,17 @@ def bounded_sample(rows: DataFrame, identifier: str, size: int) -> DataFrame:
     likely = rows.select(draw.alias("draw")).where(F.col("draw") <= (share - 0.5) * 2.0**64)
     (last,) = likely.orderBy("draw").limit(size).agg(F.max("draw")).first()
     return rows.where(draw <= F.lit(last)).limit(size)
+
+
+def commonest(counts: DataFrame, count: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the highest ``count``, cut where a histogram of it says.
+
+    Sorting for the top rows would send ``limit`` of them from every task to a single one.
+    """
+    grade = F.floor(F.log2(count) * _GRADES_PER_DOUBLING)
+    least, taken = None, 0
+    for value, size in sorted(counts.groupBy(grade).count().collect(), reverse=True):
+        if (taken := taken + size) > limit:
+            break
+        least = value
+    return counts.where(grade >= F.lit(least))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.expressions import let, running
 from skytally.llm.identifiers import STANDARD_IDENTIFIERS, Identifier, matches, mentions
-from skytally.llm.rows import row_key, spare_name, text_of, with_facts
+from skytally.llm.rows import commonest, row_key, spare_name, text_of, with_facts
 from skytally.operators.joins import broadcast_if_small, hint_for_size, may_broadcast, size_in_bytes
 from skytally.operators.lineage import as_table, measuring
 
@@ -155,7 +155,7 @@ def _term_hits(docs: DataFrame, revealing: DataFrame, frequencies: DataFrame) ->
     )
     if not may_broadcast(docs.sparkSession, size):
         # The commonest harmless terms are most of the rows to shuffle, and all of the hot keys.
-        common = frequencies.orderBy(F.desc("with_form"), "form").limit(_COMMON_TERMS)
+        common = commonest(frequencies, "with_form", _COMMON_TERMS)
         harmless = common.join(revealing, F.col("form") == F.col("term"), "left_anti")
         short = harmless.where(F.octet_length("form") <= 32).select(F.col("form").alias("term"))
         terms = terms.join(F.broadcast(short), "term", "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.rows import total_of
 from skytally.llm.arrays import as_lists, bounds_of, positions_in, text_slices
-from skytally.llm.rows import spare_name, text_of, with_facts
+from skytally.llm.rows import commonest, spare_name, text_of, with_facts
 from skytally.operators.lineage import as_table
 
 # No word is empty, so the empty string can stand for the end of a text.
@@ -58,26 +58,22 @@ def score_by_words(
     of all counts. ``base_score`` is the log10 probability of the tokens if one is added to every
     count, and to that of a single unknown word.
 
-    The ``frequent_words`` commonest words are looked up where the text lies. The others are
+    Up to ``frequent_words`` common words are looked up where the text lies. The others are
     joined with the whole vocabulary, and none of them is common enough to be a hot key.
 
     A null or blank text is one end token. Repeated rows are scored each, columns with the names
     of the figures are replaced, and without any counts every score is 0.
     """
     total, distinct = counts.agg(total_of(F.col("count")), F.count("*")).first()
-    frequent = (
-        counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
-        .orderBy(F.desc("count"), "word")
-        .limit(frequent_words)
-        .toArrow()
-    )
+    short = counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
+    frequent = commonest(short, "count", frequent_words).toArrow()
     name = spare_name(docs)
     # The row numbers are fixed by being stored, so a task that runs again later agrees on them.
     numbered = _look_up(text_of(), frequent).withField("row", F.monotonically_increasing_id())
     partly, own = as_table(docs.withColumn(name, numbered).drop("text")), F.col(name)
     rare = (
         partly.select(own["row"].alias("key"), F.explode(own["rare"]).alias("word"))
-        .join(counts.hint("shuffle_hash"), "word")
+        .join(counts.hint("merge"), "word")
         .groupBy("key")
         .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("weight"))
     )
