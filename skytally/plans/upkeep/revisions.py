@@ -82,7 +82,8 @@ def merge_flight_revisions(table: ParquetTable, revisions: DataFrame, output_dir
     applied, latest = applied_revisions(table.spark, output_dir), latest_revisions(revisions)
     latest, key_bytes = staged(_newer_than(latest, applied.read_beside(revisions)))
     if key_bytes:
-        table.replace_beside(latest, apply_revisions(table.read_beside(latest), latest, key_bytes))
+        revised = apply_revisions(table.read_beside(latest), latest, key_bytes)
+        table.replace_beside(latest, table.clustered(revised))
         applied.upsert(latest.select(*FLIGHT_KEY, *PRECEDENCE), FLIGHT_KEY)
     return table.read()
 

@@ -53,7 +53,7 @@ class ParquetTable:
     def replace_beside(self, changes: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Put ``rows`` in place of all that :meth:`read_beside` gives for ``changes``."""
         with self.output.staging(len(self.partition_by), label) as draft:
-            self._write(self.clustered(rows), draft)
+            self._write(rows, draft)
             if self.partition_by and self.output.exists():
                 self._keep_emptied(self.read_beside(changes), draft)
 
@@ -64,7 +64,13 @@ class ParquetTable:
         if self.output.exists():
             others = join_null_safe(others, broadcast_if_small(rows.select(*keys)), keys, "anti")
         # A union runs in the session of its left side. That of a stream batch is not adaptive.
-        self.replace_beside(rows, others.unionByName(rows))
+        merged = others.unionByName(rows)
+        if self.partition_by:
+            # Ranges of keys split a large partition, and share many small ones among the cores.
+            cores = self.spark.sparkContext.defaultParallelism
+            self.replace_beside(rows, merged.repartitionByRange(cores, *self.partition_by, *keys))
+        else:
+            self.replace(self.clustered(merged))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that each partition gets few files, while a large one is still split."""

@@ -108,7 +108,8 @@ def merge_batch(table: ParquetTable, flights: DataFrame, batch: int, max_pause:
     joined = _within_reach(table.read(), fragments, max_pause)
     months = materialize(joined.select(*MONTH).union(fragments.select(*MONTH)).distinct())
     periods = table.read_beside(months).unionByName(fragments.select(*table.schema.names))
-    table.replace_beside(months, _with_month(join_periods(periods, max_pause)), label)
+    merged = _with_month(join_periods(periods, max_pause))
+    table.replace_beside(months, table.clustered(merged), label)
 
 
 def stream_aircraft_duty_periods(
