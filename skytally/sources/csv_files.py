@@ -17,13 +17,10 @@ from skytally.operators.joins import broadcast_if_small
 from skytally.sources.text_files import read_lines, with_first_marked
 
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
-# Spark's own casts would also take padded digits, NaN and 1d.
-_NUMBER_FORMS = {
-    "int": r"\A[+-]?[0-9]+\z",
-    "double": r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
-}
-# Tells a pair of quotes from no text at all. A line cannot hold this character.
-_QUOTED_EMPTY = "\n"
+# Spark's cast would also take NaN and 1d.
+_DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A line without these characters, as nearly all flights are, is simply cut at its commas.
+_NEEDS_CARE = r'[\x00-\x20"\x7f]'
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -61,14 +58,15 @@ class CsvLayout:
         are compared without quotes and ASCII case, and the first of several counts.
         """
         known = [name.lower() for name in self.schema.names]
-        folded = F.transform("fields", lambda name: F.translate(name, _UPPER, _UPPER.lower()))
+        names = F.expr(f"transform(fields, name -> {_unmarked('name')})")
+        folded = F.transform(names, lambda name: F.translate(name, _UPPER, _UPPER.lower()))
         places = F.transform(F.lit(known), lambda name: F.array_position(folded, name).cast("int"))
         return with_fields(lines.where("is_first")).select(
             file,
             F.col("line").alias("header"),
             places.alias("places"),
             F.filter(F.lit(self.schema.names), lambda _, n: places[n] == 0).alias("missing"),
-            F.filter("fields", lambda _, n: ~folded[n].isin(known)).alias("unknown"),
+            F.filter(names, lambda _, n: ~folded[n].isin(known)).alias("unknown"),
         )
 
     def records_by_name(self, lines: DataFrame, file: str, *keep: str) -> DataFrame:
@@ -90,7 +88,7 @@ class CsvLayout:
 
     def is_stated(self, field: Column) -> Column:
         """True for a field that is neither empty nor the token for null."""
-        return ~field.isin("", _QUOTED_EMPTY, self.null_token)
+        return ~field.isin("", '"', self.null_token)
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write a new folder of files, each with a header, that :meth:`read` reads back.
@@ -112,14 +110,15 @@ class CsvLayout:
         return is_record & (line != self.header) if self.repeats_header else is_record
 
     def _typed(self, field: str, column: StructField) -> str:
-        kind = column.dataType.simpleString()
-        if kind in _NUMBER_FORMS:
-            return f"if({field} RLIKE r'{_NUMBER_FORMS[kind]}', try_cast({field} AS {kind}), NULL)"
-        empty = "''" if self.null_token else "NULL"
-        return f"""
-            CASE WHEN {field} = '{_QUOTED_EMPTY}' THEN {empty}
-                 WHEN {field} NOT IN ('', '{self.null_token}') THEN {field} END
-        """
+        kind, stated = column.dataType.simpleString(), f"{field} NOT IN ('', '{self.null_token}')"
+        if kind == "int":
+            return f"if({stated}, try_cast({field} AS int), NULL)"
+        if kind == "double":
+            return f"if({field} RLIKE r'{_DECIMAL_NUMBER}', try_cast({field} AS double), NULL)"
+        # A lambda makes Spark compile the columns in several methods. In one, all 29 would be
+        # too long for the JVM to optimise.
+        text = f"if({stated}, transform(array({field}), text -> {_unmarked('text')})[0], NULL)"
+        return text if self.null_token else f"nullif({text}, '')"
 
 
 # NA means null only in flight files. In the lookups it is a carrier's code, or a name.
@@ -129,19 +128,25 @@ AIRPORT_CSV = CsvLayout(schemas.AIRPORTS)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the array of each line's ``fields``, freed of their quotes. Quotes protect commas."""
-    unquoted = f"""
-        CASE WHEN field = '""' THEN '{_QUOTED_EMPTY}'
-             WHEN field LIKE '"%"' THEN replace(substr(field, 2, length(field) - 2), '""', '"')
-             ELSE field END
+    """Add the array of each line's ``fields``, freed of their quotes. Quotes protect commas.
+
+    One quote is put back in front of text that holds white space or quotes, or was quoted and is
+    empty. This mark tells empty from missing, and keeps Spark from casting padded digits.
     """
+    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    content = f"""if(field LIKE '"%"', {unquoted}, field)"""
+    mark = f"""if(field = '""' OR {content} RLIKE r'{_NEEDS_CARE}', '"', '')"""
     written = f"regexp_extract_all(line || ',', r'{_FIELD_AND_COMMA}')"
-    careful = f"transform({written}, field -> {unquoted})"
-    fields = F.expr(f"""if(contains(line, '"'), {careful}, split(line, ','))""")
+    careful = f"transform({written}, field -> {mark} || {content})"
+    fields = F.expr(f"if(line RLIKE r'{_NEEDS_CARE}', {careful}, split(line, ','))")
     # A generator keeps later filters from splitting the line again.
     return lines.withColumn("fields", F.explode(F.array(fields)))
 
 
+def _unmarked(field: str) -> str:
+    return f"""substr({field}, 1 + int(startswith({field}, '"')))"""
+
+
 def is_blank(line: Column) -> Column:
     """True for a line that is empty or only spaces."""
     return F.trim(line) == ""
