@@ -85,7 +85,7 @@ def test_the_sample_holds_just_the_items_that_a_text_search_finds(spark, sample_
     assert pairs_of(run_benchmark_leaks(spark, sample_dir)) == expected != set()
 
 
-def test_odd_rows_and_a_benchmark_in_several_blocks(spark, draw):
+def test_odd_rows_and_a_benchmark_in_several_blocks(spark, draw, either_join):
     short, long, filler = (corpus.prose(draw, size) for size in (12, 300, 100_000))
     items = [(1, short), (1, short), (None, long), (2, None), (3, ""), (4, "too short")]
     clean = [(1, None), (2, ""), (3, filler), (4, "too short"), *[(None, "nothing here")] * 2]
@@ -99,6 +99,18 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark, draw):
     corpus.assert_clashing_columns_kept(kept)
 
 
+def test_blocks_that_may_be_broadcast_together_share_one_pass(spark, draw):
+    texts = [" ".join(draw.sample(corpus.WORDS, 20)) for _ in range(8)]
+    clean = corpus.prose(draw, 50)
+    docs = corpus.documents(spark, [*texts, clean])
+    benchmark = spark.createDataFrame(list(enumerate(texts)), ITEMS)
+
+    kept = drop_leaks(docs, benchmark, LeakSearch(block_parts=4))
+    assert_rows(kept, [(8, clean)])
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan
+
+
 def test_either_table_may_be_empty(spark, draw):
     some, none = corpus.documents(spark, [corpus.prose(draw, 20)]), corpus.documents(spark, [])
     assert find_leaks(none, some.toDF("item_id", "text")).collect() == []
