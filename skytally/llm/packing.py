@@ -125,7 +125,7 @@ def pack_documents(
         first = next(batches, None)
         if first is None:
             return
-        number = first["task"][0].as_py() << 32
+        number = _task_number(first["row"][0].as_py()) << 32
         for doc_ids, texts in _pools(chain([first], batches), pool_bytes):
             tokens = encoder.encode(texts)
             plan = balance([len(ids) + 1 for ids in tokens], capacity, cost)
@@ -136,7 +136,9 @@ def pack_documents(
             number += len(plan)
 
     return docs.select(
-        F.col("doc_id").cast("long"), text_of().alias("text"), F.spark_partition_id().alias("task")
+        F.col("doc_id").cast("long"),
+        text_of().alias("text"),
+        F.monotonically_increasing_id().alias("row"),
     ).mapInArrow(pack, _SEQUENCES)
 
 
@@ -148,6 +150,16 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     ).withColumn("token_ids", F.substring("token_ids", first_byte.cast("int"), size.cast("int")))
 
 
+def _task_number(first_row: int) -> int:
+    """A number that no other task has, from the increasing id of a task's first row.
+
+    Such an id holds the partition and the place in it. Tasks differ in the former, except over
+    rows from memory: Spark numbers those as one partition before it deals them out.
+    """
+    partition, place = divmod(first_row, 1 << 33)
+    return partition + place
+
+
 def _pools(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[list, list[pa.Array]]]:
     """The ids and the slices of text of consecutive documents, about ``limit`` bytes at a time."""
     doc_ids, texts, size = [], [], 0

@@ -108,3 +108,12 @@ def test_the_sample_is_packed_tightly_and_without_a_shuffle(spark, sample_dir, p
 
 def test_no_rows_give_no_sequences(spark, path):
     assert pack_documents(documents(spark, []), path).collect() == []
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_no_two_tasks_share_a_sequence_id(spark, path, shuffled):
+    docs = spark.createDataFrame(pa.table({"doc_id": range(6), "text": ["a b c"] * 6}))
+    sequences = pack_documents(docs.repartition(3) if shuffled else docs, path, capacity=2)
+    for result in (sequences, sequences.coalesce(1)):
+        ids = [row.sequence_id for row in result.collect()]
+        assert len(set(ids)) == len(ids) == 12
