@@ -77,12 +77,16 @@ class ParquetTable:
         return rows.hint("rebalance", *self.partition_by)
 
     def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
+        return self._in_order(self.spark.read.schema(self.schema).parquet(path))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         if dict(rows.dtypes) != {each.name: each.dataType.simpleString() for each in self.schema}:
             raise ValueError(f"the rows do not have the columns of the table {self.path}")
-        rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(path)
+        self._in_order(rows).write.partitionBy(*self.partition_by).parquet(path)
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        # Unquoted, a name with a dot would be taken for the field of a struct.
+        return rows.select(*(f"`{name.replace('`', '``')}`" for name in self.schema.names))
 
     def _keep_emptied(self, old: DataFrame, draft: str) -> None:
         """Give the draft an empty folder for each partition that has lost all its rows."""

@@ -103,3 +103,10 @@ def test_only_a_local_session_may_fall_back_to_a_temporary_folder():
         shared_folder(session_without_a_shared_folder("yarn", chosen))
     folder = shared_folder(session_without_a_shared_folder("local[2]", chosen))
     assert chosen == [folder]
+
+
+def test_columns_may_have_any_name(spark, tmp_path):
+    names = ["meta.url", "back`tick", "two words"]
+    saved = save_table(spark.createDataFrame([(1, 2, 3)], names), str(tmp_path / "table"))
+    assert saved.columns == names
+    assert_rows(saved, [(1, 2, 3)])
