@@ -8,13 +8,16 @@ Only lines whose estimate is too close to the threshold to call are counted exac
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.llm.arrays import as_lists, list_values, owners, ranges
 from skytally.llm.expressions import let
-from skytally.llm.rows import row_key, text_of, with_facts
-from skytally.operators.joins import broadcast_if_small
-from skytally.operators.lineage import as_table
+from skytally.llm.rows import row_key, spare_name, text_of, with_facts
+from skytally.operators.joins import broadcast_if_small, may_broadcast, size_in_bytes
+from skytally.operators.lineage import as_table, measuring
 
 MIN_SITES = 5
 SKETCH_BITS = 10
@@ -91,12 +94,7 @@ def remove_boilerplate(
     """
     occurrences = as_table(line_occurrences(docs, site))
     boilerplate = widespread_lines(occurrences, min_sites, sketch_bits).select("line_hash")
-    cuts = (
-        occurrences.join(broadcast_if_small(boilerplate), "line_hash", "left_semi")
-        .groupBy("key")
-        .agg(F.collect_set("position").alias("positions"))
-    )
-    marked, cut = with_facts(docs.withColumn(count_as, F.lit(0)), row_key(), cuts)
+    marked, cut = _with_cuts(docs.withColumn(count_as, F.lit(0)), occurrences, boilerplate)
     positions = F.col(cut)["positions"]
 
     def remaining(lines: Column) -> Column:
@@ -104,7 +102,7 @@ def remove_boilerplate(
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
     cleaned = let(F.split(text_of(), "\n"), remaining)
-    is_cut = positions.isNotNull()
+    is_cut = F.size(positions) > 0
     if keep_mirrors:
         filled = F.filter(F.split(text_of(), "\n"), lambda line: _content(line) != "")
         is_cut &= F.size(positions) < F.size(filled)
@@ -113,3 +111,35 @@ def remove_boilerplate(
         count_as: F.when(is_cut, F.size(positions)).otherwise(0),
     }
     return marked.withColumns(changes).drop(cut)
+
+
+def _with_cuts(docs: DataFrame, occurrences: DataFrame, lines: DataFrame) -> tuple[DataFrame, str]:
+    """Put beside each row a struct with the ``positions`` of the ``lines``, and give its name.
+
+    A few lines may touch most documents. So as long as their hashes may be broadcast, each text
+    is searched for them where it lies. Only beyond that are positions joined to the texts.
+    """
+    lines, size = measuring(as_table, lines, size_in_bytes(lines))
+    if may_broadcast(docs.sparkSession, size):
+        name = spare_name(docs)
+        return docs.withColumn(name, F.struct(_positions_of(lines).alias("positions"))), name
+    cuts = (
+        occurrences.join(lines.hint("merge"), "line_hash", "left_semi")
+        .groupBy("key")
+        .agg(F.collect_set("position").alias("positions"))
+    )
+    return with_facts(docs, row_key(), cuts)
+
+
+def _positions_of(lines: DataFrame) -> Column:
+    """Where a row's text has one of the ``lines``, which must be few enough to broadcast."""
+    known = lines.sparkSession.sparkContext.broadcast(np.sort(lines.toArrow()["line_hash"]))
+
+    @F.arrow_udf("array<int>")
+    def positions(line_hashes: pa.Array) -> pa.Array:
+        hashes, sizes = list_values(line_hashes)
+        found = known.value.searchsorted(hashes) < known.value.searchsorted(hashes, "right")
+        counts = np.bincount(owners(sizes)[found], minlength=len(sizes))
+        return as_lists(ranges(0, sizes)[found].astype(np.int32), counts)
+
+    return positions(F.transform(F.split(text_of(), "\n"), lambda line: F.xxhash64(_content(line))))

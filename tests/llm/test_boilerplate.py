@@ -1,6 +1,7 @@
 from skytally.llm.boilerplate import remove_boilerplate, widespread_lines
 from skytally.llm.queries import run_boilerplate_removal
 from skytally.llm.sql import TEXTS_WITHOUT_BOILERPLATE
+from skytally.operators.joins import BROADCAST_SETTING
 from tests.comparing import assert_rows
 from tests.llm.corpus import assert_clashing_columns_kept, assert_matches_sql, with_clashing_columns
 
@@ -44,6 +45,16 @@ def test_a_mirrored_text_can_be_left_whole(spark):
     )
 
 
+def test_a_few_lines_are_cut_from_many_documents_without_moving_them(spark, configure):
+    # The limit has room for the one line, but not for its position in every document.
+    configure(BROADCAST_SETTING, "1000")
+    rows = [(n, f"site{n % 9}", f"article {n}\nShare") for n in range(500)]
+    cleaned = remove_boilerplate(spark.createDataFrame(rows, SCHEMA))
+    assert_rows(cleaned, [(n, site, f"article {n}", 1) for n, site, _ in rows])
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan
+
+
 def test_lines_that_the_sketch_cannot_call_are_counted(spark):
     spreads = [10, *range(290, 311), 5000]
     occurrences = spark.createDataFrame([(n,) for n in spreads], "line_hash long").selectExpr(
