@@ -75,6 +75,19 @@ def test_the_answer_settles_a_loose_paraphrase(spark, draw):
     assert_rows(leaks, [(0, "q", 1 / 3, True)])
 
 
+def test_a_quotation_is_a_leak_but_its_words_in_another_order_are_not(spark, draw):
+    items, size = [draw.sample(corpus.WORDS[300:], 60) for _ in range(40)], 16
+    quotes = [item[n : n + size] for n, item in enumerate(items)]
+    harmless = [*(quote[1:] for quote in quotes), *(quote[::-1] for quote in quotes)]
+    texts = [
+        " ".join((corpus.prose(draw, draw.randrange(40, 60)), *words, corpus.prose(draw, 50)))
+        for words in quotes + harmless
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
+    found = pairs_of(find_leaks(corpus.documents(spark, texts), benchmark))
+    assert found == {(n, n) for n in range(len(items))}
+
+
 def test_the_sample_holds_just_the_items_that_a_text_search_finds(spark, sample_dir):
     def spaced(table, identifier):
         rows = corpus.read_rows(sample_dir, table)
