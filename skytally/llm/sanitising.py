@@ -82,6 +82,10 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERM), 0)
 
 
+def _single_spaced(text: Column) -> Column:
+    return F.regexp_replace(text, r"\s{2,}+|[\t-\r]", " ")
+
+
 def _document_frequencies(docs: DataFrame) -> DataFrame:
     """Per term as ``form``, the number of documents ``with_form``."""
     terms = docs.select(F.explode(F.array_distinct(_terms(F.lower(text_of())))).alias("form"))
@@ -92,8 +96,8 @@ def _cooccurrences(docs: DataFrame, policy: Policy) -> DataFrame:
     """Per ``entity`` and term or broader ``form``, the documents that have them ``together``."""
 
     def pairs(identifier: Identifier, match: Column) -> Column:
-        before = F.substring_index(match["before"], " ", -policy.window - 1)
-        after = F.substring_index(match["after"], " ", policy.window + 1)
+        before = F.substring_index(_single_spaced(match["before"]), " ", -policy.window - 1)
+        after = F.substring_index(_single_spaced(match["after"]), " ", policy.window + 1)
         near = _terms(F.lower(F.concat_ws(" ", before, after)))
         broader = F.transform(near, lambda term: policy.generalise(term))
         forms = F.concat(F.array(F.lit(_ANY_FORM)), near, F.array_compact(broader))

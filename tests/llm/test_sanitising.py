@@ -87,6 +87,17 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     )
 
 
+def test_the_window_counts_words_however_they_are_spaced(spark):
+    def card(n, gap, visit):
+        words = f"far{n} left{n} at 10.0.0.{n} at right{n} far{n} visit{visit}"
+        return words.replace(" ", gap)
+
+    gaps = [" ", "\n", "\t", "    ", " \r\n"]
+    texts = [card(n, gap, visit) for n, gap in enumerate(gaps) for visit in range(2)]
+    found = revealing_terms(corpus.documents(spark, texts), Policy(window=2)).select("term")
+    assert_rows(found, [(f"{side}{n}",) for side in ("left", "right") for n in range(len(gaps))])
+
+
 def test_very_long_runs_and_very_many_matches(spark):
     runs = ["a" * 300_000 + " @", "7" * 300_000 + ".1", "1 " * 100_000, "+1" + " " * 300_000]
     texts = [*runs, "é 1.2.3.4; " * 10_000, "a@b" + ".c" * 100_000]
