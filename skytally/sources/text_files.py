@@ -14,24 +14,34 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str, *extra: Co
     """The ``extra`` columns, ``line`` and ``is_first`` for a file, or all in and below a folder.
 
     Spark's text reader does not number lines, and its CSV reader takes the first line that is
-    not blank for the header. So the mark is set here, by one comparison per batch of lines.
+    not blank for the header. So the mark is set here, a batch of lines at a time.
     """
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = 0
-        for batch in filter(len, batches):
-            opening = batch["opening"].to_numpy()
-            is_first = (opening != 0) & (opening != np.append(last, opening[:-1]))
-            last = opening[-1]
-            yield batch.drop_columns("opening").append_column("is_first", pa.array(is_first))
-
     # An odd number for each file in its first split, and 0 in the later ones.
     at_start = F.col("_metadata.file_block_start") == 0
     opening = F.when(at_start, F.xxhash64("_metadata.file_path").bitwiseOR(1)).otherwise(0)
     text = reader.option("recursiveFileLookup", True).text(path)
     lines = text.select(*extra, F.col("value").alias("line"), opening.alias("opening"))
-    marked = StructType([*lines.schema[:-1], StructField("is_first", BooleanType())])
-    return lines.mapInArrow(mark, marked.toNullable())
+    return with_first_of_each(lines, "opening")
+
+
+def with_first_of_each(rows: DataFrame, number: str) -> DataFrame:
+    """Replace the column ``number`` by ``is_first``: whether the row's task meets it anew.
+
+    Nothing is shuffled or sorted, and rows with the number 0 are never marked.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {0}
+        for batch in filter(len, batches):
+            numbers, places = np.unique(batch[number].to_numpy(), return_index=True)
+            is_first = np.zeros(len(batch), bool)
+            is_first[places] = [each not in seen for each in numbers.tolist()]
+            seen.update(numbers.tolist())
+            yield batch.drop_columns(number).append_column("is_first", pa.array(is_first))
+
+    kept = (field for field in rows.schema if field.name != number)
+    marked = StructType([*kept, StructField("is_first", BooleanType())])
+    return rows.mapInArrow(mark, marked.toNullable())
 
 
 def with_first_marked(archive: DataFrame) -> DataFrame:

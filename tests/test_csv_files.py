@@ -8,7 +8,7 @@ from skytally import schemas
 from skytally.plans.ingest.validation import NO_RECORD, judge_lines
 from skytally.sources.archive import archive_files, delivery_name, restore_files
 from skytally.sources.csv_files import CARRIER_CSV, FLIGHT_CSV
-from skytally.sources.tables import read_flights
+from skytally.sources.tables import read_flights, read_table
 from skytally.sources.text_files import read_lines
 from skytally.sources.views import (
     load_airports_csv,
@@ -18,7 +18,7 @@ from skytally.sources.views import (
 )
 from skytally.streaming.deliveries import arriving_flights, stream_flight_files
 from skytally.streaming.queries import finish, read_appended
-from tests.building import as_csv_holds, csv_line, frame, numbered
+from tests.building import add_file, as_csv_holds, csv_line, frame, numbered
 from tests.comparing import assert_rows, rows_of
 
 
@@ -156,10 +156,23 @@ def test_a_long_file_is_restored_in_parts_that_each_have_a_header(spark, tmp_pat
     text = ["CODE,NAME", *(f"C{number},Carrier" for number in range(24))]
     lines = [line for name in names for line in numbered(text, file_name=name)]
     path = str(tmp_path / "restored")
-    restore_files(frame(spark, schemas.FILE_LINES, lines[::-1]), path, 10)
+    restore_files(frame(spark, schemas.FILE_LINES, lines[::-1]).coalesce(1), path, 10)
 
     assert len(list(Path(path).glob("*/*/*.txt"))) == 3 * len(names)
     assert_rows(
         CARRIER_CSV.records(read_lines(spark.read, path, delivery_name().alias("name")), "name"),
         [(name, f"C{number}", "Carrier") for name in names for number in range(24)],
     )
+
+
+def test_each_task_restores_the_lines_that_it_has_read(spark, tmp_path, configure):
+    configure("spark.sql.files.minPartitionNum", "2")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    lines = numbered(["CODE,NAME", "A,a", "B,b", "", "D,d", "E,e"], file_name="whole")
+    headless = numbered(["lost", "F,f"], file_name="headless")[1:]
+    for rows in (lines[::-2], [*lines[::2], *headless]):
+        add_file(tmp_path, "airtraffic_csv", rows)
+    restore_files(read_table(spark, str(tmp_path), "airtraffic_csv"), f"{tmp_path}/restored")
+
+    written = sorted(file.read_text() for file in tmp_path.glob("restored/*/*/*.txt"))
+    assert written == ["\nF,f\n", "CODE,NAME\nA,a\n\nE,e\n", "CODE,NAME\nB,b\nD,d\n"]

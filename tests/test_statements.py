@@ -54,7 +54,14 @@ def test_result_is_the_same_when_aircraft_span_many_blocks(spark, configure, odd
 
 
 @pytest.mark.parametrize(
-    "name", ["window_range_mean", "merge_flight_revisions", "dedupe_flights", "rebooking_wait"]
+    "name",
+    [
+        "window_range_mean",
+        "merge_flight_revisions",
+        "dedupe_flights",
+        "rebooking_wait",
+        "load_flights_by_header",
+    ],
 )
 def test_result_is_the_same_when_nothing_may_be_broadcast(spark, configure, odd_dir, name):
     configure(BROADCAST_SETTING, "0")
