@@ -74,10 +74,9 @@ def listed(kind: str, names: Sequence[str]) -> Identifier:
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Each match's ``value``, ``start`` and ``end``, and the text ``before`` and ``after`` it.
+    """Each match's ``value``, ``start`` and ``end``.
 
-    Positions count code points from 0, and the end is exclusive. The texts around a match
-    reach to its neighbours.
+    Positions count code points from 0, and the end is exclusive.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -88,8 +87,6 @@ def matches(text: Column, pattern: str) -> Column:
                 values[n].alias("value"),
                 (end - F.length(values[n])).alias("start"),
                 end.alias("end"),
-                gaps[n].alias("before"),
-                gaps[n + 1].alias("after"),
             ),
         )
 

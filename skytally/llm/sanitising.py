@@ -2,7 +2,7 @@
 
 Masking an address helps little if a rare surname stays beside it. A protected entity ``e``
 carries ``-log p(e)`` bits of information, and a term ``t`` discloses ``log p(e | t) / p(e)`` of
-them, their pointwise mutual information. Both are estimated from the documents of the corpus.
+them, their pointwise mutual information. Both are estimated by counting whole documents.
 A term that discloses nearly all bits of some entity gives way to a broader form, or is removed
 if that form discloses too much as well. This follows Sánchez and Batet, "C-sanitized" (2016).
 
@@ -25,8 +25,6 @@ TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 
 _TERM = r"[\p{L}\p{M}\p{N}]++"
-# Stands beside every mention, so that its count is the number of documents with the entity.
-_ANY_FORM = ""
 _COMMON_TERMS = 1 << 18
 
 
@@ -42,8 +40,6 @@ class Policy:
     identifiers: Sequence[Identifier] = STANDARD_IDENTIFIERS
     # A term may disclose less than this share of an entity's information.
     max_disclosure: float = 0.95
-    # A term occurs with an entity if it is at most this many words from a mention.
-    window: int = 10
     # In a single text any rare word would seem telling, and copies are no further evidence.
     min_texts: int = 2
     # Maps a term to a broader form, which must not be spelled like a term.
@@ -51,8 +47,18 @@ class Policy:
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each ``term`` that gives an entity away, with its ``disclosure`` and ``replacement``."""
-    return _revealing_terms(docs, _document_frequencies(docs), policy)
+    """Each ``term`` that gives an entity away, with its ``disclosure`` and ``replacement``.
+
+    A term that only ever stands within identifiers is hidden with them, and is not listed.
+    """
+    frequencies = _document_frequencies(docs)
+    revealing = _revealing_terms(docs, frequencies, policy)
+    as_spelled = revealing.withColumn("replacement", F.col("term"))
+    texts = docs.select(F.lit(0).alias("doc_id"), "text")
+    spanned, name = _with_spans(texts, as_spelled, frequencies, policy)
+    exposed = spanned.select(F.inline(name)).where(F.col("kind") == TERM_KIND)
+    terms = exposed.select(F.col("replacement").alias("term")).distinct()
+    return revealing.join(terms, "term", "left_semi")
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -68,59 +74,119 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     column is replaced, other columns pass through, and no rows give no rows.
     """
     frequencies = _document_frequencies(docs)
-    hits = _term_hits(docs, _revealing_terms(docs, frequencies, policy), frequencies)
-    marked, found = with_facts(docs, row_key(), hits)
+    revealing = _revealing_terms(docs, frequencies, policy)
+    spanned, name = _with_spans(docs, revealing, frequencies, policy)
+    rewritten = F.when(F.size(name) == 0, F.col("text")).otherwise(_rewrite(text_of(), F.col(name)))
+    return spanned.withColumns({"text": rewritten, "spans": F.col(name)}).drop(name)
+
+
+def _with_spans(
+    docs: DataFrame, revealing: DataFrame, frequencies: DataFrame, policy: Policy
+) -> tuple[DataFrame, str]:
+    """Put beside each row the spans to replace in its text, and give their column's name."""
+    marked, found = with_facts(docs, row_key(), _term_hits(docs, revealing, frequencies))
     name = spare_name(marked)
     spans = let(text_of(), lambda text: _spans(text, F.col(found)["hits"], policy))
     # A generator keeps Spark from working the spans out again wherever they are used.
-    spanned = marked.withColumn(name, F.explode(F.array(spans)))
-    rewritten = F.when(F.size(name) == 0, F.col("text")).otherwise(_rewrite(text_of(), F.col(name)))
-    return spanned.withColumns({"text": rewritten, "spans": F.col(name)}).drop(found, name)
+    return marked.withColumn(name, F.explode(F.array(spans))).drop(found), name
 
 
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERM), 0)
 
 
-def _single_spaced(text: Column) -> Column:
-    return F.regexp_replace(text, r"\s{2,}+|[\t-\r]", " ")
+def _term_set() -> Column:
+    return F.array_distinct(_terms(F.lower(text_of())))
 
 
 def _document_frequencies(docs: DataFrame) -> DataFrame:
     """Per term as ``form``, the number of documents ``with_form``."""
-    terms = docs.select(F.explode(F.array_distinct(_terms(F.lower(text_of())))).alias("form"))
+    terms = docs.select(F.explode(_term_set()).alias("form"))
     return as_table(terms.groupBy("form").agg(F.count("*").alias("with_form")))
 
 
-def _cooccurrences(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``entity`` and term or broader ``form``, the documents that have them ``together``."""
-
-    def pairs(identifier: Identifier, match: Column) -> Column:
-        before = F.substring_index(_single_spaced(match["before"]), " ", -policy.window - 1)
-        after = F.substring_index(_single_spaced(match["after"]), " ", policy.window + 1)
-        near = _terms(F.lower(F.concat_ws(" ", before, after)))
-        broader = F.transform(near, lambda term: policy.generalise(term))
-        forms = F.concat(F.array(F.lit(_ANY_FORM)), near, F.array_compact(broader))
-        entity = F.xxhash64(F.lit(identifier.kind), identifier.canonical(match["value"]))
-        # As strings, pairs are made distinct by hashing. Structs would be compared one by one.
-        return let(F.hex(entity), lambda e: F.transform(forms, lambda f: F.concat_ws(" ", e, f)))
-
-    found = let(text_of(), lambda text: mentions(text, policy.identifiers, pairs))
-    parts = F.split("pair", " ", 2)
-    return as_table(
-        docs.select(text_of().alias("text"), F.xxhash64("text").alias("text_hash"))
-        .select("text_hash", F.explode(F.array_distinct(F.flatten(found))).alias("pair"))
-        .groupBy("pair")
-        .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
+def _entity_texts(docs: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """Each ``entity`` that can be disclosed, beside every ``text_hash`` that mentions it.
+
+    The text has so many ``copies``, and there are so many documents ``with_entity``. A form in
+    more documents than the ``ceiling`` discloses too little even if it is in all of the entity's.
+    """
+
+    def entity(identifier: Identifier, match: Column) -> Column:
+        return F.xxhash64(F.lit(identifier.kind), identifier.canonical(match["value"]))
+
+    found = let(text_of(), lambda text: mentions(text, policy.identifiers, entity))
+    mentioned = as_table(
+        docs.select("text", F.xxhash64("text").alias("text_hash"))
+        .select("text_hash", F.explode(F.array_distinct(found)).alias("entity"))
+        .groupBy("entity", "text_hash")
+        .agg(F.count("*").alias("copies"))
+    )
+    with_entity = F.col("with_entity")
+    ceiling = F.ceil(with_entity * F.pow(total / with_entity, 1 - policy.max_disclosure))
+    entities = (
+        mentioned.groupBy("entity")
+        .agg(
+            F.sum("copies").alias("with_entity"),
+            F.count("*").alias("texts"),
+            F.bit_xor("text_hash").alias("text_set"),
+        )
+        .where((F.col("texts") >= policy.min_texts) & (with_entity < total))
+        # Entities in the very same texts, as in a directory, are disclosed alike: one will do.
+        .groupBy("text_set", with_entity)
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", with_entity, ceiling.alias("ceiling"))
+    )
+    return mentioned.join(broadcast_if_small(entities), "entity")
+
+
+def _text_forms(
+    docs: DataFrame, ceilings: DataFrame, forms: DataFrame, policy: Policy
+) -> DataFrame:
+    """Per ``text_hash`` in ``ceilings``, the ``forms`` of its text that are within its ceiling."""
+
+    def with_broader(terms: Column) -> Column:
+        broader = F.transform(terms, lambda term: policy.generalise(term))
+        return F.concat(terms, F.array_distinct(broader))
+
+    found = (
+        docs.select("text", F.xxhash64("text").alias("text_hash"))
+        .join(broadcast_if_small(ceilings), "text_hash")
+        .select("text_hash", "ceiling", F.explode(let(_term_set(), with_broader)).alias("form"))
+    )
+    too_common = F.col("with_form") > F.col("ceiling")
+    forms, size = measuring(as_table, forms, size_in_bytes(forms))
+    if not may_broadcast(docs.sparkSession, size):
+        # The commonest forms are most of the rows to shuffle, and few texts have a use for them.
+        common = commonest(forms, "with_form", _COMMON_TERMS).where(F.octet_length("form") <= 32)
+        common = F.broadcast(common.select(F.col("form").alias("common"), "with_form"))
+        found = found.join(common, (F.col("form") == F.col("common")) & too_common, "left_anti")
+    within = found.join(hint_for_size(forms, size), "form").where(~too_common).drop("ceiling")
+    # Stored before it is grouped, which leaves Spark free to split the join's hot partitions.
+    return as_table(within).distinct()
+
+
+def _cooccurrences(docs: DataFrame, forms: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """Per ``entity`` and term or broader ``form``, the documents that have them ``together``.
+
+    They may stand anywhere in a document. Only pairs that cannot be revealing are left out.
+    """
+    ceiling, with_form = F.col("ceiling"), F.col("with_form")
+    entities, highest = measuring(as_table, _entity_texts(docs, total, policy), F.max(ceiling))
+    ceilings = entities.groupBy("text_hash").agg(F.max(ceiling).alias("ceiling"))
+    possible = forms.where(with_form.between(policy.min_texts, highest or 0))
+    return (
+        _text_forms(docs, ceilings, possible, policy)
+        .join(broadcast_if_small(entities), "text_hash")
+        .where(with_form <= ceiling)
+        .groupBy("entity", "with_entity", *forms.columns)
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
-        .select(parts[0].alias("entity"), parts[1].alias("form"), "together")
     )
 
 
 def _revealing_terms(docs: DataFrame, frequencies: DataFrame, policy: Policy) -> DataFrame:
-    total, pairs = docs.count(), _cooccurrences(docs, policy)
-    form, together = F.col("form"), F.col("together")
-    entities = pairs.where(form == _ANY_FORM).select("entity", together.alias("with_entity"))
+    total, form, together = docs.count(), F.col("form"), F.col("together")
     # A broader form is in at least as many documents as its commonest term. Taking that for
     # its frequency can only overstate what it discloses.
     broader = frequencies.groupBy(policy.generalise(form).alias("form")).agg(
@@ -131,9 +197,7 @@ def _revealing_terms(docs: DataFrame, frequencies: DataFrame, policy: Policy) ->
     information = F.log2(total / F.col("with_entity"))
     still_hidden = F.log2(F.greatest("with_form", together) / together)
     telling = as_table(
-        pairs.where(form != _ANY_FORM)
-        .join(forms.hint("merge"), "form")
-        .join(broadcast_if_small(entities), "entity")
+        _cooccurrences(docs, forms, total, policy)
         .select(form, "is_term", (1 - F.try_divide(still_hidden, information)).alias("share"))
         .where(F.col("share") >= policy.max_disclosure)
     )

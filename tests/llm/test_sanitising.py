@@ -87,15 +87,46 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     )
 
 
-def test_the_window_counts_words_however_they_are_spaced(spark):
+def test_words_count_however_they_are_spaced(spark):
     def card(n, gap, visit):
         words = f"far{n} left{n} at 10.0.0.{n} at right{n} far{n} visit{visit}"
         return words.replace(" ", gap)
 
     gaps = [" ", "\n", "\t", "    ", " \r\n"]
     texts = [card(n, gap, visit) for n, gap in enumerate(gaps) for visit in range(2)]
-    found = revealing_terms(corpus.documents(spark, texts), Policy(window=2)).select("term")
-    assert_rows(found, [(f"{side}{n}",) for side in ("left", "right") for n in range(len(gaps))])
+    found = revealing_terms(corpus.documents(spark, texts)).select("term")
+    sides = ("far", "left", "right")
+    assert_rows(found, [(f"{side}{n}",) for side in sides for n in range(len(gaps))])
+
+
+def test_a_term_counts_anywhere_in_the_document(spark, either_join):
+    filler = "and so on " * 20
+    texts = [f"Quixley {filler} x{n}@example.org {filler} q@example.org" for n in range(4)]
+    texts += [f"Baxter {filler * (n < 4)} b@example.org note{n}" for n in range(10)]
+    texts += [f"{'Zorblat' * (n < 2)} zorblat@example.org memo{n}" for n in range(10)]
+    texts += [f"{filler} y{n}@example.org" for n in range(60)]
+    found = revealing_terms(corpus.documents(spark, [*texts, texts[0]]))
+    assert_rows(found, [(name, 1.0, "[REMOVED]") for name in ("quixley", "baxter", "zorblat")])
+
+
+def test_the_bounds_lose_no_pair_that_a_full_count_finds(spark, draw):
+    def hosts():
+        return {f"10.0.{side}.{n}" for n in draw.sample(range(30), 2) for side in (0, 1)}
+
+    rows = [(hosts(), set(corpus.prose(draw, 40).split())) for _ in range(120)]
+    rows += rows[:20]
+    expected = {}
+    for host in set().union(*(own for own, _ in rows)):
+        beside = [frozenset(words) for own, words in rows if host in own]
+        for term in set().union(*beside):
+            together = [words for words in beside if term in words]
+            hidden = math.log2(sum(term in words for _, words in rows) / len(together))
+            share = 1 - hidden / math.log2(len(rows) / len(beside))
+            if len(set(together)) > 1 and share >= 0.7:
+                expected[term] = max(share, expected.get(term, 0))
+    docs = corpus.documents(spark, [", ".join(sorted(own | words)) for own, words in rows])
+    found = revealing_terms(docs, Policy(max_disclosure=0.7)).collect()
+    assert expected and {row.term: row.disclosure for row in found} == pytest.approx(expected)
 
 
 def test_very_long_runs_and_very_many_matches(spark):
