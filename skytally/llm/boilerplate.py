@@ -30,11 +30,15 @@ def _content(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\f\v"))
 
 
+def _site_hash(site: str) -> Column:
+    return F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site")
+
+
 def line_occurrences(docs: DataFrame, site: str = "source") -> DataFrame:
     """Per line that is not blank: its row's ``key``, ``position``, ``site`` and ``line_hash``."""
     lines = docs.select(
         row_key().alias("key"),
-        F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"),
+        _site_hash(site),
         F.posexplode(F.split(text_of(), "\n")).alias("position", "line"),
     )
     content = _content(F.col("line"))
@@ -85,8 +89,9 @@ def remove_boilerplate(
     stay keep their order and spelling. The number removed is added under the name ``count_as``,
     in place of any column of that name; all other columns pass through.
 
-    A text of nothing but such lines becomes empty and keeps its row. It may well be an article
-    that many sites mirror, so ``keep_mirrors`` leaves it whole for a later step to keep one copy.
+    A text of nothing but such lines becomes empty and keeps its row. But if ``min_sites`` sites
+    carry just these lines in this order, ``keep_mirrors`` leaves the text whole, for a later step
+    to keep one copy.
 
     Blank lines always stay, so null and empty texts are unchanged. Long texts are cleaned to
     their end. A null site is no site: its rows are cleaned, but add to no count. Rows with a null
@@ -102,15 +107,26 @@ def remove_boilerplate(
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
     cleaned = let(F.split(text_of(), "\n"), remaining)
-    is_cut = F.size(positions) > 0
+    is_cut, added = F.size(positions) > 0, [cut]
     if keep_mirrors:
-        filled = F.filter(F.split(text_of(), "\n"), lambda line: _content(line) != "")
-        is_cut &= F.size(positions) < F.size(filled)
+        marked, mirror = _with_mirrors(marked, docs, site, min_sites, sketch_bits)
+        is_cut &= F.col(mirror).isNull()
+        added.append(mirror)
     changes = {
         "text": F.when(is_cut, cleaned).otherwise(F.col("text")),
         count_as: F.when(is_cut, F.size(positions)).otherwise(0),
     }
-    return marked.withColumns(changes).drop(cut)
+    return marked.withColumns(changes).drop(*added)
+
+
+def _with_mirrors(
+    rows: DataFrame, docs: DataFrame, site: str, min_sites: int, sketch_bits: int
+) -> tuple[DataFrame, str]:
+    """Put beside each row a column that is null unless its whole text is widespread in ``docs``."""
+    whole = F.xxhash64(F.array_remove(F.transform(F.split(text_of(), "\n"), _content), ""))
+    texts = as_table(docs.select(_site_hash(site), whole.alias("line_hash")))
+    mirrored = widespread_lines(texts, min_sites, sketch_bits)
+    return with_facts(rows, whole, mirrored.select(F.col("line_hash").alias("key")))
 
 
 def _with_cuts(docs: DataFrame, occurrences: DataFrame, lines: DataFrame) -> tuple[DataFrame, str]:

@@ -45,6 +45,14 @@ def test_a_mirrored_text_can_be_left_whole(spark):
     )
 
 
+def test_shared_lines_alone_do_not_make_a_mirror(spark, either_join):
+    mirrors = [(n, f"site{n}", "An article\nShare" + " \n" * n) for n in range(5)]
+    others = [(5, "site0", "Share\nAn article"), *[(n, f"site{n % 4}", "Share") for n in range(9)]]
+    cleaned = remove_boilerplate(spark.createDataFrame(mirrors + others, SCHEMA), keep_mirrors=True)
+    emptied = [(n, site, "", len(text.splitlines())) for n, site, text in others]
+    assert_rows(cleaned, [*((*row, 0) for row in mirrors), *emptied])
+
+
 def test_a_few_lines_are_cut_from_many_documents_without_moving_them(spark, configure):
     # The limit has room for the one line, but not for its position in every document.
     configure(BROADCAST_SETTING, "1000")
