@@ -87,6 +87,30 @@ def fit_machine(
     return machine
 
 
+def notable_errors(
+    machine: FactorizationMachine, present: np.ndarray, values: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """Per example, its label less the machine's probability, or zero where that is negligible."""
+    chunks = np.split(present, range(_EXAMPLES_AT_ONCE, len(labels), _EXAMPLES_AT_ONCE))
+    features = (np.unpackbits(chunk, axis=1, count=len(values)) * values for chunk in chunks)
+    errors = labels - np.concatenate(list(map(machine.probabilities, features)))
+    return np.where(abs(errors) > _NEGLIGIBLE_ERROR, errors, 0)
+
+
+def leaning_pairs(present: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """Per column, how clearly the ``errors`` of some pair with it lean one way, as a chi-square."""
+    width = present.shape[1]
+    scores, variances = np.zeros((2, width, width), np.float32)
+    for first in range(0, len(errors), _EXAMPLES_AT_ONCE):
+        chunk = slice(first, first + _EXAMPLES_AT_ONCE)
+        bits = present[chunk].astype(np.float32)
+        weighted = bits * errors[chunk, None]
+        scores += bits.T @ weighted
+        variances += weighted.T @ weighted
+    np.fill_diagonal(scores, 0)
+    return (np.square(scores) / (variances + 1)).max(axis=0, initial=0)
+
+
 def missed_interactions(
     machine: FactorizationMachine, present: np.ndarray, values: np.ndarray, labels: np.ndarray
 ) -> np.ndarray:

@@ -6,7 +6,8 @@ group are harmless apart and toxic together; the machine's pairwise interactions
 A text is the set of its hashed terms and of their stems, which carry what was learnt about a
 word over to its other forms. Presence counts, not frequency, so abuse is not diluted by a long
 text around it. Spark hashes the examples, counts every hash by class and picks the features.
-Only one bit per example and feature reaches the machine's fit.
+Only one bit per example and feature reaches the machine's fit. Spark then counts the pairs among
+all hashes of the examples that the fit gets wrong, and those that explain its errors join in.
 """
 
 from dataclasses import dataclass
@@ -16,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import as_lists, owners, positions_in, text_slices
+from skytally.llm.arrays import as_lists, list_values, owners, positions_in, text_slices
 from skytally.llm.factorization import (
     FactorizationMachine,
     Training,
     fit_machine,
+    leaning_pairs,
     missed_interactions,
+    notable_errors,
 )
 from skytally.llm.rows import bounded_sample, text_of
 from skytally.llm.terms import hashed_terms
@@ -37,6 +40,7 @@ _STEM_BYTES = 4
 _CONVINCING = 25.0
 _CONVINCING_PAIR = 50.0
 _LEAST_VALUE = 0.03
+_BLOCK_HASHES = 512
 
 
 @dataclass(frozen=True)
@@ -73,6 +77,9 @@ def fit_toxicity_model(
     At most ``max_examples`` labels are used, chosen by a hash of the id. Copies of a text count
     once, as toxic if any of them is. Labels with a null id or value are ignored. With only
     toxic examples every score is 1; with no toxic ones, or no examples at all, it is 0.
+
+    The first fit has ``max_features`` hashes. Every hash of a pair that convincingly explains
+    its errors is added, however many there are and however little each says alone.
     """
     toxic = F.col("toxic")
     usable = labels.select("doc_id", toxic.cast("int")).dropna().where(toxic.isin(0, 1))
@@ -93,22 +100,23 @@ def fit_toxicity_model(
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), machine)
 
     hashes, values = _choose_features(examples, positives, total, max_features)
-    # Repeated ids can match more texts than there were labels.
-    table = (
-        examples.select("content", toxic, _as_bits(F.col("hashes"), hashes).alias("bits"))
-        .orderBy("content")
-        .limit(max_examples)
-        .collect()
-    )
-    present = np.array([np.frombuffer(row.bits, np.uint8) for row in table])
-    outcomes = np.array([row.toxic for row in table], np.float32)
+    contents, present, outcomes = _fitting_rows(examples, hashes, max_examples)
     machine = fit_machine(present, values, outcomes, training)
     # Two terms may say nothing apart and yet much together. They get their full value too.
     paired = missed_interactions(machine, present, values, outcomes) > _CONVINCING_PAIR
     if (values[paired] < 1).any():
         values[paired] = 1
         machine = fit_machine(present, values, outcomes, training)
-    return ToxicityModel(hashes, values, machine)
+    while True:
+        errors = notable_errors(machine, present, values, outcomes)
+        missed = np.setdiff1d(_paired_hashes(examples, contents, errors), hashes[values == 1])
+        if not len(missed):
+            return ToxicityModel(hashes, values, machine)
+        others = ~np.isin(hashes, missed)
+        hashes = np.concatenate((hashes[others], missed))
+        values = np.concatenate((values[others], np.ones(len(missed), np.float32)))
+        contents, present, outcomes = _fitting_rows(examples, hashes, max_examples)
+        machine = fit_machine(present, values, outcomes, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -168,6 +176,56 @@ def _as_bits(hash_set: Column, features: np.ndarray) -> Column:
     return as_bits(hash_set)
 
 
+def _fitting_rows(examples: DataFrame, features: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
+    """Per example, its ``content`` hash, its ``features`` as packed bits, and its label."""
+    # Repeated ids can match more texts than there were labels.
+    table = (
+        examples.select("content", "toxic", _as_bits(F.col("hashes"), features).alias("bits"))
+        .orderBy("content")
+        .limit(limit)
+        .collect()
+    )
+    return (
+        np.array([row.content for row in table], np.int64),
+        np.array([np.frombuffer(row.bits, np.uint8) for row in table]),
+        np.array([row.toxic for row in table], np.float32),
+    )
+
+
+def _paired_hashes(examples: DataFrame, contents: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """The hashes, features or not, of all pairs whose examples' ``errors`` clearly lean one way."""
+    # A pair's chi-square is below the number of its errors of one sign, so few of them rule it out.
+    if max((errors > 0).sum(), (errors < 0).sum()) <= _CONVINCING_PAIR:
+        return np.zeros(0, np.int64)
+    contents, errors = contents[errors != 0], errors[errors != 0].astype(np.float32)
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        rows, sizes = list_values(tile["rows"].combine_chunks())
+        present = np.zeros((len(errors), len(tile)), bool)
+        present[rows, owners(sizes)] = True
+        return tile.select(["hash"]).filter(leaning_pairs(present, errors) > _CONVINCING_PAIR)
+
+    wrong = pa.table({"content": contents, "row": np.arange(len(errors), dtype=np.int32)})
+    leaning = F.greatest(*(F.count_if(F.col("toxic") == label) for label in (0, 1)))
+    possible, count = measuring(
+        as_table,
+        examples.join(F.broadcast(examples.sparkSession.createDataFrame(wrong)), "content")
+        .select("row", "toxic", F.explode("hashes").alias("hash"))
+        .groupBy("hash")
+        .agg(F.collect_list("row").alias("rows"), leaning.alias("leaning"))
+        .where(F.col("leaning") > _CONVINCING_PAIR),
+        F.count("*"),
+    )
+    # Any two blocks of hashes meet in one tile.
+    blocks = count // _BLOCK_HASHES + 1
+    own, other = F.col("hash") % blocks, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    tiles = possible.withColumn("other", other).select(
+        F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"), "hash", "rows"
+    )
+    paired = tiles.groupBy("low", "high").applyInArrow(search_tile, "hash long")
+    return paired.distinct().toArrow()["hash"].to_numpy()
+
+
 def _choose_features(
     examples: DataFrame, positives: int, total: int, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:

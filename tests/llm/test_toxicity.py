@@ -54,6 +54,17 @@ def test_pairs_are_learnt_that_no_linear_model_can_tell_apart(spark, draw):
     assert accuracy(0) < 0.8
 
 
+def test_pairs_are_learnt_whose_words_are_neither_telling_nor_among_the_commonest(spark, draw):
+    pairs = [("snorp elves", 1), ("snorp gnomes", 0), ("yuck gnomes", 1), ("yuck elves", 0)] * 400
+    # Over 512 words are commoner than these four, and over 1,536 are closer to the label by chance.
+    everywhere = " ".join(f"w{n}" for n in range(600))
+    texts = [" ".join((pair, everywhere, *draw.sample(corpus.WORDS, 12))) for pair, _ in pairs]
+    truth = np.array([toxic for _, toxic in pairs])
+    labels = spark.createDataFrame(list(enumerate(truth[:1200].tolist())), LABELS)
+    model = fit_toxicity_model(corpus.documents(spark, texts), labels)
+    assert ((scores_of(spark, model, texts[1200:]) >= 0.5) == truth[1200:]).mean() > 0.95
+
+
 def test_held_out_documents_of_the_sample_are_ranked_without_their_labels(
     spark, sample_dir, tmp_path
 ):
