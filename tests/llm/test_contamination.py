@@ -75,6 +75,20 @@ def test_the_answer_settles_a_loose_paraphrase(spark, draw):
     assert_rows(leaks, [(0, "q", 1 / 3, True)])
 
 
+def test_a_short_question_leaks_together_with_its_answer(spark, draw):
+    items = [(0, "Who rules Zorblat?", "Queen Quixley"), (1, "Red or blue?", "blue")]
+    items += [(2, "Who rules Zorblat?", None), (3, "Name five moons", "Ax, Ex, Ix, Ox and Ux")]
+    filler = corpus.prose(draw, 200)
+    leaking = [f"{filler} WHO rules Zorblat? Answer: Queen Quixley", f"Red or blue? {filler} Blue"]
+    leaking += ["Name the five moons: Ax, Ex, Ix, Ox, Ux"]
+    clean = ["Who rules Zorblat? A queen.", "Queen Quixley, who rules", "Zorblat", "Red or blue?"]
+    docs = corpus.documents(spark, leaking + clean)
+    benchmark = spark.createDataFrame(items, f"{ITEMS}, answer string")
+    assert pairs_of(find_leaks(docs, benchmark)) == {(0, 0), (1, 1), (2, 3)}
+    kept = drop_leaks(docs, benchmark.where("item_id < 3"))
+    assert_rows(kept.select("text"), [(text,) for text in (leaking[2], *clean)])
+
+
 def test_a_quotation_is_a_leak_but_its_words_in_another_order_are_not(spark, draw):
     items, size = [draw.sample(corpus.WORDS[300:], 60) for _ in range(40)], 16
     quotes = [item[n : n + size] for n, item in enumerate(items)]
