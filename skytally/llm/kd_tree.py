@@ -45,7 +45,10 @@ def search(
     Both have a row per query, best first, so the last column is the mark to beat. A query leaves
     a box that cannot reach its mark. The box with the highest bound is opened first, for all
     queries that are still in it. A query never matches its own id, and ties go to smaller ids.
+
+    Scores may be Python integers of any size; a place that nothing has taken is then at ``-inf``.
     """
+    vacant = -np.inf if scores.dtype == object else NO_SCORE
     ticket, products = count(), 0
     frontier = [(0, next(ticket), root, np.arange(len(queries)), root.bounds(queries))]
     while frontier:
@@ -63,8 +66,8 @@ def search(
         found = vectors @ node.points.T
         products += found.size
         hopeful = found.max(axis=1) >= scores[asking, -1]
-        asking, found = asking[hopeful], found[hopeful].astype(np.int64)
-        found[query_ids[asking, None] == node.ids] = NO_SCORE
+        asking, found = asking[hopeful], found[hopeful].astype(scores.dtype)
+        found[query_ids[asking, None] == node.ids] = vacant
         _keep_best(scores, ids, asking, found, node.ids)
     return products
 
@@ -81,6 +84,6 @@ def _keep_best(
     rows = np.concatenate((np.repeat(np.arange(len(asking)), k), row))
     all_scores = np.concatenate((scores[asking].ravel(), found[row, column]))
     all_ids = np.concatenate((ids[asking].ravel(), found_ids[column]))
-    order = np.lexsort((all_ids, ~all_scores, rows))
+    order = np.lexsort((all_ids, -1 - all_scores, rows))
     best = order[np.searchsorted(rows[order], np.arange(len(asking)))[:, None] + np.arange(k)]
     scores[asking], ids[asking] = all_scores[best], all_ids[best]

@@ -19,19 +19,21 @@ BLOCK_QUERIES = 8192
 LEAF_SIZE = 256
 
 _WAVE_GROWTH = 16
-_MATCHES = "query_id long, vec_id long, score long"
+# A score beyond this is held at it, and ranked by its ``overflow``: all its bits, in sorting order.
+_MAX_SCORE = (1 << 63) - 1
+_OVERFLOW_BYTES = 24
+_MATCHES = "query_id long, vec_id long, score long, overflow binary"
 
 
 def quantised(vector: Column, scale: int = 1024) -> Column:
     """``floor(scale * x)`` for each component, or null if the vector cannot take part.
 
-    It cannot if a component is null or not finite, or if it is so long (2**31 after scaling)
-    that its inner products might not fit into 64 bits.
+    It cannot if a component is null or not finite, or does not fit into 64 bits after scaling.
     """
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    # Null spreads through the sum, and Spark ranks NaN above every number.
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_length < 2.0**62, F.transform(scaled, lambda x: F.floor(x)))
+    # Spark ranks NaN above every number.
+    fits = F.forall(scaled, lambda x: (x >= -(2.0**63)) & (x < 2.0**63))
+    return F.when(fits, F.transform(scaled, lambda x: F.floor(x)))
 
 
 def top_inner_products(
@@ -46,6 +48,7 @@ def top_inner_products(
 
     Both inputs have a ``vec_id`` and an integer ``vector`` such as :func:`quantised` gives. The
     result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id.
+    A score of 2**63 or more in size is given as null; its rank is exact all the same.
 
     Rows with a null id or vector take no part. Shorter vectors, empty ones too, are padded with
     zeros. Of rows that share an id, the one with the least vector stands for all. Other columns
@@ -59,19 +62,20 @@ def top_inner_products(
     busy = min(spark.sparkContext.defaultParallelism, vector_count // leaf_size)
     shards = max(-(-vector_count // shard_rows), busy, 1)
 
-    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("overflow"), "vec_id")
+    fits = F.col("overflow").isNull()
     best, visited = spark.createDataFrame([], f"{_MATCHES}, rank int").limit(0), 0
     while visited < shards:
         wave = range(visited, min(shards, max(1, visited * _WAVE_GROWTH)))
         blocks = max(1, -(-query_count * len(wave) // (shards * block_queries)))
-        marks = best.where(F.col("rank") == k).select(
+        marks = best.where((F.col("rank") == k) & fits).select(
             F.col("query_id").alias("vec_id"), F.struct("score", "vec_id").alias("mark")
         )
         asking = queries.join(marks, "vec_id", "left")
         found = _search_wave(vectors, asking, wave, shards, blocks, k, leaf_size)
         ranked = best.drop("rank").union(found).withColumn("rank", F.row_number().over(ranking))
         best, visited = as_table(ranked.where(F.col("rank") <= k)), wave.stop
-    return best.select("query_id", "rank", "vec_id", "score")
+    return best.select("query_id", "rank", "vec_id", F.when(fits, F.col("score")).alias("score"))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -94,13 +98,17 @@ def _search_wave(
         query_ids = block["vec_id"].to_numpy()
         mark, mark_id = (block[name].to_numpy()[:, None] for name in ("mark", "mark_id"))
         scores, ids = np.repeat(mark, k, axis=1), np.repeat(mark_id, k, axis=1)
+        vacant = NO_SCORE
         if len(shard) and len(block):
             points, asked = _exact_matrices(shard["vector"], block["vector"])
+            if points.dtype == object:
+                vacant = -np.inf
+                scores = np.where(scores == NO_SCORE, vacant, scores.astype(object))
             tree = build_tree(shard["vec_id"].to_numpy(), points, leaf_size)
             search(tree, query_ids, asked, scores, ids)
-        new = (ids != mark_id) & (scores != NO_SCORE)
+        new = (ids != mark_id) & (scores != vacant)
         asker = np.repeat(query_ids, new.sum(axis=1))
-        return pa.table({"query_id": asker, "vec_id": ids[new], "score": scores[new]})
+        return pa.table({"query_id": asker, "vec_id": ids[new], **_score_columns(scores[new])})
 
     home = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
     step = F.explode(F.sequence(F.lit(wave.start), F.lit(wave.stop - 1)))
@@ -119,10 +127,17 @@ def _search_wave(
     return tiles.applyInArrow(search_tile, _MATCHES)
 
 
+def _score_columns(scores: np.ndarray) -> dict[str, pa.Array]:
+    held, overflow = np.clip(scores, -_MAX_SCORE, _MAX_SCORE), np.full(len(scores), None)
+    for n in np.flatnonzero(held != scores):
+        overflow[n] = (scores[n] + (1 << 8 * _OVERFLOW_BYTES - 1)).to_bytes(_OVERFLOW_BYTES, "big")
+    return {"score": pa.array(held.astype(np.int64)), "overflow": pa.array(overflow, pa.binary())}
+
+
 def _exact_matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     """The vectors as doubles if no product or bound can be rounded, else as Python integers."""
     parts = [list_values(column.combine_chunks()) for column in columns]
     width = max(int(sizes.max(initial=1)) for _, sizes in parts)
-    largest = max(int(np.abs(values).max(initial=0)) for values, _ in parts)
+    largest = max(abs(int(end(each, initial=0))) for each, _ in parts for end in (np.min, np.max))
     kind = np.float64 if width * largest**2 < 1 << 53 else object
     return [as_matrix(values, sizes, width).astype(kind) for values, sizes in parts]

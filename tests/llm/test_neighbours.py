@@ -49,6 +49,18 @@ def test_odd_vectors(spark):
     assert_rows(top_inner_products(table, table), brute_force(whole, whole, 10))
 
 
+def test_very_long_vectors_are_ranked_exactly(spark):
+    firsts = [1.0, -0.5, 3e6, 4e6, 5e6, -3e6, 1e12, -1e15, 2.0**52, -(2.0**53)]
+    rows = [(n, [first, n / 8]) for n, first in enumerate(firsts)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    table = table.withColumn("vector", quantised(F.col("embedding")))
+    whole = [(n, [math.floor(1024 * x) for x in vector]) for n, vector in rows]
+    for k in (2, 8):
+        exact = brute_force(whole, whole, k)
+        expected = [(*row, score if abs(score) < 1 << 63 else None) for *row, score in exact]
+        assert_rows(top_inner_products(table, table, k, shard_rows=4, leaf_size=2), expected)
+
+
 def test_either_table_may_be_empty(spark):
     some, none = (spark.createDataFrame(rows, VECTORS) for rows in ([(1, [1])], []))
     assert top_inner_products(some, none).collect() == []
