@@ -19,7 +19,7 @@ from skytally.sources.views import (
 from skytally.streaming.deliveries import arriving_flights, stream_flight_files
 from skytally.streaming.queries import finish, read_appended
 from tests.building import add_file, as_csv_holds, csv_line, frame, numbered
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, plan_of, rows_of
 
 
 def write(path, *lines, end="\n"):
@@ -176,3 +176,25 @@ def test_each_task_restores_the_lines_that_it_has_read(spark, tmp_path, configur
 
     written = sorted(file.read_text() for file in tmp_path.glob("restored/*/*/*.txt"))
     assert written == ["\nF,f\n", "CODE,NAME\nA,a\n\nE,e\n", "CODE,NAME\nB,b\nD,d\n"]
+
+
+def test_scattered_lines_are_restored_as_one_file_per_part(spark, tmp_path):
+    text = ["CODE,NAME", *(f"C{number},Carrier" for number in range(40))]
+    lines = [line for name in "abcdefgh" for line in numbered(text, file_name=name)]
+    restore_files(frame(spark, schemas.FILE_LINES, lines).repartition(8), f"{tmp_path}/restored")
+
+    written = [file.read_text().splitlines() for file in tmp_path.glob("restored/*/*/*.txt")]
+    assert written == [text] * 8
+
+
+def test_split_files_are_read_by_header_without_passing_through_python(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "400")
+    configure("spark.sql.files.openCostInBytes", "1")
+    write(tmp_path / "a 1%.csv", "Description,Code", *(f"{number},code" for number in range(200)))
+    write(tmp_path / "b.csv", "Code,Description", "A,Alpha")
+    write(tmp_path / "c.csv", "", "Code,Description", "B,Beta")
+
+    found = load_carriers_csv(spark, str(tmp_path), by_header=True)
+    expected = [("a 1%.csv", "code", str(number)) for number in range(200)]
+    assert_rows(found, [*expected, ("b.csv", "A", "Alpha")])
+    assert "Arrow" not in plan_of(found)
