@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from skytally.functions.dates import flight_date, iso_text
 from skytally.functions.rows import zero_if_null
 from skytally.operators.joins import broadcast_if_small
-from skytally.operators.lineage import materialize
+from skytally.operators.lineage import as_table, materialize
 from skytally.plans.questions.moving_average import DAILY_TOTALS, daily_totals, with_moving_average
-from skytally.plans.upkeep.revisions import apply_revisions, latest_revisions, staged
+from skytally.plans.upkeep.revisions import apply_revisions, latest_revisions
 from skytally.schemas import DATE_PARTS, FLIGHT_KEY, FLIGHTS
 from skytally.sources.parquet_table import ParquetTable
 from skytally.sources.tables import no_rows, read_flights, read_revisions
@@ -47,10 +47,10 @@ def revise_series(series: ParquetTable, flights: DataFrame, revisions: DataFrame
     any earlier ones.
     """
     needed = (*FLIGHT_KEY, "DepDelay")
-    latest, key_bytes = staged(latest_revisions(revisions).select(*needed, "change_type"))
+    latest = as_table(latest_revisions(revisions).select(*needed, "change_type"))
     days = broadcast_if_small(latest.select(*DATE_PARTS).distinct())
     on_those_days = flights.select(*needed).join(days, list(DATE_PARTS), "left_semi")
-    totals = daily_totals(apply_revisions(on_those_days, latest, key_bytes))
+    totals = daily_totals(apply_revisions(on_those_days, latest))
     restate_days(series, days.select(flight_date().alias("date")), totals)
 
 

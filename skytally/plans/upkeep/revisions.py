@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from skytally.functions.rows import total_of
 from skytally.functions.status import has_complete_key, is_withdrawal
-from skytally.operators.joins import hint_for_size, size_in_bytes
+from skytally.operators.joins import hint_for_size, sift, size_in_bytes
 from skytally.operators.lineage import as_table, measuring
 from skytally.schemas import FLIGHT_KEY, FLIGHT_VALUES, MONTH, REVISIONS
 from skytally.sources.flight_table import open_flight_table
@@ -41,16 +41,23 @@ def staged(latest: DataFrame) -> tuple[DataFrame, int]:
     return measuring(as_table, latest, size_in_bytes(latest.select(*FLIGHT_KEY)))
 
 
-def apply_revisions(flights: DataFrame, latest: DataFrame, key_bytes: int) -> DataFrame:
+def _untouched_and_revised(flights: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`apply_revisions` that stay where they were read, and the others."""
+    keys = latest.select(*FLIGHT_KEY)
+    candidates, untouched = sift(flights, keys)
+    spared = candidates.join(keys.hint("merge"), list(FLIGHT_KEY), "left_anti")
+    restated = latest.where(~is_withdrawal()).select(*flights.columns)
+    return untouched, restated.unionByName(spared)
+
+
+def apply_revisions(flights: DataFrame, latest: DataFrame) -> DataFrame:
     """``flights`` with all rows of each revised flight removed, or replaced by its revision.
 
-    ``latest`` and ``key_bytes`` come from :func:`staged`. The result has the columns of
-    ``flights``, which are not shuffled if the revised keys are few enough to broadcast.
+    ``latest`` holds the :func:`latest_revisions`, and is read more than once. The result has the
+    columns of ``flights``, of which hardly more than the revised ones are shuffled.
     """
-    revised_keys = hint_for_size(latest.select(*FLIGHT_KEY), key_bytes)
-    untouched = flights.join(revised_keys, list(FLIGHT_KEY), "left_anti")
-    restated = latest.where(~is_withdrawal())
-    return untouched.select(*flights.columns).unionByName(restated.select(*flights.columns))
+    untouched, revised = _untouched_and_revised(flights, latest)
+    return untouched.unionByName(revised)
 
 
 def applied_revisions(spark: SparkSession, output_dir: str) -> ParquetTable:
@@ -80,10 +87,11 @@ def merge_flight_revisions(table: ParquetTable, revisions: DataFrame, output_dir
     save_table(revisions.where(~has_complete_key()), f"{output_dir}/incomplete_revisions")
 
     applied, latest = applied_revisions(table.spark, output_dir), latest_revisions(revisions)
-    latest, key_bytes = staged(_newer_than(latest, applied.read_beside(revisions)))
-    if key_bytes:
-        revised = apply_revisions(table.read_beside(latest), latest, key_bytes)
-        table.replace_beside(latest, table.clustered(revised))
+    newer = _newer_than(latest, applied.read_beside(revisions))
+    latest, count = measuring(as_table, newer, F.count("*"))
+    if count:
+        untouched, revised = _untouched_and_revised(table.read_beside(latest), latest)
+        table.replace_beside(latest, untouched.unionByName(table.clustered(revised)))
         applied.upsert(latest.select(*FLIGHT_KEY, *PRECEDENCE), FLIGHT_KEY)
     return table.read()
 

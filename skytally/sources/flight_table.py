@@ -23,7 +23,7 @@ def open_flight_table(output_dir: str, initial: DataFrame) -> ParquetTable:
     if output.is_empty():
         table = ParquetTable(spark, path, initial.schema, MONTH)
         if not output.exists():
-            table.replace(table.clustered(initial))
+            table.replace(table.strays_clustered(initial))
         return table
 
     stored = spark.read.parquet(path).schema

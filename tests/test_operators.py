@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.operators.joins import BROADCAST_SETTING, broadcast_if_small, split_by_frequency
+from skytally.operators.joins import BROADCAST_SETTING, broadcast_if_small, sift, split_by_frequency
 from skytally.operators.moments import exact_moments
 from skytally.operators.pairs import count_pairs
 from skytally.operators.sequences import BLOCK_SETTING, carry_forward, with_previous
@@ -127,3 +127,15 @@ def test_a_summary_is_broadcast_only_while_its_bytes_are_within_the_limit(spark,
 
     assert "BroadcastHashJoin" in plan(10)
     assert "Broadcast" not in plan(2000)
+
+
+@pytest.mark.parametrize(("limit", "most"), [("0", 4002), ("48", 4002), ("100000", 500)])
+def test_sifting_loses_no_row_and_no_match_at_any_limit(spark, configure, limit, most):
+    configure(BROADCAST_SETTING, limit)
+    values = [None, *range(2000)] * 2
+    rows = spark.createDataFrame([(value,) for value in values], "id int")
+    lots = sift(rows, spark.range(0, 2000, 10))
+    passing, others = ([value for (value,) in lot.collect()] for lot in lots)
+    assert Counter(passing + others) == Counter(values)
+    assert set(others).isdisjoint(range(0, 2000, 10))
+    assert len(passing) <= most
