@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clocks import is_valid_clock
 from skytally.functions.dates import flight_date, has_real_date
-from skytally.functions.rows import at_least_zero, one_row_each, sums
+from skytally.functions.rows import at_least_zero, nulls_last_key, one_row_each, sums
 from skytally.functions.status import has_aircraft, left_late, present, was_flown
+from skytally.operators.joins import sift
 from skytally.operators.lineage import as_table
 from skytally.operators.sequences import carry_forward, with_previous
 from skytally.schemas import DATE_PARTS, DELAY_CAUSES, FLIGHT_COLUMNS, ROUTE
 from skytally.sources.tables import read_flights
 
 _AIRCRAFT_DAY = ("TailNum", *DATE_PARTS)
+_SLOT = (*_AIRCRAFT_DAY, "CRSDepTime")
 _DIRECT_CAUSES = tuple(cause for cause in DELAY_CAUSES if cause != "late_aircraft")
 ROOT_CAUSES = (*_DIRECT_CAUSES, "unexplained")
 
@@ -52,16 +54,30 @@ def delay_chains(flights: DataFrame) -> DataFrame:
 
 
 def _legs_by_cause(reports: DataFrame) -> DataFrame:
-    """The distinct legs with their delay minutes by cause, and those of the leg before."""
-    in_order = dict.fromkeys(("CRSDepTime", *FLIGHT_COLUMNS))
-    distinct = reports.select(*in_order).distinct()
-    legs = with_previous(distinct, _AIRCRAFT_DAY, [*DELAY_CAUSES.values()])
+    """The distinct legs with their carrier and minutes by cause, after the columns to order by.
+
+    Only reports that share an aircraft and a departure time can be copies, or need their other
+    columns as a ``tiebreak``. So only these few are moved whole.
+    """
+    reports = reports.select(*FLIGHT_COLUMNS, F.xxhash64(*_SLOT).alias("slot"))
+    shared = reports.groupBy("slot").count().where(F.col("count") > 1).select("slot")
+    tied, alone = sift(reports, as_table(shared))
+    tiebreak = nulls_last_key(name for name in FLIGHT_COLUMNS if name not in _SLOT)
+    minutes = [at_least_zero(name).alias(cause) for cause, name in DELAY_CAUSES.items()]
+    return (
+        tied.distinct()
+        .select(*_SLOT, tiebreak.alias("tiebreak"), "UniqueCarrier", *minutes)
+        .unionByName(alone.select(*_SLOT, "UniqueCarrier", *minutes), allowMissingColumns=True)
+    )
 
-    def by_cause(prefix: str) -> list[Column]:
-        return [at_least_zero(prefix + name).alias(cause) for cause, name in DELAY_CAUSES.items()]
 
-    previous = F.struct(*by_cause("previous.")).alias("previous")
-    return legs.select(*_AIRCRAFT_DAY, "place", "UniqueCarrier", *by_cause(""), previous)
+def _heirs(legs: DataFrame) -> DataFrame:
+    """The legs with late-aircraft delay, each with the minutes of the ``previous`` one."""
+    inherits = F.col("late_aircraft") > 0
+    # All legs of an aircraft's day pass the filter, or none.
+    on_such_days, _ = sift(legs, legs.where(inherits).select(*_AIRCRAFT_DAY))
+    walked = with_previous(on_such_days, _AIRCRAFT_DAY, list(DELAY_CAUSES))
+    return as_table(walked.where(inherits).drop("tiebreak", "CRSDepTime", *_DIRECT_CAUSES))
 
 
 def _inherited_minutes(legs: DataFrame) -> DataFrame:
@@ -72,7 +88,7 @@ def _inherited_minutes(legs: DataFrame) -> DataFrame:
     """
     late, previous = F.col("late_aircraft"), F.col("previous")
     fraction = F.try_divide(late, sum(previous[cause].cast("long") for cause in DELAY_CAUSES))
-    heirs = legs.where(late > 0).select(
+    heirs = _heirs(legs).select(
         *_AIRCRAFT_DAY,
         "place",
         "UniqueCarrier",

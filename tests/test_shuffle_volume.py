@@ -2,6 +2,7 @@
 
 import pytest
 
+from skytally.plans.aircraft.propagation import run_delay_root_causes
 from skytally.plans.upkeep.update import run_update_and_report
 from tests.comparing import assert_rows
 from tests.shuffling import FLIGHT_COUNT, many_flights, shuffled_share
@@ -21,3 +22,10 @@ def test_an_update_leaves_most_flights_where_they_are(measured):
     totals, share = measured(run_update_and_report)
     assert_rows(totals.select("table_rows"), [(FLIGHT_COUNT - 600,)] * 12)
     assert share < 0.5
+
+
+def test_root_causes_move_only_what_the_walk_needs(measured):
+    causes, share = measured(run_delay_root_causes)
+    others = [("AA", cause, 0, 0.0) for cause in ("weather", "nas", "security", "unexplained")]
+    assert_rows(causes, [("AA", "carrier", 36_000, 24_000.0), *others])
+    assert share < 0.3
