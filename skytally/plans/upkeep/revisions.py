@@ -78,11 +78,12 @@ def _newer_than(latest: DataFrame, applied: DataFrame) -> DataFrame:
 def merge_flight_revisions(table: ParquetTable, revisions: DataFrame, output_dir: str) -> DataFrame:
     """Merge revisions into the working flight table, and return the table afterwards.
 
-    Only months with a new revision are rewritten. The table ``applied_revisions`` in
-    ``output_dir`` remembers what is in force for each flight, so a later merge cannot undo
-    it with an older revision or revive a withdrawn flight. It is updated last: a merge that
-    stops before then is simply done again. Revisions with an incomplete key are saved as
-    ``incomplete_revisions``. If the table has a ``revision_id``, it names what wrote each row.
+    Only months with a new revision are rewritten, and hardly more than their revised rows are
+    shuffled. The table ``applied_revisions`` in ``output_dir`` remembers what is in force for each
+    flight, so a later merge cannot undo it with an older revision or revive a withdrawn flight.
+    It is updated last: a merge that stops before then is simply done again. Revisions with an
+    incomplete key are saved as ``incomplete_revisions``. If the table has a ``revision_id``, it
+    names what wrote each row.
     """
     save_table(revisions.where(~has_complete_key()), f"{output_dir}/incomplete_revisions")
 

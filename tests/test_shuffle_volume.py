@@ -3,6 +3,7 @@
 import pytest
 
 from skytally.plans.aircraft.propagation import run_delay_root_causes
+from skytally.plans.upkeep.revisions import run_merge_flight_revisions
 from skytally.plans.upkeep.update import run_update_and_report
 from tests.comparing import assert_rows
 from tests.shuffling import FLIGHT_COUNT, many_flights, shuffled_share
@@ -29,3 +30,10 @@ def test_root_causes_move_only_what_the_walk_needs(measured):
     others = [("AA", cause, 0, 0.0) for cause in ("weather", "nas", "security", "unexplained")]
     assert_rows(causes, [("AA", "carrier", 36_000, 24_000.0), *others])
     assert share < 0.3
+
+
+def test_a_merge_moves_only_revised_flights_and_strays(measured):
+    table, share = measured(run_merge_flight_revisions)
+    assert_rows(table.selectExpr("count(*)", "count(revision_id)"), [(FLIGHT_COUNT - 600, 600)])
+    assert share < 0.2
+    assert len(table.inputFiles()) <= 2 * table.select("Month").distinct().count()
