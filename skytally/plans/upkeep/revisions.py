@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from skytally.functions.rows import total_of
 from skytally.functions.status import has_complete_key, is_withdrawal
-from skytally.operators.joins import hint_for_size, sift, size_in_bytes
+from skytally.operators.joins import sift
 from skytally.operators.lineage import as_table, measuring
 from skytally.schemas import FLIGHT_KEY, FLIGHT_VALUES, MONTH, REVISIONS
 from skytally.sources.flight_table import open_flight_table
@@ -36,11 +36,6 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
-def staged(latest: DataFrame) -> tuple[DataFrame, int]:
-    """The :func:`latest_revisions` as a table to read from repeatedly, and the size of its keys."""
-    return measuring(as_table, latest, size_in_bytes(latest.select(*FLIGHT_KEY)))
-
-
 def _untouched_and_revised(flights: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of :func:`apply_revisions` that stay where they were read, and the others."""
     keys = latest.select(*FLIGHT_KEY)
@@ -103,13 +98,11 @@ def preview_revisions(flights: DataFrame, revisions: DataFrame) -> DataFrame:
     A revised flight is ``added``, ``changed``, ``confirmed`` as it stands, ``withdrawn``, or
     ``not_found`` to withdraw. ``stored_rows`` counts the rows that the merge would take out.
     """
-    latest, key_bytes = staged(latest_revisions(revisions))
+    latest = as_table(latest_revisions(revisions))
     key, values = list(FLIGHT_KEY), F.struct(*FLIGHT_VALUES)
-    stored = (
-        flights.join(hint_for_size(latest.select(key), key_bytes), key, "left_semi")
-        .groupBy(key)
-        .agg(F.count("*").alias("reports"), F.min(values).alias("stored"))
-    )
+    concerned, _ = sift(flights, latest.select(key))
+    reports = F.count("*").alias("reports")
+    stored = concerned.groupBy(key).agg(reports, F.min(values).alias("stored"))
     is_stored = F.col("reports").isNotNull()
     effect = (
         F.when(is_withdrawal() & is_stored, "withdrawn")

@@ -3,7 +3,7 @@
 import pytest
 
 from skytally.plans.aircraft.propagation import run_delay_root_causes
-from skytally.plans.upkeep.revisions import run_merge_flight_revisions
+from skytally.plans.upkeep.revisions import run_merge_flight_revisions, run_preview_revisions
 from skytally.plans.upkeep.update import run_update_and_report
 from tests.comparing import assert_rows
 from tests.shuffling import FLIGHT_COUNT, many_flights, shuffled_share
@@ -37,3 +37,9 @@ def test_a_merge_moves_only_revised_flights_and_strays(measured):
     assert_rows(table.selectExpr("count(*)", "count(revision_id)"), [(FLIGHT_COUNT - 600, 600)])
     assert share < 0.2
     assert len(table.inputFiles()) <= 2 * table.select("Month").distinct().count()
+
+
+def test_a_preview_moves_only_revised_flights(measured):
+    effects, share = measured(run_preview_revisions)
+    assert_rows(effects, [("AA", "confirmed", 600, 600), ("AA", "withdrawn", 600, 600)])
+    assert share < 0.2
