@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.status import has_complete_key, is_withdrawal
-from skytally.operators.joins import broadcast_if_small
+from skytally.operators.joins import sift
+from skytally.operators.lineage import as_table
 from skytally.operators.sequences import with_previous
 from skytally.plans.upkeep.revisions import PRECEDENCE
 from skytally.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
@@ -20,14 +21,18 @@ def flight_history(flights: DataFrame, revisions: DataFrame) -> DataFrame:
 
     A stored row has held since ever, and a current one has no end; both are null then.
     ``withdrawn`` tells that a version was ended by a withdrawal. Copies of a revision count
-    once, and revisions with an incomplete key not at all.
+    once, and revisions with an incomplete key not at all. Of the stored rows, hardly more than
+    the revised ones are shuffled.
     """
     changes = revisions.where(has_complete_key()).select(
         *FLIGHT_COLUMNS, *PRECEDENCE, is_withdrawal().alias("withdraws")
     )
     ending = (*PRECEDENCE, "withdraws")
     first = changes.groupBy(*FLIGHT_KEY).agg(F.min(F.struct(*ending)).alias("successor"))
-    stored = flights.join(broadcast_if_small(first), list(FLIGHT_KEY), "left")
+    first = as_table(first)
+    candidates, unrevised = sift(flights.select(*FLIGHT_COLUMNS), first.select(*FLIGHT_KEY))
+    ended = candidates.join(first.hint("merge"), list(FLIGHT_KEY), "left")
+    stored = ended.unionByName(unrevised, allowMissingColumns=True)
 
     # With the latest revision first, the row before a revision is its successor.
     latest_first = F.struct(-F.unix_micros("received_at"), F.bitwise_not("revision_id"))

@@ -3,6 +3,7 @@
 import pytest
 
 from skytally.plans.aircraft.propagation import run_delay_root_causes
+from skytally.plans.upkeep.history import run_flight_history
 from skytally.plans.upkeep.revisions import run_merge_flight_revisions, run_preview_revisions
 from skytally.plans.upkeep.update import run_update_and_report
 from tests.comparing import assert_rows
@@ -43,3 +44,10 @@ def test_a_preview_moves_only_revised_flights(measured):
     effects, share = measured(run_preview_revisions)
     assert_rows(effects, [("AA", "confirmed", 600, 600), ("AA", "withdrawn", 600, 600)])
     assert share < 0.2
+
+
+def test_the_history_moves_only_revised_flights(measured):
+    history, share = measured(run_flight_history)
+    counts = history.selectExpr("count(*)", "count(valid_to)", "count_if(withdrawn)")
+    assert_rows(counts, [(FLIGHT_COUNT + 600, 1200, 600)])
+    assert share < 0.2
