@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm import arrays
 from skytally.llm.latent import LatentSpace, document_frequencies, fit_space, term_ids, unit_rows
-from skytally.llm.rows import bounded_sample, commonest, row_key, text_of, with_facts
+from skytally.llm.rows import commonest, row_key, text_of, with_facts
 from skytally.operators.joins import may_broadcast
 from skytally.operators.lineage import as_table, measuring
 
@@ -41,7 +41,6 @@ _FINDING_TYPE = np.dtype(
 _CLOSING_TERMS = 4
 _CANDIDATES_AT_ONCE = 1 << 14
 _PASSAGES_AT_ONCE = 2048
-_FITTING_TASKS = 4
 _RUN_MULTIPLIER = 0x5851F42D4C957F2D
 
 
@@ -54,9 +53,8 @@ class LeakSearch:
     # A shorter text is no evidence by itself. Its stated answer counts towards this length.
     min_item_terms: int = 8
     block_parts: int = 1024
-    # A space is fitted to its parts and to the passages of this many documents. It knows all
-    # terms of the parts and up to this many of the corpus's commonest.
-    sample_documents: int = 500
+    # A space is fitted to its parts and to all passages of the corpus. It knows all terms of the
+    # parts and up to this many of the corpus's commonest.
     common_terms: int = 4096
     rank: int = 128
     min_cosine: float = 0.5
@@ -335,27 +333,20 @@ def _stored_parts(items: DataFrame, how: LeakSearch) -> tuple[DataFrame, int]:
 class _Background:
     """What the spaces of all blocks know about the corpus."""
 
+    docs: DataFrame
     documents: int
     frequencies: DataFrame
     common: DataFrame
-    passages: DataFrame
 
 
 def _background(docs: DataFrame, how: LeakSearch) -> _Background:
     frequencies = as_table(document_frequencies(docs))
-    sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", how.sample_documents)
-    passages = _in_parts(sample.select(_term_lists(text_of()).alias("terms")), 2 * how.stride)
-    passages, passage_count = measuring(as_table, passages, F.count("*"))
-    return _Background(
-        docs.count(),
-        frequencies,
-        commonest(frequencies, "documents", how.common_terms),
-        passages.withColumn("weight", F.lit(max(passage_count, 1) ** -0.5)),
-    )
+    common = commonest(frequencies, "documents", how.common_terms)
+    return _Background(docs, docs.count(), frequencies, common)
 
 
 def _fit_block(parts: DataFrame, corpus: _Background, how: LeakSearch) -> _Block | None:
-    """Fit a space in which the parts together weigh as much as the sampled passages."""
+    """Fit a space in which the parts together weigh as much as all passages of the corpus."""
     table = parts.orderBy("item_id", "terms").toArrow()
     if not len(table):
         return None
@@ -367,8 +358,10 @@ def _fit_block(parts: DataFrame, corpus: _Background, how: LeakSearch) -> _Block
     idf = np.log((corpus.documents + 2) / (documents + 1))
 
     weight = len(table) ** -0.5
-    rows = parts.select("terms", F.lit(weight).alias("weight")).union(corpus.passages)
-    space = fit_space(as_table(rows.repartition(_FITTING_TASKS)), terms, idf, how.rank, weight)
+    rows = parts.select("terms", F.lit(weight).alias("weight"))
+    space = fit_space(
+        rows, terms, idf, how.rank, weight, docs=corpus.docs, passage_terms=2 * how.stride
+    )
     return _Block(table, space, how)
 
 

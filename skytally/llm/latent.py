@@ -1,26 +1,39 @@
 """Latent semantic vectors for passages: TF-IDF weights, reduced by a randomised SVD.
 
-The SVD follows Halko, Martinsson and Tropp (2011). The passage matrix stays in Spark. Each pass
-multiplies a thin block of vectors by it and by its transpose, task by task, and only the summed
-block comes back, whose size is fixed by the vocabulary and the rank.
+The SVD follows Halko, Martinsson and Tropp (2011). The passage matrix stays in Spark, in sparse
+slabs of some thousand rows. Each pass multiplies a thin block of vectors by it and by its
+transpose, task by task, and only the summed block comes back, whose size is fixed by the
+vocabulary and the rank.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import as_matrix, list_values, owners, positions_in, text_slices
+from skytally.llm.arrays import (
+    as_matrix,
+    bounds_of,
+    list_values,
+    owners,
+    positions_in,
+    ranges,
+    text_slices,
+)
 from skytally.llm.rows import text_of
 from skytally.llm.terms import hashed_terms
 
 _OVERSAMPLING = 16
 _POWER_PASSES = 1
-_ROWS_AT_ONCE = 512
 _SUM_PARTS = 64
+_SUMMANDS_AT_ONCE = 1024
+_GROUP_SIZE = 8
+_SLAB = "passages long, columns binary, sizes binary, scales binary"
 # A slice of text has at most 2**11 rows, whose numbers fit beside a term's hash.
 _ROW_BITS = 12
 
@@ -77,6 +90,8 @@ def fit_space(
     rank: int,
     least_value: float = 0.0,
     seed: int = 0,
+    docs: DataFrame | None = None,
+    passage_terms: int = 32,
 ) -> LatentSpace:
     """The leading right singular vectors of the TF-IDF matrix of ``passages``.
 
@@ -84,50 +99,137 @@ def fit_space(
     latent semantic indexing, each direction is divided by its singular value, or the few that
     only tell the languages apart would decide every cosine. A value counts as ``least_value``
     at least, so that faint directions are not blown up instead.
+
+    The matrix also has a row for every passage of every text in ``docs``, cut evenly to at most
+    ``passage_terms``. These rows are of one length, and their squares add up to at most 1.
     """
     idf = np.append(idf, 0).astype(np.float32)
     shape = (len(idf), min(len(idf), rank + _OVERSAMPLING))
     image = np.random.default_rng(seed).standard_normal(shape, np.float32)
-    for _ in range(_POWER_PASSES + 2):
-        basis = np.linalg.qr(image).Q
-        image = _gram_product(passages, terms, idf, basis)
+    with _matrix(passages, docs, passage_terms, terms, idf) as slabs:
+        for _ in range(_POWER_PASSES + 1):
+            basis = np.linalg.qr(image).Q
+            image = _gram_product(slabs, idf, basis)
 
+    # The Nyström form (section 5.4 of the paper) finds the directions within the last image
+    # without a further pass.
     squares, rotation = np.linalg.eigh(basis.T @ image)
-    leading = np.flatnonzero(squares > 1e-5 * squares[-1])[::-1][:rank]
-    directions = basis @ (rotation[:, leading] / np.maximum(np.sqrt(squares[leading]), least_value))
+    sound = squares > 1e-5 * squares[-1]
+    factor = image @ (rotation[:, sound] / np.sqrt(squares[sound]))
+    vectors, values, _ = np.linalg.svd(factor, full_matrices=False)
+    directions = vectors[:, :rank] / np.maximum(values[:rank], least_value)
     return LatentSpace(terms, idf, idf[:, None] * directions)
 
 
 def _row_sums(table: np.ndarray, indexes: np.ndarray) -> np.ndarray:
     """``table[indexes].sum(axis=1)``, in steps that stay within the processor's cache."""
     sums = np.zeros((len(indexes), table.shape[1]), table.dtype)
-    for start in range(0, len(indexes), _ROWS_AT_ONCE):
-        part = slice(start, start + _ROWS_AT_ONCE)
-        for column in indexes[part].T:
-            sums[part] += table.take(column, axis=0)
+    for first in range(0, indexes.shape[1], _SUMMANDS_AT_ONCE):
+        summands = indexes.T[first : first + _SUMMANDS_AT_ONCE]
+        ones, step = np.ones(len(summands), table.dtype), _SUMMANDS_AT_ONCE // len(summands)
+        for start in range(0, len(indexes), step):
+            taken = table.take(summands[:, start : start + step], axis=0)
+            total = ones @ taken.reshape(len(ones), -1)
+            sums[start : start + step] += total.reshape(taken.shape[1:])
     return sums
 
 
-def _gram_product(
-    passages: DataFrame, terms: np.ndarray, idf: np.ndarray, block: np.ndarray
-) -> np.ndarray:
+def _run_sums(table: np.ndarray, indexes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Like :func:`_row_sums`, for runs of any positive ``sizes``. The table must end in zeros."""
+    groups = -(-sizes // _GROUP_SIZE)
+    first = bounds_of(groups)[:-1]
+    grid = np.full((groups.sum() + 1) * _GROUP_SIZE, -1)
+    grid[ranges(first * _GROUP_SIZE, sizes)] = indexes
+    partial = _row_sums(table, grid.reshape(-1, _GROUP_SIZE))
+    sums, long = partial[first], groups > 1
+    if long.any():
+        sums[long] = _run_sums(partial, ranges(first[long], groups[long]), groups[long])
+    return sums
+
+
+def _slab_types(idf: np.ndarray) -> dict[str, np.dtype]:
+    return {"columns": np.min_scalar_type(len(idf)), "sizes": np.int32, "scales": np.float32}
+
+
+def _slab(
+    columns: np.ndarray, sizes: np.ndarray, weights: np.ndarray | float, idf: np.ndarray
+) -> pa.RecordBatch:
+    """Some passages as one row: their known terms, and the squares of the factors on them."""
+    known = columns >= 0
+    rows, columns = owners(sizes)[known], columns[known]
+    cells = (rows * len(idf) + columns).astype(np.min_scalar_type(len(sizes) * len(idf)))
+    cells, counts = np.unique(cells, return_counts=True)
+    cell_row, cell_column = np.divmod(cells, len(idf))
+    squared_lengths = np.bincount(cell_row, np.square(counts * idf[cell_column]), len(sizes))
+    values = {
+        "columns": columns,
+        "sizes": np.bincount(rows, minlength=len(sizes)),
+        "scales": np.square(weights) / np.maximum(squared_lengths, 1e-9),
+    }
+    raw = {name: [values[name].astype(kind).tobytes()] for name, kind in _slab_types(idf).items()}
+    return pa.record_batch({"passages": [len(sizes)], **raw})
+
+
+def _passage_sizes(sizes: np.ndarray, most: int) -> np.ndarray:
+    """The sizes that result from cutting each run into the fewest equal ones up to ``most``."""
+    counts = np.maximum(-(-sizes // most), 1)
+    size, count, number = np.repeat(sizes, counts), np.repeat(counts, counts), ranges(0, counts)
+    return size * (number + 1) // count - size * number // count
+
+
+@contextmanager
+def _matrix(
+    passages: DataFrame, docs: DataFrame | None, most: int, terms: np.ndarray, idf: np.ndarray
+) -> Iterator[DataFrame]:
+    """The slabs of the passage matrix, each with a further factor ``share`` on its scales.
+
+    The texts are split once. Their slabs lie on the executors' disks until the block ends.
+    """
+
+    def of_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            hashes, sizes = list_values(batch["terms"])
+            yield _slab(positions_in(hashes, terms), sizes, batch["weight"].to_numpy(), idf)
+
+    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                hashes, sizes = term_ids(batch["text"][part])
+                yield _slab(positions_in(hashes, terms), _passage_sizes(sizes, most), 1.0, idf)
+
+    listed = passages.mapInArrow(of_lists, _SLAB).withColumn("share", F.lit(1.0))
+    if docs is None:
+        yield listed
+        return
+    cut = docs.select(text_of().alias("text")).mapInArrow(of_texts, _SLAB)
+    cut.persist(StorageLevel.DISK_ONLY)
+    try:
+        (count,) = cut.agg(F.sum("passages")).first()
+        slabs = cut.withColumn("share", F.lit(1 / (count or 1))).union(listed)
+        # Every task sends a whole block, so there are no more of them than can run at once.
+        yield slabs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    finally:
+        cut.unpersist()
+
+
+def _gram_product(slabs: DataFrame, idf: np.ndarray, block: np.ndarray) -> np.ndarray:
     """``A.T @ A @ block`` for the passage matrix ``A``."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weighted, product = idf[:, None] * block, np.zeros(block.shape[::-1], np.float32)
-        for batch in batches:
-            hashes, sizes = list_values(batch["terms"])
-            row, column = owners(sizes), positions_in(hashes, terms) % len(idf)
-            cells, counts = np.unique(row * len(idf) + column, return_counts=True)
-            cell_row, cell_column = np.divmod(cells, len(idf))
-            values = counts * idf[cell_column]
-            squared_lengths = np.bincount(cell_row, np.square(values), len(sizes))
-            scales = np.square(batch["weight"].to_numpy()) / np.maximum(squared_lengths, 1e-9)
-
-            images = _row_sums(weighted, as_matrix(column, sizes, sizes.max(), -1))
-            values *= scales[cell_row]
-            for total, image in zip(product, np.ascontiguousarray(images.T)):
-                total += np.bincount(cell_column, values * image[cell_row], len(idf))
+        weighted, totals = idf[:, None] * block, np.zeros(block.shape)
+        for slab in (slab for batch in batches for slab in batch.to_struct_array()):
+            columns, sizes, scales = (
+                np.frombuffer(slab[name].as_py(), kind) for name, kind in _slab_types(idf).items()
+            )
+            # An empty passage at the end gives the row of zeros.
+            grid = as_matrix(columns.astype(np.int64), np.append(sizes, 0), sizes.max(), -1)
+            images = _row_sums(weighted, grid)
+            images[:-1] *= scales[:, None] * slab["share"].as_py()
+            by_column = owners(sizes)[np.argsort(columns, kind="stable")]
+            counts = np.bincount(columns)
+            used = np.flatnonzero(counts)
+            totals[used] += _run_sums(images, by_column, counts[used])
+        product = (idf[:, None] * totals).T.astype(np.float32)
         parts = [part.tobytes() for part in np.array_split(product.ravel(), _SUM_PARTS)]
         yield pa.record_batch({"part": range(_SUM_PARTS), "values": parts})
 
@@ -137,6 +239,6 @@ def _gram_product(
         return pa.table({"part": parts["part"][:1], "values": [total.astype(np.float32).tobytes()]})
 
     schema = "part long, values binary"
-    sums = passages.mapInArrow(multiply, schema).groupBy("part").applyInArrow(add, schema).collect()
+    sums = slabs.mapInArrow(multiply, schema).groupBy("part").applyInArrow(add, schema).collect()
     flat = np.frombuffer(b"".join(values for _, values in sorted(sums)), np.float32)
     return flat.reshape(block.shape[::-1]).T

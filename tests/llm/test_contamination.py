@@ -3,12 +3,13 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skytally.llm.contamination import LeakSearch, common_subsequence, drop_leaks, find_leaks
-from skytally.llm.latent import fit_space
+from skytally.llm.latent import fit_space, term_ids
 from skytally.llm.queries import run_benchmark_leaks
 from tests.comparing import assert_rows
 from tests.llm import corpus
@@ -50,6 +51,37 @@ def test_the_randomised_svd_finds_the_leading_directions(spark, draw):
     assert abs(vectors[:4] @ directions) == pytest.approx(np.eye(4), abs=1e-2)
 
 
+def test_the_space_is_that_of_every_passage_of_every_document(spark, draw):
+    words = [f"w{number}" for number in range(45)]
+    texts = [draw.choices(range(45), k=draw.randrange(100)) for _ in range(700)]
+    docs = corpus.documents(spark, [" ".join(words[n] for n in text) for text in texts])
+    terms, idf = term_ids(pa.array(words[:40]))[0], np.linspace(1, 2, 40)
+    no_lists = spark.createDataFrame([], "terms array<long>, weight double")
+    space = fit_space(no_lists, terms, idf, rank=40, docs=docs, passage_terms=32)
+
+    passages = []
+    for text in texts:
+        size, parts = len(text), max(-(-len(text) // 32), 1)
+        passages += [text[size * n // parts : size * (n + 1) // parts] for n in range(parts)]
+    matrix = np.array([[row.count(term) for term in range(40)] for row in passages]) * idf
+    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1) * len(passages) ** 0.5
+    left_vectors = matrix @ (space.loadings[:-1] / idf[:, None])
+    assert left_vectors.T @ left_vectors == pytest.approx(np.eye(40), abs=1e-4)
+
+
+def test_a_cosine_does_not_depend_on_the_ids_of_the_other_documents(spark, draw):
+    item = draw.sample(corpus.WORDS, 20)
+    benchmark = spark.createDataFrame([(0, " ".join(item))], ITEMS)
+    clean = [" ".join(draw.choices(item, k=5)) for _ in range(1500)]
+
+    def cosine(others):
+        docs = corpus.documents(spark, [" ".join(item[:17]), *others])
+        (leak,) = find_leaks(docs, benchmark).collect()
+        return leak.cosine
+
+    assert cosine(clean) == pytest.approx(cosine(clean[::-1]), abs=2e-6)
+
+
 @pytest.mark.parametrize("items", [60, 1000])
 def test_retrieval_finds_nine_tenths_of_what_checking_every_passage_finds(spark, draw, items):
     texts = [corpus.prose(draw, draw.randint(15, 60)) for _ in range(items)]
