@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from skytally.llm import contamination
 from skytally.llm.queries import PACKING_TOKENIZER
 from skytally.llm.tokenizing import tokenizer_file
 from tests.comparing import assert_rows
@@ -73,3 +74,21 @@ def test_stripping_boilerplate_corrects_the_length(spark):
     rows = [(n, f"{'é' * n}\n{FOOTER}", "en", f"site{n}", 99) for n in range(1, 6)]
     stripped = corpus_pipeline.strip_boilerplate(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert_rows(stripped.select("doc_id", "n_chars"), [(n, n) for n in range(1, 6)])
+
+
+def test_the_leak_stage_learns_its_space_from_every_document(spark, tmp_path, monkeypatch):
+    fit, spaces = contamination.fit_space, []
+
+    def watched(*args, **options):
+        spaces.append(fit(*args, **options))
+        return spaces[-1]
+
+    monkeypatch.setattr(contamination, "fit_space", watched)
+    item, rare = " ".join(corpus.WORDS[:12]), corpus.WORDS[100:130]
+    folder = corpus.write_tables(tmp_path, benchmark={"item_id": [0], "text": [item]})
+    clean = ["filler"] * 2000 + rare
+    kept = corpus_pipeline.reject_leaks(spark, corpus.documents(spark, [*clean, item]), folder)
+
+    assert_rows(kept, list(enumerate(clean)))
+    # One direction each for the item, the filler, and every word that only one document has.
+    assert [space.loadings.shape[1] for space in spaces] == [2 + len(rare)]
