@@ -34,6 +34,8 @@ _SEQUENCES = """
 """
 _ID_BYTES = 4
 _SEQUENCES_PER_BATCH = 512
+# Tokenizing takes several times the size of the text, so a pool is tokenized a part at a time.
+_PARTS_PER_POOL = 8
 
 
 @dataclass(frozen=True)
@@ -126,14 +128,15 @@ def pack_documents(
         if first is None:
             return
         number = _task_number(first["row"][0].as_py()) << 32
-        for doc_ids, texts in _pools(chain([first], batches), pool_bytes):
-            tokens = encoder.encode(texts)
+        for doc_ids, tokens in _pools(chain([first], batches), encoder, pool_bytes):
             plan = balance([len(ids) + 1 for ids in tokens], capacity, cost)
             for start in range(0, len(plan), _SEQUENCES_PER_BATCH):
                 numbered = enumerate(plan[start : start + _SEQUENCES_PER_BATCH], number + start)
                 rows = [sequence_row(*each, doc_ids, tokens) for each in numbered]
                 yield pa.RecordBatch.from_pylist(rows, schema)
             number += len(plan)
+            # Otherwise this pool would stay in memory while the next one fills.
+            del tokens, plan
 
     return docs.select(
         F.col("doc_id").cast("long"),
@@ -160,16 +163,23 @@ def _task_number(first_row: int) -> int:
     return partition + place
 
 
-def _pools(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[list, list[pa.Array]]]:
-    """The ids and the slices of text of consecutive documents, about ``limit`` bytes at a time."""
-    doc_ids, texts, size = [], [], 0
+def _pools(
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, limit: int
+) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """The ids and the tokens of consecutive documents, about ``limit`` bytes of text at a time."""
+    doc_ids, tokens, waiting, size = [], [], [], 0
     for batch in batches:
         for part in text_slices(batch["text"], limit // 32):
             doc_ids += batch["doc_id"][part].to_pylist()
-            texts.append(batch["text"][part])
-            size += texts[-1].nbytes
+            waiting.append(batch["text"][part])
+            size += waiting[-1].nbytes
+            if size >= limit or sum(texts.nbytes for texts in waiting) >= limit // _PARTS_PER_POOL:
+                tokens += encoder.encode(waiting)
+                waiting = []
             if size >= limit:
-                yield doc_ids, texts
-                doc_ids, texts, size = [], [], 0
+                yield doc_ids, tokens
+                doc_ids, tokens, size = [], [], 0
+    if waiting:
+        tokens += encoder.encode(waiting)
     if doc_ids:
-        yield doc_ids, texts
+        yield doc_ids, tokens

@@ -2,12 +2,13 @@
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -40,7 +41,11 @@ class Encoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._ranks = _merge_ranks(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._ranks = _merge_ranks(definition)
+        vocabulary = definition["model"]["vocab"] if self._ranks else {}
+        self._token_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._tokenizer = self._merger = None
 
     def encode(self, slices: Sequence[pa.Array]) -> list[np.ndarray]:
@@ -79,12 +84,13 @@ class Encoder:
         merge = self._merger.encode_ordinary
         ids, counts = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
         for part in text_slices(words):
-            encoded = [
-                merge(word) if len(word) <= _SHORT_WORD else self._text_ids(word)
-                for word in words[part].to_pylist()
-            ]
+            _, bounds = string_bytes(words[part])
+            encoded = (
+                merge(run) if is_short else self._text_ids(run)
+                for run, is_short in _word_runs(words[part])
+            )
             ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-            counts.append(np.fromiter(map(len, encoded), np.int64))
+            counts.append(np.diff(np.searchsorted(bounds_of(self._token_bytes[ids[-1]]), bounds)))
         return np.concatenate(ids), np.concatenate(counts)
 
 
@@ -112,6 +118,20 @@ def _merge_ranks(definition: dict) -> dict[bytes, int]:
     return {token.translate(as_latin).encode("latin-1"): model["vocab"][token] for token in tokens}
 
 
+def _word_runs(words: pa.Array) -> Iterator[tuple[str, bool]]:
+    """Join short words where :func:`_words` would cut again, so that one call merges many.
+
+    A long word stays alone. Each run comes with whether its words are short.
+    """
+    data, bounds = string_bytes(words)
+    starts, is_short = bounds[:-1], pc.utf8_length(words).to_numpy() <= _SHORT_WORD
+    second = data[np.minimum(starts + 1, bounds[1:] - 1)]
+    joins = (data[starts] == ord(" ")) & _OPENS_WORD[second] & is_short
+    firsts = np.flatnonzero(~(joins & np.append(False, is_short[:-1])))
+    for first, stop in zip(firsts, np.append(starts[firsts[1:]], len(data))):
+        yield data[starts[first] : stop].tobytes().decode(), is_short[first]
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each space that leads into a word; also give each text's bounds."""
     data, bounds = string_bytes(texts)

@@ -5,12 +5,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from skytally.llm import contamination
+from skytally.llm import contamination, packing
 from skytally.llm.queries import PACKING_TOKENIZER
-from skytally.llm.tokenizing import tokenizer_file
+from skytally.llm.tokenizing import Encoder, tokenizer_file
 from tests.comparing import assert_rows
 from tests.llm import corpus
 
@@ -92,3 +93,17 @@ def test_the_leak_stage_learns_its_space_from_every_document(spark, tmp_path, mo
     assert_rows(kept, list(enumerate(clean)))
     # One direction each for the item, the filler, and every word that only one document has.
     assert [space.loadings.shape[1] for space in spaces] == [2 + len(rare)]
+
+
+def test_the_packing_stage_holds_only_a_few_megabytes_of_text(spark, monkeypatch):
+    class CrampedEncoder(Encoder):
+        def encode(self, slices):
+            assert sum(texts.nbytes for texts in slices) < 6 << 20
+            assert all(texts.get_total_buffer_size() < 6 << 20 for texts in slices)
+            return super().encode(slices)
+
+    monkeypatch.setattr(packing, "Encoder", CrampedEncoder)
+    docs = spark.range(4000, numPartitions=1).toDF("doc_id").withColumn("text", F.lit(" the" * 999))
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "")
+    # All 16 MB are still packed together, with less than one sequence of padding.
+    assert_rows(pieces.agg(F.sum("length"), F.count_distinct("sequence_id")), [(4_000_000, 3907)])
