@@ -6,8 +6,8 @@ group are harmless apart and toxic together; the machine's pairwise interactions
 A text is the set of its hashed terms and of their stems, which carry what was learnt about a
 word over to its other forms. Presence counts, not frequency, so abuse is not diluted by a long
 text around it. Spark hashes the examples, counts every hash by class and picks the features.
-Only one bit per example and feature reaches the machine's fit. Spark then counts the pairs among
-all hashes of the examples that the fit gets wrong, and those that explain its errors join in.
+The machine is fitted on the executors, to one bit per example and feature. Spark then counts the
+pairs among all hashes of the examples that it gets wrong, and those that explain this join in.
 """
 
 from dataclasses import dataclass
@@ -17,20 +17,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import as_lists, list_values, owners, positions_in, text_slices
+from skytally.llm.arrays import as_lists, list_values, owners, portions, positions_in, text_slices
 from skytally.llm.factorization import (
     FactorizationMachine,
     Training,
     fit_machine,
+    in_shards,
     leaning_pairs,
-    missed_interactions,
     notable_errors,
 )
 from skytally.llm.rows import bounded_sample, text_of
 from skytally.llm.terms import hashed_terms
-from skytally.operators.lineage import as_table, measuring
+from skytally.operators.joins import broadcast_if_small
+from skytally.operators.lineage import as_table, materialize, measuring
 
-MAX_EXAMPLES = 20_000
 MAX_FEATURES = 2048
 THRESHOLD = 0.5
 
@@ -40,7 +40,7 @@ _STEM_BYTES = 4
 _CONVINCING = 25.0
 _CONVINCING_PAIR = 50.0
 _LEAST_VALUE = 0.03
-_BLOCK_HASHES = 512
+_HASHES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -65,29 +65,40 @@ class ToxicityModel:
         return toxicity(text_of(text))
 
 
+@dataclass(frozen=True)
+class _Errors:
+    """The examples that a fit gets ``wrong``, their ``count``, and the most of one sign."""
+
+    wrong: DataFrame
+    count: int
+    of_one_sign: int
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
+    max_examples: int | None = None,
     max_features: int = MAX_FEATURES,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    At most ``max_examples`` labels are used, chosen by a hash of the id. Copies of a text count
-    once, as toxic if any of them is. Labels with a null id or value are ignored. With only
-    toxic examples every score is 1; with no toxic ones, or no examples at all, it is 0.
+    Every label is used, unless a trial run asks for only ``max_examples``, chosen by a hash of
+    the id. Copies of a text count once, as toxic if any of them is. Labels with a null id or
+    value are ignored. With only toxic examples every score is 1; with no toxic ones, or no
+    examples at all, it is 0.
 
     The first fit has ``max_features`` hashes. Every hash of a pair that convincingly explains
     its errors is added, however many there are and however little each says alone.
     """
     toxic = F.col("toxic")
     usable = labels.select("doc_id", toxic.cast("int")).dropna().where(toxic.isin(0, 1))
-    chosen = F.broadcast(bounded_sample(usable, "doc_id", max_examples))
+    if max_examples is not None:
+        usable = bounded_sample(usable, "doc_id", max_examples)
     examples, total, positives = measuring(
         as_table,
         docs.select("doc_id", "text")
-        .join(chosen, "doc_id")
+        .join(broadcast_if_small(usable), "doc_id")
         .withColumns({"content": F.xxhash64(text_of()), "hashes": _hash_sets(text_of())})
         .groupBy("content")
         .agg(F.max(toxic).alias("toxic"), F.first("hashes").alias("hashes")),
@@ -99,24 +110,31 @@ def fit_toxicity_model(
         machine = FactorizationMachine(certain, np.zeros(0), np.zeros((0, training.rank)))
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), machine)
 
-    hashes, values = _choose_features(examples, positives, total, max_features)
-    contents, present, outcomes = _fitting_rows(examples, hashes, max_examples)
-    machine = fit_machine(present, values, outcomes, training)
+    def sharded(hashes: np.ndarray) -> DataFrame:
+        rows = examples.select("content", toxic.alias("label"), _as_bits(hashes).alias("bits"))
+        return materialize(in_shards(rows, total, training))
+
+    def fit(shards: DataFrame, values: np.ndarray) -> tuple[FactorizationMachine, _Errors]:
+        machine = fit_machine(shards, values, positives, total, training)
+        wrong = notable_errors(shards, machine, values)
+        return machine, _Errors(*measuring(as_table, wrong, F.count("*"), _larger_class()))
+
+    hashes, values, shares = _choose_features(examples, positives, total, max_features)
+    shards = sharded(hashes)
+    machine, errors = fit(shards, values)
     # Two terms may say nothing apart and yet much together. They get their full value too.
-    paired = missed_interactions(machine, present, values, outcomes) > _CONVINCING_PAIR
+    paired = _paired_features(errors, shares)
     if (values[paired] < 1).any():
         values[paired] = 1
-        machine = fit_machine(present, values, outcomes, training)
+        machine, errors = fit(shards, values)
     while True:
-        errors = notable_errors(machine, present, values, outcomes)
-        missed = np.setdiff1d(_paired_hashes(examples, contents, errors), hashes[values == 1])
+        missed = np.setdiff1d(_paired_hashes(examples, errors), hashes[values == 1])
         if not len(missed):
             return ToxicityModel(hashes, values, machine)
         others = ~np.isin(hashes, missed)
         hashes = np.concatenate((hashes[others], missed))
         values = np.concatenate((values[others], np.ones(len(missed), np.float32)))
-        contents, present, outcomes = _fitting_rows(examples, hashes, max_examples)
-        machine = fit_machine(present, values, outcomes, training)
+        machine, errors = fit(sharded(hashes), values)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -166,70 +184,54 @@ def _hash_sets(text: Column) -> Column:
     return hash_sets(text)
 
 
-def _as_bits(hash_set: Column, features: np.ndarray) -> Column:
+def _as_bits(features: np.ndarray) -> Column:
+    """Which of the ``features`` are among an example's ``hashes``, as packed bits."""
+
     @F.arrow_udf("binary")
     def as_bits(sets: pa.Array) -> pa.Array:
-        rows = owners(sets.value_lengths().to_numpy())
-        present = _matrix(sets.flatten(), rows, len(sets), features)
-        return pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())
+        packed = []
+        for part in portions(sets.value_lengths().to_numpy() + len(features) // 8, _HASHES_AT_ONCE):
+            hashes, sizes = list_values(sets[part])
+            present = _matrix(hashes, owners(sizes), len(sizes), features)
+            packed += map(bytes, np.packbits(present, axis=1))
+        return pa.array(packed, pa.binary())
 
-    return as_bits(hash_set)
+    return as_bits("hashes")
 
 
-def _fitting_rows(examples: DataFrame, features: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
-    """Per example, its ``content`` hash, its ``features`` as packed bits, and its label."""
-    # Repeated ids can match more texts than there were labels.
-    table = (
-        examples.select("content", "toxic", _as_bits(F.col("hashes"), features).alias("bits"))
-        .orderBy("content")
-        .limit(limit)
-        .collect()
-    )
-    return (
-        np.array([row.content for row in table], np.int64),
-        np.array([np.frombuffer(row.bits, np.uint8) for row in table]),
-        np.array([row.toxic for row in table], np.float32),
-    )
+def _larger_class() -> Column:
+    return F.greatest(*(F.count_if(F.col("label") == label) for label in (0, 1)))
+
 
+def _paired_features(errors: _Errors, shares: np.ndarray) -> np.ndarray:
+    """Which features, found in these ``shares`` of the examples, explain the errors in a pair."""
+    # A pair's chi-square is below the number of errors.
+    if errors.count <= _CONVINCING_PAIR:
+        return np.zeros(len(shares), bool)
+    return leaning_pairs(errors.wrong, errors.count, shares) > _CONVINCING_PAIR
 
-def _paired_hashes(examples: DataFrame, contents: np.ndarray, errors: np.ndarray) -> np.ndarray:
+
+def _paired_hashes(examples: DataFrame, errors: _Errors) -> np.ndarray:
     """The hashes, features or not, of all pairs whose examples' ``errors`` clearly lean one way."""
     # A pair's chi-square is below the number of its errors of one sign, so few of them rule it out.
-    if max((errors > 0).sum(), (errors < 0).sum()) <= _CONVINCING_PAIR:
+    if errors.of_one_sign <= _CONVINCING_PAIR:
         return np.zeros(0, np.int64)
-    contents, errors = contents[errors != 0], errors[errors != 0].astype(np.float32)
-
-    def search_tile(tile: pa.Table) -> pa.Table:
-        rows, sizes = list_values(tile["rows"].combine_chunks())
-        present = np.zeros((len(errors), len(tile)), bool)
-        present[rows, owners(sizes)] = True
-        return tile.select(["hash"]).filter(leaning_pairs(present, errors) > _CONVINCING_PAIR)
-
-    wrong = pa.table({"content": contents, "row": np.arange(len(errors), dtype=np.int32)})
-    leaning = F.greatest(*(F.count_if(F.col("toxic") == label) for label in (0, 1)))
-    possible, count = measuring(
-        as_table,
-        examples.join(F.broadcast(examples.sparkSession.createDataFrame(wrong)), "content")
-        .select("row", "toxic", F.explode("hashes").alias("hash"))
+    wrong = examples.join(broadcast_if_small(errors.wrong.drop("bits")), "content")
+    possible = (
+        wrong.select("label", F.explode("hashes").alias("hash"))
         .groupBy("hash")
-        .agg(F.collect_list("row").alias("rows"), leaning.alias("leaning"))
-        .where(F.col("leaning") > _CONVINCING_PAIR),
-        F.count("*"),
-    )
-    # Any two blocks of hashes meet in one tile.
-    blocks = count // _BLOCK_HASHES + 1
-    own, other = F.col("hash") % blocks, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    tiles = possible.withColumn("other", other).select(
-        F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"), "hash", "rows"
+        .agg(_larger_class().alias("leaning"))
+        .where(F.col("leaning") > _CONVINCING_PAIR)
     )
-    paired = tiles.groupBy("low", "high").applyInArrow(search_tile, "hash long")
-    return paired.distinct().toArrow()["hash"].to_numpy()
+    hashes = np.sort(possible.select("hash").toArrow()["hash"].to_numpy())
+    rows = wrong.select("content", "error", _as_bits(hashes).alias("bits"))
+    return hashes[leaning_pairs(rows, errors.count, np.zeros(len(hashes))) > _CONVINCING_PAIR]
 
 
 def _choose_features(
     examples: DataFrame, positives: int, total: int, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes most tied to the label, plus the commonest, and a value for each.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes most tied to the label, plus the commonest; their values and shares of examples.
 
     A value grows with the evidence that the tie is no accident. Under weight decay, this keeps
     the machine from learning the rare words of its few toxic examples by heart.
@@ -255,5 +257,6 @@ def _choose_features(
     telling = counts.orderBy(F.desc("evidence"), "hash").limit(limit - limit // 4).collect()
     common = counts.orderBy(F.desc("seen"), "hash").limit(limit // 4).collect()
     evidence = {row.hash: row.evidence for row in telling + common}
+    shares = np.array(list({row.hash: row.seen / total for row in telling + common}.values()))
     values = np.clip(np.square(np.array(list(evidence.values())) / _CONVINCING), _LEAST_VALUE, 1)
-    return np.array(list(evidence), np.int64), values.astype(np.float32)
+    return np.array(list(evidence), np.int64), values.astype(np.float32), shares

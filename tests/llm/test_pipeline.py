@@ -1,6 +1,7 @@
 """The documents, insults and benchmark here are made up for the tests."""
 
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -95,6 +96,21 @@ def test_the_leak_stage_learns_its_space_from_every_document(spark, tmp_path, mo
     assert [space.loadings.shape[1] for space in spaces] == [2 + len(rare)]
 
 
+def test_the_toxicity_stage_learns_from_every_label(spark, tmp_path):
+    # Each insult is in only two labelled texts, and is not learnt if either is left out.
+    ids = [n for n in range(40_000) if zlib.crc32(str(n).encode()) % 5]
+    insults = [f"x{n}" for n in range(40)]
+    abuse = [f"{insult}{mark}" for insult in insults for mark in ".!"]
+    texts = abuse + [f"note {n}" for n in ids[len(abuse) :]]
+    folder = corpus.write_tables(
+        tmp_path,
+        documents={"doc_id": ids, "text": texts},
+        labels={"doc_id": ids, "toxic": [int(n < len(abuse)) for n in range(len(ids))]},
+    )
+    kept = corpus_pipeline.reject_toxic(spark, corpus.documents(spark, ["note", *insults]), folder)
+    assert_rows(kept, [(0, "note")])
+
+
 def test_the_packing_stage_holds_only_a_few_megabytes_of_text(spark, monkeypatch):
     class CrampedEncoder(Encoder):
         def encode(self, slices):

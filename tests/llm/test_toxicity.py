@@ -1,12 +1,14 @@
 """The insults and groups here are made up for the tests."""
 
 import zlib
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from skytally.llm import factorization
 from skytally.llm.factorization import FactorizationMachine, Training
 from skytally.llm.queries import run_toxicity_scores
 from skytally.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
@@ -65,6 +67,40 @@ def test_pairs_are_learnt_whose_words_are_neither_telling_nor_among_the_commones
     assert ((scores_of(spark, model, texts[1200:]) >= 0.5) == truth[1200:]).mean() > 0.95
 
 
+def test_pairs_are_learnt_across_shards(spark, draw):
+    pairs = [("snorp elves", 1), ("snorp gnomes", 0), ("yuck gnomes", 1), ("yuck elves", 0)] * 400
+    texts = [f"{pair} {corpus.prose(draw, 12)}" for pair, _ in pairs]
+    truth = np.array([toxic for _, toxic in pairs])
+    labels = spark.createDataFrame(list(enumerate(truth[:1200].tolist())), LABELS)
+    training = Training(shard_examples=300)
+    model = fit_toxicity_model(corpus.documents(spark, texts), labels, training=training)
+    assert ((scores_of(spark, model, texts[1200:]) >= 0.5) == truth[1200:]).mean() > 0.95
+
+
+def test_every_example_moves_the_machine_however_few_the_steps(spark):
+    rows = [(n, n % 2, bytes(np.packbits(np.arange(90) == n))) for n in range(90)]
+    training = Training(steps=4, batch_size=2, shard_examples=30, rounds=2)
+    examples = spark.createDataFrame(rows, "content long, label int, bits binary")
+    shards, values = factorization.in_shards(examples, 90, training), np.ones(90, np.float32)
+    machine = factorization.fit_machine(shards, values, 45, 90, replace(training, dropout=0))
+    assert np.sign(machine.weights).tolist() == [-1, 1] * 45
+
+
+def test_pairs_are_summed_over_all_lots_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "_LOT_EXAMPLES", 70)
+    random = np.random.default_rng(2)
+    present, errors = random.random((200, 601)) < 0.3, random.uniform(-1, 1, 200)
+    rows = zip(range(200), errors.tolist(), map(bytes, np.packbits(present, axis=1)))
+    wrong = spark.createDataFrame(list(rows), "content long, error float, bits binary")
+
+    centred = present - present.mean(axis=0)
+    weighted = centred * errors[:, None]
+    expected = np.square(centred.T @ weighted) / (np.square(centred).T @ np.square(weighted) + 1)
+    np.fill_diagonal(expected, 0)
+    found = factorization.leaning_pairs(wrong, 200, present.mean(axis=0))
+    assert found == pytest.approx(expected.max(axis=0), rel=1e-4)
+
+
 def test_held_out_documents_of_the_sample_are_ranked_without_their_labels(
     spark, sample_dir, tmp_path
 ):
