@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.operators.summaries import row_count
+
 FREQUENCY = "frequency"
 
 
 def histogram(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per combination of ``columns``, with its ``frequency``."""
-    return rows.groupBy(*columns).agg(F.count("*").alias(FREQUENCY))
+    return rows.groupBy(*columns).agg(row_count(rows).alias(FREQUENCY))
 
 
 def percentile_of(value: Column | str, fraction: float | Sequence[float]) -> Column:

@@ -35,14 +35,17 @@ def _rows_per_month(**tables: DataFrame) -> DataFrame:
     )
 
 
-def append_new_flights(table: ParquetTable, delivered: DataFrame, output_dir: str) -> DataFrame:
-    """Append the :func:`new_flights` of a delivery, and return a balance per month.
+def append_new_flights(
+    table: ParquetTable, delivered: DataFrame, output_dir: str, balance: bool = True
+) -> DataFrame | None:
+    """Append the :func:`new_flights` of a delivery, and return a ``balance`` per month if wanted.
 
     Rows with an incomplete key are saved as ``incomplete_flights`` in ``output_dir``. A flight
     that a merge into that folder has withdrawn counts as known, and does not come back.
 
     Keys are looked up only in the months that the delivery mentions, and stored files are never
-    rewritten. Running again, also after a stop, adds no row twice.
+    rewritten. Running again, also after a stop, adds no row twice. Only the balance reads the
+    whole table, before and after.
     """
     delivered = as_table(delivered)
     save_table(delivered.where(~has_complete_key()), f"{output_dir}/incomplete_flights")
@@ -51,7 +54,11 @@ def append_new_flights(table: ParquetTable, delivered: DataFrame, output_dir: st
         each.read_beside(delivered).select(*FLIGHT_KEY)
         for each in (table, applied_revisions(table.spark, output_dir))
     )
-    before, added = table.read(), as_table(new_flights(delivered, stored.union(revised)))
+    before, added = table.read(), new_flights(delivered, stored.union(revised))
+    if not balance:
+        table.append(added.to(before.schema))
+        return None
+    added = as_table(added)
     table.append(added.to(before.schema))
     return materialize(
         _rows_per_month(

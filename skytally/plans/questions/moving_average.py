@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.dates import flight_date, has_real_date, iso_text
 from skytally.operators.joins import broadcast_if_small
+from skytally.operators.summaries import row_count, value_count, value_sum
 from skytally.operators.windows import SlidingSum, sliding_sums
 from skytally.schemas import DATE_PARTS
 from skytally.sources.tables import read_flights
@@ -25,9 +26,9 @@ def daily_totals(flights: DataFrame, *keys: str) -> DataFrame:
         flights.where(has_real_date())
         .groupBy(*keys, *DATE_PARTS)
         .agg(
-            F.count("*").alias("flights"),
-            F.count("DepDelay").alias("delays"),
-            F.sum("DepDelay").alias("delay_minutes"),
+            row_count(flights).alias("flights"),
+            value_count(flights, "DepDelay").alias("delays"),
+            value_sum(flights, "DepDelay").alias("delay_minutes"),
         )
         .select(*keys, flight_date().alias("date"), *DAILY_TOTALS)
     )

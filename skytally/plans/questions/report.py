@@ -1,6 +1,6 @@
 """The air traffic report: from three CSV inputs to the saved answers of all standard questions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -11,8 +11,9 @@ from pyspark.sql.types import NumericType
 
 from skytally.functions.rows import sums
 from skytally.operators.lineage import as_table
+from skytally.operators.summaries import Keys, summaries
 from skytally.plans.questions import moving_average, statistics, taxiing, traffic
-from skytally.schemas import FLIGHT_KEY
+from skytally.schemas import DATE_PARTS, FLIGHT_KEY, ROUTE
 from skytally.sources.archive import restore_archive
 from skytally.sources.staging import Output
 from skytally.sources.tables import read_parquet
@@ -32,6 +33,8 @@ _COLUMNS_ASKED_ABOUT = (
     "CarrierDelay",
     "WeatherDelay",
 )
+_COLUMNS_AVERAGED = ("DepDelay", "WeatherDelay", "TaxiIn", "TaxiOut")
+_SERVICE = ("UniqueCarrier", *ROUTE, "Cancelled")
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,8 @@ class Question:
     lookup: str | None = None
     # Column names, with a minus sign where the largest value comes first.
     order: tuple[str, ...] = ()
+    # The keys of a summary that can stand in for the flights, if there is one.
+    per: Keys = ()
 
     def answer(self, spark: SparkSession) -> DataFrame:
         """The answer from the tables that are registered in the session."""
@@ -52,28 +57,51 @@ class Question:
 
 
 QUESTIONS = {
-    "flights_per_aircraft": Question(traffic.flights_per_aircraft, order=("-count", "TailNum")),
+    "flights_per_aircraft": Question(
+        traffic.flights_per_aircraft, order=("-count", "TailNum"), per=("TailNum",)
+    ),
     "security_cancellations": Question(traffic.security_cancellations),
     "max_weather_delay": Question(statistics.max_weather_delay),
-    "idle_carriers": Question(traffic.idle_carriers, "carriers"),
-    "route_carriers": Question(traffic.route_carriers, "carriers", ("-Num", "Description")),
-    "taxi_time_pooled": Question(taxiing.taxi_time_pooled, order=("taxi", "airport")),
-    "median_distance": Question(statistics.median_distance),
-    "carrier_delay_p95": Question(statistics.carrier_delay_p95),
+    "idle_carriers": Question(traffic.idle_carriers, "carriers", per=_SERVICE),
+    "route_carriers": Question(
+        traffic.route_carriers, "carriers", ("-Num", "Description"), per=_SERVICE
+    ),
+    "taxi_time_pooled": Question(taxiing.taxi_time_pooled, order=("taxi", "airport"), per=_SERVICE),
+    "median_distance": Question(statistics.median_distance, per=("Distance",)),
+    "carrier_delay_p95": Question(statistics.carrier_delay_p95, per=("CarrierDelay",)),
     "cancellation_rate": Question(
-        traffic.cancellation_rate, "airports", ("-percentage", "-airport", "city")
+        traffic.cancellation_rate, "airports", ("-percentage", "-airport", "city"), per=_SERVICE
+    ),
+    "delay_regression": Question(statistics.delay_regression, per=("DepDelay",)),
+    "moving_average_delay": Question(
+        moving_average.moving_average_delay, order=("date",), per=DATE_PARTS
     ),
-    "delay_regression": Question(statistics.delay_regression),
-    "moving_average_delay": Question(moving_average.moving_average_delay, order=("date",)),
 }
 
 
+def flight_summaries(flights: DataFrame) -> dict[Keys, DataFrame]:
+    """Compute all summaries that the standard questions can be answered from, in one scan."""
+    groupings = (question.per for question in QUESTIONS.values() if question.per)
+    return summaries(flights, groupings, _COLUMNS_AVERAGED)
+
+
 def standard_answers(
-    flights: DataFrame, carriers: DataFrame, airports: DataFrame
+    flights: DataFrame,
+    carriers: DataFrame,
+    airports: DataFrame,
+    summarised: Mapping[Keys, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """The answers to the eleven standard questions by name, not yet computed."""
-    tables = {"airtraffic": flights, "carriers": carriers, "airports": airports}
-    return {name: question.answer_from(tables.get) for name, question in QUESTIONS.items()}
+    """The answers to the eleven standard questions by name, not yet computed.
+
+    Given the :func:`flight_summaries`, only the questions without a summary read ``flights``.
+    """
+
+    def answer(question: Question) -> DataFrame:
+        source = (summarised or {}).get(question.per, flights)
+        tables = {"airtraffic": source, "carriers": carriers, "airports": airports}
+        return question.answer_from(tables.get)
+
+    return {name: answer(question) for name, question in QUESTIONS.items()}
 
 
 def _control_totals(spark: SparkSession, answers: dict[str, DataFrame]) -> DataFrame:

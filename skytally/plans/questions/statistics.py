@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators.quantiles import histogram, percentile_of
+from skytally.operators.summaries import value_mean
 from skytally.sources.tables import read_flights
 
 # The column name of an answer that is just one value.
@@ -40,7 +41,7 @@ def weather_delay_points(flights: DataFrame, *keys: str, min_delay: int = 0) ->
     return (
         flights.where(F.col("DepDelay") >= min_delay)
         .groupBy(*keys, F.col("DepDelay").alias("x"))
-        .agg(F.coalesce(F.avg("WeatherDelay"), F.lit(0.0)).alias("y"))
+        .agg(F.coalesce(value_mean(flights, "WeatherDelay"), F.lit(0.0)).alias("y"))
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.rows import one_row_each
+from skytally.operators.summaries import value_count, value_sum
 from skytally.schemas import ROUTE
 from skytally.sources.tables import read_flights
 
@@ -17,8 +18,8 @@ _TAXI_COLUMN = {"Origin": "TaxiIn", "Dest": "TaxiOut"}
 def _route_ends(flights: DataFrame) -> DataFrame:
     """Two rows per route, one for each end, with its taxi ``minutes`` and ``observations``."""
     routes = flights.groupBy(*ROUTE).agg(
-        *(F.sum(name).alias(f"{name}_sum") for name in _TAXI_COLUMN.values()),
-        *(F.count(name).alias(f"{name}_count") for name in _TAXI_COLUMN.values()),
+        *(value_sum(flights, name).alias(f"{name}_sum") for name in _TAXI_COLUMN.values()),
+        *(value_count(flights, name).alias(f"{name}_count") for name in _TAXI_COLUMN.values()),
     )
     ends = [
         {

@@ -7,7 +7,8 @@ before they meet a lookup, so the joins handle one row per code.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.status import is_cancelled
+from skytally.functions.status import is_cancelled, present
+from skytally.operators.summaries import row_count
 from skytally.schemas import SECURITY_CODE
 from skytally.sources.tables import read_airports, read_carriers, read_flights
 
@@ -17,7 +18,7 @@ def flights_per_aircraft(flights: DataFrame) -> DataFrame:
 
     Only present tail numbers are counted, so missing ones show up as one row with count 0.
     """
-    counts = flights.groupBy("TailNum").agg(F.count("TailNum").alias("count"))
+    counts = flights.groupBy("TailNum").agg(row_count(flights, present("TailNum")).alias("count"))
     return counts.orderBy(F.desc("count"), "TailNum")
 
 
@@ -52,7 +53,7 @@ def route_carriers(
     return (
         flights_on_route(flights, origin, dest)
         .groupBy(F.col("UniqueCarrier").alias("Code"))
-        .count()
+        .agg(row_count(flights).alias("count"))
         .join(carriers, "Code")
         .groupBy("Description")
         .agg(F.sum("count").alias("Num"))
@@ -63,7 +64,7 @@ def route_carriers(
 def departure_counts(flights: DataFrame) -> DataFrame:
     """Per Origin, its number of ``flights`` and how many of them were ``cancelled``."""
     return flights.groupBy("Origin").agg(
-        F.count("*").alias("flights"), F.count_if(is_cancelled()).alias("cancelled")
+        row_count(flights).alias("flights"), row_count(flights, is_cancelled()).alias("cancelled")
     )
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.operators.summaries import row_count
 from skytally.plans.ingest.appending import append_new_flights
 from skytally.plans.questions.ad_hoc import FLIGHTS_BY_CARRIER_AND_CITY
-from skytally.plans.questions.report import save_answers, standard_answers
+from skytally.plans.questions.report import flight_summaries, save_answers, standard_answers
 from skytally.plans.upkeep.revisions import merge_flight_revisions
 from skytally.sources import tables
 from skytally.sources.csv_files import FLIGHT_CSV
@@ -30,14 +31,18 @@ def update_and_report(
     Returns their control totals, each with the ``table_rows`` that they rest on.
     """
     table = open_flight_table(output_dir, flights)
-    append_new_flights(table, delivered, output_dir)
+    append_new_flights(table, delivered, output_dir, balance=False)
     stored = register(merge_flight_revisions(table, revisions, output_dir), "airtraffic")
 
     lookups = register(carriers, "carriers"), register(airports, "airports")
-    answers = standard_answers(stored, *lookups)
+    summarised = flight_summaries(stored)
+    answers = standard_answers(stored, *lookups, summarised)
     answers["sql_over_views"] = table.spark.sql(question)
     totals = save_answers(table.spark, answers, output_dir)
-    return totals.withColumn("table_rows", F.lit(stored.count()).cast("long"))
+    # Every summary accounts for every row.
+    summary = next(iter(summarised.values()))
+    (table_rows,) = summary.agg(row_count(summary)).first()
+    return totals.withColumn("table_rows", F.lit(table_rows).cast("long"))
 
 
 def run_update_and_report(
