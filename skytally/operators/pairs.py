connection_reliability: hold less in each sorting task

Symptom: connection_reliability spilled to disk, as its counting tasks held more the larger the input was.
Evidence: On 4.0 million flights a task held 554 MB in three sorts. Two of them carried 22 columns, because Spark computes the inputs of all running sums before it sorts, and the number of tasks did not follow the input.
Fix: Rows are sorted before those inputs are computed, and the timetable counts share these sorts, which leaves two sorts of at most 11 columns. There is one task per 3 MB of input files (spark.skytally.pairTaskBytes), and never fewer than the session's shuffle partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1376 -> 1134 s, shuffle 4.37 -> 4.38 GB, spill 2.36 -> 0.97 GB, read 0.21 -> 0.21 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 1443 -> 940 MB; at 6 GB of input CPU 6758 -> 5911 s, shuffle 24.89 -> 25.33 GB, spill 28.41 -> 7.99 GB, read 1.24 -> 1.24 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 2148 -> 1409 MB; with hot keys, at 1 GB of input CPU 1276 -> 1229 s, shuffle 4.37 -> 4.38 GB, spill 2.33 -> 0.97 GB, read 0.20 -> 0.20 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 1443 -> 940 MB.

@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skytally.functions.rows import sums
-from skytally.operators.windows import window_per
+from skytally.operators.partitions import partitions_for
+from skytally.operators.windows import sorted_for_window
+
+TASK_BYTES_SETTING = "spark.skytally.pairTaskBytes"
+# Small, since events take many times more room in a sort than in a compressed file.
+DEFAULT_TASK_BYTES = 3 << 20
 
 
 def count_pairs(events: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
@@ -21,6 +26,7 @@ def count_pairs(events: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
     closers of that block, minus those at a smaller offset. As a guest in the next block, it
     reaches just those at a smaller offset. Each of these is a running sum over one block, in
     which equal events have been merged, so the cost is a few sorts whatever the number of pairs.
+    The sorts get more tasks as the files behind ``events`` grow, so that each holds about the same.
     """
     if span < 0:
         raise ValueError("the span must not be negative")
@@ -41,8 +47,9 @@ def count_pairs(events: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
         )
     )
     block = [*keys, "block"]
-    counted = _with_all_and_below(cells.repartition(*block), block)
-    counted = _with_later_and_below(counted.where(F.col("all") > 0), block, width)
+    task_bytes = int(events.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    cells = cells.repartition(partitions_for(events, task_bytes), *block)
+    counted = _with_closer_counts(cells, block, width)
 
     def partners(whole: str, below: str) -> Column:
         reached = F.when(is_guest, F.col(below)).otherwise(F.col(whole) - F.col(below))
@@ -57,39 +64,46 @@ def count_pairs(events: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
     )
 
 
-def _with_all_and_below(cells: DataFrame, block: list[str]) -> DataFrame:
-    """Count ``all`` closers of the block, and those ``below`` the cell's offset."""
-    by_offset = window_per(*block).orderBy("offset")
-    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+def _with_closer_counts(cells: DataFrame, block: list[str], width: int) -> DataFrame:
+    """Count the closers in each cell's block: ``all``, ``below``, ``later``, ``later_and_below``.
+
+    One offset is below another if, at the first digit in which they differ, its digit is
+    smaller. So each digit takes one sort, into actual order, of the cells that agree in the digits
+    before it. The leading digit comes last and spans the block, so its ``all`` and ``later`` stay.
+    """
+    cells = cells.withColumns({"below": F.lit(0), "later_and_below": F.lit(0)})
+    for digits_before in reversed(range(len(str(width - 1)))):
+        cells = cells.withColumn("digit", F.col("offset") % 10)
+        cells = cells.withColumn("offset", F.expr("offset div 10"))
+        group = [*block, "offset"] if digits_before else block
+        cells, latest_first = sorted_for_window(cells, group, F.desc("actual"))
+        cells = _with_later_and_below(_with_all_and_below(cells, latest_first), latest_first)
+    return cells
+
+
+def _with_all_and_below(cells: DataFrame, window: WindowSpec) -> DataFrame:
+    """Count ``all`` closers of the window, and add those of a smaller digit to ``below``."""
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return cells.withColumns(
+        {"all": F.sum("closers").over(whole), "below": F.col("below") + _of_smaller_digit(whole)}
+    )
+
+
+def _with_later_and_below(cells: DataFrame, latest_first: WindowSpec) -> DataFrame:
+    """Count likewise, but only the closers that were actually no earlier than the cell."""
     return cells.withColumns(
         {
-            "all": F.sum("closers").over(by_offset.rangeBetween(start, end)),
-            "below": F.coalesce(F.sum("closers").over(by_offset.rangeBetween(start, -1)), F.lit(0)),
+            "later": F.sum("closers").over(latest_first),
+            "later_and_below": F.col("later_and_below") + _of_smaller_digit(latest_first),
         }
     )
 
 
-def _with_later_and_below(cells: DataFrame, block: list[str], width: int) -> DataFrame:
-    """Count the block's closers that were actually no earlier, and those at smaller offsets.
-
-    One offset is smaller than another if, at the first digit in which they differ, its digit
-    is smaller. So each digit takes one pass in actual order over the cells that agree in the
-    digits before it, with a running sum for every value that the digit can have.
-    """
-    cells = cells.withColumn("later_and_below", F.lit(0))
-    for position in range(len(str(width - 1))):
-        unit = 10**position
-        digit = F.expr(f"int(offset div {unit} % 10)")
-        window = window_per(*block, F.expr(f"offset div {10 * unit}")).orderBy(F.desc("actual"))
-        smaller = F.when(F.col("digit") == 0, 0)
-        for value in range(1, 10):
-            counted = F.when(F.col("digit") < value, F.col("closers")).otherwise(0)
-            smaller = smaller.when(F.col("digit") == value, F.sum(counted).over(window))
-        # The pass of the leading digit comes last and spans the block, so its ``later`` stays.
-        cells = cells.withColumn("digit", digit).withColumns(
-            {
-                "later": F.sum("closers").over(window),
-                "later_and_below": F.col("later_and_below") + smaller,
-            }
-        )
-    return cells
+def _of_smaller_digit(frame: WindowSpec) -> Column:
+    """The closers in ``frame`` with a smaller ``digit``, from one sum for each of its values."""
+    digit = F.col("digit")
+    smaller = F.when(digit == 0, 0)
+    for value in range(1, 10):
+        counted = F.when(digit < value, F.col("closers")).otherwise(0)
+        smaller = smaller.when(digit == value, F.sum(counted).over(frame))
+    return smaller

@@ -10,13 +10,26 @@ from pyspark.sql import functions as F
 _WINDOWS_PER_BLOCK = 16
 
 
-def window_per(*keys: Column | str) -> WindowSpec:
+def window_per(*keys: Column | str, hashed: str | None = None) -> WindowSpec:
     """``Window.partitionBy(*keys)``, for many rows in small partitions.
 
     Spark keeps only the first sort column beside its row pointers. With a hash of all keys in
-    that place, most comparisons are settled without fetching the rows.
+    that place, most comparisons are settled without fetching the rows. ``hashed`` names a column
+    that holds this hash already.
     """
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
+    return Window.partitionBy(hashed or F.xxhash64(*keys), *keys)
+
+
+def sorted_for_window(
+    rows: DataFrame, keys: Sequence[str], order: Column
+) -> tuple[DataFrame, WindowSpec]:
+    """Sort ``rows``, of which each key lies in one partition. Return them and a window to match.
+
+    Spark would first compute the argument of every window function, and hold all of them in its
+    sort. After this sort it needs none of its own.
+    """
+    rows = rows.withColumn("_hash", F.xxhash64(*keys)).sortWithinPartitions("_hash", *keys, order)
+    return rows, window_per(*keys, hashed="_hash").orderBy(order)
 
 
 class SlidingSum(NamedTuple):
