merge_flight_revisions: read the revised months once

Symptom: merge_flight_revisions read every stored month that has a revision three times.
Evidence: On 4.0 million flights it read 30.7 million rows. One scan picked the flights that may be revised, a second wrote the others, and a third only collected folder names. The revisions were also counted twice.
Fix: One pass writes the untouched flights and sets the few others aside for the exact join. Emptied months are found by a filter on file paths, which skips the rewritten months, and the known count is passed on. With far too many revised keys for the Bloom filter, the two lots are still read separately.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1250 -> 1073 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.99 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 5412 -> 4174 s, shuffle 5.57 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 21.93 -> 18.20 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1390 -> 1132 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.03 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -1,6 +1,6 @@
 """Joins of many rows with a summary."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
 _WORD_ROW_BYTES = 24
+# With this many, it lets about one in six pass.
+_CROWDED_KEYS_PER_WORD = 16
+
+# Parts rows by the named boolean column, and drops it: first those where it is true, then the rest.
+Split = Callable[[DataFrame, str], tuple[DataFrame, DataFrame]]
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
@@ -66,17 +71,28 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     return hint_for_size(*measuring(materialize, summary, size_in_bytes(summary)))
 
 
-def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _filter_twice(rows: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
+    return rows.where(F.col(flag)).drop(flag), rows.where(~F.col(flag)).drop(flag)
+
+
+def sift(
+    rows: DataFrame, keys: DataFrame, key_count: int | None = None, split: Split = _filter_twice
+) -> tuple[DataFrame, DataFrame]:
     """The rows that may equal one of ``keys`` in its columns, and those that surely do not.
 
-    No row is shuffled, and only the first lot needs an exact join. The keys are read twice, and
-    broadcast as a Bloom filter: a table of 64-bit words that stays within the broadcast limit.
-    With more keys than suit that size, more rows get into the first lot needlessly.
+    No row is shuffled, and only the first lot needs an exact join. The keys are counted, unless
+    ``key_count`` is given, and broadcast as a Bloom filter: a table of 64-bit words that stays
+    within the broadcast limit. With more keys than suit that size, more rows get into the first
+    lot needlessly.
+
+    Each lot reads ``rows`` anew, unless ``split`` stores both in one pass. That pays only while the
+    first lot is small, so ``split`` is not used once the filter is crowded.
     """
     room = _broadcast_limit(rows.sparkSession) // _WORD_ROW_BYTES
     if room < 1:
         return rows, rows.where(F.lit(False))
-    words = min(keys.count() // _KEYS_PER_WORD + 1, room)
+    key_count = keys.count() if key_count is None else key_count
+    words = min(key_count // _KEYS_PER_WORD + 1, room)
     # Equal values have the same hash only within one type.
     shared = rows.select(*keys.columns).union(keys).schema
     code = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in shared))
@@ -88,7 +104,9 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     bloom = materialize(bloom.agg(F.bit_or(mask).alias("_bits")))
     probed = rows.withColumn("_code", code).join(F.broadcast(bloom), word == F.col("_word"), "left")
     passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
-    return tuple(probed.where(test).drop("_code", "_word", "_bits") for test in (passes, ~passes))
+    flagged = probed.withColumn("_passes", passes).drop("_code", "_word", "_bits")
+    is_crowded = key_count > words * _CROWDED_KEYS_PER_WORD
+    return (_filter_twice if is_crowded else split)(flagged, "_passes")
 
 
 def join_null_safe(

@@ -15,7 +15,7 @@ from skytally.operators.lineage import as_table, measuring
 from skytally.schemas import FLIGHT_KEY, FLIGHT_VALUES, MONTH, REVISIONS
 from skytally.sources.flight_table import open_flight_table
 from skytally.sources.parquet_table import ParquetTable, save_table
-from skytally.sources.tables import read_flights, read_revisions
+from skytally.sources.tables import no_rows, read_flights, read_revisions
 from skytally.sources.workspace import output_folder
 
 PRECEDENCE = ("received_at", "revision_id")
@@ -36,10 +36,12 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
-def _untouched_and_revised(flights: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _untouched_and_revised(
+    flights: DataFrame, latest: DataFrame, **sifting
+) -> tuple[DataFrame, DataFrame]:
     """The rows of :func:`apply_revisions` that stay where they were read, and the others."""
     keys = latest.select(*FLIGHT_KEY)
-    candidates, untouched = sift(flights, keys)
+    candidates, untouched = sift(flights, keys, **sifting)
     spared = candidates.join(keys.hint("merge"), list(FLIGHT_KEY), "left_anti")
     restated = latest.where(~is_withdrawal()).select(*flights.columns)
     return untouched, restated.unionByName(spared)
@@ -70,6 +72,20 @@ def _newer_than(latest: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
+def _rewrite_months(table: ParquetTable, latest: DataFrame, count: int) -> None:
+    """Apply the ``count`` revisions in ``latest``, in one pass over the months they concern."""
+    with table.replacing_beside(latest) as draft:
+
+        def write_untouched(flights: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
+            candidates = table.begin_with_unflagged(draft, flights, flag)
+            return candidates, no_rows(table.spark, table.schema)
+
+        unwritten, revised = _untouched_and_revised(
+            table.read_beside(latest), latest, key_count=count, split=write_untouched
+        )
+        table.add_to(draft, unwritten.unionByName(table.clustered(revised)))
+
+
 def merge_flight_revisions(table: ParquetTable, revisions: DataFrame, output_dir: str) -> DataFrame:
     """Merge revisions into the working flight table, and return the table afterwards.
 
@@ -86,8 +102,7 @@ def merge_flight_revisions(table: ParquetTable, revisions: DataFrame, output_dir
     newer = _newer_than(latest, applied.read_beside(revisions))
     latest, count = measuring(as_table, newer, F.count("*"))
     if count:
-        untouched, revised = _untouched_and_revised(table.read_beside(latest), latest)
-        table.replace_beside(latest, untouched.unionByName(table.clustered(revised)))
+        _rewrite_months(table, latest, count)
         applied.upsert(latest.select(*FLIGHT_KEY, *PRECEDENCE), FLIGHT_KEY)
     return table.read()
 

@@ -29,6 +29,13 @@ class Folder:
         names = (each.getPath().getName() for each in self._files.listStatus(self._resolve(name)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def paths_at(self, depth: int) -> list[str]:
+        """The relative paths of all that lies ``depth`` levels down, without hidden names."""
+        paths = self.names_in(".")
+        for _ in range(depth - 1):
+            paths = [f"{path}/{name}" for path in paths for name in self.names_in(path)]
+        return paths
+
     def make(self, name: str) -> None:
         self._files.mkdirs(self._resolve(name))
 

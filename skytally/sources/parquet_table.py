@@ -21,7 +21,7 @@ _LEAST_FILE_ROWS = 10_000
 
 
 @contextmanager
-def _several_open_files(spark: SparkSession) -> Iterator[None]:
+def _several_open_files(spark: SparkSession, most: int) -> Iterator[None]:
     """Let a task write to several partitions at once, unless the session has its own setting.
 
     By default it would first sort, and so spill, even rows that all belong to one partition.
@@ -29,7 +29,7 @@ def _several_open_files(spark: SparkSession) -> Iterator[None]:
     if spark.conf.get(_WRITERS_SETTING, None) is not None:
         yield
         return
-    spark.conf.set(_WRITERS_SETTING, _OPEN_FILES)
+    spark.conf.set(_WRITERS_SETTING, most)
     try:
         yield
     finally:
@@ -55,7 +55,7 @@ class ParquetTable:
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The partitions into which any of ``rows`` falls. Spark skips the files of the others."""
-        if not self.partition_by:
+        if not self.partition_by or not self.output.exists():
             return self.read()
         partition = F.struct(*self.partition_by)
         wanted = rows.agg(F.collect_set(partition)).scalar()
@@ -75,11 +75,36 @@ class ParquetTable:
 
     def replace_beside(self, changes: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Put ``rows`` in place of all that :meth:`read_beside` gives for ``changes``."""
+        with self.replacing_beside(changes, label) as draft:
+            self.add_to(draft, rows)
+
+    @contextmanager
+    def replacing_beside(self, changes: DataFrame, label: str | None = None) -> Iterator[str]:
+        """Like :meth:`replace_beside`, with the rows that the block puts into the given draft."""
         with self.output.staging(len(self.partition_by), label) as draft:
-            self._write(rows, draft)
+            yield draft
             if self.partition_by and self.output.exists():
                 self._keep_emptied(self.read_beside(changes), draft)
 
+    def begin_with_unflagged(self, draft: str, rows: DataFrame, flag: str) -> DataFrame:
+        """Begin a draft with the rows whose ``flag`` is false. Return those where it is true.
+
+        They are set aside in the same pass, so ``rows`` are read once. The flag must not be null.
+        """
+        parent, _, name = draft.rpartition("/")
+        flagged, unflagged = f"_lots/{flag}=true", f"_lots/{flag}=false"
+        self._write(rows, f"{parent}/_lots", flag)
+        folder = Folder(self.spark, parent)
+        # Spark makes no folder for a lot without rows.
+        folder.make(flagged)
+        folder.make(unflagged)
+        folder.move(unflagged, name)
+        return self._read(f"{parent}/{flagged}")
+
+    def add_to(self, draft: str, rows: DataFrame) -> None:
+        """Write ``rows`` into a draft, beside any that it has."""
+        self._write(rows, draft)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows`` in place of stored rows with the same keys, which fix the partition."""
         rows = materialize(rows)
@@ -119,23 +144,28 @@ class ParquetTable:
     def _read(self, path: str) -> DataFrame:
         return self._in_order(self.spark.read.schema(self.schema).parquet(path))
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        if dict(rows.dtypes) != {each.name: each.dataType.simpleString() for each in self.schema}:
+    def _write(self, rows: DataFrame, path: str, *flags: str) -> None:
+        types = {each.name: each.dataType.simpleString() for each in self.schema}
+        if dict(rows.dtypes) != types | dict.fromkeys(flags, "boolean"):
             raise ValueError(f"the rows do not have the columns of the table {self.path}")
-        with _several_open_files(rows.sparkSession) if self.partition_by else nullcontext():
-            self._in_order(rows).write.partitionBy(*self.partition_by).parquet(path)
+        folders, open_files = [*flags, *self.partition_by], _OPEN_FILES * 2 ** len(flags)
+        with _several_open_files(rows.sparkSession, open_files) if folders else nullcontext():
+            self._in_order(rows, *flags).write.partitionBy(*folders).parquet(path, "append")
 
-    def _in_order(self, rows: DataFrame) -> DataFrame:
+    def _in_order(self, rows: DataFrame, *further: str) -> DataFrame:
         # Unquoted, a name with a dot would be taken for the field of a struct.
-        return rows.select(*(f"`{name.replace('`', '``')}`" for name in self.schema.names))
+        quoted = (f"`{name.replace('`', '``')}`" for name in self.schema.names)
+        return rows.select(*quoted, *further)
 
     def _keep_emptied(self, old: DataFrame, draft: str) -> None:
         """Give the draft an empty folder for each partition that has lost all its rows."""
         depth = len(self.partition_by)
         tail = F.substring_index("_metadata.file_path", "/", -depth - 1)
-        folder = Folder(self.spark, draft)
+        partition, folder = F.substring_index(tail, "/", depth), Folder(self.spark, draft)
+        # Spark settles a filter on the path from its listing, and opens none of the other files.
+        emptied = old.where(~partition.isin(folder.paths_at(depth)))
         # One name per partition: fewer than the files that Spark lists to read the table.
-        for (name,) in old.select(F.substring_index(tail, "/", depth)).distinct().collect():
+        for (name,) in emptied.select(partition).distinct().collect():
             folder.make(name)
 
 

@@ -45,7 +45,7 @@ class Output:
         """Give a path to write to. If the block ends without an error, move its contents in.
 
         What lies ``depth`` levels down takes the place of its namesake: at 0 the whole folder,
-        further down single partitions or files.
+        further down single partitions or files. Hidden names beside the path are not moved in.
         """
         unique = f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
         draft, label = f"{self._changes}/drafts/{unique}", label or unique

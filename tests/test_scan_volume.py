@@ -4,9 +4,10 @@ import pytest
 
 from skytally.plans.ingest.appending import append_new_flights
 from skytally.plans.questions.report import flight_summaries, standard_answers
+from skytally.plans.upkeep.revisions import merge_flight_revisions
 from skytally.plans.upkeep.update import run_update_and_report
 from skytally.sources.flight_table import open_flight_table
-from skytally.sources.tables import read_airports, read_carriers, read_flights
+from skytally.sources.tables import read_airports, read_carriers, read_flights, read_revisions
 from tests.building import flights_of, records
 from tests.comparing import assert_rows, rows_of
 from tests.scanning import rows_read
@@ -24,6 +25,14 @@ def test_an_update_reads_the_flights_fewer_times_than_it_has_answers(spark, fold
     assert FLIGHT_COUNT < read < 11 * FLIGHT_COUNT
 
 
+def test_a_merge_reads_the_stored_flights_once(spark, folder, tmp_path):
+    output, feed = str(tmp_path), read_revisions(spark, folder)
+    table = open_flight_table(output, read_flights(spark, folder))
+    merged, read = rows_read(spark, lambda: merge_flight_revisions(table, feed, output))
+    assert merged.count() == FLIGHT_COUNT - 600
+    assert 0.9 * FLIGHT_COUNT < read < 1.5 * FLIGHT_COUNT
+
+
 def test_appending_without_a_balance_leaves_other_months_unread(spark, folder, tmp_path):
     table = open_flight_table(str(tmp_path), read_flights(spark, folder))
     shared = {"Year": 2009, "Month": 1, "DayofMonth": 1, "UniqueCarrier": "AA", "Origin": "LAS"}
